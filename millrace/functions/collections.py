@@ -1,6 +1,6 @@
 """Expressions over maps and arrays."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,14 @@ def map_sum(mapping: ColumnOrName, keys: Sequence[str]) -> Column:
     return sum((map_get(mapping, key) for key in keys), F.lit(0).cast("bigint"))
 
 
+def array_where(candidates: Iterable[tuple[Column, Column]]) -> Column:
+    """An array of the values whose condition is true, from ``(condition, value)`` pairs.
+
+    ``array_compact`` would do the same, but takes all its inputs out of generated code.
+    """
+    return F.concat(*[F.when(met, F.array(item)).otherwise(F.array()) for met, item in candidates])
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array with the name of every condition that is true; a null condition is not."""
-    return F.array_compact(F.array(*[F.when(met, name) for name, met in conditions.items()]))
+    return array_where((met, F.lit(name)) for name, met in conditions.items())

@@ -1,17 +1,18 @@
 """Find elements in stored HTML by tag and class.
 
-This is the only Python that runs on executors: Spark has no HTML parser, and patterns cannot tell
-markup from look-alikes in scripts and comments. It only lists matching elements, in Arrow batches.
-Choosing, counting and typing them is left to Spark expressions.
+This is the only Python that runs on executors, because no Spark expression can pair a tag with its
+end. It merely lists matching elements, in Arrow batches. Choosing, counting and typing them is left
+to Spark.
 """
 
 import re
 import sys
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from urllib.parse import urljoin
+from html import unescape
+from html.entities import html5
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,8 +36,20 @@ SIBLING_TAGS = {
     "th": ("table",),
 }
 
-# Numeric entities too long for int(), which would otherwise abort the parser.
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
+# Everything that is not text. Each kind may also end with the page, if that was cut off.
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
+           | (script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+) >
+           | /?[a-z].*
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(?:#[0-9]{1,100}+;?|#[xX][0-9a-fA-F]++;?|(\w++)(?:;|(?!=)))", re.ASCII)
+
+# Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
+_URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:|)(//[^/?#]*|)([^?#]*)([^#]*)(.*)", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -52,102 +65,91 @@ class Selector:
     first: bool = False
 
 
-@dataclass
-class _Element:
-    tag: str
-    attributes: dict[str, str | None]
-    start: int
-    end: int = sys.maxsize
+def _decode(text: str) -> str:
+    """Decode entities. A query parameter such as ``&region=`` only looks like one."""
+    return _ENTITY.sub(lambda m: m[0] if m[1] and m[0][1:] not in html5 else unescape(m[0]), text)
 
 
-class _Page(HTMLParser):
-    """Lists a page's text pieces, and for every element the span of pieces that it covers."""
+class _Page:
+    """A page as numbered tags, each with the text that follows it and the tag that ends it."""
 
     def __init__(self, markup: str):
-        super().__init__()
-        self.pieces: list[str] = []
-        self.by_tag: dict[str, list[_Element]] = {}
-        self._open: list[_Element] = []
-        self._open_tags: Counter[str] = Counter()
-        self._unfinished: list[str] = []
-        # The extra "<" releases the last text, while a cut-off tag or comment stays unread.
-        self.feed(_OVERLONG_ENTITY.sub("\ufffd", markup) + "<")
-        self._finish_piece()
-
-    def find(self, selector: Selector) -> list[_Element] | None:
-        found = self._matching(selector.element)
-        if selector.inside:
-            containers = self._matching(selector.inside)
-            if not containers:
-                return None
-            found = [e for e in found if containers[0].start < e.start < containers[0].end]
-        return found[:1] if selector.first else found
-
-    def text_of(self, element: _Element) -> str:
-        return "".join(self.pieces[element.start : element.end])
-
-    def handle_starttag(self, tag, attrs):
-        self._finish_piece()
-        if tag in SIBLING_TAGS and self._open_tags[tag]:
-            limits = (tag, *SIBLING_TAGS[tag])
-            if next(e.tag for e in reversed(self._open) if e.tag in limits) == tag:
-                self._close(tag)
-        element = _Element(tag, dict(reversed(attrs)), len(self.pieces))
-        self.by_tag.setdefault(tag, []).append(element)
-        if tag in VOID_TAGS:
-            element.end = element.start
-        else:
-            self._open.append(element)
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag):
-        self._finish_piece()
-        if self._open_tags[tag]:
-            self._close(tag)
-
-    def handle_data(self, data):
-        if self.cdata_elem not in ("script", "style"):
-            self._unfinished.append(data)
-
-    def handle_comment(self, data):
-        self._finish_piece()
-
-    def parse_marked_section(self, i, report=True):
-        return self.parse_bogus_comment(i)
-
-    def _finish_piece(self) -> None:
-        self.pieces.append("".join(self._unfinished).strip())
-        self._unfinished.clear()
-
-    def _close(self, tag: str) -> None:
-        """End the innermost open ``tag``, and whatever was left open inside it."""
-        while True:
-            element = self._open.pop()
-            element.end = len(self.pieces)
-            self._open_tags[element.tag] -= 1
-            if element.tag == tag:
-                return
-
-    def _matching(self, pattern: str) -> list[_Element]:
-        tag, *classes = pattern.split(".")
-        wanted = set(classes)
-        return [
-            element
-            for element in self.by_tag.get(tag.lower(), ())
-            if wanted.issubset((element.attributes.get("class") or "").split())
-        ]
+        parts = _MARKUP.split(markup)
+        self.attributes, self.texts = parts[3::4], parts[4::4]
+        self.starts: dict[str, list[int]] = {}
+        self.ends = [len(self.texts)] * len(self.texts)
+        unclosed: list[tuple[str, int]] = []
+        depth: Counter[str] = Counter()
+
+        def close(tag: str, at: int) -> None:
+            """End the innermost open ``tag``, and whatever was left open inside it."""
+            closed = None
+            while closed != tag:
+                closed, start = unclosed.pop()
+                self.ends[start] = at
+                depth[closed] -= 1
+
+        for at, written in enumerate(parts[2::4]):
+            tag = (written or "/").lower()
+            if tag[0] == "/":
+                if depth.get(tag[1:]):
+                    close(tag[1:], at)
+                continue
+            if tag in SIBLING_TAGS and depth.get(tag):
+                limits = (tag, *SIBLING_TAGS[tag])
+                if next(name for name, _ in reversed(unclosed) if name in limits) == tag:
+                    close(tag, at)
+            self.starts.setdefault(tag, []).append(at)
+            if tag in VOID_TAGS or self.attributes[at][-2:] in ("/", " /", '"/', "'/"):
+                self.ends[at] = at
+            else:
+                unclosed.append((tag, at))
+                depth[tag] += 1
+
+    def attribute(self, at: int, wanted: str) -> str | None:
+        for name, *spellings in _ATTRIBUTE.findall(self.attributes[at]):
+            if name.lower() == wanted:
+                return _decode("".join(spellings))
+        return None
 
+    def text(self, at: int) -> str:
+        return "".join(_decode(piece).strip() for piece in self.texts[at : self.ends[at]] if piece)
 
-def resolve_link(page_url: str | None, href: str | None) -> str | None:
-    """The absolute form of a link. One that cannot be resolved is returned as written."""
-    if href is None:
-        return None
-    # The query and fragment are carried over by hand because urljoin drops empty ones.
-    address, rest = re.fullmatch(r"(?s)([^?#]*)(.*)", href).groups()
-    try:
-        return urljoin(page_url or "", address) + rest if address else urljoin(page_url or "", href)
-    except ValueError:
-        return href
+    def matching(self, pattern: str) -> Iterator[int]:
+        tag, *classes = pattern.split(".")
+        for at in self.starts.get(tag.lower(), ()):
+            if not classes or set(classes).issubset((self.attribute(at, "class") or "").split()):
+                yield at
+
+    def find(self, selector: Selector) -> Iterator[int] | None:
+        found = self.matching(selector.element)
+        if selector.inside:
+            container = next(self.matching(selector.inside), None)
+            if container is None:
+                return None
+            found = (at for at in found if container < at < self.ends[container])
+        return islice(found, 1) if selector.first else found
+
+
+def resolve_link(page_url: str, href: str) -> str:
+    """The absolute form of a link, by RFC 3986. ``urljoin`` drops empty parts and may raise."""
+    base_scheme, base_host, base_path, base_query, _ = _URL.match(page_url).groups()
+    scheme, host, path, query, fragment = _URL.match(href).groups()
+    if not scheme and not host:
+        host = base_host
+        if not path:
+            return base_scheme + host + base_path + (query or base_query) + fragment
+        if not path.startswith("/"):
+            path = (base_path[: base_path.rfind("/") + 1] or ("/" if host else "")) + path
+    segments: list[str] = []
+    for segment in path.split("/"):
+        if segment == ".." and segments not in ([], [""]):
+            segments.pop()
+        elif segment not in (".", ".."):
+            segments.append(segment)
+    if segment in (".", ".."):
+        segments.append("")
+    return (scheme or base_scheme) + host + "/".join(segments) + query + fragment
 
 
 def select_elements(markup: Column, page_url: Column, selectors: Mapping[str, Selector]) -> Column:
@@ -161,14 +163,14 @@ def select_elements(markup: Column, page_url: Column, selectors: Mapping[str, Se
     arrow_type = pa.struct([(name, pa.list_(match)) for name in selectors])
     matches = "array<struct<text: string, href: string, url: string>>"
 
-    def describe(page: _Page, element: _Element, url: str | None) -> tuple:
-        href = element.attributes.get("href")
-        return page.text_of(element), href, resolve_link(url, href)
+    def describe(page: _Page, at: int, url: str | None) -> tuple:
+        href = page.attribute(at, "href")
+        return page.text(at), href, resolve_link(url, href) if url and href is not None else href
 
     def select(body: str | None, url: str | None) -> dict:
         page = _Page(body or "")
         return {
-            name: [describe(page, element, url) for element in found]
+            name: [describe(page, at, url) for at in found]
             for name, selector in selectors.items()
             if (found := page.find(selector)) is not None
         }

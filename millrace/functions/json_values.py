@@ -24,15 +24,12 @@ def parse_object(body: ColumnOrName, fields: Sequence[str]) -> Column:
     checksum = F.xxhash64(body)
     listed = F.concat(F.lit("["), body, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]"))
     members = "".join(f"`{name}`: variant, " for name in fields)
-    schema = f"array<struct<{members}_end: bigint>>"
-    # The variant parser is the faster of the two, but refuses an object that repeats a key.
-    parsed = F.coalesce(
-        F.try_parse_json(listed).try_cast(schema), F.from_json(listed, schema, _STRICT)
-    )
+    parsed = F.from_json(listed, f"array<struct<{members}_end: bigint>>", _STRICT)
 
     def first_if_whole(items: Column) -> Column:
         return F.when(F.get(items, 1)["_end"] == checksum, F.get(items, 0))
 
+    # Passing the list through a lambda names it, so it is parsed once although it is read twice.
     return F.transform(F.array(parsed), first_if_whole)[0]
 
 

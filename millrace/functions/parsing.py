@@ -95,13 +95,14 @@ def parse_price(text: ColumnOrName) -> Column:
 
     Only the ASCII digits count, so a sign or a decimal mark vanishes.
     """
-    return parse_integer(F.regexp_replace(text, "[^0-9]+", ""))
+    return F.nullif(F.regexp_replace(text, "[^0-9]+", ""), F.lit("")).try_cast("int")
 
 
 def parse_discount(text: ColumnOrName) -> Column:
     """A displayed discount such as ``−35%``, as a positive whole percentage."""
-    percent = parse_integer(F.translate(text, "\u2212%", "-"), "bigint")
-    return F.when(percent.between(-(2**31) + 1, 2**31 - 1), F.abs(percent).cast("int"))
+    signed = F.replace(F.replace(text, F.lit("%")), F.lit("\u2212"), F.lit("-"))
+    unsigned = F.replace(signed, F.lit("-")).try_cast("int")
+    return F.when(signed.rlike(rf"^ *+{INTEGER} *+\z"), unsigned)
 
 
 def parse_count(text: ColumnOrName, zero_word: str) -> Column:

@@ -32,10 +32,10 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 
 def tokens_to_null(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """Read a null word, padded or not and in any ASCII case, as null. Other text is untouched."""
-    words = "|".join(re.escape(token) for token in tokens)
-    text = as_column(text)
-    return F.when(~text.rlike(rf"(?i)^ *+(?:{words}) *+\z"), text)
+    """Read a null word, padded or not and in any case, as null. Other text is untouched."""
+    word = F.trim(text)
+    too_long = F.octet_length(word) > max(len(token.encode()) for token in tokens)
+    return F.when(too_long | ~F.lower(word).isin(*tokens), as_column(text))
 
 
 def split_list(text: ColumnOrName, separator: str = ", ") -> Column:

@@ -46,7 +46,9 @@ class EventStore:
 
     def load(self, events: DataFrame, load_id: str) -> int:
         """Store events and add them to the rollup, without reading earlier ones."""
-        stored = self.raw.append(events.withColumn("event_date", F.to_date("event_time")), load_id)
+        # Rebalancing gives each date few files, and still splits a date too large for one task.
+        dated = events.withColumn("event_date", F.to_date("event_time"))
+        stored = self.raw.append(dated.hint("rebalance", "event_date"), load_id)
         self.add_to_rollup(events, load_id)
         return stored
 

@@ -54,7 +54,7 @@ class LoginStore:
         Copies are checked against the table itself. A watermark would forget old ids, and let a
         copy through if it came late enough.
         """
-        self.quarantine.append(decoded.where(~F.col("valid")), load_id)
+        self.quarantine.append(logins.invalid_messages(decoded), load_id)
         valid = decoded.where("valid").drop("body", "valid")
         self.logins.append(rows_to_insert(self.logins.read(), valid, ["id"], ["doc_id"]), load_id)
         if self.keep_daily_counts:

@@ -16,7 +16,6 @@ from millrace.sources.tables import StateTable, Table
 from millrace.sources.workspace import materialize
 
 REFUSED_SCHEMA = "load_date date, file_name string, bad_rows bigint, first_bad_row bigint"
-ROWS_PER_LOAD = 10**12
 
 
 class ProductStore:
@@ -37,10 +36,6 @@ class ProductStore:
         """One row per product."""
         return self.state.merged().select(*products.FILE_COLUMNS)
 
-    def next_row_id(self) -> int:
-        """Where to start numbering newly landed rows, so that they follow all earlier loads."""
-        return (self.state.version() + 1) * ROWS_PER_LOAD
-
     def load(self, feed: DataFrame, load_id: str | None = None) -> Outcome:
         """Upsert the rows of every file that has no bad row, and list the other files."""
         self.state.create()

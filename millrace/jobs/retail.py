@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.collections import names_where
 from millrace.functions.predicates import any_null
 from millrace.jobs import Outcome
+from millrace.jobs.studies import store_reports
 from millrace.operators.cleaning import cast_with_null_tokens, enforce_schema, normalize_names
 from millrace.plans import retail, sales_reports
 from millrace.sources.tables import write_table
@@ -48,8 +49,5 @@ def run_sales_study(raw: DataFrame, store: str, strict: bool = False) -> Outcome
     loaded = load_sales(raw, store, strict)
     repaired = repair(loaded.rows, store)
     reports = {name: report(repaired.rows) for name, report in sales_reports.REPORTS.items()}
-    stored = {
-        name: write_table(rows, f"{store}/reports/{name}")[0]
-        for name, rows in {**repaired.reports, **reports}.items()
-    }
+    stored = store_reports({**repaired.reports, **reports}, store)
     return Outcome(repaired.rows, {**loaded.facts, **repaired.facts}, {**loaded.reports, **stored})

@@ -1,5 +1,7 @@
 """Loads that type one kind of file into a table, and report what they had to leave out."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from millrace.jobs import Outcome
@@ -36,3 +38,8 @@ def profile_dictionary(lines: DataFrame, store: str, letter: str) -> Outcome:
     histogram = word_lists.length_histogram(word_lists.words_of(lines, lower=True), letter)
     rows, _ = write_table(histogram, f"{store}/lengths")
     return Outcome(rows, word_lists.histogram_totals(rows).first().asDict())
+
+
+def store_reports(reports: Mapping[str, DataFrame], store: str) -> dict[str, DataFrame]:
+    """Store each report as a table under ``reports``, and return the stored rows by name."""
+    return {name: write_table(rows, f"{store}/reports/{name}")[0] for name, rows in reports.items()}

@@ -5,21 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.collections import array_where
+
 CHANGES_TYPE = "array<struct<field_changed: string, old_value: string, new_value: string>>"
 
 
 def field_changes(old: Column, new: Column, fields: Sequence[str]) -> Column:
     """The fields in which two structs differ, as ``CHANGES_TYPE``. Two nulls are equal."""
 
-    def change(name: str) -> Column:
+    def change(name: str) -> tuple[Column, Column]:
         entry = F.struct(
             F.lit(name).alias("field_changed"),
             old[name].cast("string").alias("old_value"),
             new[name].cast("string").alias("new_value"),
         )
-        return F.when(~old[name].eqNullSafe(new[name]), entry)
+        return ~old[name].eqNullSafe(new[name]), entry
 
-    return F.array_compact(F.array(*[change(name) for name in fields]))
+    return array_where(change(name) for name in fields)
 
 
 def audit_changes(old: DataFrame, new: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:

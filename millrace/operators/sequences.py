@@ -41,7 +41,7 @@ def with_previous(
 ) -> DataFrame:
     """Add values of the previous row of the same key. ``columns`` maps new names to their sources.
 
-    ``order`` is ascending with nulls first, and must be unique within a key.
+    ``order`` is ascending with nulls first. Rows that tie in it follow each other in any order.
     """
 
     def add_lags(rows: DataFrame, *partition: str) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import midnight, time_literal
 from millrace.operators.audit import CHANGES_TYPE, audit_changes, field_changes
+from millrace.operators.changes import append_rows
 from millrace.operators.cleaning import dedup_by_key
 from millrace.operators.components import connected_components
 from millrace.operators.joins import rows_for_keys
 from millrace.operators.sequences import with_previous
-from millrace.operators.skew import lookup_join, reusable
+from millrace.operators.skew import find_hot_keys, lookup_join, reusable
+from millrace.sources.workspace import materialize
 
 AUDITED_FIELDS = ("name", "email", "role")
 VERSION_COLUMNS = ("version_id", "user_id", "op", *AUDITED_FIELDS, "changed_by", "changed_at")
@@ -36,24 +38,32 @@ def extend_trail(trail: DataFrame, versions: DataFrame) -> DataFrame:
     between. A new version gets a row. So does a known one that a late version slips in front of:
     that row corrects its earlier one. Versions seen before add nothing.
     """
+    versions = versions.select(*VERSION_COLUMNS)
+    if find_hot_keys(versions, ["version_id"]):
+        versions = materialize(versions.distinct(), "versions")
     history = rows_for_keys(trail, versions.select("user_id").distinct(), ["user_id"])
-    known = history.select(*VERSION_COLUMNS, "previous_id", F.lit(True).alias("known"))
-    combined = (
-        known.unionByName(versions.select(*VERSION_COLUMNS), allowMissingColumns=True)
-        .groupBy(*VERSION_COLUMNS)
-        .agg(F.max("known").alias("known"), F.max("previous_id").alias("previous_id"))
+    known = reusable(history.drop("changes"), "history").withColumn("is_new", F.lit(False))
+    rows = append_rows(known, versions, defaults={"is_new": F.lit(True)}).withColumns(
+        {
+            "state": F.struct("version_id", "op", *AUDITED_FIELDS),
+            "staleness": F.bitwise_not("previous_id"),
+        }
     )
-    states = reusable(combined, "versions").withColumn(
-        "state", F.struct("version_id", "op", *AUDITED_FIELDS)
-    )
-    paired = with_previous(states, ["user_id"], ["version_id"], {"previous": "state"})
-    previous = F.col("previous")
-    is_update = (F.col("op") == "UPDATE") & (previous["op"] != "DELETE")
-    is_news = F.isnull("known") | ~previous["version_id"].eqNullSafe(F.col("previous_id"))
-    return paired.where(is_news).select(
-        *VERSION_COLUMNS,
-        previous["version_id"].alias("previous_id"),
-        F.when(is_update, field_changes(previous, F.col("state"), AUDITED_FIELDS)).alias("changes"),
+    # Copies of a version end up side by side, led by its most recent row in the trail. The same
+    # window that finds a version's predecessor thereby also tells which rows are copies.
+    order = ["version_id", "is_new", "staleness"]
+    paired = with_previous(rows.drop("op", *AUDITED_FIELDS), ["user_id"], order, {"before": "state"})
+    state, before = F.col("state"), F.col("before")
+    is_copy = before["version_id"].eqNullSafe(F.col("version_id"))
+    has_moved = ~before["version_id"].eqNullSafe(F.col("previous_id"))
+    is_update = (state["op"] == "UPDATE") & (before["op"] != "DELETE")
+    return paired.where(~is_copy & (F.col("is_new") | has_moved)).select(
+        "state.*",
+        "user_id",
+        "changed_by",
+        "changed_at",
+        before["version_id"].alias("previous_id"),
+        F.when(is_update, field_changes(before, state, AUDITED_FIELDS)).alias("changes"),
     )
 
 

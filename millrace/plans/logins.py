@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_values import is_absent, json_integer, json_number, json_text
 from millrace.functions.times import epoch_seconds, from_epoch
+from millrace.operators.changes import insert_if_absent
+from millrace.operators.cleaning import dedup_by_key
 from millrace.operators.rows import decode_documents
+from millrace.operators.skew import reusable
 
 LOGIN_SCHEMA = "id bigint, username string, event_type string, event_time timestamp_ntz"
 OUTBOX_SCHEMA = f"{LOGIN_SCHEMA}, sent_to_kafka boolean"
@@ -73,6 +76,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def invalid_messages(decoded: DataFrame) -> DataFrame:
+    """The messages to set aside, as they came."""
+    return decoded.where(~F.col("valid")).select("doc_id", "body")
+
+
 def delivery_check(outbox: DataFrame, messages: DataFrame) -> DataFrame:
     """Compare every id's sent flag with the number of valid messages that carry it."""
     valid = decode_messages(messages).where("valid")
@@ -92,6 +100,21 @@ def delivery_check(outbox: DataFrame, messages: DataFrame) -> DataFrame:
     return both.select("id", deliveries.alias("deliveries"), finding.alias("finding"))
 
 
+def restore_lost_logins(outbox: DataFrame, messages: DataFrame) -> DataFrame:
+    """The delivered logins, plus the outbox rows marked as sent that never validly arrived."""
+    valid = decode_messages(messages).where("valid").drop("body", "valid")
+    delivered = dedup_by_key(valid, ["id"], ["doc_id"]).drop("doc_id")
+    sent = outbox.where("sent_to_kafka").withColumn(
+        "event_time", from_epoch(F.floor(epoch_seconds("event_time")).cast("bigint"))
+    )
+    return insert_if_absent(
+        reusable(delivered, "delivered").withColumn("origin", F.lit("topic")),
+        sent.withColumn("origin", F.lit("outbox")),
+        ["id"],
+        ["id"],
+    )
+
+
 def daily_state(logins: DataFrame) -> DataFrame:
     """Actions per date, event type and user. One row per user keeps distinct counts mergeable."""
     day = F.to_date("event_time").alias("event_date")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.arithmetic import rounded_mean
 from millrace.functions.parsing import parse_time
 from millrace.functions.predicates import is_finite
+from millrace.operators.profiling import value_counts
 
 TIME_PATTERN = "dd-MMM-yyyy HH:mm"
 
@@ -34,6 +35,12 @@ def events_per_day(log: DataFrame) -> DataFrame:
     return days.agg(F.count("event_id").alias("total_events")).orderBy("event_date")
 
 
+def events_per_session(log: DataFrame) -> DataFrame:
+    """The number of rows per user and session, fewest first."""
+    counts = value_counts(log, ["user_id", "session_id"], "event_count")
+    return counts.orderBy("event_count", "user_id", "session_id")
+
+
 def session_durations(log: DataFrame) -> DataFrame:
     """The events, start, end and length in seconds of every session of every user."""
     return _sessions(log, F.count("*").alias("event_count"))

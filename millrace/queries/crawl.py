@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.html import Selector
 from millrace.jobs.crawl import export_categories, pages_to_products
+from millrace.jobs.listings import checked_upsert
 from millrace.plans import crawl
+from millrace.plans.listings import CSV_COLUMNS
 from millrace.queries.inputs import RUN_TIME, TODAY, table
+from millrace.sources.landing import read_csv_rows
 from millrace.sources.workspace import scratch_folder
 
 SHOP_URL = "https://shop.example"
@@ -49,6 +52,14 @@ def category_scrape_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_categories(_pages(spark, data_dir), SHOP_URL, folder, TODAY).rows
 
 
+def exports_to_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked product table, loaded from the CSV exports of all categories."""
+    folder = scratch_folder(spark, "exports")
+    exports = export_categories(_pages(spark, data_dir), SHOP_URL, folder, TODAY).facts["exports"]
+    scraped = read_csv_rows(spark, exports, CSV_COLUMNS, multiline=True)
+    return checked_upsert(scraped, f"{folder}/store", RUN_TIME).rows
+
+
 def pages_to_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean product table, built from the first stored page of every sku."""
     return pages_to_products(_pages(spark, data_dir), scratch_folder(spark, "crawl"), RUN_TIME).rows

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.documents import DocumentStore
 from millrace.operators.profiling import distinct_values
+from millrace.operators.rows import project
 from millrace.plans import characters, documents
 from millrace.queries.inputs import json_feed
+from millrace.sources.landing import read_documents
 from millrace.sources.workspace import scratch_folder
 
 
@@ -29,6 +31,18 @@ def document_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintained.select("doc_id", "name", "type", "price", "country", "available", "stock")
 
 
+def document_export_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents as restored from the collection's JSON export, which checks the backup."""
+    store = DocumentStore(spark, scratch_folder(spark, "documents"))
+    store.load(json_feed(spark, data_dir, "drinks"))
+    return documents.collection(read_documents(spark, store.export())).drop("doc_id")
+
+
+def document_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the name and the price of every drink."""
+    return project(_drinks(spark, data_dir, "name", "price"), drop=["doc_id"])
+
+
 def top_rated_wines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wines that a sommelier rated above 4.5."""
     return documents.top_rated(_drinks(spark, data_dir, "name", "type", "price", "rating"))

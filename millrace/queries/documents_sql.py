@@ -36,6 +36,10 @@ SELECT doc_id, name, type,
 FROM drinks WHERE available IS DISTINCT FROM false
 """
 
+DOCUMENT_EXPORT_RESTORE = f"SELECT * EXCLUDE (doc_id) FROM ({DOCUMENT_COLLECTION_LOAD})"
+
+DOCUMENT_PRICE_LIST = f"SELECT name, price FROM ({DOCUMENT_COLLECTION_LOAD})"
+
 TOP_RATED_WINES = f"""
 SELECT doc_id, name, price, rating.sommelier AS sommelier
 FROM ({DOCUMENT_COLLECTION_LOAD}) WHERE type = 'wine' AND rating.sommelier > 4.5

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.archive import EventArchive, write_archive_report
 from millrace.jobs.events import EventStore
+from millrace.operators.rows import keep_values
 from millrace.plans import archive, retention, return_model
 from millrace.queries.inputs import RUN_TIME, TODAY, table
 from millrace.sources.workspace import materialize, scratch_folder
@@ -68,6 +69,12 @@ def cohort_retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(_events(spark, data_dir))
 
 
+def purchase_retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-purchase date, the share of buyers who buy again within seven days."""
+    purchases = keep_values(_events(spark, data_dir), "event_type", ["purchase"])
+    return retention.cohort_retention(purchases)
+
+
 def retention_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day retention from stored user sets, which outlive the raw events."""
     store = _new_store(spark)

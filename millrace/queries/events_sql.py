@@ -42,6 +42,10 @@ FROM (
 )
 """
 
+PURCHASE_RETENTION_7D = COHORT_RETENTION_7D.replace(
+    "FROM user_events", "FROM user_events WHERE event_type = 'purchase'"
+)
+
 RETENTION_FROM_ROLLUP = COHORT_RETENTION_7D
 
 COHORT_RETENTION_MATRIX = f"""

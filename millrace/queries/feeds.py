@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.jobs.products import ProductStore, write_quality_report, write_summary_report
 from millrace.jobs.user_feed import refresh_users
 from millrace.plans import products
+from millrace.plans.feeds import refused_files
 from millrace.queries.inputs import RUN_TIME, table, text_feed
 from millrace.sources.workspace import scratch_folder
 from millrace.streaming.products import follow_product_feed
@@ -26,6 +27,11 @@ def product_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_store(spark).load(_feed(spark, data_dir)).rows
 
 
+def product_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product files that a load refuses, with the first bad row of each."""
+    return refused_files(products.type_feed(_feed(spark, data_dir)), products.FILE_KEY, "row_id")
+
+
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products table, built by a stream that gets the files out of order and is restarted."""
     store = _new_store(spark)
@@ -55,3 +61,9 @@ def user_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table after validating and loading the daily user files."""
     lines = text_feed(spark, data_dir, "users_csv")
     return refresh_users(lines, scratch_folder(spark, "users")).rows
+
+
+def user_feed_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of accepted user files that a load skips for lack of an id or a name."""
+    lines = text_feed(spark, data_dir, "users_csv")
+    return refresh_users(lines, scratch_folder(spark, "users")).reports["skipped_rows"]

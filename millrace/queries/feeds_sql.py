@@ -22,6 +22,11 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_date DESC, row_id DESC)
 
 PRODUCT_FEED_LOAD = f"SELECT id, name, price, category FROM ({_LOADED})"
 
+PRODUCT_REFUSED_FILES = f"""
+SELECT load_date, file_name, count(*) AS bad_rows, min(row_id) AS first_bad_row
+FROM ({_TYPED_FEED}) WHERE bad GROUP BY load_date, file_name
+"""
+
 STREAM_PRODUCT_UPSERT = PRODUCT_FEED_LOAD
 
 PRODUCT_TIER_REFRESH = f"""
@@ -82,3 +87,8 @@ SELECT id, name, age, city, CAST(min(landed_on) OVER (PARTITION BY id) AS TIMEST
 FROM ({_USER_RECORDS}) WHERE NOT refused AND id IS NOT NULL AND name IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_on DESC, line_id DESC) = 1
 """
+
+USER_FEED_SKIPPED_ROWS = f"""
+SELECT landed_on, file_name, line_id, line
+FROM ({_USER_RECORDS}) WHERE NOT refused AND (id IS NULL OR name IS NULL)
+"""

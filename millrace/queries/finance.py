@@ -19,6 +19,11 @@ def finance_statement_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_statements(lines, scratch_folder(spark, "finance")).rows
 
 
+def finance_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that cannot be loaded because two of their column names collide."""
+    return finance.refused_files(finance.file_headers(text_feed(spark, data_dir, "finance_csv")))
+
+
 def finance_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company, each year's change in net profit and its rank."""
     return finance.profit_ranking(_statements(spark, data_dir))

@@ -29,6 +29,10 @@ WHERE feed = 'finance_csv' AND line_id > header_id AND line <> ''
     AND len(list_distinct(names)) = len(names)
 """
 
+FINANCE_REFUSED_FILES = f"""
+SELECT file_name, header FROM ({_HEADERS}) WHERE len(list_distinct(names)) < len(names)
+"""
+
 FINANCE_PROFIT_RANKING = f"""
 SELECT *,
     CAST(rank() OVER (PARTITION BY file_name ORDER BY profit_change DESC NULLS LAST) AS INTEGER)

@@ -35,6 +35,8 @@ SELECT row_id, {integer("sku", "BIGINT")} AS sku, {_CATEGORY} AS category, subca
 FROM raw_listings
 """
 
+LISTING_NULL_COUNTS = f"SELECT count(*) - count(COLUMNS(*)) FROM ({LISTING_CLEAN})"
+
 LISTING_DATABASE_PUBLISH = f"""
 SELECT {_CATEGORY} AS category, count(*) AS products FROM ({RAW_LISTING_LANDING}) GROUP BY 1
 """

@@ -56,3 +56,15 @@ def outbox_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the outbox with the topic: lost, repeated, unmarked and unknown messages."""
     outbox = table(spark, data_dir, "login_outbox")
     return logins.delivery_check(outbox, json_feed(spark, data_dir, "login_topic"))
+
+
+def login_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the topic that the consumer sets aside."""
+    decoded = logins.decode_messages(json_feed(spark, data_dir, "login_topic"))
+    return logins.invalid_messages(decoded)
+
+
+def login_history_restored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logins of the topic, completed from the outbox by those that were sent but lost."""
+    outbox = table(spark, data_dir, "login_outbox")
+    return logins.restore_lost_logins(outbox, json_feed(spark, data_dir, "login_topic"))

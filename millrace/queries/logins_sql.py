@@ -44,3 +44,16 @@ SELECT coalesce(o.id, d.id) AS id, coalesce(copies, 0) AS deliveries,
     END AS finding
 FROM login_outbox o FULL JOIN delivered d ON o.id = d.id
 """
+
+LOGIN_QUARANTINE = f"""
+SELECT doc_id, body FROM json_docs
+WHERE feed = 'login_topic' AND doc_id NOT IN (SELECT doc_id FROM ({_VALID_MESSAGES}))
+"""
+
+LOGIN_HISTORY_RESTORED = f"""
+WITH delivered AS ({STREAM_LOGIN_INGEST})
+SELECT *, 'topic' AS origin FROM delivered
+UNION ALL
+SELECT id, username, event_type, date_trunc('second', event_time), 'outbox'
+FROM login_outbox WHERE sent_to_kafka AND id NOT IN (SELECT id FROM delivered)
+"""

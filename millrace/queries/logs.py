@@ -22,6 +22,11 @@ def sensor_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_sensor_log(lines, scratch_folder(spark, "sensors")).rows
 
 
+def sensor_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the sensor log that are neither a reading nor blank."""
+    return sensors.rejected_lines(sensors.parse_lines(text_feed(spark, data_dir, "sensor")))
+
+
 def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per status, errors per sensor, uses of each error code, and the mean temperature."""
     return sensors.health_report(_readings(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the log queries, in DuckDB's SQL."""
 
-from millrace.queries.sql_parts import DECIMAL_SHAPE, exact_mean, half_even
+from millrace.queries.sql_parts import DECIMAL_SHAPE, exact_mean, half_even, stripped
 
 SENSOR_LOG_PARSE = rf"""
 SELECT line_id, try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS reading_time, f[2] AS sensor_id,
@@ -13,6 +13,12 @@ WHERE len(f) >= 6 AND reading_time IS NOT NULL
     AND regexp_full_match(f[4], 'NULL|{DECIMAL_SHAPE}')
 """
 
+SENSOR_REJECTED_LINES = f"""
+SELECT line_id, line FROM text_lines
+WHERE feed = 'sensor' AND {stripped("line")} <> ''
+    AND line_id NOT IN (SELECT line_id FROM ({SENSOR_LOG_PARSE}))
+"""
+
 SENSOR_CRITICAL_READINGS = f"""
 SELECT * EXCLUDE (error_code) FROM ({SENSOR_LOG_PARSE}) WHERE temperature > 26 AND pressure > 10
 """

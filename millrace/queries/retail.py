@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.retail import load_sales, repair
-from millrace.operators.profiling import column_profile
+from millrace.operators.profiling import column_profile, key_profile
 from millrace.plans import retail, sales_reports, segments
 from millrace.queries.inputs import TODAY, table
 from millrace.sources.workspace import scratch_folder
@@ -46,6 +46,16 @@ def retail_price_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.catalogue_with_counts(_sales(spark, data_dir))
 
 
+def retail_ambiguous_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items sold at several prices, whose missing totals the repair cannot fill."""
+    return retail.items_with_several_prices(retail.build_catalogue(_sales(spark, data_dir)))
+
+
+def retail_transaction_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the transaction id is a key: rows, distinct ids, and ids that repeat."""
+    return key_profile(retail.type_sales(_raw(spark, data_dir)), "transaction_id")
+
+
 def retail_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many gaps the repair fills and how many rows it drops."""
     return retail.cleaning_impact(_sales(spark, data_dir))

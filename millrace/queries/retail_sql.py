@@ -53,6 +53,16 @@ FROM (
 )
 """
 
+RETAIL_AMBIGUOUS_ITEMS = f"""
+SELECT DISTINCT category, item, price_count FROM ({RETAIL_PRICE_CATALOGUE}) WHERE price_count > 1
+"""
+
+RETAIL_TRANSACTION_ID_CHECK = f"""
+SELECT count(*) AS row_count, count(*) FILTER (copy_no = 1) AS distinct_keys,
+    count(*) FILTER (copy_no = 2) AS repeated_keys
+FROM (SELECT row_number() OVER (PARTITION BY transaction_id) AS copy_no FROM ({_TYPED}))
+"""
+
 _QUANTITY = f"TRY_CAST({rounded_quotient('total_spent', 'price_per_unit', 0)} AS INTEGER)"
 _PRICE = f"TRY_CAST({rounded_quotient('total_spent', 'quantity', 2)} AS DECIMAL(10,2))"
 

@@ -20,6 +20,11 @@ def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_durations(table(spark, data_dir, "session_log"))
 
 
+def session_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of events in every session, the shortest sessions first."""
+    return sessions.events_per_session(table(spark, data_dir, "session_log"))
+
+
 def sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with their number of distinct sessions."""
     return sessions.sessions_per_user(table(spark, data_dir, "session_log"))

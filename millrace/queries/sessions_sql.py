@@ -20,6 +20,8 @@ SELECT user_id, session_id, count(*) AS event_count,
 FROM {_TIMED} GROUP BY user_id, session_id
 """
 
+SESSION_EVENT_COUNTS = f"SELECT user_id, session_id, event_count FROM ({SESSION_DURATIONS})"
+
 SESSIONS_PER_USER = """
 SELECT user_id, count(DISTINCT session_id) AS unique_sessions_count FROM session_log GROUP BY 1
 """

@@ -34,9 +34,18 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet files under their embedded schema."""
-    return spark.read.parquet(paths.require(spark, path))
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A load id for some input files, from their paths, sizes and modification times."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listing = reader.load(paths.require(spark, path))
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return f"files-{listing.agg(digest).first()[0]}"
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Parquet files under their embedded schema, or under a declared one, which saves a job."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(paths.require(spark, path))
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:

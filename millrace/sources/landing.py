@@ -15,8 +15,11 @@ from millrace.operators.sequences import with_total_before
 from millrace.operators.skew import lookup_join, reusable
 from millrace.sources import paths
 from millrace.sources.files import CSV_READ_OPTIONS
+from millrace.sources.tables import Table
 from millrace.sources.workspace import materialize
 
+ROWS_PER_LOAD = 10**12
+
 
 def _with_origin(scan: DataFrame) -> DataFrame:
     """A file's date is the last ``yyyy-MM-dd`` in its path, or else the day it was modified."""
@@ -49,7 +52,7 @@ def number_rows(rows: DataFrame, id_name: str, first_id: int = 1) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """UTF-8 text files as ``line_id, file_name, landed_on, line``."""
-    scan = spark.read.text(paths.require(spark, path))
+    scan = spark.read.text(paths.require(spark, path), recursiveFileLookup=True)
     return number_rows(_with_origin(scan).withColumnRenamed("value", "line"), "line_id")
 
 
@@ -59,7 +62,8 @@ def read_documents(spark: SparkSession, path: str, arrays: bool = False) -> Data
     Files hold one document per line or, with ``arrays``, one JSON array each. An array cannot be
     split between tasks, and one that is broken lands as a single unreadable body.
     """
-    scan = _with_origin(spark.read.text(paths.require(spark, path), wholetext=arrays))
+    text = spark.read.text(paths.require(spark, path), wholetext=arrays, recursiveFileLookup=True)
+    scan = _with_origin(text)
     body = F.col("value")
     if arrays:
         listed = F.from_json(F.ltrim(body, F.lit("\ufeff")), "array<string>")
@@ -83,7 +87,10 @@ def read_csv_rows(
     """Header CSV files as ``row_id, file_name, landed_on`` and the declared columns, as text."""
     reader = spark.read.schema(_text_schema(columns)).options(**CSV_READ_OPTIONS)
     scan = reader.csv(
-        paths.require(spark, path), enforceSchema=not check_header, multiLine=multiline
+        paths.require(spark, path),
+        enforceSchema=not check_header,
+        multiLine=multiline,
+        recursiveFileLookup=True,
     )
     return number_rows(_with_origin(scan), "row_id", first_id)
 
@@ -92,3 +99,14 @@ def stream_csv_rows(spark: SparkSession, folder: str, columns: Sequence[str]) ->
     """Follow a folder of header CSV files. Pass each batch, whole files, to ``number_rows``."""
     reader = spark.readStream.schema(_text_schema(columns)).options(**CSV_READ_OPTIONS)
     return _with_origin(reader.csv(paths.require(spark, folder), enforceSchema=False))
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a folder of text files. Pass each batch, whole files, to ``number_rows``."""
+    scan = spark.readStream.text(paths.require(spark, folder))
+    return _with_origin(scan).withColumnRenamed("value", "line")
+
+
+def first_id_for(table: Table) -> int:
+    """Where to start numbering the rows of a table's next load, so they follow all earlier ones."""
+    return (table.version() + 1) * ROWS_PER_LOAD

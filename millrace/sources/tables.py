@@ -27,7 +27,7 @@ class Table:
     """A stored table with a declared schema. It reads as empty until something is written.
 
     ``partition_by`` names a column to lay folders out by, and ``sort_by`` orders the rows of every
-    file, so that scans can skip folders and row groups.
+    file, so that scans can skip folders and row groups. Writing never shuffles.
     """
 
     def __init__(
@@ -44,6 +44,16 @@ class Table:
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """A table whose columns and layout are taken from its files instead of being declared."""
+        folders = cls(spark, paths.require(spark, path), StructType()).folders()
+        if not folders:
+            return cls(spark, path, StructType())
+        newest = spark.read.option("basePath", path).parquet(f"{path}/{folders[-1]}").drop("load")
+        partition_by = folders[-1].partition("/")[2].partition("=")[0]
+        return cls(spark, path, newest.schema, partition_by or None)
+
     def create(self, recreate: bool = False) -> None:
         """Create the table if it is absent. With ``recreate``, start again from empty."""
         if recreate or not self.version():
@@ -122,9 +132,6 @@ class Table:
     def _write(self, rows: DataFrame, path: str) -> int:
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         layout = [self.partition_by] if self.partition_by else []
-        if layout:
-            # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *layout)
         counter = Observation()
         rows = rows.observe(counter, F.count("*").alias("rows"))
         if self.sort_by:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.products import ProductStore
 from millrace.plans.products import FEED_SCHEMA, FILE_COLUMNS
-from millrace.sources.landing import number_rows, stream_csv_rows
+from millrace.sources.landing import first_id_for, number_rows, stream_csv_rows
 from millrace.sources.topics import read_folder_stream
 from millrace.streaming.runner import run_batches
 
@@ -22,7 +22,7 @@ def follow_product_files(
     """Upsert the CSV files that appear in a folder. Among files of a date, the last to come wins."""
 
     def load(batch: DataFrame, load_id: str) -> None:
-        rows = number_rows(batch, "row_id", store.next_row_id())
+        rows = number_rows(batch, "row_id", first_id_for(store.state))
         store.load(rows.withColumnRenamed("landed_on", "load_date"), load_id)
 
     run_batches(stream_csv_rows(spark, source, FILE_COLUMNS), progress, load, every)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import sensors
+from millrace.sources.landing import first_id_for, number_rows, stream_lines
 from millrace.sources.tables import StateTable, Table
 from millrace.sources.topics import read_folder_stream
 from millrace.streaming.runner import run_batches
@@ -33,3 +34,15 @@ def follow_sensor_log(
     """Add each batch of landed lines to the store. A late line counts on its own date."""
     parsed = sensors.parse_lines(read_folder_stream(spark, source, sensors.LINE_SCHEMA))
     run_batches(parsed, progress, store.ingest, every, reused=True)
+
+
+def follow_sensor_files(
+    spark: SparkSession, store: SensorStore, source: str, progress: str, every: str | None = None
+) -> None:
+    """Add the plain log files that appear in a folder to the store."""
+
+    def ingest(batch: DataFrame, load_id: str) -> None:
+        lines = number_rows(batch, "line_id", first_id_for(store.daily))
+        store.ingest(sensors.parse_lines(lines), load_id)
+
+    run_batches(stream_lines(spark, source), progress, ingest, every)

@@ -1,6 +1,8 @@
 """Compare a Spark result with expected rows or with DuckDB, whatever the order of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -62,3 +64,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert actual.columns == columns
     assert_rows(actual, rows)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan of a frame, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
