@@ -46,7 +46,7 @@ def extend_trail(trail: DataFrame, versions: DataFrame) -> DataFrame:
     rows = append_rows(known, versions, defaults={"is_new": F.lit(True)}).withColumns(
         {
             "state": F.struct("version_id", "op", *AUDITED_FIELDS),
-            "staleness": F.bitwise_not("previous_id"),
+            "staleness": F.struct(F.isnull("previous_id"), F.bitwise_not("previous_id")),
         }
     )
     # Copies of a version end up side by side, led by its most recent row in the trail. The same

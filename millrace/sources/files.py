@@ -99,7 +99,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str
 def write_json(df: DataFrame, path: str) -> str:
     """Write a folder of UTF-8 JSON Lines files, leaving null fields out, and return its path."""
     path = paths.unused(df.sparkSession, path)
-    df.write.json(path)
+    df.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
     return path
 
 
