@@ -12,29 +12,24 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
-from itertools import islice
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.text import WHITE_SPACE
+
 # Send this module along with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-# Elements that end where the next of their kind starts, with the tags that let them nest instead.
-SIBLING_TAGS = {
-    "a": (),
-    "p": (),
-    "option": (),
-    "li": ("ul", "ol"),
-    "tr": ("table",),
-    "td": ("table",),
-    "th": ("table",),
-}
+# Elements that end where the next of their kind starts, unless a container was opened in between.
+SIBLING_TAGS = frozenset("a p li option tr td th".split())
+INLINE_TAGS = frozenset("b i u em strong span font small".split())
 
 # Everything that is not text. Each kind may also end with the page, if that was cut off.
 _MARKUP = re.compile(
@@ -46,7 +41,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(?:#[0-9]{1,100}+;?|#[xX][0-9a-fA-F]++;?|(\w++)(?:;|(?!=)))", re.ASCII)
+_ENTITY = re.compile(r"&(?:#[0-9]{1,100}|#[xX][0-9a-fA-F]+|(\w+))[;=]?", re.ASCII)
 
 # Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
 _URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:|)(//[^/?#]*|)([^?#]*)([^#]*)(.*)", re.DOTALL)
@@ -65,9 +60,13 @@ class Selector:
     first: bool = False
 
 
-def _decode(text: str) -> str:
-    """Decode entities. A query parameter such as ``&region=`` only looks like one."""
-    return _ENTITY.sub(lambda m: m[0] if m[1] and m[0][1:] not in html5 else unescape(m[0]), text)
+def _decode_in_text(entity: re.Match) -> str:
+    return unescape(entity[0])
+
+
+def _decode_in_attribute(entity: re.Match) -> str:
+    """In an address, a parameter such as ``&region=`` only looks like an entity."""
+    return entity[0] if entity[1] and entity[0][1:] not in html5 else unescape(entity[0])
 
 
 class _Page:
@@ -96,8 +95,8 @@ class _Page:
                     close(tag[1:], at)
                 continue
             if tag in SIBLING_TAGS and depth.get(tag):
-                limits = (tag, *SIBLING_TAGS[tag])
-                if next(name for name, _ in reversed(unclosed) if name in limits) == tag:
+                between = takewhile(tag.__ne__, (name for name, _ in reversed(unclosed)))
+                if all(name in INLINE_TAGS or name in SIBLING_TAGS for name in between):
                     close(tag, at)
             self.starts.setdefault(tag, []).append(at)
             if tag in VOID_TAGS or self.attributes[at][-2:] in ("/", " /", '"/', "'/"):
@@ -109,11 +108,12 @@ class _Page:
     def attribute(self, at: int, wanted: str) -> str | None:
         for name, *spellings in _ATTRIBUTE.findall(self.attributes[at]):
             if name.lower() == wanted:
-                return _decode("".join(spellings))
+                return _ENTITY.sub(_decode_in_attribute, "".join(spellings))
         return None
 
     def text(self, at: int) -> str:
-        return "".join(_decode(piece).strip() for piece in self.texts[at : self.ends[at]] if piece)
+        pieces = filter(None, self.texts[at : self.ends[at]])
+        return "".join(_ENTITY.sub(_decode_in_text, piece).strip(WHITE_SPACE) for piece in pieces)
 
     def matching(self, pattern: str) -> Iterator[int]:
         tag, *classes = pattern.split(".")

@@ -12,6 +12,9 @@ from millrace.plans.listings import CSV_COLUMNS
 from millrace.sources.files import write_csv
 from millrace.sources.workspace import materialize
 
+# A category with a longer listing is written by several tasks, as several files.
+PAGES_PER_FILE = 100
+
 
 def export_categories(pages: DataFrame, shop_url: str, folder: str, run_date: date) -> Outcome:
     """Write each category's products, in listing order, under ``export=<category>_<run date>``.
@@ -20,9 +23,11 @@ def export_categories(pages: DataFrame, shop_url: str, folder: str, run_date: da
     """
     listed = materialize(crawl.scrape_categories(pages, shop_url), "scraped")
     products = listed.where("scraped").drop("scraped")
+    name = F.concat("list_category", F.lit(f"_{run_date:%Y%m%d}"))
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     exports = (
-        products.withColumn("export", F.concat("list_category", F.lit(f"_{run_date:%Y%m%d}")))
-        .hint("rebalance", "export")
+        products.withColumn("export", name)
+        .repartition(tasks, "export", F.floor(F.col("list_page") / PAGES_PER_FILE))
         .sortWithinPartitions("export", "list_page", "list_position")
     )
     path = write_csv(exports.select(*CSV_COLUMNS, "export"), f"{folder}/{run_date}", ["export"])

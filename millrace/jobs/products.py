@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs import Outcome
@@ -36,17 +36,18 @@ class ProductStore:
         """One row per product."""
         return self.state.merged().select(*products.FILE_COLUMNS)
 
-    def load(self, feed: DataFrame, load_id: str | None = None) -> Outcome:
+    def load(self, feed: DataFrame) -> Outcome:
         """Upsert the rows of every file that has no bad row, and list the other files."""
         self.state.create()
-        typed = products.type_feed(feed)
-        check_id = load_id or f"check-{self.refused.version()}"
-        files_refused = self.refused.add(refused_files(typed, products.FILE_KEY, "row_id"), check_id)
+        typed, tally = products.type_feed(feed), Observation()
+        check_id = f"check-{self.refused.version()}"
+        refusals = refused_files(typed, products.FILE_KEY, "row_id", tally)
+        files_refused = self.refused.add(refusals, check_id)
         refused = self.refused.read(self.refused.folders_added(check_id))
         accepted = rows_without_keys(typed, refused, products.FILE_KEY)
         facts = {
-            "products_written": self.state.add(products.newest_products(accepted), load_id),
-            "rows_loaded": accepted.count(),
+            "products_written": self.state.add(products.newest_products(accepted)),
+            "rows_loaded": tally.get["accepted_rows"],
             "files_refused": files_refused,
         }
         return Outcome(self.products(), facts, {"refused_files": refused})

@@ -1,6 +1,6 @@
 """Load the daily user files into the users table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from millrace.jobs import Outcome
 from millrace.operators.changes import upsert
@@ -17,7 +17,8 @@ def refresh_users(lines: DataFrame, store: str) -> Outcome:
     users = Table(lines.sparkSession, f"{store}/users", USER_SCHEMA)
     users.create()
     records = materialize(parse_user_lines(lines), "user-records")
-    refusals = refused_files(records, FILE_KEY, "line_id")
+    tally = Observation()
+    refusals = refused_files(records, FILE_KEY, "line_id", tally)
     refused, files_refused = write_table(refusals, f"{store}/refused")
     accepted, incomplete = require_fields(rows_without_keys(records, refused, FILE_KEY), REQUIRED)
     skips = incomplete.select(*FILE_KEY, "line_id", "line")
@@ -26,7 +27,7 @@ def refresh_users(lines: DataFrame, store: str) -> Outcome:
     incoming = accepted.select(*users.schema.names, *arrival)
     users.replace(upsert(users.read(), incoming, ["id"], order=arrival, keep=["created_at"]))
     facts = {
-        "rows_loaded": accepted.count(),
+        "rows_loaded": tally.get["accepted_rows"] - rows_skipped,
         "rows_skipped": rows_skipped,
         "files_refused": files_refused,
     }

@@ -4,7 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from millrace.functions.predicates import any_of
 from millrace.operators.cleaning import dedup_by_key
 from millrace.operators.skew import is_small
 
@@ -47,15 +49,34 @@ def upsert(
     return both.select(*[name if name in keys else merged(name) for name in target.columns])
 
 
+def _within_key_ranges(source: DataFrame, key: str, cells: int = 64) -> Column:
+    """A few ranges that cover all of an integer key's values, for a scan to skip row groups by.
+
+    Several ranges keep one late, low key from dragging in everything above it.
+    """
+    extent = F.min(key).alias("low"), F.max(key).alias("high")
+    low, high = source.agg(*extent).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright(key, ((high - low) // cells).bit_length())
+    ranges = source.where(F.isnotnull(key)).groupBy(cell).agg(*extent).collect()
+    return any_of(F.col(key).between(each.low, each.high) for each in ranges)
+
+
 def rows_to_insert(
     target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The first source row, by ``order``, of every key that the target lacks."""
+    """The first source row, by ``order``, of every key that the target lacks.
+
+    When a small batch meets a large target, the target is not shuffled: its scan is narrowed to
+    the batch's key ranges, and the batch's keys are broadcast to it.
+    """
     keys = list(keys)
-    known = target.select(*keys)
-    if not is_small(known) and is_small(source.select(*keys)):
-        # A small batch is broadcast to the target's scan, which spares shuffling the whole target.
-        known = known.join(source.select(*keys), keys, "left_semi")
+    known, offered = target.select(*keys), source.select(*keys)
+    if not is_small(known) and is_small(offered):
+        if isinstance(offered.schema[0].dataType, IntegralType):
+            known = known.where(_within_key_ranges(offered, keys[0]))
+        known = known.join(offered, keys, "left_semi")
     return dedup_by_key(source, keys, order).join(known, keys, "left_anti").select(*source.columns)
 
 

@@ -29,7 +29,9 @@ def above_threshold(
     df: DataFrame, column: str, threshold: float, then_by: Sequence[str] = ()
 ) -> DataFrame:
     """The rows strictly above a threshold, highest first."""
-    return df.where(above(column, threshold)).orderBy(F.desc(column), *then_by)
+    # The input partition comes last in the order, so a mass of equal rows is not one sort range.
+    order = [F.desc(column), *then_by, F.spark_partition_id()]
+    return df.where(above(column, threshold)).orderBy(*order)
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:

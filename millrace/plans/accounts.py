@@ -31,6 +31,20 @@ EXPORT_COLUMNS = ("user_id", "field_changed", "old_value", "new_value", "changed
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def _affected_history(trail: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per account, the logged versions from its lowest arriving one on, and the one before that.
+
+    All earlier versions share one key and shrink to the last of them before the shuffle, so a long
+    history costs a scan and no more.
+    """
+    starts = versions.groupBy("user_id").agg(F.min("version_id").alias("start"))
+    history = lookup_join(trail.drop("changes"), starts, ["user_id"], "inner")
+    slot = F.when(F.col("version_id") >= F.col("start"), F.col("version_id"))
+    newest_last = ["version_id", "previous_id"]
+    kept = dedup_by_key(history.withColumn("slot", slot), ["user_id", "slot"], newest_last, "last")
+    return reusable(kept.drop("start", "slot"), "history")
+
+
 def extend_trail(trail: DataFrame, versions: DataFrame) -> DataFrame:
     """The rows to append to an audit trail when ``versions`` arrive, in any order.
 
@@ -41,21 +55,15 @@ def extend_trail(trail: DataFrame, versions: DataFrame) -> DataFrame:
     versions = versions.select(*VERSION_COLUMNS)
     if find_hot_keys(versions, ["version_id"]):
         versions = materialize(versions.distinct(), "versions")
-    history = rows_for_keys(trail, versions.select("user_id").distinct(), ["user_id"])
-    known = reusable(history.drop("changes"), "history").withColumn("is_new", F.lit(False))
-    rows = append_rows(known, versions, defaults={"is_new": F.lit(True)}).withColumns(
-        {
-            "state": F.struct("version_id", "op", *AUDITED_FIELDS),
-            "staleness": F.struct(F.isnull("previous_id"), F.bitwise_not("previous_id")),
-        }
-    )
-    # Copies of a version end up side by side, led by its most recent row in the trail. The same
-    # window that finds a version's predecessor thereby also tells which rows are copies.
-    order = ["version_id", "is_new", "staleness"]
-    paired = with_previous(rows.drop("op", *AUDITED_FIELDS), ["user_id"], order, {"before": "state"})
+    known = _affected_history(trail, versions).withColumn("is_new", F.lit(False))
+    rows = append_rows(known, versions, defaults={"is_new": F.lit(True)})
+    rows = rows.withColumn("state", F.struct("version_id", "op", *AUDITED_FIELDS))
+    # Copies of a version end up side by side, led by the logged one if there is one. The window
+    # that finds a version's predecessor thereby also tells which rows are copies.
+    paired = with_previous(rows, ["user_id"], ["version_id", "is_new"], {"before": "state"})
     state, before = F.col("state"), F.col("before")
     is_copy = before["version_id"].eqNullSafe(F.col("version_id"))
-    has_moved = ~before["version_id"].eqNullSafe(F.col("previous_id"))
+    has_moved = before.isNotNull() & ~before["version_id"].eqNullSafe(F.col("previous_id"))
     is_update = (state["op"] == "UPDATE") & (before["op"] != "DELETE")
     return paired.where(~is_copy & (F.col("is_new") | has_moved)).select(
         "state.*",

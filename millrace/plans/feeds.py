@@ -2,14 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def refused_files(rows: DataFrame, file_key: Sequence[str], row_id: str) -> DataFrame:
-    """The files that have rows marked ``bad``, with how many and which comes first."""
-    return (
-        rows.where("bad")
-        .groupBy(*file_key)
-        .agg(F.count("*").alias("bad_rows"), F.min(row_id).alias("first_bad_row"))
+def refused_files(
+    rows: DataFrame, file_key: Sequence[str], row_id: str, tally: Observation | None = None
+) -> DataFrame:
+    """The files that have rows marked ``bad``, with how many and which comes first.
+
+    In the same pass, ``tally`` is given ``accepted_rows``: the number of rows in all other files.
+    """
+    files = rows.groupBy(*file_key).agg(
+        F.count("*").alias("rows"),
+        F.count_if("bad").alias("bad_rows"),
+        F.min(F.when(F.col("bad"), F.col(row_id))).alias("first_bad_row"),
     )
+    is_refused = F.col("bad_rows") > 0
+    if tally:
+        accepted = F.coalesce(F.sum(F.when(~is_refused, F.col("rows"))), F.lit(0))
+        files = files.observe(tally, accepted.alias("accepted_rows"))
+    return files.where(is_refused).drop("rows")

@@ -2,10 +2,15 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources import paths
+from millrace.sources.paths import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -24,8 +29,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the shared root that lasts as long as the application."""
-    return paths.make_temporary_folder(spark, shared_root(spark), f"millrace-{label}")
+    """A new, empty folder under the shared root, kept for the application or the current scope."""
+    folder = TemporaryFolder(spark, shared_root(spark), f"millrace-{label}")
+    _scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, for work that runs for long."""
+    token = _scope.set([])
+    try:
+        yield
+    finally:
+        made = _scope.get()
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

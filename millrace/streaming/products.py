@@ -1,4 +1,4 @@
-"""Keep the products table current as files land."""
+"""Keep the products table current as files land. Loading a batch twice changes nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,8 @@ def follow_product_feed(
     spark: SparkSession, store: ProductStore, source: str, progress: str, every: str | None = None
 ) -> None:
     """Upsert landed feed rows. The rows of one product file must arrive together."""
-    run_batches(read_folder_stream(spark, source, FEED_SCHEMA), progress, store.load, every)
+    feed = read_folder_stream(spark, source, FEED_SCHEMA)
+    run_batches(feed, progress, lambda batch, _: store.load(batch), every)
 
 
 def follow_product_files(
@@ -21,8 +22,8 @@ def follow_product_files(
 ) -> None:
     """Upsert the CSV files that appear in a folder. Among files of a date, the last to come wins."""
 
-    def load(batch: DataFrame, load_id: str) -> None:
+    def load(batch: DataFrame, _load_id: str) -> None:
         rows = number_rows(batch, "row_id", first_id_for(store.state))
-        store.load(rows.withColumnRenamed("landed_on", "load_date"), load_id)
+        store.load(rows.withColumnRenamed("landed_on", "load_date"))
 
     run_batches(stream_csv_rows(spark, source, FILE_COLUMNS), progress, load, every)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from millrace.sources import paths
+from millrace.sources.workspace import scratch_scope
 
 
 def run_batches(
@@ -28,7 +29,8 @@ def run_batches(
     def handle(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(paths.read_text(spark, f"{progress}/metadata"))["id"]
         try:
-            write(batch.persist() if reused else batch, f"{stream_id}-{batch_id}")
+            with scratch_scope():
+                write(batch.persist() if reused else batch, f"{stream_id}-{batch_id}")
         finally:
             batch.unpersist()
 

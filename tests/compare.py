@@ -1,8 +1,6 @@
 """Compare a Spark result with expected rows or with DuckDB, whatever the order of rows."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -68,6 +66,5 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan of a frame, as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    explain = df.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(df._jdf.queryExecution(), "formatted")

@@ -27,6 +27,7 @@ from millrace.queries import (
     word_lists_sql,
 )
 from millrace.queries.inputs import table
+from millrace.queries.listings import raw_listing_landing
 from millrace.sources.files import write_avro
 from millrace.sources.jdbc import scratch_database, write_jdbc
 from tests.brute_force import read_table
@@ -197,7 +198,7 @@ def test_listing_commands(spark, run, check, awkward_dir, inbox, store):
     checked = run("upsert-listings", **files, run_time=f"{NOW}T03:00+03:00").drop("subcategory")
     check(checked, f"SELECT * EXCLUDE (subcategory) FROM ({listings_sql.LISTING_CHECKED_UPSERT})")
     with scratch_database(spark) as database:
-        write_jdbc(listings.first_sightings(table(spark, awkward_dir, "raw_listings")), database, "r")
+        write_jdbc(raw_listing_landing(spark, awkward_dir), database, "r")
         for _ in range(2):
             counts = run("publish-listings", url=database.url, raw_table="r", clean_table="c")
             check(counts, listings_sql.LISTING_DATABASE_PUBLISH)

@@ -61,10 +61,10 @@ def test_insert_if_absent_takes_the_first_row_of_new_keys(frame):
 
 
 def test_a_small_batch_is_broadcast_to_a_large_target(spark, frame):
-    batch = frame("id bigint, n int", (5, 1), (-5, 2))
+    batch = frame("id bigint, n int", (5, 1), (-5, 2), (4_999_999, 3), (2**63 - 1, 4))
     absent = changes.rows_to_insert(spark.range(5_000_000), batch, ["id"], ["n"])
     assert "BroadcastHashJoin LeftSemi" in plan_of(absent)
-    assert rows_of(absent) == [(-5, 2)]
+    assert_rows(absent, [(-5, 2), (2**63 - 1, 4)])
 
 
 def test_appended_rows_take_defaults_only_for_omitted_columns(frame):

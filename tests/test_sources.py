@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.sources import files, jdbc, landing, topics, workspace
+from millrace.sources import files, jdbc, landing, paths, topics, workspace
 from tests.compare import assert_rows, rows_of
 
 HARD_TEXTS = [None, "", " a ", "a,b", '"', '""', "a\r\nb", "\n", "\\", "#x", "NULL", "😀ё", "﻿x"]
@@ -112,7 +112,8 @@ def test_a_fingerprint_changes_only_with_the_files(spark, folder):
 def test_database_reads_are_balanced_despite_a_far_key(spark, frame):
     keys = [*range(400), 2**62, None]
     rows = frame("key bigint, text string", *zip(keys, HARD_TEXTS * 40))
-    with jdbc.scratch_database(spark) as database:
+    with jdbc.scratch_database(spark) as scratch:
+        database = jdbc.Database(scratch.url, min_rows_per_connection=1)
         jdbc.write_jdbc(rows.limit(3), database, "items")
         jdbc.write_jdbc(rows, database, "items")
         stored = jdbc.read_jdbc(spark, database, "items", split_by="key")
@@ -122,6 +123,20 @@ def test_database_reads_are_balanced_despite_a_far_key(spark, frame):
         assert_rows(jdbc.read_jdbc(spark, database, query, split_by="key"), [[0], [1]])
 
 
+def test_a_table_with_rows_from_a_repeated_task_is_written_again(spark, monkeypatch):
+    write_once, copies = jdbc.write_jdbc, iter([1, 0])
+
+    def write_with_copies(df, database, table):
+        write_once(df.union(df.limit(next(copies, 1))), database, table)
+
+    monkeypatch.setattr(jdbc, "write_jdbc", write_with_copies)
+    with jdbc.scratch_database(spark) as database:
+        jdbc.replace_checked(spark.range(5), database, "items", 5)
+        assert_rows(jdbc.read_jdbc(spark, database, "items"), spark.range(5))
+        with pytest.raises(RuntimeError, match="6 rows instead of 5"):
+            jdbc.replace_checked(spark.range(5), database, "items", 5)
+
+
 def test_topic_addresses_and_kafka_records(frame):
     assert topics.open_topic("/shared/topic") == topics.FolderTopic("/shared/topic")
     kafka = topics.open_topic("kafka://a:9092,b:9092/logins")
@@ -138,6 +153,14 @@ def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     assert workspace.shared_root(spark).removeprefix("file:") in stored
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = workspace.materialize(spark.range(3), "test")
+    with workspace.scratch_scope():
+        inside = workspace.scratch_folder(spark, "test")
+    assert not paths.exists(spark, inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
