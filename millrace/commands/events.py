@@ -61,13 +61,18 @@ def event_metrics(
 
 
 def retention(
-    spark: SparkSession, store: str, first_day: int = 1, last_day: int = 7, from_sets: bool = False
+    spark: SparkSession, source: str, first_day: int = 1, last_day: int = 7, from_sets: bool = False
 ) -> Outcome:
-    """Cohort retention from the raw events, or with --from-sets from the stored user sets."""
-    tables = EventStore(spark, store)
+    """Cohort retention of an event store or of plain Parquet events.
+
+    With --from-sets, a store answers from its user sets, which outlive the raw events.
+    """
+    tables = EventStore(spark, source)
     if from_sets:
         return Outcome(tables.retention(first_day, last_day).orderBy("cohort_date"))
-    return Outcome(cohort_retention(tables.raw.read(), first_day, last_day).orderBy("cohort_date"))
+    is_store = tables.raw.version() > 0
+    events = tables.raw.read() if is_store else read_parquet(spark, source, EVENT_SCHEMA)
+    return Outcome(cohort_retention(events, first_day, last_day).orderBy("cohort_date"))
 
 
 def expire_events(

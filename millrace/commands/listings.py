@@ -14,7 +14,7 @@ from millrace.sources.landing import read_csv_rows
 
 
 def _scraped(spark: SparkSession, source: str) -> DataFrame:
-    return read_csv_rows(spark, source, CSV_COLUMNS, multiline=True)
+    return read_csv_rows(spark, source, multiline=True).select("row_id", "file_name", *CSV_COLUMNS)
 
 
 def export_categories(

@@ -4,8 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs import Outcome, studies
-from millrace.jobs.retail import run_sales_study
+from millrace.jobs import Outcome, retail, studies
 from millrace.plans import (
     access_log,
     activity,
@@ -27,9 +26,14 @@ def _with_reports(loaded: Outcome, store: str, reports: Mapping[str, DataFrame])
     return Outcome(loaded.rows, loaded.facts, {**loaded.reports, **stored})
 
 
+def load_sales(spark: SparkSession, source: str, store: str, strict: bool = False) -> Outcome:
+    """Type sales CSV files. An incomplete row is quarantined, or with --strict is an error."""
+    return retail.load_sales(read_csv(spark, source), store, strict)
+
+
 def study_sales(spark: SparkSession, source: str, store: str, strict: bool = False) -> Outcome:
     """Type, repair and report on sales CSV files. With --strict, an incomplete row is an error."""
-    return run_sales_study(read_csv(spark, source), store, strict)
+    return retail.run_sales_study(read_csv(spark, source), store, strict)
 
 
 def study_sessions(spark: SparkSession, source: str, store: str) -> Outcome:

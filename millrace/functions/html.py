@@ -7,7 +7,7 @@ to Spark.
 
 import re
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from html import unescape
@@ -75,10 +75,10 @@ class _Page:
     def __init__(self, markup: str):
         parts = _MARKUP.split(markup)
         self.attributes, self.texts = parts[3::4], parts[4::4]
-        self.starts: dict[str, list[int]] = {}
+        self.starts: dict[str, list[int]] = defaultdict(list)
         self.ends = [len(self.texts)] * len(self.texts)
         unclosed: list[tuple[str, int]] = []
-        depth: Counter[str] = Counter()
+        depth: dict[str, int] = defaultdict(int)
 
         def close(tag: str, at: int) -> None:
             """End the innermost open ``tag``, and whatever was left open inside it."""
@@ -91,14 +91,14 @@ class _Page:
         for at, written in enumerate(parts[2::4]):
             tag = (written or "/").lower()
             if tag[0] == "/":
-                if depth.get(tag[1:]):
+                if depth[tag[1:]]:
                     close(tag[1:], at)
                 continue
-            if tag in SIBLING_TAGS and depth.get(tag):
+            if tag in SIBLING_TAGS and depth[tag]:
                 between = takewhile(tag.__ne__, (name for name, _ in reversed(unclosed)))
                 if all(name in INLINE_TAGS or name in SIBLING_TAGS for name in between):
                     close(tag, at)
-            self.starts.setdefault(tag, []).append(at)
+            self.starts[tag].append(at)
             if tag in VOID_TAGS or self.attributes[at][-2:] in ("/", " /", '"/', "'/"):
                 self.ends[at] = at
             else:
@@ -117,7 +117,7 @@ class _Page:
 
     def matching(self, pattern: str) -> Iterator[int]:
         tag, *classes = pattern.split(".")
-        for at in self.starts.get(tag.lower(), ()):
+        for at in self.starts[tag.lower()]:
             if not classes or set(classes).issubset((self.attribute(at, "class") or "").split()):
                 yield at
 

@@ -83,7 +83,8 @@ def csv_fields(line: ColumnOrName) -> Column:
         after = F.regexp_extract(field, quoted, 2)
         return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
-    return F.transform(written, unquote)
+    has_quotes = as_column(line).contains('"')
+    return F.when(has_quotes, F.transform(written, unquote)).otherwise(F.split(line, ","))
 
 
 def request_parts(request: ColumnOrName) -> tuple[Column, Column]:

@@ -36,7 +36,10 @@ class Outbox:
 
 
 class LoginStore:
-    """The analytics table of logins, the messages it refused, and optionally its daily counts."""
+    """The analytics table of logins, the messages it refused, and optionally its daily counts.
+
+    The counts cover the batches that were consumed with ``keep_daily_counts`` on.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keep_daily_counts: bool = False):
         self.logins = Table(

@@ -12,6 +12,7 @@ from millrace.functions.arithmetic import rounded_ratio
 from millrace.functions.parsing import parse_as, parse_whole_part
 from millrace.functions.predicates import any_null
 from millrace.functions.text import NULL_TOKENS, empty_to_null, tokens_to_null
+from millrace.operators.rows import compute_once
 
 
 def normalize_names(df: DataFrame, strict: bool = True) -> DataFrame:
@@ -107,4 +108,6 @@ def impute_ratio(
 ) -> DataFrame:
     """Fill gaps with a rounded quotient. A zero divisor or a result too large leaves the gap."""
     quotient = rounded_ratio(numerator, denominator, scale).try_cast(df.schema[target].dataType)
-    return df.withColumn(target, F.coalesce(target, quotient))
+    # Copies of the quotient in later filters would grow the generated code past what the JIT takes.
+    filled = compute_once(df, _filled=F.coalesce(target, quotient))
+    return filled.withColumn(target, F.col("_filled")).drop("_filled")

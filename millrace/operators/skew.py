@@ -1,8 +1,8 @@
 """Size checks, hot-key detection, and joins that spread a hot key over many tasks.
 
 Samples here only decide how work is divided. Every row is always processed, and the results are
-the same whichever way the division falls. Inputs within the session's broadcast limit need no
-division, so for them these functions stay lazy and run no job.
+the same whichever way the division falls. Small inputs need no division, so for them these
+functions stay lazy and run no job.
 """
 
 import math
@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from millrace.functions import ColumnOrName
 from millrace.sources.workspace import materialize
 
 SAMPLE_FRACTION = 0.01
 PIECES_PER_TASK = 4
 MAX_PIECES = 16_384
 MIN_PIECE_ROWS = 1_000
+ONE_TASK_BYTES = 2**20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -43,7 +45,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if estimated_bytes(df) < cores * split_bytes else df
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[ColumnOrName]) -> Column:
     """One number for a composite key. A collision only makes a cold key count as hot."""
     return F.xxhash64(F.lit(0), *keys)
 
@@ -58,17 +60,17 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def contains(self, keys: Sequence[str]) -> Column:
+    def contains(self, keys: Sequence[ColumnOrName]) -> Column:
         return key_hash(keys).isin(*self.pieces)
 
-    def pieces_of(self, keys: Sequence[str]) -> Column:
+    def pieces_of(self, keys: Sequence[ColumnOrName]) -> Column:
         counts = F.create_map(*[F.lit(part) for pair in self.pieces.items() for part in pair])
         return F.when(self.contains(keys), counts[key_hash(keys)]).otherwise(1)
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that hold more than a task's fair share. At most ``MAX_PIECES`` can."""
-    if is_small(df):
+    if estimated_bytes(df) <= ONE_TASK_BYTES and is_small(df):
         return HotKeys({}, math.inf)
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = min(tasks * PIECES_PER_TASK, MAX_PIECES)
@@ -101,6 +103,7 @@ def lookup_join(
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), hot.pieces_of(on)).cast("int")
-    lookup = lookup.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in on})
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces_of(on) - 1)))
+    as_in_facts = [F.col(key).try_cast(dict(facts.dtypes)[key]) for key in on]
+    salts = F.sequence(F.lit(0), hot.pieces_of(as_in_facts) - 1)
+    copies = lookup.withColumn("_salt", F.explode(salts))
     return facts.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")

@@ -14,7 +14,6 @@ from millrace.operators.audit import CHANGES_TYPE, audit_changes, field_changes
 from millrace.operators.changes import append_rows
 from millrace.operators.cleaning import dedup_by_key
 from millrace.operators.components import connected_components
-from millrace.operators.joins import rows_for_keys
 from millrace.operators.sequences import with_previous
 from millrace.operators.skew import find_hot_keys, lookup_join, reusable
 from millrace.sources.workspace import materialize

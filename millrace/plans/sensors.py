@@ -7,6 +7,7 @@ from millrace.functions.arithmetic import mean_as_written
 from millrace.functions.parsing import parse_decimal, parse_timestamp
 from millrace.functions.text import strip
 from millrace.operators.rows import compute_once, stack_columns
+from millrace.operators.skew import reusable
 from millrace.sources.files import from_rows
 
 FIELDS = ("reading_time", "sensor_id", "temperature", "pressure", "status", "error_code")
@@ -66,7 +67,8 @@ def critical_readings(
 ) -> DataFrame:
     """The readings above both limits, whatever their status, in time order."""
     critical = readings.where(is_critical(temperature, pressure)).drop("error_code")
-    return critical.orderBy("reading_time", "line_id")
+    # A sort reads its input twice, the first time to choose its ranges.
+    return reusable(critical, "critical").orderBy("reading_time", "line_id")
 
 
 def health_report(readings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import lookup_join, reusable
+from millrace.sources.workspace import materialize
 
 # Imagined counter-examples per word. They keep a word seen once from looking fully reliable.
 DOUBT = 5
@@ -41,7 +42,7 @@ def predict_subcategories(products: DataFrame, held_out: Column) -> DataFrame:
 
     A name without a known word gets the commonest training label.
     """
-    products = reusable(products.select("sku", "name", "subcategory"), "products")
+    products = materialize(products.select("sku", "name", "subcategory"), "products")
     trains = F.coalesce(F.col("subcategory") != "", F.lit(False)) & ~held_out
     labelled = products.where(trains)
     fallback = labelled.groupBy("subcategory").count().agg(_commonest_label()).scalar()

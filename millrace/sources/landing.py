@@ -79,15 +79,19 @@ def _text_schema(columns: Sequence[str]) -> str:
 def read_csv_rows(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str],
+    columns: Sequence[str] | None = None,
     first_id: int = 1,
     check_header: bool = True,
     multiline: bool = False,
 ) -> DataFrame:
-    """Header CSV files as ``row_id, file_name, landed_on`` and the declared columns, as text."""
-    reader = spark.read.schema(_text_schema(columns)).options(**CSV_READ_OPTIONS)
-    scan = reader.csv(
+    """Header CSV files as ``row_id, file_name, landed_on`` and their columns, as text.
+
+    The columns are the declared ones, or else those of the header. A file with another header is
+    an error, unless ``check_header`` is off and columns are taken by position.
+    """
+    scan = spark.read.options(**CSV_READ_OPTIONS).csv(
         paths.require(spark, path),
+        schema=_text_schema(columns) if columns else None,
         enforceSchema=not check_header,
         multiLine=multiline,
         recursiveFileLookup=True,

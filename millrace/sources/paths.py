@@ -52,7 +52,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder created under a new random name. It goes when the application ends, at the latest."""
+    """A folder created under a new random name. It is removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

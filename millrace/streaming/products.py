@@ -20,7 +20,7 @@ def follow_product_feed(
 def follow_product_files(
     spark: SparkSession, store: ProductStore, source: str, progress: str, every: str | None = None
 ) -> None:
-    """Upsert the CSV files that appear in a folder. Among files of a date, the last to come wins."""
+    """Upsert the CSV files that appear in a folder. Of the files of one date, the latest wins."""
 
     def load(batch: DataFrame, _load_id: str) -> None:
         rows = number_rows(batch, "row_id", first_id_for(store.state))

@@ -192,7 +192,7 @@ def _listing(sku, **values):
         "category": "Серьги",
         "subcategory": "Гладкие",
         "name": "Серьги гладкие",
-        "price": "1 290 ₽",
+        "price": "1\u00a0290 ₽",
         "old_price": "2 000 ₽",
         "discount": "−35%",
         "rating": "5",
@@ -320,7 +320,7 @@ TEXT_LINES = _numbered(
             f'10.0.0.2 - - [x] "GET /too-big" 200 {MAX_LONG + 1}',
             'é - - [a] b] "ONE" 204 007x',
             '10.0.0.3 - - [x] "GET /"q" 20 1" 500 4',
-            '10.0.0.3 - - [x] "GET /line break\rhere" 500 4',
+            '10.0.0.3 - - [x] "GET /line\u2028break\rhere" 500 4',
             '10.0.0.3 - - [x] "" 400 0',
             '10.0.0.4 - ann [x] "GET /" 200 1',
             '10.0.0.4 - - [x] "GET /" 200 -',
@@ -347,18 +347,18 @@ TEXT_LINES = _numbered(
         *_file(
             "passwords",
             "passwords.txt",
-            *[" a1 ", "٤٧٢", "12²", "пароль", "é", "😀😀😀😀", "x" * 10, "", " "],
+            *["\u00a0a1\u2003", "٤٧٢", "12²", "пароль", "e\u0301", "😀😀😀😀", "x" * 10, "", " "],
         ),
         *_file(
             "dictionary",
             "words.txt",
-            *["ШАЛАШ", "шалаш", " я ", "Ёлка", "ёж", "ёлле", "а-а", "́а́", "😀а😀", ""],
+            *["ШАЛАШ", "шалаш", " я ", "Ёлка", "е\u0308ж", "ёлле", "а-а", "\u0301а\u0301", "😀а😀", ""],
         ),
         *_file(
             "users_csv",
             "users.csv",
             "id,name,age,city",
-            '0,"Ann, ""A""", 30\t, ',
+            '0,"Ann, ""A""",\u00a030\t, ',
             '1, Bo "B" ,,"",surplus',
             "+01,Second",
             "2, ,5,Nameless",
@@ -421,7 +421,8 @@ JSON_DOCS = _numbered(
             "drinks",
             '{"name": "Quorvel Night Stout", "type": "beer", "price": 5, "available": false}',
             '{"name": "Quorvel Night Stout", "type": "beer", "price": "5", "country": ""}',
-            '{"name": 5, "type": "wine", "rating": {"sommelier": 4.51, "users": [1, 2.0, "3", null]}}',
+            '{"name": 5, "type": "wine", '
+            '"rating": {"sommelier": 4.51, "users": [1, 2.0, "3", null]}}',
             '{"type": "wine", "rating": {"sommelier": 4.5}, "vintage": 2e3, "age": 2147483648}',
             '{"type": "wine", "rating": 4.9, "grape": "red", "tags": [], "available": "false"}',
             '{"Type": "wine", "rating": {}, "grape": ["a", 1, ["b"], "a"], "abv": true}',

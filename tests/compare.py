@@ -64,7 +64,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, rows)
 
 
-def plan_of(df: DataFrame) -> str:
-    """The physical plan of a frame, as text."""
-    explain = df.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(df._jdf.queryExecution(), "formatted")
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints for a frame."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)

@@ -94,7 +94,7 @@ def no_broadcast(setting):
 
 @pytest.fixture
 def stop_before_commit(monkeypatch):
-    """Within the block, a job is stopped after writing its files to a table but before the commit."""
+    """Within the block, a job is stopped between writing its files to a table and the commit."""
 
     @contextmanager
     def stopping(table: Table):

@@ -116,9 +116,10 @@ def test_event_commands(run, check, awkward_dir, store):
     check(run("load-events", source=source, store=store), events_sql.DAILY_EVENT_ROLLUP)
     check(run("event-metrics", store=store, period="month"), events_sql.ROLLUP_MERGE_MONTHLY)
     assert "approx_users" in run("event-metrics", store=store, period="week").columns
-    check(run("retention", store=store), events_sql.COHORT_RETENTION_7D)
+    for location in (source, store):
+        check(run("retention", source=location), events_sql.COHORT_RETENTION_7D)
     check(run("expire-events", store=store, as_of=NOW), events_sql.EVENT_STORE_EXPIRY)
-    check(run("retention", store=store, from_sets=True), events_sql.COHORT_RETENTION_7D)
+    check(run("retention", source=store, from_sets=True), events_sql.COHORT_RETENTION_7D)
     assert "event_date=2024-01-01" in str(rows_of(run("retired-folders", table=f"{store}/raw")))
 
 
@@ -190,7 +191,8 @@ def test_document_commands(run, check, awkward_dir, inbox, store):
 
 
 def test_listing_commands(spark, run, check, awkward_dir, inbox, store):
-    write_csv(inbox / "rings.csv", read_table(awkward_dir, "raw_listings"), listings.CSV_COLUMNS)
+    scraped = read_table(awkward_dir, "raw_listings")
+    write_csv(inbox / "rings.csv", scraped, sorted(listings.CSV_COLUMNS))
     files = {"source": inbox, "store": store}
     raw = run("land-listings", **files)
     assert sorted(row.sku for row in raw.collect()) == list(range(1, 11))
@@ -215,6 +217,7 @@ def test_sales_study(run, check, awkward_dir, inbox, store):
     sales = read_table(awkward_dir, "retail_transactions")
     headers = [name.replace("_", " ").title().replace("Id", "ID") for name in sales[0]]
     write_csv(inbox / "sales.csv", sales, list(sales[0]), headers)
+    check(run("load-sales", source=inbox, store=store), retail_sql.RETAIL_TYPED_LOAD)
     check(run("study-sales", source=inbox, store=store), retail_sql.RETAIL_REPAIR)
     impact = run("show-table", table=f"{store}/reports/cleaning_impact")
     check(impact, retail_sql.RETAIL_CLEANING_IMPACT)

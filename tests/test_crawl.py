@@ -141,7 +141,7 @@ BROKEN = {
     "<b class='xx x-y'>no</b><b data-class=x>no</b><b title=' class=x '>no</b>": [],
     "<b class=x>cut <!-- <b class=x>in a comment": ["cut"],
     '<b class=x>cut <i title="in a > quote': ["cut"],
-    "<b class=x>AT&T &copy 1 &#x451;&#0;&nope;</b>": ["AT&T © 1 ё�&nope;"],
+    "<b class=x>AT&T &copy 1 &#x451;&#0;&nope;</b>": ["AT&T © 1 ё\ufffd&nope;"],
     "<b class=x>1&nbsp990</b>": ["1\xa0990"],
     "<a>open<div><b class=x>a<a>b</a>c</b></div>": ["abc"],
     "<b class='x'/>empty": [""],

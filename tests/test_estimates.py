@@ -35,7 +35,9 @@ def test_weekly_users_are_within_five_percent(spark, data_dir):
 
 def test_sketches_stay_small_and_accurate_for_many_users(spark):
     visits = spark.range(900_000).selectExpr(
-        "id DIV 3 AS user_id", "'view' AS event_type", "DATE'2024-07-01' + INT(id % 7) AS event_time"
+        "id DIV 3 AS user_id",
+        "'view' AS event_type",
+        "DATE'2024-07-01' + INT(id % 7) AS event_time",
     )
     sketches = rollup.merge_sketches(rollup.daily_sketches(visits))
     assert sketches.agg(F.max(F.length("users"))).first()[0] < 17_000
@@ -93,7 +95,8 @@ def test_segments_cover_every_customer(spark, data_dir):
 
 
 def test_segments_are_compact(spark, medium_dir):
-    rows = np.array([row[1:] for row in rows_of(retail.retail_customer_segments(spark, medium_dir))])
+    customers = retail.retail_customer_segments(spark, medium_dir)
+    rows = np.array([row[1:] for row in rows_of(customers)])
     logs_of_measures = np.log1p(np.maximum(rows[:, :3].astype(float), 0))
     points = (logs_of_measures - logs_of_measures.mean(0)) / logs_of_measures.std(0)
     segment = rows[:, 3].astype(int)

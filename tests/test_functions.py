@@ -35,7 +35,7 @@ TEXT_CASES = {
     "price": (parsing.parse_price, {"12\xa0990 ₽": 12990, "-1,50": 150, "free": None}),
     "discount": (parsing.parse_discount, {"−35%": 35, " +5 ": 5, "--5%": None, "5-": None}),
     "count": (lambda value: parsing.parse_count(value, "no"), {"no": 0, "12": 12, "No": None}),
-    "strip": (text.strip, {"　\t a b\xa0\n": "a b", "​a": "​a"}),
+    "strip": (text.strip, {"\u3000\t a b\xa0\n": "a b", "\u200ba": "\u200ba"}),
     "null words": (text.tokens_to_null, {" NaN ": None, "  ": None, " nano ": " nano "}),
     "list": (lambda value: text.split_list(value, "|"), {"a||b|": ["a", "", "b", ""], "": [""]}),
     "header": (text.normalized_name, {" Чистая  прибыль, ₽ ": "чистая_прибыль", "(a)__b": "_a_b"}),

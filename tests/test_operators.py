@@ -93,12 +93,13 @@ def test_an_ambiguous_lookup_fills_nothing_and_adds_no_rows(frame):
 
 
 def test_constraints_let_null_pass_ranges_and_uniqueness(frame):
-    table = frame("id int, k int, s string", (1, None, None), (2, None, "ab"), (3, 9, ""), (4, 9, ""))
-    rules = Constraints(not_null=["s"], max_length={"s": 1}, ranges={"k": (None, 8)})
-    assert_rows(
-        check_constraints(table, "id", rules, unique="k"),
-        [(1, "s_null"), (2, "s_length")] + [(n, r) for n in (3, 4) for r in ("k_range", "k_unique")],
+    table = frame(
+        "id int, k int, s string", (1, None, None), (2, None, "ab"), (3, 9, ""), (4, 9, "")
     )
+    rules = Constraints(not_null=["s"], max_length={"s": 1}, ranges={"k": (None, 8)})
+    expected = [(row, rule) for row in (3, 4) for rule in ("k_range", "k_unique")]
+    expected += [(1, "s_null"), (2, "s_length")]
+    assert_rows(check_constraints(table, "id", rules, unique="k"), expected)
 
 
 def test_audit_compares_null_safely_and_ignores_inserts_and_deletes(frame):
@@ -114,11 +115,13 @@ def test_key_profile_counts_null_as_a_key(frame):
 
 def test_top_values_put_null_last_among_ties(frame):
     values = frame("v string", [None], ["b"], ["a"], ["c"], ["c"])
-    assert rows_of(ranking.top_values(values, "v", 3, "n")) == [(1, "c", 2), (2, "a", 1), (3, "b", 1)]
+    top = ranking.top_values(values, "v", 3, "n")
+    assert rows_of(top) == [(1, "c", 2), (2, "a", 1), (3, "b", 1)]
 
 
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark):
-    top = ranking.top_rows_per_group(spark.range(99).selectExpr("id", "id % 2 AS g"), "g", 1, ["id"])
+    numbers = spark.range(99).selectExpr("id", "id % 2 AS parity")
+    top = ranking.top_rows_per_group(numbers, "parity", 1, ["id"])
     assert "Partial" in plan_of(top)
     assert_rows(top, [(0, 1, 0), (1, 1, 1)])
 

@@ -1,4 +1,4 @@
-"""A key with a third of all rows is spread over tasks, and the results stay those of plain Spark."""
+"""A key with a third of all rows is spread over tasks, and results stay those of plain Spark."""
 
 import pytest
 from pyspark.sql import Window
@@ -61,7 +61,8 @@ def test_a_small_lookup_is_broadcast_without_salt(spark, setting, facts):
 
 
 @pytest.mark.parametrize(
-    ("keys", "order"), [(["key"], ["position"]), (["key"], ["value", "position"]), ([], ["position"])]
+    ("keys", "order"),
+    [(["key"], ["position"]), (["key"], ["value", "position"]), ([], ["position"])],
 )
 def test_previous_row(facts, keys, order):
     lag = F.lag("value").over(Window.partitionBy(*keys).orderBy(*order))
@@ -70,8 +71,9 @@ def test_previous_row(facts, keys, order):
 
 
 def test_running_total(facts):
-    so_far = F.sum(F.coalesce("value", F.lit(0))).over(Window.partitionBy("key").orderBy("position"))
-    expected = facts.withColumn("total", so_far - F.coalesce("value", F.lit(0)))
+    amount = F.coalesce("value", F.lit(0))
+    so_far = F.sum(amount).over(Window.partitionBy("key").orderBy("position"))
+    expected = facts.withColumn("total", so_far - amount)
     found = sequences.with_total_before(facts, ["key"], ["position"], "value", "total")
     assert_same_and_spread(found, expected)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.sources import files, jdbc, landing, paths, topics, workspace
 from tests.compare import assert_rows, rows_of
 
-HARD_TEXTS = [None, "", " a ", "a,b", '"', '""', "a\r\nb", "\n", "\\", "#x", "NULL", "😀ё", "﻿x"]
+HARD_TEXTS = [None, "", " a ", "a,b", '"', '""', "a\r\nb", "\n", "\\", "#x", "NULL", "😀ё", "\ufeffx"]
 
 
 @pytest.fixture
@@ -40,7 +40,7 @@ def test_avro_parquet_and_json_round_trips(spark, texts, folder):
 
 
 def test_a_bad_typed_value_is_null_or_an_error(spark, folder):
-    path = write(folder, "a.csv", '﻿id,name\nx,Lamp 11"\n')
+    path = write(folder, "a.csv", '\ufeffid,name\nx,Lamp 11"\n')
     assert rows_of(files.read_csv_typed(spark, path, "id int, name string")) == [(None, 'Lamp 11"')]
     assert files.read_csv(spark, path).columns == ["id", "name"]
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
@@ -64,7 +64,8 @@ def test_output_never_replaces_output(spark, folder):
 def test_a_long_report_reads_in_order_across_its_files(spark, setting, folder):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     line = F.format_string("item\n%d", "id")
-    path = files.write_report(["b", "a"], spark.range(500).repartition(4), line, "id", f"{folder}/r")
+    shuffled = spark.range(500).repartition(4)
+    path = files.write_report(["b", "a"], shuffled, line, "id", f"{folder}/r")
     parts = sorted(Path(path).glob("part-*"))
     assert len(parts) > 1
     text = "".join(part.read_text() for part in parts)
@@ -82,10 +83,11 @@ def test_lines_are_numbered_across_splits_and_files(spark, setting, folder):
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_csv_rows_need_the_declared_header(spark, folder, multiline):
-    write(folder, "a.csv", "﻿id,name\n1,x\n2\n")
+    write(folder, "a.csv", "\ufeffid,name\n1,x\n2\n")
     write(folder, "b.csv", "id,name\n3,z\n")
     rows = landing.read_csv_rows(spark, folder, ["id", "name"], first_id=10, multiline=multiline)
-    assert_rows(rows.drop("landed_on", "file_name"), [(10, "1", "x"), (11, "2", None), (12, "3", "z")])
+    expected = [(10, "1", "x"), (11, "2", None), (12, "3", "z")]
+    assert_rows(rows.drop("landed_on", "file_name"), expected)
     write(folder, "c.csv", "name,id\nw,4\n")
     with pytest.raises(Exception, match="c.csv"):
         landing.read_csv_rows(spark, folder, ["id", "name"], multiline=multiline)
@@ -95,7 +97,7 @@ def test_documents_come_from_lines_or_arrays(spark, folder):
     lines = write(folder, "lines.json", '{"a": 1}\n\n{"a": \n')
     found = landing.read_documents(spark, lines).select("doc_id", "body")
     assert_rows(found, [(1, '{"a": 1}'), (2, '{"a": ')])
-    write(folder, "arrays/a.json", '﻿[\n{"a": "ё"},\n{"a": [2.0]}, null]')
+    write(folder, "arrays/a.json", '\ufeff[\n{"a": "ё"},\n{"a": [2.0]}, null]')
     write(folder, "arrays/b.json", '[{"cut": ')
     found = landing.read_documents(spark, f"{folder}/arrays", arrays=True).select("doc_id", "body")
     assert_rows(found, [(1, '{"a":"ё"}'), (2, '{"a":[2.0]}'), (3, None), (4, '[{"cut": ')])

@@ -125,11 +125,12 @@ def test_a_stop_between_sending_and_marking_lands_each_login_once(
     outbox, store = Outbox(spark, f"{folder}/outbox"), LoginStore(spark, folder)
     rows = table(spark, awkward_dir, "login_outbox")
     outbox.add(rows)
-    transfer = partial(transfer_logins, spark, outbox, store, f"{folder}/topic", f"{folder}/progress")
+    topic = f"{folder}/topic"
+    transfer = partial(transfer_logins, spark, outbox, store, topic, f"{folder}/progress")
     with stop_before_commit(outbox.table):
         transfer()
     assert [transfer(), transfer()] == [7, 0]
-    assert FolderTopic(f"{folder}/topic").read(spark).count() == 14
+    assert FolderTopic(topic).read(spark).count() == 14
     assert_matches_sql(store.logins.read(), logins_sql.OUTBOX_TO_LOGIN_TABLE, awkward_dir)
     assert {doc_id for doc_id, _ in rows_of(store.quarantine.read())} == {6, 8, 9}
     marked = rows.withColumn("sent_to_kafka", F.when(F.isnotnull("sent_to_kafka"), True))

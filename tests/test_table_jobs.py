@@ -137,7 +137,7 @@ def test_repair_to_fixpoint(spark, data_dir):
     columns, typed = run_sql(retail_sql.RETAIL_TYPED_LOAD, data_dir)
     repaired = retail_repair_fixpoint(spark, data_dir)
     assert_rows(repaired, brute_force.repair_to_fixpoint([dict(zip(columns, r)) for r in typed]))
-    one_pass = f"SELECT * EXCLUDE (day_of_week, transaction_month) FROM ({retail_sql.RETAIL_REPAIR})"
+    one_pass = f"SELECT {', '.join(columns)} FROM ({retail_sql.RETAIL_REPAIR})"
     early = repaired.where("completed_in_round <= 1").drop("completed_in_round")
     assert_matches_sql(early, one_pass, data_dir)
 
