@@ -14,23 +14,34 @@ from millrace.functions import ColumnOrName
 
 Reader = Callable[[Column], Column]
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def parse_object(body: ColumnOrName, fields: Sequence[str]) -> Column:
-    """A struct with one variant per field, or null unless ``body`` is exactly one JSON object."""
+    """A struct with one variant per field, or null unless ``body`` is exactly one JSON object.
+
+    Of a repeated key the last value counts. A variant cannot hold repeated keys, though, so one
+    inside a requested field makes the body unreadable.
+    """
     # The body is parsed inside a list that ends with its own checksum. Text after the object
     # either breaks that list or moves the checksum out of second place.
     checksum = F.xxhash64(body)
-    listed = F.concat(F.lit("["), body, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]"))
+    wrapped = F.concat(
+        F.lit('{"items":['), body, F.lit(',{"_end":"'), checksum.cast("string"), F.lit('"}]}')
+    )
     members = "".join(f"`{name}`: variant, " for name in fields)
-    parsed = F.from_json(listed, f"array<struct<{members}_end: bigint>>", _STRICT)
+    schema = f"items array<struct<{members}_end: string>>, damaged string"
 
-    def first_if_whole(items: Column) -> Column:
-        return F.when(F.get(items, 1)["_end"] == checksum, F.get(items, 0))
+    def first_if_whole(parsed: Column) -> Column:
+        ends_there = F.get(parsed["items"], 1)["_end"] == checksum.cast("string")
+        return F.when(ends_there & parsed["damaged"].isNull(), F.get(parsed["items"], 0))
 
-    # Passing the list through a lambda names it, so it is parsed once although it is read twice.
-    return F.transform(F.array(parsed), first_if_whole)[0]
+    # Passing the result through a lambda names it, so the body is parsed only once.
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), first_if_whole)[0]
 
 
 def json_text(value: Column) -> Column:

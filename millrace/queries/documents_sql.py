@@ -1,6 +1,6 @@
 """The results of the document queries, in DuckDB's SQL."""
 
-from millrace.queries.sql_parts import exact_mean, json_as, json_objects, rounded_quotient
+from millrace.queries.sql_parts import json_as, json_objects, mean_of_doubles, rounded_quotient
 
 
 def _fields(sql_type: str, *names: str) -> str:
@@ -79,7 +79,7 @@ pairs AS (
     FROM records LEFT JOIN characters ON records.name = species GROUP BY classification
 ),
 heights AS (
-    SELECT classification, CAST({exact_mean("average_height", 1)} AS DOUBLE) AS average_height_class
+    SELECT classification, {mean_of_doubles("average_height", 1)} AS average_height_class
     FROM records GROUP BY classification
 )
 SELECT pairs.*, average_height_class

@@ -1,6 +1,6 @@
 """The results of the log queries, in DuckDB's SQL."""
 
-from millrace.queries.sql_parts import DECIMAL_SHAPE, exact_mean, half_even, stripped
+from millrace.queries.sql_parts import DECIMAL_SHAPE, half_even, mean_of_doubles, stripped
 
 SENSOR_LOG_PARSE = rf"""
 SELECT line_id, try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS reading_time, f[2] AS sensor_id,
@@ -26,7 +26,7 @@ SELECT * EXCLUDE (error_code) FROM ({SENSOR_LOG_PARSE}) WHERE temperature > 26 A
 SENSOR_HEALTH_REPORT = f"""
 WITH parsed AS ({SENSOR_LOG_PARSE})
 SELECT 'temperature' AS section, 'all' AS label, count(temperature) AS readings,
-    CAST({exact_mean("temperature", 2)} AS DOUBLE) AS mean_temperature
+    {mean_of_doubles("temperature", 2)} AS mean_temperature
 FROM parsed
 UNION ALL SELECT 'status', status, count(*), NULL FROM parsed GROUP BY status
 UNION ALL SELECT 'sensor_errors', sensor_id, count(*), NULL

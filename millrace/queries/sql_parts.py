@@ -46,7 +46,13 @@ def percentage(part: str, whole: str) -> str:
 
 def exact_mean(value: str, scale: int) -> str:
     """An aggregate: the mean of a number's decimal digits, rounded half away from zero."""
-    return rounded_quotient(f"sum(CAST({value} AS DECIMAL(28,9)))", f"count({value})", scale)
+    return rounded_quotient(f"sum(TRY_CAST({value} AS DECIMAL(28,9)))", f"count({value})", scale)
+
+
+def mean_of_doubles(value: str, scale: int) -> str:
+    """An aggregate: ``exact_mean`` as a double, or a plain mean if a value is too large for it."""
+    exact, plain = f"CAST({exact_mean(value, scale)} AS DOUBLE)", f"round(avg({value}), {scale})"
+    return f"if(max(abs({value})) < 1e10, {exact}, {plain})"
 
 
 def half_even(numerator: str, denominator: str) -> str:

@@ -1,6 +1,6 @@
 """The results of the film catalogue queries, in DuckDB's SQL."""
 
-from millrace.queries.sql_parts import decimal, exact_mean, integer
+from millrace.queries.sql_parts import decimal, integer, mean_of_doubles
 
 TITLE_CATALOG_CLEAN = f"""
 SELECT * FROM (
@@ -19,7 +19,7 @@ QUALIFY row_id = min(row_id) OVER (PARTITION BY title, release_year, title_code)
 _BY_GENRE = f"(SELECT *, unnest(genres) AS genre FROM ({TITLE_CATALOG_CLEAN}))"
 _CELLS = """nullif(count(*) FILTER (title_type = 'movie'), 0) AS movie,
     nullif(count(*) FILTER (title_type = 'tv'), 0) AS tv"""
-_RATING = f"CAST({exact_mean('average_rating', 2)} AS DOUBLE) AS average_rating"
+_RATING = f"{mean_of_doubles('average_rating', 2)} AS average_rating"
 
 
 def _top_ten(relation: str, order: str) -> str:

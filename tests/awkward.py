@@ -352,7 +352,8 @@ TEXT_LINES = _numbered(
         *_file(
             "dictionary",
             "words.txt",
-            *["ШАЛАШ", "шалаш", " я ", "Ёлка", "е\u0308ж", "ёлле", "а-а", "\u0301а\u0301", "😀а😀", ""],
+            *["ШАЛАШ", "шалаш", " я ", "Ёлка", "е\u0308ж", "ёлле", "а-а"],
+            *["\u0301а\u0301", "😀а😀", ""],
         ),
         *_file(
             "users_csv",
@@ -410,6 +411,7 @@ JSON_DOCS = _numbered(
             '{"id": 5, "timestamp": -0.5}',
             '{"id": 5, "timestamp": 4294967296}',
             '{"id": 5, "timestamp": 1e300}',
+            r'{"id": 5, "user": "short escape \ud8a", "timestamp": 5}',
             '{"id": 5, "timestamp": 5} {"id": 6, "timestamp": 5}',
             '[{"id": 5, "timestamp": 5}]',
             "{'id': 5, 'timestamp': 5}",

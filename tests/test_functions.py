@@ -1,5 +1,6 @@
 """Column builders at their borders."""
 
+import json
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -74,7 +75,9 @@ TEXT_CASES = {
             '{"a": 1, "_end": "its own"}': 1,
             '{"a": 1}]': None,
             '{"a": 1}, {"_end": 0}]': None,
+            '{"a": 1}]}': None,
             '{"a": 1,}': None,
+            r'{"a": "\ud8a", "a": 1}': None,
             '{"a": 1, "b": NaN}': None,
             '{"a": 1.0}': None,
         },
@@ -89,6 +92,27 @@ def test_expression(frame, name):
     assert_rows(values.select("value", build(F.col("value"))), cases.items())
 
 
+def test_damaged_json_is_refused_exactly_when_python_refuses_it(frame):
+    # Every one-character corruption of a made-up document.
+    whole = r'{"a": "x\u0451\n", "b": [1.5e3, {"c": null}], "skipped": {"d": ["\t", true]}}'
+    bodies = {
+        whole[:at] + inserted + whole[at + removed :]
+        for at in range(len(whole) + 1)
+        for removed in (0, 1)
+        for inserted in ["", *'{}[]",:\\0-.e \t\x00']
+    }
+
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body), dict)
+        except ValueError:
+            return False
+
+    parsed = json_values.parse_object("body", ["a", "b"])
+    verdicts = frame("body string", *[[body] for body in bodies]).select("body", parsed.isNotNull())
+    assert_rows(verdicts, [(body, is_object(body)) for body in bodies])
+
+
 def test_unknown_type_has_no_parser(spark):
     with pytest.raises(ValueError, match="binary"):
         parsing.parse_as("value", "binary")

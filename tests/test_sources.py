@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.sources import files, jdbc, landing, paths, topics, workspace
 from tests.compare import assert_rows, rows_of
 
-HARD_TEXTS = [None, "", " a ", "a,b", '"', '""', "a\r\nb", "\n", "\\", "#x", "NULL", "😀ё", "\ufeffx"]
+HARD_TEXTS = [None, "", " a ", "a,b", '"', '""', "a\r\nb", "\n", "\\", "#x", "NULL", "\ufeff😀ё"]
 
 
 @pytest.fixture
