@@ -3,6 +3,8 @@
 A window sends all rows of a key to one task. Here a hot key is cut into consecutive slices of its
 order instead. Each slice gets one extra row that sums up the slices before it, and the window runs
 per slice. Without hot keys, the plan is the plain window.
+
+Several operations on the same keys can share one search for hot keys by passing it as ``hot``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from millrace.operators.skew import MAX_PIECES, HotKeys, find_hot_keys, key_hash, lookup_join
+from millrace.operators.skew import (
+    MAX_PIECES,
+    HotKeys,
+    find_hot_keys,
+    key_hash,
+    lookup_join,
+    reusable,
+)
 from millrace.sources.workspace import materialize
 
 SAMPLES_PER_SLICE = 16
@@ -37,7 +46,11 @@ def _slice_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], hot:
 
 
 def with_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Mapping[str, str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add values of the previous row of the same key. ``columns`` maps new names to their sources.
 
@@ -48,7 +61,7 @@ def with_previous(
         window = Window.partitionBy(*partition).orderBy(*order)
         return rows.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
 
-    hot = find_hot_keys(df, keys)
+    hot = find_hot_keys(df, keys) if hot is None else hot
     if not hot:
         return add_lags(df, *keys)
     sliced = df.withColumn("_slice", _slice_number(df, keys, order, hot))
@@ -93,12 +106,16 @@ def with_total_before(
     )
 
 
-def with_rank(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def with_rank(
+    df: DataFrame, keys: Sequence[str], value: str, name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Rank a number within its key, largest first and null last. Ties share a rank, with gaps."""
-    if not find_hot_keys(df, keys):
+    hot = find_hot_keys(df, keys) if hot is None else hot
+    if not hot:
         window = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value))
         return df.withColumn(name, F.rank().over(window))
     # One tie can be as large as the key, so ranks are worked out per distinct value.
+    df = reusable(df, "ranked")
     ties = materialize(df.groupBy(*keys, value).agg(F.count("*").alias("_rows")), "ties")
     ties = ties.withColumns({"_missing": F.isnull(value), "_negated": -F.col(value)})
     ahead = with_total_before(ties, keys, ["_missing", "_negated"], "_rows", "_ahead")
@@ -114,7 +131,8 @@ def period_change(
     previous: str,
     change: str,
     keys: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the previous row's value and the signed difference from it, whatever the gap between."""
-    lagged = with_previous(df, keys, order, {previous: value})
+    lagged = with_previous(df, keys, order, {previous: value}, hot)
     return lagged.withColumn(change, F.col(value) - F.col(previous))

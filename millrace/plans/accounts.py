@@ -55,8 +55,11 @@ def extend_trail(trail: DataFrame, versions: DataFrame) -> DataFrame:
     if find_hot_keys(versions, ["version_id"]):
         versions = materialize(versions.distinct(), "versions")
     known = _affected_history(trail, versions).withColumn("is_new", F.lit(False))
-    rows = append_rows(known, versions, defaults={"is_new": F.lit(True)})
-    rows = rows.withColumn("state", F.struct("version_id", "op", *AUDITED_FIELDS))
+    rows = (
+        append_rows(known, versions, defaults={"is_new": F.lit(True)})
+        .withColumn("state", F.struct("version_id", "op", *AUDITED_FIELDS))
+        .drop("op", *AUDITED_FIELDS)
+    )
     # Copies of a version end up side by side, led by the logged one if there is one. The window
     # that finds a version's predecessor thereby also tells which rows are copies.
     paired = with_previous(rows, ["user_id"], ["version_id", "is_new"], {"before": "state"})

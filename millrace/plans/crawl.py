@@ -12,6 +12,7 @@ from millrace.operators.cleaning import dedup_by_key
 from millrace.operators.joins import rows_without_keys
 from millrace.operators.rows import compute_once, decode_documents, stack_columns, union_labelled
 from millrace.operators.skew import lookup_join, reusable, spread
+from millrace.sources.workspace import materialize
 
 PRODUCT_PATH = "/catalog/products/"
 
@@ -133,7 +134,7 @@ def walk_listings(pages: DataFrame, shop_url: str) -> DataFrame:
     """
     listings = _listing_pages(pages.where(F.isnotnull("list_category") & (F.col("list_page") >= 1)))
     latest = dedup_by_key(listings, PAGE_KEY, ["fetch_id"], keep="last")
-    filled = reusable(latest.where(F.array_size("articles") > 0), "listings")
+    filled = materialize(latest.where(F.array_size("articles") > 0), "listings")
 
     def claim(page: Column, present: bool, led_to: Column) -> Column:
         return F.struct(page.alias("page"), F.lit(present).alias("present"), led_to.alias("led_to"))

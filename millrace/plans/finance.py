@@ -8,7 +8,7 @@ from millrace.functions.arithmetic import rounded_mean
 from millrace.functions.text import empty_to_null, normalized_name, split_list
 from millrace.operators.cleaning import cast_columns
 from millrace.operators.sequences import period_change, with_rank
-from millrace.operators.skew import lookup_join, reusable
+from millrace.operators.skew import find_hot_keys, lookup_join, reusable
 
 AMOUNTS = (
     "domestic_sales",
@@ -71,15 +71,17 @@ def parse_statements(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def profit_ranking(statements: DataFrame) -> DataFrame:
     """Per company, each year's change in net profit from the row before, and that change's rank."""
     profits = statements.select("line_id", "file_name", "fiscal_year", "net_profit")
+    hot = find_hot_keys(profits, ["file_name"])
     changes = period_change(
-        reusable(profits, "profits"),
+        reusable(profits, "profits") if hot else profits,
         order=["fiscal_year", "line_id"],
         value="net_profit",
         previous="previous_profit",
         change="profit_change",
         keys=["file_name"],
+        hot=hot,
     )
-    return with_rank(reusable(changes, "changes"), ["file_name"], "profit_change", "change_rank")
+    return with_rank(changes, ["file_name"], "profit_change", "change_rank", hot)
 
 
 def profit_band(

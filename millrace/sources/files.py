@@ -27,9 +27,16 @@ CSV_DIALECT = {
 CSV_READ_OPTIONS = CSV_DIALECT | {"nullValue": "\uffffnull\uffff"}
 
 
-def from_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
+def as_struct(schema: str | StructType) -> StructType:
+    """Accept a schema or its DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def from_rows(
+    spark: SparkSession, rows: Sequence[Sequence[object]], schema: str | StructType
+) -> DataFrame:
     """A frame of literal rows, including maps, arrays and structs. No Python task is started."""
-    struct = StructType.fromDDL(schema)
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sources import paths
+from millrace.sources.files import as_struct, from_rows
 
 _CREATED = "(created)"
 
@@ -40,7 +41,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_struct(schema)
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
 
@@ -87,8 +88,7 @@ class Table:
         """The rows of the table as it is now, or of some of its folders."""
         folders = self.folders() if folders is None else folders
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return from_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
         return rows.select(*self.schema.names)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.changes import upsert
 from millrace.sources.tables import StateTable, Table
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -22,13 +23,17 @@ def test_an_absent_table_reads_as_empty(table):
     assert rows_of(table.read()) == []
 
 
+def test_a_first_upsert_needs_no_join(table, frame):
+    assert "Join" not in plan_of(upsert(table.read(), frame(SCHEMA, (1, 5)), ["key"]))
+
+
 def test_a_load_id_is_applied_once_until_the_table_is_recreated(table, frame):
     rows = frame(SCHEMA, (1, 5), (None, 6))
     assert [table.append(rows, "day [1]/*"), table.append(rows, "day [1]/*")] == [2, 0]
     table.create()
     assert_rows(table.read(), rows)
     table.create(recreate=True)
-    assert rows_of(table.read()) == []
+    assert rows_of(table.read()) == rows_of(Table.open(table.spark, table.path).read()) == []
     assert table.append(rows, "day [1]/*") == 2
 
 
