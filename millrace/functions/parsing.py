@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
+from millrace.functions.text import is_one_of
 from millrace.functions.times import from_epoch
 
 INTEGER = r"[+-]?[0-9]++"
@@ -69,8 +70,8 @@ def parse_time(text: ColumnOrName, pattern: str) -> Column:
 
 def parse_bool(text: ColumnOrName) -> Column:
     """One of ``TRUE_WORDS`` or ``FALSE_WORDS`` in any case. Outer spaces are allowed."""
-    word = F.lower(F.trim(text))
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    word = F.trim(text)
+    return F.when(is_one_of(word, TRUE_WORDS), True).when(is_one_of(word, FALSE_WORDS), False)
 
 
 def parse_as(text: ColumnOrName, data_type: str) -> Column:

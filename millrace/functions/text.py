@@ -31,11 +31,19 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def is_one_of(text: Column, words: Sequence[str]) -> Column:
+    """True if the text is one of the words, in any case.
+
+    A pattern is used because the first call of ``lower`` in an executor loads tables for seconds.
+    """
+    return text.rlike(rf"(?iu)^(?:{'|'.join(map(re.escape, words))})\z")
+
+
 def tokens_to_null(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Read a null word, padded or not and in any case, as null. Other text is untouched."""
     word = F.trim(text)
     too_long = F.octet_length(word) > max(len(token.encode()) for token in tokens)
-    return F.when(too_long | ~F.lower(word).isin(*tokens), as_column(text))
+    return F.when(too_long | ~is_one_of(word, tokens), as_column(text))
 
 
 def split_list(text: ColumnOrName, separator: str = ", ") -> Column:
@@ -52,8 +60,8 @@ def classify_by_keyword(
     text: ColumnOrName, labels: Mapping[str, str], fallback: ColumnOrName
 ) -> Column:
     """The label of the first keyword found in ``text`` in any case, or else ``fallback``."""
-    lowered = F.lower(text)
-    hits = [F.when(lowered.contains(word.lower()), label) for word, label in labels.items()]
+    text = as_column(text)
+    hits = [F.when(text.rlike(f"(?iu){re.escape(word)}"), label) for word, label in labels.items()]
     return F.coalesce(*hits, as_column(fallback))
 
 

@@ -36,12 +36,13 @@ def load_sales(raw: DataFrame, store: str, strict: bool = False) -> Outcome:
 
 def repair(sales: DataFrame, store: str) -> Outcome:
     """Store the repair of typed sales, and report its effect and the items with several prices."""
-    repaired, kept = write_table(retail.repair_sales(sales), f"{store}/repaired")
+    catalogue, entries = write_table(retail.build_catalogue(sales), f"{store}/catalogue")
+    repaired, kept = write_table(retail.repair_sales(sales, catalogue), f"{store}/repaired")
     reports = {
-        "ambiguous_items": retail.items_with_several_prices(retail.build_catalogue(sales)),
-        "cleaning_impact": retail.cleaning_impact(sales),
+        "ambiguous_items": retail.items_with_several_prices(catalogue),
+        "cleaning_impact": retail.cleaning_impact(sales, catalogue),
     }
-    return Outcome(repaired, {"rows_repaired_or_complete": kept}, reports)
+    return Outcome(repaired, {"catalogue_entries": entries, "rows_after_repair": kept}, reports)
 
 
 def run_sales_study(raw: DataFrame, store: str, strict: bool = False) -> Outcome:

@@ -96,12 +96,14 @@ def _apply_fills(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
     return impute_ratio(sales, "price_per_unit", "total_spent", "quantity", scale=2)
 
 
-def fill_gaps(sales: DataFrame) -> DataFrame:
+def fill_gaps(sales: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Fill item, total, quantity and price, in that order, each step seeing the earlier ones.
 
-    The catalogue is used only where it is unambiguous, so no row is ever multiplied.
+    The catalogue, by default that of these sales, is used only where it is unambiguous, so no row
+    is ever multiplied.
     """
-    catalogue = materialize(build_catalogue(sales), "catalogue")
+    if catalogue is None:
+        catalogue = materialize(build_catalogue(sales), "catalogue")
     if is_small(catalogue):
         return _apply_fills(sales, catalogue)
     # The joins will shuffle, so the rows that have nothing to fill go around them.
@@ -109,10 +111,10 @@ def fill_gaps(sales: DataFrame) -> DataFrame:
     return complete.unionByName(_apply_fills(reusable(gaps, "gaps"), catalogue))
 
 
-def repair_sales(sales: DataFrame) -> DataFrame:
+def repair_sales(sales: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Fill what can be filled, drop the rows that stay incomplete, and add calendar features."""
     weekday, month = calendar_features("transaction_date")
-    repaired = drop_incomplete(fill_gaps(sales), REPAIRABLE)
+    repaired = drop_incomplete(fill_gaps(sales, catalogue), REPAIRABLE)
     return repaired.withColumns({"day_of_week": weekday, "transaction_month": month})
 
 
@@ -136,7 +138,7 @@ def repair_to_fixpoint(sales: DataFrame) -> DataFrame:
         catalogue = reusable(build_catalogue(learned), "catalogue")
 
 
-def cleaning_impact(sales: DataFrame) -> DataFrame:
+def cleaning_impact(sales: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Nulls per repairable column before and after the fills, and the rows that the repair drops.
 
     Each row carries its earlier gaps through the repair, so one aggregation counts both sides.
@@ -150,7 +152,7 @@ def cleaning_impact(sales: DataFrame) -> DataFrame:
         )
         for name in REPAIRABLE
     ]
-    totals = fill_gaps(sales.withColumn("_was_null", was_null)).agg(
+    totals = fill_gaps(sales.withColumn("_was_null", was_null), catalogue).agg(
         F.array(*per_column).alias("columns"),
         F.count("*").alias("rows_before"),
         F.count_if(any_null(REPAIRABLE)).alias("rows_removed"),
