@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.jobs import Outcome
 from millrace.plans import accounts
 from millrace.sources.files import read_csv_typed, write_csv
-from millrace.sources.tables import StateTable
+from millrace.sources.tables import IncrementalTable
 
 
 class AccountStore:
@@ -17,14 +17,14 @@ class AccountStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.trail = StateTable(
+        self.trail = IncrementalTable(
             spark,
             f"{path}/audit",
             accounts.TRAIL_SCHEMA,
             accounts.merge_trail,
             sort_by=["changed_at"],
         )
-        self.latest = StateTable(
+        self.latest = IncrementalTable(
             spark, f"{path}/users", accounts.VERSION_SCHEMA, accounts.latest_versions
         )
 

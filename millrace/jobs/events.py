@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import time_literal
 from millrace.operators.rows import union_labelled
 from millrace.plans import retention, rollup
-from millrace.sources.tables import StateTable, Table
+from millrace.sources.tables import IncrementalTable, Table
 
 
 class EventStore:
@@ -26,7 +26,7 @@ class EventStore:
             partition_by="event_date",
             sort_by=["event_time", "user_id"],
         )
-        self.rollup = StateTable(
+        self.rollup = IncrementalTable(
             spark,
             f"{path}/rollup",
             rollup.STATE_SCHEMA,
@@ -34,7 +34,7 @@ class EventStore:
             partition_by="month_start",
             sort_by=["event_date", "event_type"],
         )
-        self.sketches = StateTable(
+        self.sketches = IncrementalTable(
             spark, f"{path}/sketches", rollup.SKETCH_SCHEMA, rollup.merge_sketches
         )
         self.cohorts = Table(spark, f"{path}/cohorts", retention.COHORT_STATE_SCHEMA)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.changes import rows_to_insert, with_defaults
 from millrace.plans import logins
-from millrace.sources.tables import StateTable, Table
+from millrace.sources.tables import IncrementalTable, Table
 from millrace.sources.topics import MESSAGE_SCHEMA, Topic
 
 
@@ -42,11 +42,11 @@ class LoginStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_daily_counts: bool = False):
-        self.logins = Table(
+        self.logins = IncrementalTable(
             spark, f"{path}/logins", logins.LOGIN_SCHEMA, sort_by=["event_time", "username"]
         )
-        self.quarantine = Table(spark, f"{path}/quarantine", MESSAGE_SCHEMA)
-        self.daily = StateTable(
+        self.quarantine = IncrementalTable(spark, f"{path}/quarantine", MESSAGE_SCHEMA)
+        self.daily = IncrementalTable(
             spark, f"{path}/daily", logins.DAILY_STATE_SCHEMA, logins.merge_daily_states
         )
         self.keep_daily_counts = keep_daily_counts
@@ -57,9 +57,9 @@ class LoginStore:
         Copies are checked against the table itself. A watermark would forget old ids, and let a
         copy through if it came late enough.
         """
-        self.quarantine.append(logins.invalid_messages(decoded), load_id)
+        self.quarantine.add(logins.invalid_messages(decoded), load_id)
         valid = decoded.where("valid").drop("body", "valid")
-        self.logins.append(rows_to_insert(self.logins.read(), valid, ["id"], ["doc_id"]), load_id)
+        self.logins.add(rows_to_insert(self.logins.read(), valid, ["id"], ["doc_id"]), load_id)
         if self.keep_daily_counts:
             added = self.logins.read(self.logins.folders_added(load_id))
             self.daily.add(logins.daily_state(added), load_id)

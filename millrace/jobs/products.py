@@ -12,7 +12,7 @@ from millrace.operators.joins import rows_without_keys
 from millrace.plans import products
 from millrace.plans.feeds import refused_files
 from millrace.sources.files import write_report
-from millrace.sources.tables import StateTable, Table
+from millrace.sources.tables import IncrementalTable, Table
 from millrace.sources.workspace import materialize
 
 REFUSED_SCHEMA = "load_date date, file_name string, bad_rows bigint, first_bad_row bigint"
@@ -26,11 +26,11 @@ class ProductStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.state = StateTable(
+        self.state = IncrementalTable(
             spark, f"{path}/products", products.STATE_SCHEMA, products.newest_products
         )
         self.tiered = Table(spark, f"{path}/tiered", products.TIERED_SCHEMA)
-        self.refused = StateTable(spark, f"{path}/refused", REFUSED_SCHEMA, _once_per_file)
+        self.refused = IncrementalTable(spark, f"{path}/refused", REFUSED_SCHEMA, _once_per_file)
 
     def products(self) -> DataFrame:
         """One row per product."""

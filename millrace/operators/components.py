@@ -6,10 +6,13 @@ with the logarithm of the longest chain. A node's neighbours are never gathered
 are reduced to their minimum, which is then joined back.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import lookup_join, reusable
+from millrace.operators.joins import rows_for_keys, rows_without_keys
+from millrace.operators.skew import is_small, lookup_join, reusable
 from millrace.sources.workspace import materialize
 
 
@@ -22,9 +25,19 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
     links = materialize(links.distinct(), "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(reusable(_large_star(links), "links")), "links")
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    finished = []
+    while not (tangled := reusable(_tangled_nodes(links), "tangled")).isEmpty():
+        if is_small(links):
+            moved = _large_star(links)
+        else:
+            # Most components are tiny and finish at once. Only the others take further passes.
+            centres = materialize(_unfinished_centres(links, tangled), "centres")
+            finished.append(rows_without_keys(links, centres, ["low"]))
+            active = materialize(rows_for_keys(links, centres, ["low"]), "links")
+            moved = materialize(_large_star(active), "links")
+        links = materialize(_small_star(moved), "links")
+    stars = reduce(DataFrame.unionByName, finished, links)
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -44,10 +57,16 @@ def _small_star(links: DataFrame) -> DataFrame:
     return paired.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """True when every node that points to a smaller one has no other link."""
+def _tangled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that point to a smaller one and have another link too. A star has none."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
     nodes = ends.groupBy("node").agg(
         F.max("points_down").alias("points_down"), F.count("*").alias("links")
     )
-    return nodes.where((F.col("points_down") == 1) & (F.col("links") > 1)).isEmpty()
+    return nodes.where((F.col("points_down") == 1) & (F.col("links") > 1)).select("node")
+
+
+def _unfinished_centres(links: DataFrame, tangled: DataFrame) -> DataFrame:
+    """The low ends that are tangled, or that a tangled node points to."""
+    pointed_to = rows_for_keys(links, tangled.toDF("high"), ["high"]).select("low")
+    return pointed_to.unionByName(tangled.toDF("low")).distinct()

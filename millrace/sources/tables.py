@@ -11,7 +11,7 @@ policy what it may reclaim. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,7 +21,13 @@ from pyspark.sql.types import StructType
 from millrace.sources import paths
 from millrace.sources.files import as_struct, from_rows
 
+# The ids of the writes that a table makes by itself.
 _CREATED = "(created)"
+_COMPACTED = "(compacted)"
+
+
+def _load_prefix(version: int) -> str:
+    return f"load={version:010d}-"
 
 
 class Table:
@@ -104,7 +110,7 @@ class Table:
     def folders_added(self, load_id: str) -> list[str]:
         """The folders that one write added; none if it had no rows."""
         version = self._version_of(load_id)
-        return [name for name in self.folders(version) if name.startswith(f"load={version:010d}-")]
+        return [name for name in self.folders(version) if name.startswith(_load_prefix(version))]
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add rows and return their number. A ``load_id`` seen before adds nothing."""
@@ -116,18 +122,21 @@ class Table:
         """Put rows in the place of some folders, by default all, and return their number."""
         if load_id and self.has_load(load_id):
             return 0
-        replaced = set(self.folders() if folders is None else folders)
-        load = f"load={self.version() + 1:010d}-{uuid.uuid4().hex[:8]}"
-        written = self._write(rows, f"{self.path}/{load}")
-        kept = [folder for folder in self.folders() if folder not in replaced]
-        self._publish(kept + (self._folders_of(load) if written else []), load_id or "")
-        return written
+        return self._swap(rows, self.folders() if folders is None else folders, load_id or "")
 
     def drop(self, folders: Sequence[str]) -> None:
         """Take folders out of the table, without reading or writing any rows."""
-        dropped = set(folders)
-        if dropped:
-            self._publish([folder for folder in self.folders() if folder not in dropped], "")
+        if folders:
+            self._publish(self._without(folders), "")
+
+    def _swap(self, rows: DataFrame, folders: Sequence[str], load_id: str) -> int:
+        load = f"{_load_prefix(self.version() + 1)}{uuid.uuid4().hex[:8]}"
+        written = self._write(rows, f"{self.path}/{load}")
+        self._publish(self._without(folders) + (self._folders_of(load) if written else []), load_id)
+        return written
+
+    def _without(self, folders: Sequence[str]) -> list[str]:
+        return sorted(set(self.folders()) - set(folders))
 
     def _write(self, rows: DataFrame, path: str) -> int:
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
@@ -158,9 +167,10 @@ class Table:
         return int((self._version_file(load_id=load_id) or "0").partition("_")[0])
 
 
-class StateTable(Table):
-    """A table of partial results, such as counters or the newest row of each key.
+class IncrementalTable(Table):
+    """A table that grows by many small loads, such as a stream's batches.
 
+    With ``merge``, it holds partial results such as counters or the newest row of each key.
     ``merge`` folds rows that share a key, and must not depend on their order or grouping. A load
     then only writes its own share, at a cost that does not grow with the table, and reading merges
     the loads.
@@ -171,7 +181,7 @@ class StateTable(Table):
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         max_loads: int = 64,
@@ -180,24 +190,38 @@ class StateTable(Table):
         self.merge = merge
         self.max_loads = max_loads
 
-    def add(self, state: DataFrame, load_id: str | None = None) -> int:
-        """Append a state that has one row per key, and compact where loads have piled up."""
-        written = self.append(state, load_id)
-        self.compact(self.max_loads)
+    def add(self, rows: DataFrame, load_id: str | None = None) -> int:
+        """Append rows that are merged among themselves, and return their number.
+
+        Once ``max_loads`` loads have come since the last compaction, they are folded into one.
+        Older folders are left alone, so this rewrites no row more than once.
+        """
+        written = self.append(rows, load_id)
+        since = _load_prefix(self._version_of(_COMPACTED) + 1)
+        recent = [[f for f in folders if f >= since] for folders in self.partitions().values()]
+        if any(len(folders) >= self.max_loads for folders in recent):
+            self._fold(recent)
         return written
 
+    def compact(self) -> None:
+        """Fold all loads of each partition into one."""
+        self._fold(self.partitions().values())
+
     def merged(self) -> DataFrame:
-        """One row per key. A compacted table is read without a shuffle."""
+        """One row per key. Partitions that consist of one load are read without a shuffle."""
         partitions = self.partitions().values()
-        rows = self.read([folder for folders in partitions for folder in folders])
-        return self.merge(rows) if any(len(folders) > 1 for folders in partitions) else rows
+        settled = self.read([folders[0] for folders in partitions if len(folders) == 1])
+        scattered = _scattered(partitions)
+        return settled.unionByName(self.merge(self.read(scattered))) if scattered else settled
 
-    def compact(self, min_loads: int = 2) -> None:
-        """Rewrite, in merged form, each partition that is spread over ``min_loads`` or more."""
-        spread = [folders for folders in self.partitions().values() if len(folders) >= min_loads]
-        folders = [folder for group in spread for folder in group]
-        if folders:
-            self.replace(self.merge(self.read(folders)), folders)
+    def _fold(self, partitions: Iterable[list[str]]) -> None:
+        if folders := _scattered(partitions):
+            self._swap(self.merge(self.read(folders)), folders, _COMPACTED)
+
+
+def _scattered(partitions: Iterable[list[str]]) -> list[str]:
+    """The folders that share their partition with another."""
+    return [folder for folders in partitions if len(folders) > 1 for folder in folders]
 
 
 def write_table(rows: DataFrame, path: str) -> tuple[DataFrame, int]:

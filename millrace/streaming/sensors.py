@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import sensors
 from millrace.sources.landing import first_id_for, number_rows, stream_lines
-from millrace.sources.tables import StateTable, Table
+from millrace.sources.tables import IncrementalTable
 from millrace.sources.topics import read_folder_stream
 from millrace.streaming.runner import run_batches
 
@@ -13,14 +13,14 @@ class SensorStore:
     """The daily figures, and the lines that could not be read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.daily = StateTable(
+        self.daily = IncrementalTable(
             spark, f"{path}/daily", sensors.DAILY_STATE_SCHEMA, sensors.merge_daily_states
         )
-        self.quarantine = Table(spark, f"{path}/quarantine", sensors.LINE_SCHEMA)
+        self.quarantine = IncrementalTable(spark, f"{path}/quarantine", sensors.LINE_SCHEMA)
 
     def ingest(self, parsed: DataFrame, load_id: str) -> None:
         """Add a batch of parsed lines."""
-        self.quarantine.append(sensors.rejected_lines(parsed), load_id)
+        self.quarantine.add(sensors.rejected_lines(parsed), load_id)
         self.daily.add(sensors.daily_state(sensors.valid_readings(parsed)), load_id)
 
     def daily_health(self) -> DataFrame:

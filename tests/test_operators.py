@@ -126,7 +126,9 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark):
     assert_rows(top, [(0, 1, 0), (1, 1, 1)])
 
 
-def test_components_match_union_find(frame):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_components_match_union_find(frame, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     draw = random.Random(2)
     chain = draw.sample(range(1000, 1200), 200)
     edges = list(zip(chain, chain[1:])) + [(2000, n) for n in range(1990, 2010)]

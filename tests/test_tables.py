@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.changes import upsert
-from millrace.sources.tables import StateTable, Table
+from millrace.sources.tables import IncrementalTable, Table
 from tests.compare import assert_rows, plan_of, rows_of
 
 SCHEMA = "key int, amount bigint"
@@ -69,7 +69,7 @@ def test_states_merge_on_reading_and_compact_by_themselves(spark, frame, folder)
     def merge(states):
         return states.groupBy("key").agg(F.sum("amount").alias("amount"))
 
-    sums = StateTable(spark, folder, SCHEMA, merge, partition_by="key", max_loads=3)
+    sums = IncrementalTable(spark, folder, SCHEMA, merge, partition_by="key", max_loads=3)
     sums.add(frame(SCHEMA, (1, 1), (2, 1)), "a")
     untouched = sums.partitions()["2"]
     sums.add(frame(SCHEMA, (1, 2)), "b")
@@ -79,3 +79,15 @@ def test_states_merge_on_reading_and_compact_by_themselves(spark, frame, folder)
     assert_rows(sums.merged(), [(1, 7), (2, 1)])
     assert "Exchange" not in plan_of(sums.merged())
     assert sums.partitions()["2"] == untouched
+
+
+def test_folding_small_loads_leaves_older_folders_alone(spark, frame, folder):
+    log = IncrementalTable(spark, folder, SCHEMA, max_loads=2)
+    seen = []
+    for number in range(5):
+        log.add(frame(SCHEMA, (1, number)), f"batch-{number}")
+        seen.append(log.folders())
+    assert [len(folders) for folders in seen] == [1, 1, 2, 2, 3]
+    assert seen[1][0] == seen[4][0]
+    assert_rows(log.read(), [(1, number) for number in range(5)])
+    assert rows_of(log.read(log.folders_added("batch-3"))) == [(1, 3)]
