@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrace.operators import sequences, skew
-from millrace.plans import accounts
+from millrace.plans import accounts, crawl
 from millrace.sources.files import from_rows
 from tests.compare import plan_of
 
@@ -99,3 +99,26 @@ def test_audit_of_a_version_delivered_very_many_times(spark):
     entries = accounts.audit_entries(trail)
     steps = entries.groupBy(F.col("new_value").cast("int") - F.col("old_value").cast("int")).count()
     assert dict(steps.collect()) == {1: 10_000, 2: 9_999}
+
+
+def test_an_address_on_a_third_of_all_accounts(spark):
+    versions = spark.range(30_000).selectExpr(
+        "id AS user_id", "if(id % 3 = 0, 'shared', STRING(id DIV 2)) AS email"
+    )
+    sizes = accounts.linked_accounts(versions).groupBy("group_size").count()
+    # Of every six accounts, two have the shared address, two form a pair, and two stay alone.
+    assert dict(sizes.collect()) == {10_000: 10_000, 2: 10_000, 1: 10_000}
+
+
+def test_a_category_with_a_third_of_all_listing_pages(spark):
+    pages = spark.range(1, 30_001).selectExpr(
+        "id AS fetch_id",
+        "'api' AS page_kind",
+        "if(id <= 10000, 'large', STRING(id)) AS list_category",
+        "INT(if(id <= 10000, id, 1)) AS list_page",
+        "if(id = 9000, 503, 200) AS http_status",
+        """'{"results": [{"article": "1"}], "pagination": {"next_page_params": 1}}' AS body""",
+    )
+    walked = crawl.walk_listings(pages, "https://shop.example")
+    assert "_salt" in plan_of(walked) and "Window" not in plan_of(walked)
+    assert tuple(walked.agg(F.count("*"), F.max("list_page")).first()) == (28_999, 8_999)
