@@ -33,11 +33,14 @@ INLINE_TAGS = frozenset("b i u em strong span font small".split())
 
 # Everything that is not text. Each kind may also end with the page, if that was cut off.
 _MARKUP = re.compile(
-    r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
-           | (script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+) >
-           | /?[a-z].*
-           | [!?/][^>]*+>? )""",
+    r"""<(?:
+        !--(?:-?>|.*?(?:-->|\Z))                                    # a comment
+      | (script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)    # code, with its content
+      | (/?[a-z][^\s/>]*+)                                          # a tag's name,
+        ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>              # and its attributes
+      | /?[a-z].*                                                   # a tag that never ends
+      | [!?/][^>]*+>?                                               # a declaration, or junk
+    )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -73,6 +76,7 @@ class _Page:
     """A page as numbered tags, each with the text that follows it and the tag that ends it."""
 
     def __init__(self, markup: str):
+        # After the leading text, every match adds its three groups and the text behind it.
         parts = _MARKUP.split(markup)
         self.attributes, self.texts = parts[3::4], parts[4::4]
         self.starts: dict[str, list[int]] = defaultdict(list)

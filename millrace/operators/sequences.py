@@ -27,7 +27,11 @@ SAMPLES_PER_SLICE = 16
 
 
 def _slice_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> Column:
-    """A number that never falls along a hot key's order, and is 0 for other keys."""
+    """A number that never falls along a hot key's order, and is 0 for other keys.
+
+    It counts the cuts that a row has passed. The cuts come from a sample of bounded size, so slices
+    are even however the order's values are distributed.
+    """
     position = F.struct(key_hash(keys).alias("_key"), *order)
     positions = df.where(hot.contains(keys)).select(position.alias("position"))
     sample = positions.sample(SAMPLES_PER_SLICE / hot.piece_rows, seed=1)

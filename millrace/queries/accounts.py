@@ -25,14 +25,20 @@ def _new_store(spark: SparkSession) -> AccountStore:
 
 
 def user_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored log of every change to a name, email or role, with its actor and time."""
+    """The stored log of every change to a name, email or role, with its actor and time.
+
+    The command ``audit-changes`` does this for your own files and locations.
+    """
     store = _new_store(spark)
     store.log_changes(_versions(spark, data_dir))
     return store.audit_log()
 
 
 def stream_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit log, built by a stream that gets versions out of order and is restarted."""
+    """The audit log, built by a stream that gets versions out of order and is restarted.
+
+    The command ``follow-changes`` does this for your own files and locations.
+    """
     store = _new_store(spark)
     follow = partial(follow_changes, spark, store)
     replay(_versions(spark, data_dir), scattered("version_id"), follow)
@@ -40,14 +46,20 @@ def stream_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_audited_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users table after applying and logging the whole feed."""
+    """The users table after applying and logging the whole feed.
+
+    The command ``apply-changes`` does this for your own files and locations.
+    """
     store = _new_store(spark)
     store.apply_changes(_versions(spark, data_dir))
     return store.users()
 
 
 def daily_audit_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One day of the audit log, as read back from its CSV export."""
+    """One day of the audit log, as read back from its CSV export.
+
+    The command ``export-audit`` does this for your own files and locations.
+    """
     log = user_change_audit(spark, data_dir)
     return export_daily_audit(log, EXPORT_DAY, scratch_folder(spark, "exports"), RUN_TIME).rows
 

@@ -47,7 +47,10 @@ def product_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_scrape_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each category's products as CSV, and return them with their place in the listing."""
+    """Export each category's products as CSV, and return them with their place in the listing.
+
+    The command ``export-categories`` does this for your own files and locations.
+    """
     folder = scratch_folder(spark, "exports")
     return export_categories(_pages(spark, data_dir), SHOP_URL, folder, TODAY).rows
 
@@ -61,7 +64,10 @@ def exports_to_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean product table, built from the first stored page of every sku."""
+    """The clean product table, built from the first stored page of every sku.
+
+    The command ``pages-to-products`` does this for your own files and locations.
+    """
     return pages_to_products(_pages(spark, data_dir), scratch_folder(spark, "crawl"), RUN_TIME).rows
 
 

@@ -16,7 +16,10 @@ def _drinks(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 
 def document_collection_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and export the drink documents as one collection with sparse and nested fields."""
+    """Store and export the drink documents as one collection with sparse and nested fields.
+
+    The command ``load-documents`` does this for your own files and locations.
+    """
     store = DocumentStore(spark, scratch_folder(spark, "documents"))
     loaded = store.load(json_feed(spark, data_dir, "drinks"))
     store.export()
@@ -24,7 +27,10 @@ def document_collection_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection after repricing one drink, stocking all, and deleting the unavailable."""
+    """The collection after repricing one drink, stocking all, and deleting the unavailable.
+
+    The command ``maintain-documents`` does this for your own files and locations.
+    """
     store = DocumentStore(spark, scratch_folder(spark, "documents"))
     store.load(json_feed(spark, data_dir, "drinks"))
     maintained = store.maintain(name="Quorvel Night Stout", price=2.99, stock=100).rows
@@ -59,7 +65,10 @@ def document_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def character_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One character per name, species, homeworld and year of birth."""
+    """One character per name, species, homeworld and year of birth.
+
+    The command ``study-characters`` does this for your own files and locations.
+    """
     return characters.unique_characters(json_feed(spark, data_dir, "characters"))
 
 
@@ -80,5 +89,8 @@ def character_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def organization_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One roster of all organisations' leaders and members."""
+    """One roster of all organisations' leaders and members.
+
+    The command ``study-characters`` does this for your own files and locations.
+    """
     return characters.organization_members(json_feed(spark, data_dir, "organizations"))

@@ -26,14 +26,20 @@ def _new_store(spark: SparkSession) -> EventStore:
 
 
 def daily_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the events, and read users, points and actions per day and type off the rollup."""
+    """Store the events, and read users, points and actions per day and type off the rollup.
+
+    The command ``load-events`` does this for your own files and locations.
+    """
     store = _new_store(spark)
     store.load(_events(spark, data_dir), "history")
     return store.daily_metrics()
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rollup, built by a stream that gets the events out of order and is restarted."""
+    """The daily rollup, built by a stream that gets the events out of order and is restarted.
+
+    The command ``follow-events`` does this for your own files and locations.
+    """
     store = _new_store(spark)
     follow = partial(follow_events, spark, store)
     replay(_events(spark, data_dir), scattered("user_id", "event_time"), follow)
@@ -41,7 +47,10 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_merge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact monthly figures from the compacted daily states of several overlapping loads."""
+    """Exact monthly figures from the compacted daily states of several overlapping loads.
+
+    The command ``event-metrics`` does this for your own files and locations.
+    """
     store, events = _new_store(spark), _events(spark, data_dir)
     for number, folder in enumerate(cut_into_batches(events, scattered("user_id", "event_time"))):
         store.add_to_rollup(spark.read.schema(events.schema).parquet(folder), f"part-{number}")
@@ -50,14 +59,20 @@ def rollup_merge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weekly_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated weekly users per event type, from stored daily sketches."""
+    """Estimated weekly users per event type, from stored daily sketches.
+
+    The command ``event-metrics`` does this for your own files and locations.
+    """
     store = _new_store(spark)
     store.add_to_sketches(_events(spark, data_dir), "history")
     return store.weekly_estimates()
 
 
 def event_store_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains once raw events expire after 30 days and daily states after 180."""
+    """What remains once raw events expire after 30 days and daily states after 180.
+
+    The command ``expire-events`` does this for your own files and locations.
+    """
     store = _new_store(spark)
     store.load(_events(spark, data_dir), "history")
     store.expire(RUN_TIME)
@@ -65,7 +80,10 @@ def event_store_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per first-activity date, the share of users who come back within seven days."""
+    """Per first-activity date, the share of users who come back within seven days.
+
+    The command ``retention`` does this for your own files and locations.
+    """
     return retention.cohort_retention(_events(spark, data_dir))
 
 
@@ -76,7 +94,10 @@ def purchase_retention_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-day retention from stored user sets, which outlive the raw events."""
+    """Seven-day retention from stored user sets, which outlive the raw events.
+
+    The command ``retention`` does this for your own files and locations.
+    """
     store = _new_store(spark)
     store.add_to_cohorts(_events(spark, data_dir), "history")
     return store.retention()
@@ -103,13 +124,19 @@ def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dated JSON report of the users due for archival, and return it."""
+    """Write the dated JSON report of the users due for archival, and return it.
+
+    The command ``archive-users`` does this for your own files and locations.
+    """
     users = materialize(inactive_users(spark, data_dir).select("user_id"), "inactive")
     return write_archive_report(users, TODAY, scratch_folder(spark, "reports")).rows
 
 
 def archive_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the events of inactive users to an archive, and list both stores."""
+    """Move the events of inactive users to an archive, and list both stores.
+
+    The command ``archive-users`` does this for your own files and locations.
+    """
     stores = EventArchive(spark, scratch_folder(spark, "archive"))
     stores.live.append(table(spark, data_dir, "user_events"))
     return stores.archive_inactive(TODAY).rows.select("*", "user_info.*").drop("user_info")

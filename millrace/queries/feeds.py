@@ -23,7 +23,10 @@ def _new_store(spark: SparkSession) -> ProductStore:
 
 
 def product_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products table after loading every file that has no bad row."""
+    """The products table after loading every file that has no bad row.
+
+    The command ``load-products`` does this for your own files and locations.
+    """
     return _new_store(spark).load(_feed(spark, data_dir)).rows
 
 
@@ -33,7 +36,10 @@ def product_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products table, built by a stream that gets the files out of order and is restarted."""
+    """The products table, built by a stream that gets the files out of order and is restarted.
+
+    The command ``follow-products`` does this for your own files and locations.
+    """
     store = _new_store(spark)
     follow = partial(follow_product_feed, spark, store)
     replay(_feed(spark, data_dir), scattered(*products.FILE_KEY), follow)
@@ -41,24 +47,36 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_tier_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tiered products table after a refresh that catches up on all days."""
+    """The tiered products table after a refresh that catches up on all days.
+
+    The command ``refresh-products`` does this for your own files and locations.
+    """
     return _new_store(spark).refresh(_feed(spark, data_dir)).rows
 
 
 def product_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the product report, and return its figures per category."""
+    """Write the product report, and return its figures per category.
+
+    The command ``report-products`` does this for your own files and locations.
+    """
     loaded = products.loaded_products(_feed(spark, data_dir))
     return write_summary_report(loaded, scratch_folder(spark, "reports"), RUN_TIME).rows
 
 
 def product_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report of missing, zero and negative prices, and return those products."""
+    """Write the report of missing, zero and negative prices, and return those products.
+
+    The command ``report-quality`` does this for your own files and locations.
+    """
     loaded = products.loaded_products(_feed(spark, data_dir))
     return write_quality_report(loaded, scratch_folder(spark, "reports"), RUN_TIME).rows
 
 
 def user_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users table after validating and loading the daily user files."""
+    """The users table after validating and loading the daily user files.
+
+    The command ``load-users`` does this for your own files and locations.
+    """
     lines = text_feed(spark, data_dir, "users_csv")
     return refresh_users(lines, scratch_folder(spark, "users")).rows
 

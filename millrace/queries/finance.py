@@ -14,7 +14,10 @@ def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finance_statement_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored, typed statements of every file whose headers are usable."""
+    """The stored, typed statements of every file whose headers are usable.
+
+    The command ``study-finance`` does this for your own files and locations.
+    """
     lines = text_feed(spark, data_dir, "finance_csv")
     return load_statements(lines, scratch_folder(spark, "finance")).rows
 

@@ -27,7 +27,10 @@ def _consume_topic(spark: SparkSession, data_dir: str, keep_daily_counts: bool)
 
 
 def outbox_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages in the topic after publishing the outbox twice: each unsent row once."""
+    """The messages in the topic after publishing the outbox twice: each unsent row once.
+
+    The command ``publish-outbox`` does this for your own files and locations.
+    """
     outbox, topic = _outbox(spark, data_dir), FolderTopic(scratch_folder(spark, "topic"))
     outbox.publish(topic)
     outbox.publish(topic)
@@ -35,7 +38,10 @@ def outbox_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbox_to_login_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analytics table after the unsent rows have travelled through the topic."""
+    """The analytics table after the unsent rows have travelled through the topic.
+
+    The command ``transfer-logins`` does this for your own files and locations.
+    """
     folder = scratch_folder(spark, "transfer")
     store, outbox = LoginStore(spark, folder), _outbox(spark, data_dir)
     transfer_logins(spark, outbox, store, f"{folder}/topic", f"{folder}/progress")
@@ -43,17 +49,26 @@ def outbox_to_login_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_login_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analytics table after consuming the topic: each id's first valid message."""
+    """The analytics table after consuming the topic: each id's first valid message.
+
+    The command ``follow-logins`` does this for your own files and locations.
+    """
     return _consume_topic(spark, data_dir, keep_daily_counts=False).logins.read()
 
 
 def stream_login_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily users and actions kept current from the topic, with each message counted once."""
+    """Daily users and actions kept current from the topic, with each message counted once.
+
+    The command ``follow-logins`` does this for your own files and locations.
+    """
     return _consume_topic(spark, data_dir, keep_daily_counts=True).daily_counts()
 
 
 def outbox_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the outbox with the topic: lost, repeated, unmarked and unknown messages."""
+    """Reconcile the outbox with the topic: lost, repeated, unmarked and unknown messages.
+
+    The command ``check-deliveries`` does this for your own files and locations.
+    """
     outbox = table(spark, data_dir, "login_outbox")
     return logins.delivery_check(outbox, json_feed(spark, data_dir, "login_topic"))
 

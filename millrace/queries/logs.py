@@ -17,7 +17,10 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored, typed readings. Invalid lines go to quarantine."""
+    """The stored, typed readings. Invalid lines go to quarantine.
+
+    The command ``study-sensors`` does this for your own files and locations.
+    """
     lines = text_feed(spark, data_dir, "sensor")
     return load_sensor_log(lines, scratch_folder(spark, "sensors")).rows
 
@@ -38,7 +41,10 @@ def sensor_critical_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sensor_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's daily figures, kept by a stream that gets lines late and is restarted."""
+    """Each sensor's daily figures, kept by a stream that gets lines late and is restarted.
+
+    The command ``follow-sensors`` does this for your own files and locations.
+    """
     store = SensorStore(spark, scratch_folder(spark, "sensors"))
     lines = text_feed(spark, data_dir, "sensor").select("line_id", "line")
     replay(lines, scattered("line_id"), partial(follow_sensor_log, spark, store))
@@ -46,7 +52,10 @@ def stream_sensor_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The client, request, status, size, method and target of every valid log line."""
+    """The client, request, status, size, method and target of every valid log line.
+
+    The command ``study-access-log`` does this for your own files and locations.
+    """
     return access_log.parse_access_log(text_feed(spark, data_dir, "access"))
 
 

@@ -22,12 +22,18 @@ def _repaired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored, typed sales. Rows that lack a required value go to quarantine."""
+    """The stored, typed sales. Rows that lack a required value go to quarantine.
+
+    The command ``load-sales`` does this for your own files and locations.
+    """
     return load_sales(_raw(spark, data_dir), scratch_folder(spark, "retail")).rows
 
 
 def retail_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sales with their gaps filled, without the rows that stay incomplete."""
+    """The stored sales with their gaps filled, without the rows that stay incomplete.
+
+    The command ``study-sales`` does this for your own files and locations.
+    """
     return repair(_sales(spark, data_dir), scratch_folder(spark, "retail")).rows
 
 
@@ -47,7 +53,10 @@ def retail_price_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_ambiguous_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items sold at several prices, whose missing totals the repair cannot fill."""
+    """The items sold at several prices, whose missing totals the repair cannot fill.
+
+    The command ``study-sales`` does this for your own files and locations.
+    """
     return retail.items_with_several_prices(retail.build_catalogue(_sales(spark, data_dir)))
 
 
@@ -57,7 +66,10 @@ def retail_transaction_id_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def retail_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many gaps the repair fills and how many rows it drops."""
+    """How many gaps the repair fills and how many rows it drops.
+
+    The command ``study-sales`` does this for your own files and locations.
+    """
     return retail.cleaning_impact(_sales(spark, data_dir))
 
 

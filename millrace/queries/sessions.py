@@ -9,7 +9,10 @@ from millrace.sources.workspace import scratch_folder
 
 
 def session_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per day, read from the log in Avro, the format in which the site ships it."""
+    """Events per day, read from the log in Avro, the format in which the site ships it.
+
+    The command ``study-sessions`` does this for your own files and locations.
+    """
     log = table(spark, data_dir, "session_log")
     shipped = write_avro(log, f"{scratch_folder(spark, 'sessions')}/log")
     return sessions.events_per_day(read_avro(spark, shipped))
@@ -46,5 +49,8 @@ def activity_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_high_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records with a usability rating above 3.5, best first."""
+    """The records with a usability rating above 3.5, best first.
+
+    The command ``study-activity`` does this for your own files and locations.
+    """
     return activity.high_ratings(table(spark, data_dir, "user_activity"))

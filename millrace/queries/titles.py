@@ -13,7 +13,10 @@ def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored catalogue: typed, without duplicates, and with a rating and genres throughout."""
+    """The stored catalogue: typed, without duplicates, and with a rating and genres throughout.
+
+    The command ``study-titles`` does this for your own files and locations.
+    """
     return load_titles(table(spark, data_dir, "film_titles"), scratch_folder(spark, "titles")).rows
 
 

@@ -17,7 +17,10 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def password_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length statistics and character classes of the password list."""
+    """Length statistics and character classes of the password list.
+
+    The command ``study-passwords`` does this for your own files and locations.
+    """
     return word_lists.length_and_class_profile(_passwords(spark, data_dir))
 
 
@@ -27,7 +30,10 @@ def password_top_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words per length, the commonest length, and the words that contain the letter ё."""
+    """Words per length, the commonest length, and the words that contain the letter ё.
+
+    The command ``study-dictionary`` does this for your own files and locations.
+    """
     lines = text_feed(spark, data_dir, "dictionary")
     return profile_dictionary(lines, scratch_folder(spark, "dictionary"), letter="ё").rows
 

@@ -13,6 +13,11 @@ from millrace.sources.paths import TemporaryFolder
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """True in local mode, where tasks see the memory and the disk of the session."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -22,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
     return context.getCheckpointDir()

@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+import re
 import subprocess
 import sys
 from itertools import count
@@ -26,6 +27,7 @@ from millrace.queries import (
     titles_sql,
     word_lists_sql,
 )
+from millrace.queries.catalog import named_queries
 from millrace.queries.inputs import table
 from millrace.queries.listings import raw_listing_landing
 from millrace.sources.files import write_avro
@@ -103,6 +105,16 @@ def test_help_needs_no_spark_and_names_every_command():
     assert all(name.replace("_", "-") in text for name in cli.COMMANDS)
 
 
+def test_the_documentation_names_every_command_and_query():
+    project = Path(cli.__file__).parents[1]
+    readme, listed = ((project / name).read_text("utf-8") for name in ("README.md", "QUERIES.md"))
+    commands = {name.replace("_", "-") for name in cli.COMMANDS}
+    assert all(command in readme for command in commands)
+    for name, query in named_queries().items():
+        assert f"`{name}`" in listed
+        assert set(re.findall("command ``(.*?)``", query.__doc__)) <= commands
+
+
 def test_a_named_query_prints_its_rows(spark, awkward_dir, capsys):
     cli.main(["query", "--name", "dictionary_palindromes", "--data", awkward_dir], spark)
     assert "шалаш" in capsys.readouterr().out

@@ -163,7 +163,10 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     assert outside.count() == 3
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
+def test_a_cluster_gets_no_machine_local_stand_ins():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_root(cluster)
+    with pytest.raises(RuntimeError, match="scratchDatabase"), jdbc.scratch_database(cluster):
+        pass
