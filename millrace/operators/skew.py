@@ -38,11 +38,17 @@ def reusable(df: DataFrame, label: str) -> DataFrame:
     return df if is_small(df) else materialize(df, label)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work, if the scan alone has too few splits for that."""
+def spread(df: DataFrame, key: str, min_bytes: int = 0) -> DataFrame:
+    """Use every core for costly per-row work, if the scan alone has too few splits for that.
+
+    Input of many files or of many full splits is left as it is, and so is input below
+    ``min_bytes``, for which the shuffle would cost more than it saves.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     split_bytes = df.sparkSession._jconf.filesMaxPartitionBytes()
-    return df.repartition(cores, key) if estimated_bytes(df) < cores * split_bytes else df
+    if min_bytes <= estimated_bytes(df) < cores * split_bytes and len(df.inputFiles()) < cores:
+        return df.repartition(cores, key)
+    return df
 
 
 def key_hash(keys: Sequence[ColumnOrName]) -> Column:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import spread
 from millrace.plans.accounts import VERSION_SCHEMA
 from millrace.plans.archive import PROFILED_EVENT_SCHEMA
 from millrace.plans.logins import OUTBOX_SCHEMA
@@ -57,11 +58,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
+def _feed(rows: DataFrame, feed: str, row_id: str) -> DataFrame:
+    """A feed fills only a stretch of its table, so in a single file few tasks would parse it."""
+    return spread(rows.where(F.col("feed") == feed).drop("feed"), row_id, min_bytes=2 * 2**20)
+
+
 def text_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The lines of one feed of landed text files."""
-    return table(spark, data_dir, "text_lines").where(F.col("feed") == feed).drop("feed")
+    return _feed(table(spark, data_dir, "text_lines"), feed, "line_id")
 
 
 def json_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The raw bodies of one feed of JSON documents."""
-    return table(spark, data_dir, "json_docs").where(F.col("feed") == feed).drop("feed")
+    return _feed(table(spark, data_dir, "json_docs"), feed, "doc_id")

@@ -54,6 +54,15 @@ def test_exact_copies_of_one_row_are_spread_too(spark, facts):
     assert_same_and_spread(joined, copies.join(lookup, "key", "left"))
 
 
+def test_only_a_scan_with_too_few_splits_is_spread(spark, folder):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 1000, 1, cores).write.parquet(f"{folder}/many")
+    many, few = spark.read.parquet(f"{folder}/many"), spark.range(0, 1000, 1, 1)
+    assert skew.spread(many, "id") is many
+    assert skew.spread(few, "id", min_bytes=10**6) is few
+    assert "Exchange" in plan_of(skew.spread(few, "id"))
+
+
 def test_a_small_lookup_is_broadcast_without_salt(spark, setting, facts):
     setting("spark.sql.autoBroadcastJoinThreshold", "1000")
     plan = plan_of(skew.lookup_join(facts, spark.range(9).toDF("key"), ["key"]))
