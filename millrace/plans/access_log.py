@@ -56,7 +56,8 @@ def request_counts(requests: DataFrame) -> DataFrame:
 
 def top_endpoints(requests: DataFrame, k: int = 5) -> DataFrame:
     """The most requested targets, query string included."""
-    return top_values(requests.where(F.isnotnull("target")), "target", k, "requests")
+    targets = compute_once(requests, _target=F.col("target")).select("_target").toDF("target")
+    return top_values(targets.dropna(), "target", k, "requests")
 
 
 def size_quantiles(requests: DataFrame, percentiles: tuple[int, ...] = (50, 95, 99)) -> DataFrame:

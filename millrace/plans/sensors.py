@@ -26,7 +26,8 @@ MAX_PRESSURE = 10
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the six typed fields of each line, and whether it is ``valid``. Nothing is trimmed."""
-    split = lines.select("line_id", "line", F.split("line", r"\|", len(FIELDS) + 1).alias("fields"))
+    fields = F.split("line", r"\|", len(FIELDS) + 1)
+    split = compute_once(lines.select("line_id", "line"), fields=fields)
     text = {name: F.get("fields", index) for index, name in enumerate(FIELDS)}
     typed = compute_once(
         split,

@@ -21,17 +21,23 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     """
     headers = lines.groupBy(*FILE_KEY).agg(F.min("line_id").alias("line_id")).select("line_id")
     records = lines.join(reusable(headers, "headers"), "line_id", "left_anti")
-    user_id, name, age = (empty_to_null(strip(F.get("fields", n))) for n in range(3))
-    typed_id, typed_age = parse_integer(user_id, "bigint"), parse_integer(age)
-    bad = (user_id.isNotNull() & typed_id.isNull()) | (age.isNotNull() & typed_age.isNull())
-    return compute_once(records, fields=csv_fields("line")).select(
-        typed_id.alias("id"),
-        name.alias("name"),
-        typed_age.alias("age"),
-        strip(empty_to_null(F.get("fields", 3))).alias("city"),
+    fields = compute_once(
+        records.withColumn("fields", csv_fields("line")),
+        id=strip(F.get("fields", 0)),
+        name=strip(F.get("fields", 1)),
+        age=strip(F.get("fields", 2)),
+        city=strip(empty_to_null(F.get("fields", 3))),
+    )
+    user_id, age = parse_integer("id", "bigint"), parse_integer("age")
+    bad = ((F.col("id") != "") & user_id.isNull()) | ((F.col("age") != "") & age.isNull())
+    return fields.select(
+        user_id.alias("id"),
+        empty_to_null("name").alias("name"),
+        age.alias("age"),
+        "city",
         F.col("landed_on").cast("timestamp_ntz").alias("created_at"),
         *FILE_KEY,
         "line_id",
         "line",
-        bad.alias("bad"),
+        bad.eqNullSafe(True).alias("bad"),
     )
