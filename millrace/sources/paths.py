@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, as any process can understand it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path segment of everything that a glob matches, in ascending order."""
     system, location = _resolve(spark, pattern)
