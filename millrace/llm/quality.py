@@ -86,7 +86,8 @@ def judge_quality(
     exactly on a threshold passes. Input columns named like the added ones are replaced.
     """
     listed = F.col(lang).isin(*stop_words) if lang else F.lit(True)
-    vocabulary = sorted({word for words in stop_words.values() for word in words.split()})
+    plain = " ".join(stop_words.values())
+    vocabulary = sorted(set(f"{plain} {plain.title()} {plain.upper()}".split()))
 
     def with_verdict(measures: Column) -> Column:
         def failed(table: Sequence[Threshold]) -> Column:
@@ -115,7 +116,7 @@ def measure_text(text: Column, stop_words: Sequence[str], has_stop_words: Column
         return F.size(F.filter(items, lambda item: item.rlike(pattern)))
 
     def counts(words: Column, lines: Column) -> Column:
-        stops = F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words)))
+        stops = F.size(F.filter(words, lambda word: word.isin(*stop_words)))
         measures = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -142,10 +143,9 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """Every run of ``REPEAT_WINDOW`` words, as text. Null if there are fewer words."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    runs = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) >= REPEAT_WINDOW, runs)
+    """Every run of ``REPEAT_WINDOW`` words, as text."""
+    run = " ".join(["[^ ]++"] * REPEAT_WINDOW)
+    return F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), F.lit(f" (?=({run}))"), 1)
 
 
 def _words_in_repeated(windows: Column) -> Column:
