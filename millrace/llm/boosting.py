@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from millrace.sources.workspace import materialize
 
+# The distinct examples that one task takes in each pass.
+POINTS_PER_TASK = 100_000
+
 # The question "is this feature above this value?"
 Split = tuple[str, float]
 
@@ -64,16 +67,19 @@ def fit_trees(
     points = examples.groupBy(*features, F.col(label).cast("int").alias("label"))
     points = materialize(points.agg(F.count("*").alias("weight")), "examples")
     shares = ", ".join(_number(step / bins) for step in range(1, bins))
-    total, positive, *quantiles = points.agg(
+    count, total, positive, *quantiles = points.agg(
+        F.count("*"),
         F.sum("weight"),
         F.sum(F.col("weight") * F.col("label")),
         *[F.expr(f"percentile(`{name}`, array({shares}), weight)") for name in features],
     ).first()
-    if not total:
+    if not count:
         return BoostedTrees(0.0)
     cuts = {name: sorted(set(values)) for name, values in zip(features, quantiles)}
+    tasks = math.ceil(count / POINTS_PER_TASK)
+    binned = points.withColumn("bins", _bins(cuts)).coalesce(tasks)
+    binned = materialize(binned, "examples").coalesce(tasks)
     model = BoostedTrees(math.log((positive + 0.5) / (total - positive + 0.5)))
-    binned = materialize(points.withColumn("bins", _bins(cuts)), "examples")
     for _ in range(trees):
         splits, sums = (), []
         while len(splits) < depth:
