@@ -20,6 +20,9 @@ DOUBTFUL_TAGS = {"form": 0.05, "header": 0.05}
 # A slot that is linked to more than this share of its text is a menu.
 MAX_LINK_SHARE = 0.8
 
+# Within an article, the same text must stand on this many pages to count as template.
+MIN_TEMPLATE_PAGES = 3
+
 Path = tuple[Node, ...]
 
 
@@ -41,10 +44,21 @@ def _is_menu(slot: Node) -> bool:
     return slot.evidence.link_chars > MAX_LINK_SHARE * slot.evidence.chars
 
 
-def _own_chars(node: Node) -> int:
-    """The unlinked characters in a container's running text, without the template's."""
+def _is_template(slot: Node, core: Path) -> bool:
+    """True for a text that most of a host's articles carry, and that is not the article itself."""
+    seen, article = slot.evidence, core[-1]
+    is_common = seen.pages >= max(MIN_TEMPLATE_PAGES, article.evidence.pages / 4)
+    return seen.is_constant and is_common and 2 * _own_chars(slot) < _own_chars(article)
+
+
+def _own_chars(node: Node) -> float:
+    """The unlinked characters in a container's running text.
+
+    Constant text counts ever less, but not nothing: a small host may have one article twice.
+    """
     if node.element == SLOT:
-        return 0 if node.evidence.is_constant else node.evidence.chars - node.evidence.link_chars
+        seen = node.evidence
+        return (seen.chars - seen.link_chars) / (seen.pages**3 if seen.is_constant else 1)
     return sum(
         _own_chars(child)
         for child in node.children
@@ -85,8 +99,7 @@ def _content(node: Node, core: Path, holders: frozenset[str], parent: str = "p")
     """The article's slots at or below a node: those held by one of ``holders`` or by the core."""
     tag = node.element.tag
     if node.element == SLOT:
-        is_link_list = _is_menu(node) and parent != "h1"
-        if parent in holders and not node.evidence.is_constant and not is_link_list:
+        if parent == "h1" or parent in holders and not (_is_menu(node) or _is_template(node, core)):
             yield node
         return
     if node.element.role == CHROME:

@@ -27,8 +27,8 @@ MAX_ALIGNMENT_CELLS = 40_000
 class Evidence(NamedTuple):
     """What was seen at one place of a pattern, over all the pages that have it.
 
-    ``least_text`` and ``most_text`` are the extreme hashes of its texts. ``least_page`` and
-    ``most_page`` are those of the pages, where a page stands for its longest block.
+    ``least_text`` and ``most_text`` are the extreme hashes of its texts, and ``least_page`` and
+    ``most_page`` those of the whole pages. Equal extremes mean that there was only one.
     """
 
     pages: int
@@ -87,7 +87,7 @@ class Node:
 def page_pattern(tokens: Sequence[Tag | Text | None]) -> tuple[Node, list[str]]:
     """The pattern of one page, without its empty elements, and the page's text blocks."""
     blocks = [token.text for token in tokens if isinstance(token, Text)]
-    page = crc32(max(blocks, key=len, default="").encode())
+    page = crc32("".join(blocks).encode())
     once = Evidence(1, 1, 0, 0, 0, 0, page, page)
     path, number = [Node(Tag("#page"), once)], 0
     for token in tokens:
