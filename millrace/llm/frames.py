@@ -67,6 +67,6 @@ def replicate(df: DataFrame, count: str, most: float) -> DataFrame:
     portions = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(COPIES_PER_TASK))
     dealt = df.where(F.col(count) > 0).withColumn("copy", F.explode(portions))
     if most > COPIES_PER_TASK:
-        dealt = dealt.repartition("copy", F.spark_partition_id())
+        dealt = dealt.repartition(shuffle_partitions(df), "copy", F.spark_partition_id())
     last = F.least(F.col("copy") + COPIES_PER_TASK, F.col(count)) - 1
     return dealt.withColumn("copy", F.explode(F.sequence("copy", last)))
