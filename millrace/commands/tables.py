@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from millrace.jobs import Outcome
 from millrace.queries.catalog import named_queries
 from millrace.sources.files import from_rows
-from millrace.sources.tables import Table
+from millrace.sources.keyed import KeyedTable, open_table
 
 
 def query(spark: SparkSession, name: str, data: str) -> Outcome:
@@ -18,11 +18,21 @@ def query(spark: SparkSession, name: str, data: str) -> Outcome:
 
 def show_table(spark: SparkSession, table: str) -> Outcome:
     """Read the current version of a stored table."""
-    stored = Table.open(spark, table)
-    return Outcome(stored.read(), {"version": stored.version()})
+    stored = open_table(spark, table)
+    rows = stored.current() if isinstance(stored, KeyedTable) else stored.read()
+    return Outcome(rows, {"version": stored.version()})
+
+
+def compact_table(spark: SparkSession, table: str) -> Outcome:
+    """Fold the upserts of a keyed table into one row per key, so that it reads as a plain scan."""
+    stored = open_table(spark, table)
+    if not isinstance(stored, KeyedTable):
+        raise ValueError(f"{table} is not a keyed table")
+    stored.compact()
+    return show_table(spark, table)
 
 
 def retired_folders(spark: SparkSession, table: str) -> Outcome:
     """List the folders that a stored table no longer uses, for a storage policy to reclaim."""
-    folders = Table.open(spark, table).retired_folders()
+    folders = open_table(spark, table).retired_folders()
     return Outcome(from_rows(spark, [[folder] for folder in folders], "folder string"))

@@ -57,6 +57,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file and its parents, unless it exists."""
+    system, location = _resolve(spark, path)
+    system.createNewFile(location)
+
+
 class TemporaryFolder:
     """A folder created under a new random name. It is removed when the application ends."""
 

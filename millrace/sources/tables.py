@@ -4,15 +4,18 @@ Plain Parquet has no transactions, and a folder cannot be overwritten while it i
 write goes to a new folder, and a small version file then lists the folders that make up the table::
 
     load=0000000002-5f1c0a9e/event_date=2024-07-01/part-00000.parquet
-    _versions/0000000002_<load id>
+    _versions/0000000002
+    _loads/<hash of a load id>/0000000002
 
 Nothing is deleted here. Earlier versions stay readable, and ``retired_folders`` tells a storage
 policy what it may reclaim. A table takes one writer at a time.
 """
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import quote, unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +23,24 @@ from pyspark.sql.types import StructType
 
 from millrace.sources import paths
 from millrace.sources.files import as_struct, from_rows
+from millrace.sources.workspace import NO_SUCCESS_FILE
 
 # The ids of the writes that a table makes by itself.
 _CREATED = "(created)"
 _COMPACTED = "(compacted)"
 
 
+class _Version(NamedTuple):
+    """A version file. ``created`` and ``compacted`` are the latest versions of those kinds."""
+
+    folders: Sequence[str] = ()
+    load_id: str = ""
+    named_loads: int = 0
+    last_named_load: str = ""
+    created: int = 0
+    compacted: int = 0
+
+
 def _load_prefix(version: int) -> str:
     return f"load={version:010d}-"
 
@@ -41,7 +56,7 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        schema: str | StructType,
+        schema: str | StructType = StructType(),
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
     ):
@@ -50,13 +65,15 @@ class Table:
         self.schema = as_struct(schema)
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
+        self._latest = 0
+        self._last_read = (0, _Version())
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """A table whose columns and layout are taken from its files instead of being declared."""
-        folders = cls(spark, paths.require(spark, path), StructType()).folders()
+        folders = cls(spark, paths.require(spark, path)).folders()
         if not folders:
-            return cls(spark, path, StructType())
+            return cls(spark, path)
         newest = spark.read.option("basePath", path).parquet(f"{path}/{folders[-1]}").drop("load")
         partition_by = folders[-1].partition("/")[2].partition("=")[0]
         return cls(spark, path, newest.schema, partition_by or None)
@@ -68,14 +85,21 @@ class Table:
 
     def version(self) -> int:
         """The number of completed writes."""
-        return self._version_of(None)
+        # Versions have no gaps, so a few probes find the last one without listing them all.
+        stride = 1
+        while stride:
+            found = paths.exists(self.spark, self._version_path(self._latest + stride))
+            self._latest += stride * found
+            stride = stride * 2 if found else stride // 2
+        return self._latest
 
     def folders(self, version: int | None = None) -> list[str]:
         """The folders of a version, by default the latest, relative to the table."""
-        name = self._version_file(version)
-        if name is None:
-            return []
-        return paths.read_text(self.spark, f"{self.path}/_versions/{name}").splitlines()
+        return list(self._read_version(version).folders)
+
+    def folders_since(self, version: int) -> list[str]:
+        """The current folders that were written after a version."""
+        return [folder for folder in self.folders() if folder >= _load_prefix(version + 1)]
 
     def partitions(self) -> dict[str, list[str]]:
         """The current folders by partition value; under "" if the table has no partitions."""
@@ -101,11 +125,15 @@ class Table:
 
     def has_load(self, load_id: str) -> bool:
         """True if a write with this id was completed since the table was last created."""
-        return self._version_of(load_id) > self._version_of(_CREATED)
+        return self._version_of(load_id) > self._read_version().created
 
     def last_load_id(self) -> str:
-        """The id of the latest write; empty if it had none."""
-        return unquote((self._version_file() or "").partition("_")[2])
+        """The id of the latest write that had one, since the table was last created."""
+        return self._read_version().last_named_load
+
+    def named_loads(self) -> int:
+        """The number of writes with an id since the table was last created."""
+        return self._read_version().named_loads
 
     def folders_added(self, load_id: str) -> list[str]:
         """The folders that one write added; none if it had no rows."""
@@ -124,13 +152,25 @@ class Table:
             return 0
         return self._swap(rows, self.folders() if folders is None else folders, load_id or "")
 
+    def adopt(self, files: str | None, folders: Sequence[str], load_id: str) -> None:
+        """As ``replace``, but by moving in a folder of finished files; None stands for no rows."""
+        if not self.has_load(load_id):
+            added = [self._next_load()] if files else []
+            if files:
+                paths.make_folder(self.spark, self.path)
+                paths.move(self.spark, files, f"{self.path}/{added[0]}")
+            self._publish(self._without(folders) + added, load_id)
+
     def drop(self, folders: Sequence[str]) -> None:
         """Take folders out of the table, without reading or writing any rows."""
         if folders:
             self._publish(self._without(folders), "")
 
+    def _next_load(self) -> str:
+        return f"{_load_prefix(self.version() + 1)}{uuid.uuid4().hex[:8]}"
+
     def _swap(self, rows: DataFrame, folders: Sequence[str], load_id: str) -> int:
-        load = f"{_load_prefix(self.version() + 1)}{uuid.uuid4().hex[:8]}"
+        load = self._next_load()
         written = self._write(rows, f"{self.path}/{load}")
         self._publish(self._without(folders) + (self._folders_of(load) if written else []), load_id)
         return written
@@ -145,7 +185,7 @@ class Table:
         rows = rows.observe(counter, F.count("*").alias("rows"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout, *self.sort_by)
-        rows.write.partitionBy(*layout).parquet(path)
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy(*layout).parquet(path)
         return counter.get["rows"]
 
     def _folders_of(self, load: str) -> list[str]:
@@ -155,16 +195,36 @@ class Table:
         return [f"{load}/{name}" for name in names]
 
     def _publish(self, folders: Sequence[str], load_id: str) -> None:
-        name = f"{self.version() + 1:010d}_{quote(load_id, safe='')}"
-        paths.write_text(self.spark, f"{self.path}/_versions/{name}", "\n".join(folders))
-
-    def _version_file(self, version: int | None = None, load_id: str | None = None) -> str | None:
-        number = "[0-9]" * 10 if version is None else f"{version:010d}"
-        label = "*" if load_id is None else quote(load_id, safe="")
-        return paths.last_matching_name(self.spark, f"{self.path}/_versions/{number}_{label}")
-
-    def _version_of(self, load_id: str | None) -> int:
-        return int((self._version_file(load_id=load_id) or "0").partition("_")[0])
+        number = self.version() + 1
+        version = self._read_version(number - 1)._replace(folders=folders, load_id=load_id)
+        if load_id == _CREATED:
+            version = _Version(load_id=load_id, created=number)
+        elif load_id == _COMPACTED:
+            version = version._replace(compacted=number)
+        elif load_id:
+            version = version._replace(named_loads=version.named_loads + 1, last_named_load=load_id)
+            paths.touch(self.spark, f"{self._attempts(load_id)}/{number:010d}")
+        paths.write_text(self.spark, self._version_path(number), json.dumps(version._asdict()))
+        self._latest, self._last_read = number, (number, version)
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}"
+
+    def _read_version(self, number: int | None = None) -> _Version:
+        number = self.version() if number is None else number
+        if number != self._last_read[0]:
+            stored = paths.read_text(self.spark, self._version_path(number)) if number else "{}"
+            self._last_read = number, _Version(**json.loads(stored))
+        return self._last_read[1]
+
+    def _attempts(self, load_id: str) -> str:
+        return f"{self.path}/_loads/{hashlib.sha256(load_id.encode()).hexdigest()[:32]}"
+
+    def _version_of(self, load_id: str) -> int:
+        """The version that a load made, or 0. An attempt counts if that version carries its id."""
+        tried = int(paths.last_matching_name(self.spark, f"{self._attempts(load_id)}/[0-9]*") or 0)
+        is_done = tried <= self.version() and self._read_version(tried).load_id == load_id
+        return tried if is_done else 0
 
 
 class IncrementalTable(Table):
@@ -197,7 +257,7 @@ class IncrementalTable(Table):
         Older folders are left alone, so this rewrites no row more than once.
         """
         written = self.append(rows, load_id)
-        since = _load_prefix(self._version_of(_COMPACTED) + 1)
+        since = _load_prefix(self._read_version().compacted + 1)
         recent = [[f for f in folders if f >= since] for folders in self.partitions().values()]
         if any(len(folders) >= self.max_loads for folders in recent):
             self._fold(recent)

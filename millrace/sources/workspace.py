@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources.paths import TemporaryFolder
 
+# For folders whose completion is known in another way, the marker file is a wasted request.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
@@ -59,5 +62,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives the optimizer the true size.
     """
     path = f"{scratch_folder(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
+    df.write.options(**NO_SUCCESS_FILE).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
