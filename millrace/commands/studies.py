@@ -15,7 +15,7 @@ from millrace.plans import (
     titles,
     word_lists,
 )
-from millrace.sources.files import read_avro, read_csv, read_parquet
+from millrace.sources.files import BATCH_BYTES, read_avro, read_csv, read_parquet
 from millrace.sources.landing import read_csv_rows, read_documents, read_lines
 from millrace.sources.tables import write_table
 from millrace.streaming.sensors import SensorStore, follow_sensor_files
@@ -26,14 +26,21 @@ def _with_reports(loaded: Outcome, store: str, reports: Mapping[str, DataFrame])
     return Outcome(loaded.rows, loaded.facts, {**loaded.reports, **stored})
 
 
-def load_sales(spark: SparkSession, source: str, store: str, strict: bool = False) -> Outcome:
-    """Type sales CSV files. An incomplete row is quarantined, or with --strict is an error."""
-    return retail.load_sales(read_csv(spark, source), store, strict)
+def load_sales(
+    spark: SparkSession, source: str, store: str, strict: bool = False, multiline: bool = False
+) -> Outcome:
+    """Type sales CSV files. An incomplete row is quarantined, or with --strict is an error.
+
+    --multiline allows line breaks inside quotes, at the price of one task per file.
+    """
+    return retail.load_sales(read_csv(spark, source, multiline=multiline), store, strict)
 
 
-def study_sales(spark: SparkSession, source: str, store: str, strict: bool = False) -> Outcome:
-    """Type, repair and report on sales CSV files. With --strict, an incomplete row is an error."""
-    return retail.run_sales_study(read_csv(spark, source), store, strict)
+def study_sales(
+    spark: SparkSession, source: str, store: str, strict: bool = False, multiline: bool = False
+) -> Outcome:
+    """Type, repair and report on sales CSV files, with the options of load-sales."""
+    return retail.run_sales_study(read_csv(spark, source, multiline=multiline), store, strict)
 
 
 def study_sessions(spark: SparkSession, source: str, store: str) -> Outcome:
@@ -69,11 +76,18 @@ def study_finance(spark: SparkSession, source: str, store: str) -> Outcome:
     return _with_reports(loaded, store, reports)
 
 
-def study_titles(spark: SparkSession, source: str, store: str) -> Outcome:
-    """Clean and report on the CSV catalogue of films and series. Columns are taken by position."""
-    raw = read_csv_rows(spark, source, titles.FILE_COLUMNS, check_header=False)
-    loaded = studies.load_titles(raw, store)
+def study_titles(spark: SparkSession, source: str, store: str, multiline: bool = False) -> Outcome:
+    """Clean and report on the CSV catalogue of films and series. Columns are taken by position.
+
+    Records with too few or too many fields are reported and not loaded. --multiline allows line
+    breaks inside quotes, at the price of one task per file.
+    """
+    raw = read_csv_rows(
+        spark, source, titles.FILE_COLUMNS, check_header=False, multiline=multiline, broken="record"
+    )
+    loaded = studies.load_titles(raw.where("record IS NULL"), store)
     reports = {
+        "broken_records": raw.where("record IS NOT NULL").select("row_id", "file_name", "record"),
         "year_type_counts": titles.year_type_counts(loaded.rows),
         "genre_type_counts": titles.genre_type_counts(loaded.rows),
         "genre_ratings": titles.genre_ratings(loaded.rows),
@@ -115,11 +129,16 @@ def study_sensors(spark: SparkSession, source: str, store: str) -> Outcome:
 
 
 def follow_sensors(
-    spark: SparkSession, source: str, store: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Outcome:
     """Keep each sensor's daily figures current from a folder in which log files appear."""
     tables = SensorStore(spark, store)
-    follow_sensor_files(spark, tables, source, progress, every)
+    follow_sensor_files(spark, tables, source, progress, every, batch_bytes)
     return Outcome(tables.daily_health(), reports={"quarantine": tables.quarantine.read()})
 
 

@@ -68,15 +68,15 @@ def rows_to_insert(
 ) -> DataFrame:
     """The first source row, by ``order``, of every key that the target lacks.
 
-    When a small batch meets a large target, the target is not shuffled: its scan is narrowed to
-    the batch's key ranges, and the batch's keys are broadcast to it.
+    The scan of a large target is narrowed to the batch's key ranges, and what is left of it is
+    reduced to the batch's keys. So the cost follows the batch, and not the rows stored before it.
     """
     keys = list(keys)
     known, offered = target.select(*keys), source.select(*keys)
-    if not is_small(known) and is_small(offered):
+    if not is_small(known):
         if isinstance(offered.schema[0].dataType, IntegralType):
             known = known.where(_within_key_ranges(offered, keys[0]))
-        known = known.join(offered, keys, "left_semi")
+        known = known.join(offered.distinct(), keys, "left_semi")
     return dedup_by_key(source, keys, order).join(known, keys, "left_anti").select(*source.columns)
 
 

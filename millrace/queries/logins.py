@@ -10,7 +10,7 @@ from millrace.queries.inputs import json_feed, table
 from millrace.sources.topics import FolderTopic
 from millrace.sources.workspace import scratch_folder
 from millrace.streaming.logins import follow_logins, transfer_logins
-from millrace.streaming.replay import in_order, replay
+from millrace.streaming.replay import batch_count, in_order, replay
 
 
 def _outbox(spark: SparkSession, data_dir: str) -> Outbox:
@@ -22,7 +22,8 @@ def _outbox(spark: SparkSession, data_dir: str) -> Outbox:
 def _consume_topic(spark: SparkSession, data_dir: str, keep_daily_counts: bool) -> LoginStore:
     store = LoginStore(spark, scratch_folder(spark, "logins"), keep_daily_counts)
     messages = json_feed(spark, data_dir, "login_topic")
-    replay(messages, in_order(messages, "doc_id"), partial(follow_logins, spark, store))
+    batches = in_order(messages, "doc_id", batch_count(messages))
+    replay(messages, batches, partial(follow_logins, spark, store, batch_bytes=None))
     return store
 
 

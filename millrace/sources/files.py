@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.sources import paths
@@ -26,6 +27,12 @@ CSV_DIALECT = {
 # non-characters, only a field that holds nothing at all is null.
 CSV_READ_OPTIONS = CSV_DIALECT | {"nullValue": "\uffffnull\uffff"}
 
+# About the most input that one batch of a stream takes. A backlog is worked off in several.
+BATCH_BYTES = 8 * 2**30
+
+# By default, Spark ignores files that are a week older than the newest one that it has seen.
+ANY_FILE_AGE = "36500000d"
+
 
 def as_struct(schema: str | StructType) -> StructType:
     """Accept a schema or its DDL."""
@@ -41,12 +48,10 @@ def from_rows(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A load id for some input files, from their paths, sizes and modification times."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listing = reader.load(paths.require(spark, path))
-    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return f"files-{listing.agg(digest).first()[0]}"
+def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A stream reader that takes every file of a folder once and whole, however old it is."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True, **limit)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -93,13 +98,19 @@ def write_avro(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+def write_csv(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), header_if_empty: bool = False
+) -> str:
     """Write a folder of UTF-8 CSV files, each with a header, and return its path.
 
     Null is written as an empty field and empty text as ``""``, so both read back as they were.
+    Without rows the folder stays empty, unless ``header_if_empty`` asks for one bare header.
     """
     path = paths.unused(df.sparkSession, path)
-    df.write.options(**CSV_DIALECT).partitionBy(*partition_by).csv(path)
+    if header_if_empty or partition_by or not df.isEmpty():
+        df.write.options(**CSV_DIALECT).partitionBy(*partition_by).csv(path)
+    else:
+        paths.make_folder(df.sparkSession, path)
     return path
 
 
@@ -111,16 +122,22 @@ def write_json(df: DataFrame, path: str) -> str:
 
 
 def write_report(
-    head: Sequence[str], items: DataFrame, line: Column, order_by: str, path: str
+    head: Sequence[str],
+    items: DataFrame,
+    line: Column,
+    order_by: str,
+    path: str,
+    tail: Sequence[str] = (),
 ) -> str:
-    """Write a UTF-8 text report, the ``head`` and then one ``line`` per item, and return its path.
+    """Write a UTF-8 text of ``head``, one ``line`` per item and ``tail``, and return its path.
 
     The report is a folder whose files read in name order, so its length is not bound to one task.
     """
     one_line = F.regexp_replace(line, r"\R", " ")
     body = items.select(F.lit(len(head)).alias("place"), order_by, one_line.alias("value"))
-    top = from_rows(items.sparkSession, list(enumerate(head)), "place int, value string")
+    fixed = [*enumerate(head), *enumerate(tail, len(head) + 1)]
+    frame = from_rows(items.sparkSession, fixed, "place int, value string")
     path = paths.unused(items.sparkSession, path)
-    report = body.unionByName(top, allowMissingColumns=True).orderBy("place", order_by)
+    report = body.unionByName(frame, allowMissingColumns=True).orderBy("place", order_by)
     report.select("value").write.text(path)
     return path

@@ -14,7 +14,7 @@ from millrace.functions.parsing import DATE, parse_date
 from millrace.operators.sequences import with_total_before
 from millrace.operators.skew import lookup_join, reusable
 from millrace.sources import paths
-from millrace.sources.files import CSV_READ_OPTIONS
+from millrace.sources.files import BATCH_BYTES, CSV_READ_OPTIONS, file_stream
 from millrace.sources.tables import Table
 from millrace.sources.workspace import materialize
 
@@ -82,32 +82,51 @@ def read_csv_rows(
     columns: Sequence[str] | None = None,
     first_id: int = 1,
     check_header: bool = True,
-    multiline: bool = False,
+    multiline: bool = True,
+    broken: str | None = None,
 ) -> DataFrame:
     """Header CSV files as ``row_id, file_name, landed_on`` and their columns, as text.
 
     The columns are the declared ones, or else those of the header. A file with another header is
     an error, unless ``check_header`` is off and columns are taken by position.
+
+    Quoted fields may span lines, which takes one task per file. Without ``multiline`` many tasks
+    share a file, and such a record falls into pieces. ``broken`` names one more declared column,
+    which holds the text of every record with too few or too many fields, and of such pieces.
     """
     scan = spark.read.options(**CSV_READ_OPTIONS).csv(
         paths.require(spark, path),
-        schema=_text_schema(columns) if columns else None,
+        schema=_text_schema([*columns, *filter(None, [broken])]) if columns else None,
+        columnNameOfCorruptRecord=broken,
         enforceSchema=not check_header,
         multiLine=multiline,
         recursiveFileLookup=True,
     )
-    return number_rows(_with_origin(scan), "row_id", first_id)
-
-
-def stream_csv_rows(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    rows = number_rows(_with_origin(scan), "row_id", first_id)
+    if not broken:
+        return rows
+    # If the break was in the first field, the last piece has all fields and shows only its quote.
+    followers = rows.where(F.isnotnull(broken)).select((F.col("row_id") + 1).alias("_follower"))
+    is_piece = F.isnotnull("_follower") & F.col(columns[0]).endswith('"')
+    text = F.coalesce(broken, F.when(is_piece, F.array_join(F.array(*columns), ",", "")))
+    marked = rows.join(followers, F.col("row_id") == F.col("_follower"), "left")
+    return marked.withColumn(broken, text).drop("_follower")
+
+
+def stream_csv_rows(
+    spark: SparkSession, folder: str, columns: Sequence[str], batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """Follow a folder of header CSV files. Pass each batch, whole files, to ``number_rows``."""
-    reader = spark.readStream.schema(_text_schema(columns)).options(**CSV_READ_OPTIONS)
-    return _with_origin(reader.csv(paths.require(spark, folder), enforceSchema=False))
+    reader = file_stream(spark, batch_bytes).options(**CSV_READ_OPTIONS, multiLine=True)
+    scan = reader.csv(paths.require(spark, folder), _text_schema(columns), enforceSchema=False)
+    return _with_origin(scan)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """Follow a folder of text files. Pass each batch, whole files, to ``number_rows``."""
-    scan = spark.readStream.text(paths.require(spark, folder))
+    scan = file_stream(spark, batch_bytes).text(paths.require(spark, folder))
     return _with_origin(scan).withColumnRenamed("value", "line")
 
 

@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.sources import paths
+from millrace.sources.files import BATCH_BYTES, file_stream
 
 MESSAGE_SCHEMA = "doc_id bigint, body string"
 
+# Kafka limits a batch by its messages and not by its bytes.
+ASSUMED_MESSAGE_BYTES = 128
 
-def read_folder_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+
+def read_folder_stream(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """Follow a folder of Parquet files, subfolders included, from its oldest file on."""
     paths.make_folder(spark, path)
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return file_stream(spark, batch_bytes).schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -32,8 +38,8 @@ class FolderTopic:
         paths.make_folder(spark, self.path)
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        return read_folder_stream(spark, self.path, MESSAGE_SCHEMA)
+    def subscribe(self, spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        return read_folder_stream(spark, self.path, MESSAGE_SCHEMA, batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -54,8 +60,11 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.from_records(spark.read.format("kafka").options(**self._from_start()).load())
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self._from_start()).load()
+    def subscribe(self, spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        options = self._from_start()
+        if batch_bytes:
+            options["maxOffsetsPerTrigger"] = str(batch_bytes // ASSUMED_MESSAGE_BYTES + 1)
+        records = spark.readStream.format("kafka").options(**options).load()
         return self.from_records(records)
 
     @staticmethod

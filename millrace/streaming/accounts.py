@@ -4,17 +4,23 @@ from pyspark.sql import SparkSession
 
 from millrace.jobs.accounts import AccountStore
 from millrace.plans.accounts import VERSION_SCHEMA
+from millrace.sources.files import BATCH_BYTES
 from millrace.sources.topics import read_folder_stream
 from millrace.streaming.runner import run_batches
 
 
 def follow_changes(
-    spark: SparkSession, store: AccountStore, source: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    store: AccountStore,
+    source: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Log each batch of versions. A late version also corrects the entry of the one after it.
 
-    Only the histories of the accounts in a batch are shuffled. A replayed batch holds no version
-    that the log lacks, and so adds nothing.
+    The stored trail is read only for accounts with a late version. A replayed batch holds no
+    version that the log lacks, and so adds nothing.
     """
-    versions = read_folder_stream(spark, source, VERSION_SCHEMA)
+    versions = read_folder_stream(spark, source, VERSION_SCHEMA, batch_bytes)
     run_batches(versions, progress, lambda batch, _: store.log_changes(batch), every)

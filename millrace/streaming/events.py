@@ -1,20 +1,26 @@
-"""Keep the daily event rollup current."""
+"""Keep the event store current."""
 
 from pyspark.sql import SparkSession
 
 from millrace.jobs.events import EventStore
 from millrace.plans.rollup import EVENT_SCHEMA
+from millrace.sources.files import BATCH_BYTES
 from millrace.sources.topics import read_folder_stream
 from millrace.streaming.runner import run_batches
 
 
 def follow_events(
-    spark: SparkSession, store: EventStore, source: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    store: EventStore,
+    source: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
-    """Add each batch of event files to the stored rollup, which stays readable throughout.
+    """Add each batch of event files to the raw table and the summaries, which stay readable.
 
-    The state lives in the table and not in the stream. So there is no watermark, and an event
+    The state lives in the tables and not in the stream. So there is no watermark, and an event
     counts on its own date however late it comes.
     """
-    events = read_folder_stream(spark, source, EVENT_SCHEMA)
-    run_batches(events, progress, store.add_to_rollup, every)
+    events = read_folder_stream(spark, source, EVENT_SCHEMA, batch_bytes)
+    run_batches(events, progress, store.load, every)

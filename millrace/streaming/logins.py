@@ -4,16 +4,22 @@ from pyspark.sql import SparkSession
 
 from millrace.jobs.logins import LoginStore, Outbox
 from millrace.plans.logins import decode_messages
+from millrace.sources.files import BATCH_BYTES
 from millrace.sources.topics import open_topic
 from millrace.streaming.runner import run_batches
 
 
 def follow_logins(
-    spark: SparkSession, store: LoginStore, topic: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    store: LoginStore,
+    topic: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Consume a topic into the store, from its earliest message or from saved progress."""
     store.logins.create()
-    decoded = decode_messages(open_topic(topic).subscribe(spark))
+    decoded = decode_messages(open_topic(topic).subscribe(spark, batch_bytes))
     run_batches(decoded, progress, store.ingest, every, reused=True)
 
 

@@ -4,26 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.products import ProductStore
 from millrace.plans.products import FEED_SCHEMA, FILE_COLUMNS
+from millrace.sources.files import BATCH_BYTES
 from millrace.sources.landing import first_id_for, number_rows, stream_csv_rows
 from millrace.sources.topics import read_folder_stream
 from millrace.streaming.runner import run_batches
 
 
 def follow_product_feed(
-    spark: SparkSession, store: ProductStore, source: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    store: ProductStore,
+    source: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
-    """Upsert landed feed rows. The rows of one product file must arrive together."""
-    feed = read_folder_stream(spark, source, FEED_SCHEMA)
+    """Upsert landed feed rows. The rows of one product file must arrive in one batch."""
+    feed = read_folder_stream(spark, source, FEED_SCHEMA, batch_bytes)
     run_batches(feed, progress, lambda batch, _: store.load(batch), every)
 
 
 def follow_product_files(
-    spark: SparkSession, store: ProductStore, source: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    store: ProductStore,
+    source: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
-    """Upsert the CSV files that appear in a folder. Of the files of one date, the latest wins."""
+    """Upsert the CSV files that appear in a folder. Those of one date apply in order of name."""
 
     def load(batch: DataFrame, _load_id: str) -> None:
         rows = number_rows(batch, "row_id", first_id_for(store.state))
-        store.load(rows.withColumnRenamed("landed_on", "load_date"))
+        store.load(rows.withColumnRenamed("landed_on", "load_date"), by_name=True)
 
-    run_batches(stream_csv_rows(spark, source, FILE_COLUMNS), progress, load, every)
+    run_batches(stream_csv_rows(spark, source, FILE_COLUMNS, batch_bytes), progress, load, every)

@@ -1,16 +1,24 @@
 """Feed a stored table to a streaming job in batches, to backfill it or to rehearse restarts."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import estimated_bytes
 from millrace.sources import paths
+from millrace.sources.files import BATCH_BYTES
 from millrace.sources.workspace import scratch_folder
 
 BATCHES = 3
 
 
+def batch_count(rows: DataFrame) -> int:
+    """Enough batches that a stream can take each of them whole, where it must not split them."""
+    return max(BATCHES, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
+
+
 def scattered(*keys: str, batches: int = BATCHES) -> Column:
     """A batch number that mixes early and late rows, and keeps rows with equal keys together."""
     return F.pmod(F.xxhash64(*keys), F.lit(batches))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans import sensors
+from millrace.sources.files import BATCH_BYTES
 from millrace.sources.landing import first_id_for, number_rows, stream_lines
 from millrace.sources.tables import IncrementalTable
 from millrace.sources.topics import read_folder_stream
@@ -29,15 +30,25 @@ class SensorStore:
 
 
 def follow_sensor_log(
-    spark: SparkSession, store: SensorStore, source: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    store: SensorStore,
+    source: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Add each batch of landed lines to the store. A late line counts on its own date."""
-    parsed = sensors.parse_lines(read_folder_stream(spark, source, sensors.LINE_SCHEMA))
-    run_batches(parsed, progress, store.ingest, every, reused=True)
+    lines = read_folder_stream(spark, source, sensors.LINE_SCHEMA, batch_bytes)
+    run_batches(sensors.parse_lines(lines), progress, store.ingest, every, reused=True)
 
 
 def follow_sensor_files(
-    spark: SparkSession, store: SensorStore, source: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    store: SensorStore,
+    source: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> None:
     """Add the plain log files that appear in a folder to the store."""
 
@@ -45,4 +56,4 @@ def follow_sensor_files(
         lines = number_rows(batch, "line_id", first_id_for(store.daily))
         store.ingest(sensors.parse_lines(lines), load_id)
 
-    run_batches(stream_lines(spark, source), progress, ingest, every)
+    run_batches(stream_lines(spark, source, batch_bytes), progress, ingest, every)

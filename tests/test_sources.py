@@ -103,12 +103,11 @@ def test_documents_come_from_lines_or_arrays(spark, folder):
     assert_rows(found, [(1, '{"a":"ё"}'), (2, '{"a":[2.0]}'), (3, None), (4, '[{"cut": ')])
 
 
-def test_a_fingerprint_changes_only_with_the_files(spark, folder):
-    write(folder, "a", "1")
-    first = files.fingerprint(spark, folder)
-    assert files.fingerprint(spark, folder) == first
-    write(folder, "b", "1")
-    assert files.fingerprint(spark, folder) != first
+def test_an_empty_export_writes_a_header_only_on_request(frame, folder):
+    nothing = frame("a int, b int")
+    assert not list(Path(files.write_csv(nothing, f"{folder}/none")).iterdir())
+    (file,) = Path(files.write_csv(nothing, f"{folder}/bare", header_if_empty=True)).glob("*.csv")
+    assert file.read_text() == "a,b\n"
 
 
 def test_database_reads_are_balanced_despite_a_far_key(spark, frame):

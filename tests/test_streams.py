@@ -47,7 +47,7 @@ def with_stops(spark, monkeypatch):
 
 def test_event_rollup(spark, awkward_dir, folder, with_stops):
     store, totals = EventStore(spark, folder), []
-    follow = with_stops(follow_events, store, "add_to_rollup")
+    follow = with_stops(follow_events, store, "load")
 
     def consume_and_read(source, progress):
         follow(source, progress)
@@ -55,7 +55,7 @@ def test_event_rollup(spark, awkward_dir, folder, with_stops):
 
     newest_first = (F.col("event_time") < "2024-01-01 12:00:00").cast("int")
     replay(table(spark, awkward_dir, "user_events"), newest_first, consume_and_read)
-    assert totals == [18, 20]
+    assert totals == [18, 20] and store.raw.read().count() == 20
     assert_matches_sql(store.daily_metrics(), events_sql.DAILY_EVENT_ROLLUP, awkward_dir)
 
 
