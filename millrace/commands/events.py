@@ -11,7 +11,8 @@ from millrace.jobs.events import EventStore
 from millrace.plans.archive import PROFILED_EVENT_SCHEMA
 from millrace.plans.retention import cohort_retention
 from millrace.plans.rollup import EVENT_SCHEMA
-from millrace.sources.files import fingerprint, read_parquet
+from millrace.sources import paths
+from millrace.sources.files import BATCH_BYTES, read_parquet
 from millrace.streaming import events as streams
 
 
@@ -23,30 +24,51 @@ def load_events(
     sketches: bool = False,
     cohorts: bool = False,
 ) -> Outcome:
-    """Add Parquet events to the raw table and the rollup. The same files load only once.
+    """Add the new Parquet files at --source to the raw table and the rollup, each file once.
 
-    --sketches also keeps approximate daily summaries, and --cohorts the user sets for retention.
+    With --sketches the store also keeps approximate daily summaries from then on, and with
+    --cohorts the user sets for retention. Ask for them with the first load.
     """
-    events, tables = read_parquet(spark, source, EVENT_SCHEMA), EventStore(spark, store)
-    load_id = fingerprint(spark, source)
-    tables.create(recreate)
-    stored = tables.load(events, load_id)
-    if sketches:
-        tables.add_to_sketches(events, load_id)
-    if cohorts:
-        tables.add_to_cohorts(events, load_id)
+    tables = EventStore(spark, store)
+    paths.require(spark, source)
+    tables.create(recreate, sketches, cohorts)
+    stored = tables.ledger.load_new_files(source, EVENT_SCHEMA, tables.load)
     return Outcome(tables.daily_metrics(), {"events_stored": stored})
 
 
 def follow_events(
-    spark: SparkSession, source: str, store: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    sketches: bool = False,
+    cohorts: bool = False,
 ) -> Outcome:
-    """Keep the rollup current from a folder in which Parquet events appear."""
+    """Keep the raw table and the summaries current from a folder in which Parquet events appear."""
     tables = EventStore(spark, store)
-    streams.follow_events(spark, tables, source, progress, every)
+    tables.create(sketches=sketches, cohorts=cohorts)
+    streams.follow_events(spark, tables, source, progress, every, batch_bytes)
     return Outcome(tables.daily_metrics())
 
 
+def maintain_events(
+    spark: SparkSession,
+    source: str,
+    store: str,
+    progress: str,
+    as_of: datetime,
+    raw_days: int = 30,
+    rollup_days: int = 180,
+) -> Outcome:
+    """Work off the stream of events, expire what is old, and report daily figures and retention."""
+    follow_events(spark, source, store, progress)
+    tables = EventStore(spark, store)
+    tables.expire(as_of, raw_days, rollup_days)
+    return Outcome(tables.daily_overview())
+
+
 def event_metrics(
     spark: SparkSession, store: str, period: Literal["day", "week", "month"] = "day"
 ) -> Outcome:
@@ -93,9 +115,8 @@ def archive_users(
     idle_days: int = 14,
     source: str | None = None,
 ) -> Outcome:
-    """Move the events of inactive users to the archive, after adding those at --source."""
+    """Move the events of inactive users to the archive, after adding new files at --source."""
     stores = EventArchive(spark, store)
     if source:
-        events = read_parquet(spark, source, PROFILED_EVENT_SCHEMA)
-        stores.live.append(events, fingerprint(spark, source))
+        stores.ledger.load_new_files(source, PROFILED_EVENT_SCHEMA, stores.live.append)
     return stores.archive_inactive(as_of, registered_days, idle_days)

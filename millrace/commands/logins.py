@@ -5,15 +5,15 @@ from pyspark.sql import SparkSession
 from millrace.jobs import Outcome
 from millrace.jobs.logins import LoginStore, Outbox
 from millrace.plans.logins import delivery_check
-from millrace.sources.files import fingerprint, read_parquet
+from millrace.sources.files import BATCH_BYTES
 from millrace.sources.topics import open_topic
 from millrace.streaming import logins as streams
 
 
 def add_to_outbox(spark: SparkSession, source: str, outbox: str) -> Outcome:
-    """Insert Parquet rows into the outbox. The same files are inserted only once."""
+    """Insert the rows of the new Parquet files at --source into the outbox, each file once."""
     target = Outbox(spark, outbox)
-    added = target.add(read_parquet(spark, source), fingerprint(spark, source))
+    added = target.ledger.load_new_files(source, None, target.add)
     return Outcome(target.table.read(), {"rows_added": added})
 
 
@@ -31,11 +31,14 @@ def follow_logins(
     progress: str,
     daily_counts: bool = False,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Outcome:
     """Consume the topic into the login table, and with --daily-counts into its counts as well."""
     tables = LoginStore(spark, store, daily_counts)
-    streams.follow_logins(spark, tables, topic, progress, every)
-    reports = {"quarantine": tables.quarantine.read(), "daily_counts": tables.daily_counts()}
+    streams.follow_logins(spark, tables, topic, progress, every, batch_bytes)
+    reports = {"quarantine": tables.quarantine.read()}
+    if daily_counts:
+        reports["daily_counts"] = tables.daily_counts()
     return Outcome(tables.logins.read(), reports=reports)
 
 

@@ -5,6 +5,18 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from millrace.sources.tables import Table
+
+
+class IncompleteSummary(RuntimeError):
+    """A report was asked of an optional summary that lacks some of its store's loads."""
+
+
+def require_all_loads(summary: Table, main: Table) -> None:
+    """Fail if ``summary`` has missed loads of the table that it summarises."""
+    if (missed := main.named_loads() - summary.named_loads()) > 0:
+        raise IncompleteSummary(f"{summary.path} lacks {missed} of the loads of {main.path}")
+
 
 @dataclass(frozen=True)
 class Outcome:

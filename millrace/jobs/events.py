@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import time_literal
+from millrace.jobs import require_all_loads
 from millrace.operators.rows import union_labelled
 from millrace.plans import retention, rollup
+from millrace.sources.ledger import FileLedger
 from millrace.sources.tables import IncrementalTable, Table
 
 
 class EventStore:
-    """Four tables under one folder.
+    """The raw events and their rollup, and optionally sketches and cohort sets, in one folder.
 
     Every load names itself with a ``load_id``. Events have no id of their own and repeats count,
     so that name is what lets a load be run again without counting twice.
@@ -37,19 +39,36 @@ class EventStore:
         self.sketches = IncrementalTable(
             spark, f"{path}/sketches", rollup.SKETCH_SCHEMA, rollup.merge_sketches
         )
-        self.cohorts = Table(spark, f"{path}/cohorts", retention.COHORT_STATE_SCHEMA)
+        self.cohorts = IncrementalTable(
+            spark,
+            f"{path}/cohorts",
+            retention.COHORT_STATE_SCHEMA,
+            retention.merge_cohort_states,
+            partition_by="is_day_0",
+            sort_by=["user_block"],
+        )
+        self.ledger = FileLedger(spark, f"{path}/ledger")
 
-    def create(self, recreate: bool = False) -> None:
-        """Create the tables that are absent. With ``recreate``, empty them all."""
-        for table in (self.raw, self.rollup, self.sketches, self.cohorts):
+    def create(self, recreate: bool = False, sketches: bool = False, cohorts: bool = False) -> None:
+        """Create the tables that are absent. With ``recreate``, empty them all.
+
+        Once a store has been given ``sketches`` or ``cohorts``, every later load feeds them.
+        """
+        optional = ((self.sketches, sketches), (self.cohorts, cohorts))
+        kept = [table for table, wanted in optional if wanted or table.version()]
+        for table in (self.raw, self.rollup, *kept, self.ledger.files):
             table.create(recreate)
 
     def load(self, events: DataFrame, load_id: str) -> int:
-        """Store events and add them to the rollup, without reading earlier ones."""
+        """Store events and add them to the summaries, without reading earlier ones."""
         # Rebalancing gives each date few files, and still splits a date too large for one task.
         dated = events.withColumn("event_date", F.to_date("event_time"))
         stored = self.raw.append(dated.hint("rebalance", "event_date"), load_id)
         self.add_to_rollup(events, load_id)
+        if self.sketches.version():
+            self.add_to_sketches(events, load_id)
+        if self.cohorts.version():
+            self.add_to_cohorts(events, load_id)
         return stored
 
     def add_to_rollup(self, events: DataFrame, load_id: str) -> None:
@@ -62,8 +81,8 @@ class EventStore:
 
     def add_to_cohorts(self, events: DataFrame, load_id: str) -> None:
         """Add events to the user sets of the cohorts."""
-        extended = retention.extend_cohort_state(self.cohorts.read(), events)
-        self.cohorts.replace(extended, load_id=load_id)
+        if not self.cohorts.has_load(load_id):
+            self.cohorts.add(retention.cohort_changes(self.cohorts.read(), events), load_id)
 
     def daily_metrics(self) -> DataFrame:
         """Unique users, points and actions per date and event type, from the states alone."""
@@ -75,11 +94,25 @@ class EventStore:
 
     def weekly_estimates(self) -> DataFrame:
         """Actions and estimated users per week and event type, from the sketches alone."""
+        require_all_loads(self.sketches, self.rollup)
         return rollup.weekly_estimates(self.sketches.read())
 
     def retention(self, first_day: int = 1, last_day: int = 7) -> DataFrame:
         """Cohort retention from the user sets alone."""
-        return retention.retention_from_sets(self.cohorts.read(), first_day, last_day)
+        require_all_loads(self.cohorts, self.rollup)
+        return retention.retention_from_sets(self.cohorts.merged(), first_day, last_day)
+
+    def daily_overview(self) -> DataFrame:
+        """Per date of the rollup: its totals, the raw events left, and their 7-day retention."""
+        raw = self.raw.read()
+        held = raw.groupBy("event_date").agg(F.count("*").alias("raw_events"))
+        cohorts = retention.cohort_retention(raw).withColumnRenamed("cohort_date", "event_date")
+        return (
+            rollup.daily_totals(self.rollup.read())
+            .join(held, "event_date", "left")
+            .join(cohorts, "event_date", "left")
+            .fillna(0, ["raw_events", "total_users_day_0", "returned_in_7_days"])
+        )
 
     def expire(self, as_of: datetime, raw_days: int = 30, rollup_days: int = 180) -> None:
         """Take raw events and daily states that have outlived their days out of the tables."""

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.jobs import require_all_loads
 from millrace.operators.changes import rows_to_insert, with_defaults
 from millrace.plans import logins
+from millrace.sources.ledger import FileLedger
 from millrace.sources.tables import IncrementalTable, Table
 from millrace.sources.topics import MESSAGE_SCHEMA, Topic
 
@@ -17,6 +19,7 @@ class Outbox:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, logins.OUTBOX_SCHEMA, partition_by="sent_to_kafka")
+        self.ledger = FileLedger(spark, f"{path}/ledger")
 
     def add(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Insert rows. Without a sent flag they are unsent."""
@@ -38,7 +41,7 @@ class Outbox:
 class LoginStore:
     """The analytics table of logins, the messages it refused, and optionally its daily counts.
 
-    The counts cover the batches that were consumed with ``keep_daily_counts`` on.
+    Once a store has counts it keeps them current. They must be asked for with its first batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_daily_counts: bool = False):
@@ -49,7 +52,7 @@ class LoginStore:
         self.daily = IncrementalTable(
             spark, f"{path}/daily", logins.DAILY_STATE_SCHEMA, logins.merge_daily_states
         )
-        self.keep_daily_counts = keep_daily_counts
+        self.keep_daily_counts = keep_daily_counts or self.daily.version() > 0
 
     def ingest(self, decoded: DataFrame, load_id: str) -> None:
         """Store a batch of decoded messages. The first valid message of an id is its login.
@@ -66,4 +69,5 @@ class LoginStore:
 
     def daily_counts(self) -> DataFrame:
         """Unique users and actions per date and event type."""
+        require_all_loads(self.daily, self.logins)
         return logins.daily_counts(self.daily.merged())

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from millrace.functions.arithmetic import percent
 from millrace.functions.id_sets import collect_bits, id_block, members, set_size
 from millrace.operators.skew import lookup_join
+from millrace.sources.workspace import materialize
 
+COHORT_KEY = ("is_day_0", "cohort_date", "event_date", "event_type", "user_block")
 COHORT_STATE_SCHEMA = (
-    "cohort_date date, event_date date, event_type string, user_block bigint, user_bits bigint"
+    "is_day_0 boolean, cohort_date date, event_date date, event_type string, user_block bigint, "
+    "user_bits bigint, left_bits bigint"
 )
 
 
@@ -82,32 +85,67 @@ def rolling_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 30)) -
     return days.agg(*users, F.min("age").alias("age")).where(F.col("age") == 0).drop("age")
 
 
-def cohort_state(events: DataFrame) -> DataFrame:
-    """The exact set of users per cohort, date and event type, by block of users."""
-    return (
-        attach_cohort(events)
+def merge_cohort_states(states: DataFrame) -> DataFrame:
+    """Combine the user sets of each cohort, date, event type and block of users.
+
+    ``left_bits`` are users who turned out to belong to an earlier cohort. They never return.
+    """
+    left = F.bit_or("left_bits")
+    staying = F.bit_or("user_bits").bitwiseAND(F.bitwise_not(left))
+    return states.groupBy(*COHORT_KEY).agg(staying.alias("user_bits"), left.alias("left_bits"))
+
+
+def cohort_changes(state: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows to append to a cohort state when ``events`` arrive, in any order.
+
+    Known users' cohorts are read off the sets of day 0. The other sets are read only if a late
+    event moves a user to an earlier cohort, and then only that user's sets are filed anew.
+    """
+    arrivals = events.groupBy("user_id").agg(F.to_date(F.min("event_time")).alias("first_date"))
+    blocks = events.select(id_block("user_id").alias("user_block")).distinct()
+    first_days = merge_cohort_states(state.where("is_day_0").join(blocks, "user_block", "semi"))
+    known = first_days.select(
+        F.explode(members("user_block", "user_bits")).alias("user_id"), "cohort_date"
+    ).distinct()
+    users = arrivals.join(known, "user_id", "left").select(
+        "user_id", "cohort_date", F.least("first_date", "cohort_date").alias("true_cohort")
+    )
+    users = materialize(users, "cohorts")
+    own_bit = collect_bits("user_id")
+    changes = (
+        lookup_join(events, users.drop("cohort_date"), ["user_id"], "inner")
         .groupBy(
-            "cohort_date",
+            F.col("true_cohort").alias("cohort_date"),
             F.to_date("event_time").alias("event_date"),
             "event_type",
             id_block("user_id").alias("user_block"),
         )
-        .agg(collect_bits("user_id").alias("user_bits"))
+        .agg(own_bit.alias("user_bits"), F.lit(0).cast("bigint").alias("left_bits"))
+        .withColumn("is_day_0", F.col("event_date") == F.col("cohort_date"))
     )
-
-
-def extend_cohort_state(state: DataFrame, events: DataFrame) -> DataFrame:
-    """Add events to a state. It is regrouped, as a late event can change a user's cohort."""
-    known = state.select(
-        F.explode(members("user_block", "user_bits")).alias("user_id"),
-        "event_type",
-        F.col("event_date").cast("timestamp_ntz").alias("event_time"),
+    movers = users.where("true_cohort < cohort_date")
+    if movers.isEmpty():
+        return changes
+    moves = movers.groupBy("cohort_date", id_block("user_id").alias("user_block"), "true_cohort")
+    moved = (
+        state.join(moves.agg(own_bit.alias("moving")), ["cohort_date", "user_block"])
+        .withColumn("moving", F.col("moving").bitwiseAND(F.col("user_bits")))
+        .where("moving != 0")
+        .select(
+            "event_date",
+            "event_type",
+            "user_block",
+            F.expr("stack(2, true_cohort, moving, 0L, cohort_date, 0L, moving)").alias(
+                "cohort_date", "user_bits", "left_bits"
+            ),
+        )
+        .withColumn("is_day_0", F.col("event_date") == F.col("cohort_date"))
     )
-    return cohort_state(known.unionByName(events.select(*known.columns)))
+    return merge_cohort_states(changes.unionByName(moved))
 
 
 def retention_from_sets(state: DataFrame, first_day: int = 1, last_day: int = 7) -> DataFrame:
-    """``cohort_retention`` from a cohort state: the overlap of day 0 with the days of return."""
+    """``cohort_retention`` from a merged cohort state: the overlap of day 0 with later days."""
     offset = F.datediff("event_date", "cohort_date")
     on_day_0, in_range = offset == 0, offset.between(first_day, last_day)
 
@@ -115,7 +153,7 @@ def retention_from_sets(state: DataFrame, first_day: int = 1, last_day: int = 7)
         return F.bit_or(F.when(condition, F.col("user_bits")).otherwise(0))
 
     blocks = (
-        state.where(on_day_0 | in_range)
+        state.where((on_day_0 | in_range) & (F.col("user_bits") != 0))
         .groupBy("cohort_date", "user_block")
         .agg(union_where(on_day_0).alias("joined"), union_where(in_range).alias("later"))
     )

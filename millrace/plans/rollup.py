@@ -56,6 +56,12 @@ def daily_metrics(state: DataFrame) -> DataFrame:
     return _metrics(state, "event_date")
 
 
+def daily_totals(states: DataFrame) -> DataFrame:
+    """The same per date, over all event types together."""
+    merged = states.groupBy("event_date", "user_block").agg(*_merged())
+    return merged.groupBy("event_date").agg(set_size("user_bits").alias("unique_users"), *_totals())
+
+
 def monthly_metrics(states: DataFrame) -> DataFrame:
     """The same per month and event type, plus a row with a null type for all types together."""
     per_type = states.groupBy("month_start", "event_type", "user_block").agg(*_merged())

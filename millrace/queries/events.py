@@ -25,6 +25,13 @@ def _new_store(spark: SparkSession) -> EventStore:
     return store
 
 
+def _streamed_store(spark: SparkSession, data_dir: str) -> EventStore:
+    store = _new_store(spark)
+    follow = partial(follow_events, spark, store)
+    replay(_events(spark, data_dir), scattered("user_id", "event_time"), follow)
+    return store
+
+
 def daily_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events, and read users, points and actions per day and type off the rollup.
 
@@ -40,10 +47,17 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The command ``follow-events`` does this for your own files and locations.
     """
-    store = _new_store(spark)
-    follow = partial(follow_events, spark, store)
-    replay(_events(spark, data_dir), scattered("user_id", "event_time"), follow)
-    return store.daily_metrics()
+    return _streamed_store(spark, data_dir).daily_metrics()
+
+
+def stream_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures and retention from a store that a stream has fed, after its expiry.
+
+    The command ``maintain-events`` does this for your own files and locations.
+    """
+    store = _streamed_store(spark, data_dir)
+    store.expire(RUN_TIME)
+    return store.daily_overview()
 
 
 def rollup_merge_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +143,8 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The command ``archive-users`` does this for your own files and locations.
     """
     users = materialize(inactive_users(spark, data_dir).select("user_id"), "inactive")
-    return write_archive_report(users, TODAY, scratch_folder(spark, "reports")).rows
+    write_archive_report(users, TODAY, scratch_folder(spark, "reports"))
+    return archive.archive_report(users, TODAY)
 
 
 def archive_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,22 @@ PURCHASE_RETENTION_7D = COHORT_RETENTION_7D.replace(
 
 RETENTION_FROM_ROLLUP = COHORT_RETENTION_7D
 
+_RECENT_EVENTS = "FROM user_events WHERE event_time > TIMESTAMP '2024-07-02'"
+
+STREAM_EVENT_STORE = f"""
+SELECT days.*, coalesce(raw_events, 0) AS raw_events,
+    coalesce(total_users_day_0, 0) AS total_users_day_0,
+    coalesce(returned_in_7_days, 0) AS returned_in_7_days, retention_7d_percent
+FROM (SELECT CAST(event_time AS DATE) AS event_date, {_FIGURES} FROM user_events GROUP BY ALL) days
+LEFT JOIN (
+    SELECT CAST(event_time AS DATE) AS raw_date, count(*) AS raw_events
+    {_RECENT_EVENTS} GROUP BY ALL
+) ON raw_date = event_date
+LEFT JOIN ({COHORT_RETENTION_7D.replace("FROM user_events", _RECENT_EVENTS)})
+    ON cohort_date = event_date
+WHERE event_date > DATE '2024-02-03'
+"""
+
 COHORT_RETENTION_MATRIX = f"""
 WITH offsets AS ({EVENT_COHORT_OFFSETS}),
 sizes AS (SELECT cohort_date, count(DISTINCT user_id) AS cohort_users FROM offsets GROUP BY ALL),
