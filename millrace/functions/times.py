@@ -30,6 +30,11 @@ def epoch_seconds(moment: ColumnOrName) -> Column:
     return (as_column(moment) - time_literal(EPOCH)).cast("decimal(20,6)")
 
 
+def epoch_micros(moment: ColumnOrName) -> Column:
+    """Microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", time_literal(EPOCH), moment)
+
+
 def from_epoch(amount: ColumnOrName, unit: str = "SECOND") -> Column:
     """The time a whole number of ``unit`` after the start of 1970."""
     return F.timestamp_add(unit, amount, time_literal(EPOCH))

@@ -1,35 +1,31 @@
 """Move the events of inactive users from the live table to the archive."""
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs import Outcome
-from millrace.operators.joins import rows_for_keys, rows_without_keys
 from millrace.operators.rows import union_labelled
-from millrace.plans.archive import PROFILED_EVENT_SCHEMA, archive_report, inactive_users
-from millrace.sources.files import write_json
+from millrace.operators.skew import lookup_join
+from millrace.plans.archive import PROFILED_EVENT_SCHEMA, inactive_users
+from millrace.sources import paths
+from millrace.sources.files import write_report
+from millrace.sources.ledger import FileLedger
 from millrace.sources.tables import Table
 
-REPORT_SCHEMA = "date string, archived_users_count bigint, archived_user_ids array<bigint>"
-IDS_PER_PAGE = 5_000_000
 
+def write_archive_report(users: DataFrame, as_of: date, folder: str) -> dict[str, object]:
+    """Write the dated report of some stored users, and return their number and its path.
 
-def write_archive_report(
-    users: DataFrame, as_of: date, folder: str, ids_per_page: int = IDS_PER_PAGE
-) -> Outcome:
-    """Write the dated JSON report of some stored users.
-
-    It is one document up to ``ids_per_page`` users. Beyond that it is several, so that no task has
-    to hold all ids.
+    The files of the report, read in name order, are one JSON document. Its ids are sorted and
+    written by many tasks, so it has the same shape at any size.
     """
-    archived = users.count()
-    report = archive_report(users, as_of, pages=math.ceil(archived / ids_per_page))
-    path = write_json(report, f"{folder}/archive_{as_of.isoformat()}")
-    written = users.sparkSession.read.schema(REPORT_SCHEMA).json(path)
-    return Outcome(written, {"archived_users": archived, "report": path})
+    archived, first = users.agg(F.count("*"), F.min("user_id")).first()
+    head = f'{{"date": "{as_of}", "archived_users_count": {archived}, "archived_user_ids": ['
+    line = F.concat(F.when(F.col("user_id") == first, " ").otherwise(","), "user_id")
+    path = write_report([head], users, line, "user_id", f"{folder}/archive_{as_of}.json", ["]}"])
+    return {"archived_users": archived, "report": path}
 
 
 class EventArchive:
@@ -44,6 +40,7 @@ class EventArchive:
         self.live = Table(spark, f"{path}/live", PROFILED_EVENT_SCHEMA)
         self.archive = Table(spark, f"{path}/archive", PROFILED_EVENT_SCHEMA)
         self.chosen = Table(spark, f"{path}/chosen", "user_id bigint, archived_on date")
+        self.ledger = FileLedger(spark, f"{path}/ledger")
         self.reports = f"{path}/reports"
 
     def archive_inactive(
@@ -56,8 +53,7 @@ class EventArchive:
         self.chosen.append(users.withColumn("archived_on", F.lit(as_of)), run_id)
         self._finish_last_run()
         today = self.chosen.read().where(F.col("archived_on") == as_of).select("user_id").distinct()
-        report = write_archive_report(today, as_of, self.reports)
-        return Outcome(self.both_stores(), report.facts)
+        return Outcome(self.both_stores(), write_archive_report(today, as_of, self.reports))
 
     def both_stores(self) -> DataFrame:
         """Every event, with the ``store`` that holds it."""
@@ -69,6 +65,13 @@ class EventArchive:
             return
         users = self.chosen.read(self.chosen.folders_added(run_id))
         folders = self.live.folders(version=int(run_id.partition("-")[0]))
-        events = self.live.read(folders)
-        self.archive.append(rows_for_keys(events, users, ["user_id"]), run_id)
-        self.live.replace(rows_without_keys(events, users, ["user_id"]), folders, run_id)
+        flagged = lookup_join(self.live.read(folders), users, ["user_id"]).select(
+            *self.live.schema.names, F.isnotnull("archived_on").alias("moves")
+        )
+        # One pass splits the events into two folders, which the tables then take over as they are.
+        staging = paths.TemporaryFolder(users.sparkSession, self.live.path, "_split")
+        flagged.write.partitionBy("moves").parquet(f"{staging.path}/rows")
+        for table, moves, replaced in ((self.archive, "true", []), (self.live, "false", folders)):
+            part = f"{staging.path}/rows/moves={moves}"
+            table.adopt(part if paths.exists(table.spark, part) else None, replaced, run_id)
+        staging.remove()

@@ -1,11 +1,12 @@
 """Which users are due for archival, and the report of an archival run."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import midnight, time_literal
+from millrace.functions.times import epoch_micros, midnight, time_literal
 from millrace.plans.rollup import EVENT_SCHEMA
 
 PROFILED_EVENT_SCHEMA = (
@@ -22,9 +23,12 @@ def inactive_users(
     the smallest known date. A user whose registration is unknown is never inactive.
     """
     registration = F.col("user_info.registration_date")
-    earliest = F.min(F.struct("event_time", registration.isNull(), registration.alias("date")))
+    # Both times are packed into one number, since ordering by a struct would sort all the events.
+    tie_break = F.coalesce(epoch_micros(registration), F.lit(2**63 - 1))
+    order = epoch_micros("event_time").cast("decimal(19,0)") * F.lit(Decimal(2**64)) + tie_break
     users = events.groupBy("user_id").agg(
-        earliest["date"].alias("registration_date"), F.max("event_time").alias("last_activity")
+        F.min_by(registration, order).alias("registration_date"),
+        F.max("event_time").alias("last_activity"),
     )
     today = midnight(as_of)
     return users.where(
@@ -33,16 +37,13 @@ def inactive_users(
     )
 
 
-def archive_report(users: DataFrame, as_of: date, pages: int = 1) -> DataFrame:
+def archive_report(users: DataFrame, as_of: date) -> DataFrame:
     """The date, the number of archived users and their ids, ascending; one row even for nobody.
 
-    One row can hold only so many ids. With more ``pages``, the users are dealt over that many rows,
-    each with its own count and list.
+    One row must hold all ids here. ``write_archive_report`` writes the same without that limit.
     """
-    page = [F.pmod(F.xxhash64("user_id"), F.lit(pages))] if pages > 1 else []
-    listed = users.groupBy(*page).agg(F.sort_array(F.collect_list("user_id")).alias("ids"))
-    return listed.select(
+    return users.agg(
         F.lit(as_of.isoformat()).alias("date"),
-        F.size("ids").cast("bigint").alias("archived_users_count"),
-        F.col("ids").alias("archived_user_ids"),
+        F.count("*").alias("archived_users_count"),
+        F.sort_array(F.collect_list("user_id")).alias("archived_user_ids"),
     )

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.jobs import IncompleteSummary
 from millrace.jobs.archive import EventArchive, write_archive_report
 from millrace.jobs.events import EventStore
 from millrace.plans.archive import PROFILED_EVENT_SCHEMA
@@ -27,6 +29,10 @@ def flat(stores):
     return stores.select("*", "user_info.*").drop("user_info")
 
 
+def report_at(path):
+    return json.loads("".join(part.read_text() for part in sorted(Path(path).glob("part-*"))))
+
+
 def test_return_days_include_both_ends(frame):
     visits = [(user, "view", 0, datetime(2024, 1, 1, 23)) for user in (0, 1, 7, 8)]
     visits += [(user, "view", 0, datetime(2024, 1, 1 + user, 23, 30)) for user in (0, 1, 7, 8)]
@@ -39,7 +45,8 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir):
     retention = plan_of(cohort_retention_7d(spark, small_dir))
     assert "ReadSchema: struct<user_id:bigint,event_time:timestamp_ntz>" in retention
     assert "Join" not in retention
-    assert "email" not in plan_of(inactive_users(spark, small_dir))
+    inactive = plan_of(inactive_users(spark, small_dir))
+    assert "email" not in inactive and "Sort" not in inactive
 
 
 def test_loads_may_come_in_any_order_and_twice(spark, events, awkward_dir, folder):
@@ -95,8 +102,7 @@ def test_a_stopped_archival_neither_loses_nor_doubles(
     for _ in range(2):
         outcome = stores.archive_inactive(TODAY)
         assert_matches_sql(flat(outcome.rows), events_sql.ARCHIVE_INACTIVE_USERS, awkward_dir)
-    (report,) = Path(outcome.facts["report"]).glob("*.json")
-    assert json.loads(report.read_text()) == {
+    assert report_at(outcome.facts["report"]) == {
         "date": "2024-08-01",
         "archived_users_count": 5,
         "archived_user_ids": [-65, -1, 1, 3, 2**63 - 1],
@@ -117,9 +123,44 @@ def test_events_that_arrive_during_a_stopped_archival_survive(
     assert rows_of(both.where("event_type = 'comeback'").select("store")) == [("live",)]
 
 
-def test_a_long_archive_report_is_split_into_pages(spark, folder):
-    users = spark.range(1000).toDF("user_id")
-    pages = rows_of(write_archive_report(users, TODAY, folder, ids_per_page=300).rows)
-    assert len(pages) == 4
-    assert all(count == len(ids) for _, count, ids in pages)
-    assert sorted(user for _, _, ids in pages for user in ids) == list(range(1000))
+@pytest.mark.parametrize("users", [0, 5_000])
+def test_the_archive_report_is_one_document_however_many_tasks_write_it(
+    spark, folder, setting, users
+):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    facts = write_archive_report(spark.range(users).toDF("user_id"), TODAY, folder)
+    assert len(list(Path(facts["report"]).glob("part-*"))) > 1
+    assert report_at(facts["report"]) == {
+        "date": "2024-08-01",
+        "archived_users_count": users,
+        "archived_user_ids": list(range(users)),
+    }
+
+
+def test_a_cohort_load_refiles_only_the_users_whose_cohort_moved(spark, frame, folder):
+    def load(*visits):
+        events = [(user, "view", 0, datetime(2024, 1, day)) for user, day in visits]
+        store.add_to_cohorts(frame(EVENT_SCHEMA, *events), str(visits))
+        added = store.cohorts.read(store.cohorts.folders_added(str(visits)))
+        return added.select(F.day("cohort_date"), F.day("event_date"), "user_bits", "left_bits")
+
+    store = EventStore(spark, folder)
+    load((0, 5), (1, 5), (640, 5))
+    first = set(store.cohorts.folders())
+    assert_rows(load((1, 12)), [(5, 12, 2, 0)])
+    moved = [(3, 3, 2, 0), (3, 5, 2, 0), (3, 12, 2, 0), (5, 5, 0, 2), (5, 12, 0, 2)]
+    assert_rows(load((1, 3)), moved)
+    load((1, 1))
+    assert first < set(store.cohorts.folders())
+    assert_rows(store.retention(), [(date(2024, 1, 1), 1, 1, 100.0), (date(2024, 1, 5), 2, 0, 0.0)])
+
+
+def test_summaries_that_lack_a_load_refuse_to_answer(spark, events, folder):
+    store = EventStore(spark, folder)
+    store.load(events.limit(1), "before")
+    store.create(sketches=True, cohorts=True)
+    store.load(events.limit(1), "after")
+    assert store.sketches.has_load("after") and store.cohorts.has_load("after")
+    for report in (store.weekly_estimates, store.retention):
+        with pytest.raises(IncompleteSummary, match="lacks 1 of the loads"):
+            report()
