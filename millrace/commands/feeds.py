@@ -2,40 +2,47 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from millrace.jobs import Outcome
+from millrace.jobs import Outcome, daily_feeds
 from millrace.jobs.documents import DocumentStore
 from millrace.jobs.products import ProductStore, write_quality_report, write_summary_report
 from millrace.jobs.user_feed import refresh_users
-from millrace.plans.products import FILE_COLUMNS
-from millrace.sources.landing import first_id_for, read_csv_rows, read_documents, read_lines
+from millrace.sources.files import BATCH_BYTES
+from millrace.sources.landing import read_documents
 from millrace.streaming.products import follow_product_files
 
 
-def _product_feed(spark: SparkSession, source: str, tables: ProductStore) -> DataFrame:
-    rows = read_csv_rows(spark, source, FILE_COLUMNS, first_id_for(tables.state))
-    return rows.withColumnRenamed("landed_on", "load_date")
+def run_daily_feeds(
+    spark: SparkSession, products: str, users: str, store: str, folder: str, run_date: date
+) -> Outcome:
+    """Load the product and user files up to the run date, refresh the tiers, and write reports."""
+    return daily_feeds.run(spark, products, users, store, folder, run_date)
 
 
 def load_products(spark: SparkSession, source: str, store: str) -> Outcome:
     """Upsert CSV files with the header id,name,price,category, each whole or not at all."""
     tables = ProductStore(spark, store)
-    return tables.load(_product_feed(spark, source, tables))
+    return tables.load(daily_feeds.read_products(spark, source, store), by_name=True)
 
 
 def refresh_products(spark: SparkSession, source: str, store: str, run_date: date) -> Outcome:
     """Load the product files up to the run date, and refresh the table of price tiers."""
     tables = ProductStore(spark, store)
-    return tables.refresh(_product_feed(spark, source, tables), run_date)
+    return tables.refresh(daily_feeds.read_products(spark, source, store), run_date, by_name=True)
 
 
 def follow_products(
-    spark: SparkSession, source: str, store: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Outcome:
     """Keep the products table current from a folder in which CSV files appear."""
     tables = ProductStore(spark, store)
-    follow_product_files(spark, tables, source, progress, every)
+    follow_product_files(spark, tables, source, progress, every, batch_bytes)
     return Outcome(tables.products(), reports={"refused_files": tables.refused.merged()})
 
 
@@ -51,7 +58,7 @@ def report_quality(spark: SparkSession, store: str, folder: str, run_time: datet
 
 def load_users(spark: SparkSession, source: str, store: str) -> Outcome:
     """Validate and upsert CSV files with the header id,name,age,city."""
-    return refresh_users(read_lines(spark, source), store)
+    return refresh_users(daily_feeds.read_users(spark, source, store), store, by_name=True)
 
 
 def load_documents(spark: SparkSession, source: str, store: str, arrays: bool = False) -> Outcome:

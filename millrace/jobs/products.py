@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs import Outcome
-from millrace.operators.changes import upsert
-from millrace.operators.cleaning import fill_blank
 from millrace.operators.joins import rows_without_keys
 from millrace.plans import products
 from millrace.plans.feeds import refused_files
 from millrace.sources.files import write_report
-from millrace.sources.tables import IncrementalTable, Table
+from millrace.sources.keyed import KeyedTable
+from millrace.sources.ledger import catch_up, progress_mark
+from millrace.sources.tables import IncrementalTable
 from millrace.sources.workspace import materialize
 
 REFUSED_SCHEMA = "load_date date, file_name string, bad_rows bigint, first_bad_row bigint"
@@ -22,48 +22,62 @@ class ProductStore:
     """The products, their tiered copy, and the list of refused files.
 
     A product remembers the file date and row it came from. Files can thus arrive in any order, or
-    twice, and a late one never overwrites newer values.
+    twice, and a late one never overwrites newer values. A run writes only the products it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.state = IncrementalTable(
-            spark, f"{path}/products", products.STATE_SCHEMA, products.newest_products
+        key = {"keys": ["id"], "order": products.ORDER}
+        self.state = KeyedTable(
+            spark, f"{path}/products", products.STATE_SCHEMA, **key, earliest=["first_load_date"]
+        )
+        self.tiered = KeyedTable(
+            spark, f"{path}/tiered", products.TIERED_SCHEMA, **key, earliest=["created_at"]
         )
-        self.tiered = Table(spark, f"{path}/tiered", products.TIERED_SCHEMA)
         self.refused = IncrementalTable(spark, f"{path}/refused", REFUSED_SCHEMA, _once_per_file)
 
     def products(self) -> DataFrame:
         """One row per product."""
-        return self.state.merged().select(*products.FILE_COLUMNS)
+        return self.state.current().select(*products.FILE_COLUMNS)
+
+    def load(self, feed: DataFrame, by_name: bool = False) -> Outcome:
+        """Upsert the rows of every file that has no bad row, and list the other files.
 
-    def load(self, feed: DataFrame) -> Outcome:
-        """Upsert the rows of every file that has no bad row, and list the other files."""
+        The files of one date apply in order of their row ids, or else ``by_name``.
+        """
         self.state.create()
-        typed, tally = products.type_feed(feed), Observation()
+        typed, tally = products.type_feed(feed, by_name), Observation()
         check_id = f"check-{self.refused.version()}"
         refusals = refused_files(typed, products.FILE_KEY, "row_id", tally)
         files_refused = self.refused.add(refusals, check_id)
         refused = self.refused.read(self.refused.folders_added(check_id))
         accepted = rows_without_keys(typed, refused, products.FILE_KEY)
         facts = {
-            "products_written": self.state.add(products.newest_products(accepted)),
+            "products_written": self.state.upsert(accepted),
             "rows_loaded": tally.get["accepted_rows"],
             "files_refused": files_refused,
         }
         return Outcome(self.products(), facts, {"refused_files": refused})
 
-    def refresh(self, feed: DataFrame, run_date: date | None = None) -> Outcome:
+    def refresh(
+        self, feed: DataFrame, run_date: date | None = None, by_name: bool = False
+    ) -> Outcome:
         """Load the files up to ``run_date``, default blank categories, and upsert the tiers.
 
         A product is created on the date of its first file. One run that catches up on many days
         therefore gives the same table as a run on each of them.
         """
+
+        def transform(changed: DataFrame, _load_id: str) -> int:
+            self.state.upsert(products.default_categories(changed))
+            # The tiers have the defaults already, so their mark may pass that write as well.
+            return self.tiered.upsert(products.tier_products(changed), progress_mark(self.state))
+
         self.tiered.create()
-        loaded = self.load(feed if run_date is None else feed.where(F.col("load_date") <= run_date))
-        self.state.replace(fill_blank(self.state.merged(), "category", products.DEFAULT_CATEGORY))
-        tiers = products.tier_products(self.state.merged())
-        self.tiered.replace(upsert(self.tiered.read(), tiers, ["id"], keep=["created_at"]))
-        return Outcome(self.tiered.read(), loaded.facts, loaded.reports)
+        due = feed if run_date is None else feed.where(F.col("load_date") <= run_date)
+        loaded = self.load(due, by_name)
+        written = catch_up(self.tiered, self.state, transform)
+        facts = {**loaded.facts, "tiers_written": written}
+        return Outcome(self.tiered.current(), facts, loaded.reports)
 
 
 def _once_per_file(refused: DataFrame) -> DataFrame:

@@ -3,32 +3,36 @@
 from pyspark.sql import DataFrame, Observation
 
 from millrace.jobs import Outcome
-from millrace.operators.changes import upsert
 from millrace.operators.cleaning import require_fields
 from millrace.operators.joins import rows_without_keys
 from millrace.plans.feeds import refused_files
-from millrace.plans.user_feed import FILE_KEY, REQUIRED, USER_SCHEMA, parse_user_lines
-from millrace.sources.tables import Table, write_table
+from millrace.plans.user_feed import FILE_KEY, ORDER, REQUIRED, USER_SCHEMA, type_records
+from millrace.sources.keyed import KeyedTable
+from millrace.sources.tables import write_table
 from millrace.sources.workspace import materialize
 
 
-def refresh_users(lines: DataFrame, store: str) -> Outcome:
-    """Refuse files with a malformed id or age, skip rows without id or name, upsert the rest."""
-    users = Table(lines.sparkSession, f"{store}/users", USER_SCHEMA)
+def refresh_users(written: DataFrame, store: str, by_name: bool = False) -> Outcome:
+    """Refuse files with a malformed id or age, skip rows without id or name, upsert the rest.
+
+    A user remembers the file and row it came from, so a late file never overwrites newer values.
+    The files of one date apply in order of their line ids, or else ``by_name``.
+    """
+    users = KeyedTable(
+        written.sparkSession, f"{store}/users", USER_SCHEMA, ["id"], ORDER, earliest=["created_at"]
+    )
     users.create()
-    records = materialize(parse_user_lines(lines), "user-records")
+    records = materialize(type_records(written, by_name), "user-records")
     tally = Observation()
     refusals = refused_files(records, FILE_KEY, "line_id", tally)
     refused, files_refused = write_table(refusals, f"{store}/refused")
     accepted, incomplete = require_fields(rows_without_keys(records, refused, FILE_KEY), REQUIRED)
     skips = incomplete.select(*FILE_KEY, "line_id", "line")
     skipped, rows_skipped = write_table(skips, f"{store}/skipped")
-    arrival = ["landed_on", "line_id"]
-    incoming = accepted.select(*users.schema.names, *arrival)
-    users.replace(upsert(users.read(), incoming, ["id"], order=arrival, keep=["created_at"]))
+    users.upsert(accepted)
     facts = {
         "rows_loaded": tally.get["accepted_rows"] - rows_skipped,
         "rows_skipped": rows_skipped,
         "files_refused": files_refused,
     }
-    return Outcome(users.read(), facts, {"refused_files": refused, "skipped_rows": skipped})
+    return Outcome(users.current(), facts, {"refused_files": refused, "skipped_rows": skipped})

@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def with_file_order(rows: DataFrame, by_name: bool) -> DataFrame:
+    """Add ``file_order``, which ranks the files of one date before their row ids do.
+
+    Files from a folder rank ``by_name``, so the order and the runs in which they are loaded do not
+    matter. A landed table's ids already tell the order of arrival.
+    """
+    return rows.withColumn("file_order", F.col("file_name") if by_name else F.lit(""))
+
+
 def refused_files(
     rows: DataFrame, file_key: Sequence[str], row_id: str, tally: Observation | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from millrace.functions.text import empty_to_null
 from millrace.operators.cleaning import dedup_by_key, fill_blank
 from millrace.operators.joins import rows_without_keys
 from millrace.operators.skew import reusable
-from millrace.plans.feeds import refused_files
+from millrace.plans.feeds import refused_files, with_file_order
 
 FILE_COLUMNS = ("id", "name", "price", "category")
 FILE_KEY = ("load_date", "file_name")
@@ -19,38 +19,40 @@ FEED_SCHEMA = (
     "id string, name string, price string, category string"
 )
 PRODUCT_SCHEMA = "id bigint, name string, price decimal(10,2), category string"
-STATE_SCHEMA = f"{PRODUCT_SCHEMA}, load_date date, row_id bigint, first_load_date date"
-TIERED_SCHEMA = f"{PRODUCT_SCHEMA}, price_category string, created_at timestamp_ntz"
+
+# What makes one row of a product newer than another. A row whose blank category was given the
+# default follows the row as it was loaded.
+ORDER = ("load_date", "file_order", "row_id", "defaulted")
+ORDER_SCHEMA = "load_date date, file_order string, row_id bigint, defaulted boolean"
+STATE_SCHEMA = f"{PRODUCT_SCHEMA}, first_load_date date, {ORDER_SCHEMA}"
+TIERED_SCHEMA = f"{PRODUCT_SCHEMA}, price_category string, created_at timestamp_ntz, {ORDER_SCHEMA}"
 
 DEFAULT_CATEGORY = "Unknown"
 
 
-def type_feed(feed: DataFrame) -> DataFrame:
+def type_feed(feed: DataFrame, by_name: bool = False) -> DataFrame:
     """Type the feed's text. A row is ``bad`` without a name or id, or with an unreadable price."""
     product_id, name = parse_integer("id", "bigint"), empty_to_null("name")
     price = parse_decimal("price", "decimal(10,2)")
     bad_price = empty_to_null("price").isNotNull() & price.isNull()
-    return feed.select(
+    return with_file_order(feed, by_name).select(
         product_id.alias("id"),
         name.alias("name"),
         price.alias("price"),
         empty_to_null("category").alias("category"),
         *FILE_KEY,
+        "file_order",
         "row_id",
+        F.lit(False).alias("defaulted"),
         F.col("load_date").alias("first_load_date"),
         (product_id.isNull() | name.isNull() | bad_price).alias("bad"),
     )
 
 
-def newest_products(rows: DataFrame) -> DataFrame:
-    """Each id's row from the latest file date, then the latest arrival, and its first file date.
-
-    A row that is loaded again ties with its stored copy, whose blank category may have been given
-    the default since. The category breaks that tie in favour of the stored copy.
-    """
-    state = rows.select(*FILE_COLUMNS, "load_date", "row_id", "first_load_date")
-    order = ["load_date", "row_id", "category"]
-    return dedup_by_key(state, ["id"], order, keep="last", smallest=["first_load_date"])
+def default_categories(state: DataFrame) -> DataFrame:
+    """The rows that give the products with a blank category the default one."""
+    filled = {"category": F.lit(DEFAULT_CATEGORY), "defaulted": F.lit(True)}
+    return state.where(F.isnull("category")).withColumns(filled)
 
 
 def price_tier(
@@ -72,6 +74,7 @@ def tier_products(state: DataFrame) -> DataFrame:
         *FILE_COLUMNS,
         price_tier("price").alias("price_category"),
         F.col("first_load_date").cast("timestamp_ntz").alias("created_at"),
+        *ORDER,
     )
 
 
@@ -124,4 +127,5 @@ def loaded_products(feed: DataFrame) -> DataFrame:
     """What an empty products table holds after loading a feed."""
     typed = type_feed(feed)
     refused = reusable(refused_files(typed, FILE_KEY, "row_id"), "refused")
-    return newest_products(rows_without_keys(typed, refused, FILE_KEY)).select(*FILE_COLUMNS)
+    accepted = rows_without_keys(typed, refused, FILE_KEY).select(*FILE_COLUMNS, *ORDER)
+    return dedup_by_key(accepted, ["id"], ORDER, keep="last").select(*FILE_COLUMNS)

@@ -7,26 +7,42 @@ from millrace.functions.parsing import parse_integer
 from millrace.functions.text import csv_fields, empty_to_null, strip
 from millrace.operators.rows import compute_once
 from millrace.operators.skew import reusable
+from millrace.plans.feeds import with_file_order
 
+FILE_COLUMNS = ("id", "name", "age", "city")
 FILE_KEY = ("landed_on", "file_name")
 REQUIRED = ("id", "name")
-USER_SCHEMA = "id bigint, name string, age int, city string, created_at timestamp_ntz"
 
+# What makes one row of a user newer than another.
+ORDER = ("landed_on", "file_order", "line_id")
+USER_SCHEMA = (
+    "id bigint, name string, age int, city string, created_at timestamp_ntz, "
+    "landed_on date, file_order string, line_id bigint"
+)
 
-def parse_user_lines(lines: DataFrame) -> DataFrame:
-    """Type the ``id,name,age,city`` records below each file's header.
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """The landed lines below each file's header, with their ``id,name,age,city`` as written."""
+    headers = lines.groupBy(*FILE_KEY).agg(F.min("line_id").alias("line_id")).select("line_id")
+    records = lines.join(reusable(headers, "headers"), "line_id", "left_anti")
+    fields = {name: F.get("fields", place) for place, name in enumerate(FILE_COLUMNS)}
+    return records.withColumn("fields", csv_fields("line")).withColumns(fields).drop("fields")
+
+
+def type_records(records: DataFrame, by_name: bool = False) -> DataFrame:
+    """Type the records of the user files.
 
     Fields lose their outer white space, and a blank id, name or age is null. A row is ``bad`` if
     it has an id or age that is not an integer.
     """
-    headers = lines.groupBy(*FILE_KEY).agg(F.min("line_id").alias("line_id")).select("line_id")
-    records = lines.join(reusable(headers, "headers"), "line_id", "left_anti")
+    written = F.col("written")
+    packed = records.select(*FILE_KEY, "line_id", "line", F.struct(*FILE_COLUMNS).alias("written"))
     fields = compute_once(
-        records.withColumn("fields", csv_fields("line")),
-        id=strip(F.get("fields", 0)),
-        name=strip(F.get("fields", 1)),
-        age=strip(F.get("fields", 2)),
-        city=strip(empty_to_null(F.get("fields", 3))),
+        with_file_order(packed, by_name),
+        id=strip(written["id"]),
+        name=strip(written["name"]),
+        age=strip(written["age"]),
+        city=strip(empty_to_null(written["city"])),
     )
     user_id, age = parse_integer("id", "bigint"), parse_integer("age")
     bad = ((F.col("id") != "") & user_id.isNull()) | ((F.col("age") != "") & age.isNull())
@@ -37,6 +53,7 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
         "city",
         F.col("landed_on").cast("timestamp_ntz").alias("created_at"),
         *FILE_KEY,
+        "file_order",
         "line_id",
         "line",
         bad.eqNullSafe(True).alias("bad"),

@@ -8,10 +8,11 @@ from millrace.jobs.products import ProductStore, write_quality_report, write_sum
 from millrace.jobs.user_feed import refresh_users
 from millrace.plans import products
 from millrace.plans.feeds import refused_files
+from millrace.plans.user_feed import records_of_lines
 from millrace.queries.inputs import RUN_TIME, table, text_feed
 from millrace.sources.workspace import scratch_folder
 from millrace.streaming.products import follow_product_feed
-from millrace.streaming.replay import replay, scattered
+from millrace.streaming.replay import batch_count, replay, scattered
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +41,9 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The command ``follow-products`` does this for your own files and locations.
     """
-    store = _new_store(spark)
-    follow = partial(follow_product_feed, spark, store)
-    replay(_feed(spark, data_dir), scattered(*products.FILE_KEY), follow)
+    store, feed = _new_store(spark), _feed(spark, data_dir)
+    follow = partial(follow_product_feed, spark, store, batch_bytes=None)
+    replay(feed, scattered(*products.FILE_KEY, batches=batch_count(feed)), follow)
     return store.products()
 
 
@@ -77,11 +78,11 @@ def user_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The command ``load-users`` does this for your own files and locations.
     """
-    lines = text_feed(spark, data_dir, "users_csv")
-    return refresh_users(lines, scratch_folder(spark, "users")).rows
+    records = records_of_lines(text_feed(spark, data_dir, "users_csv"))
+    return refresh_users(records, scratch_folder(spark, "users")).rows
 
 
 def user_feed_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of accepted user files that a load skips for lack of an id or a name."""
-    lines = text_feed(spark, data_dir, "users_csv")
-    return refresh_users(lines, scratch_folder(spark, "users")).reports["skipped_rows"]
+    records = records_of_lines(text_feed(spark, data_dir, "users_csv"))
+    return refresh_users(records, scratch_folder(spark, "users")).reports["skipped_rows"]
