@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from millrace.jobs import Outcome
 from millrace.jobs.accounts import AccountStore, export_daily_audit
 from millrace.plans.accounts import VERSION_SCHEMA
-from millrace.sources.files import read_parquet
+from millrace.sources.files import BATCH_BYTES, read_parquet
 from millrace.streaming import accounts as streams
 
 
@@ -25,12 +25,24 @@ def apply_changes(spark: SparkSession, source: str, store: str) -> Outcome:
     return Outcome(tables.users(), {"versions_logged": logged})
 
 
+def update_history(spark: SparkSession, source: str, store: str) -> Outcome:
+    """Merge a Parquet change feed into the table of each account's periods of validity."""
+    tables = AccountStore(spark, store)
+    written = tables.update_history(read_parquet(spark, source, VERSION_SCHEMA))
+    return Outcome(tables.history(), {"periods_written": written})
+
+
 def follow_changes(
-    spark: SparkSession, source: str, store: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    store: str,
+    progress: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Outcome:
     """Keep the audit log current from a folder in which Parquet versions appear."""
     tables = AccountStore(spark, store)
-    streams.follow_changes(spark, tables, source, progress, every)
+    streams.follow_changes(spark, tables, source, progress, every, batch_bytes)
     return Outcome(tables.audit_log())
 
 

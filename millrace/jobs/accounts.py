@@ -3,15 +3,20 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.jobs import Outcome
+from millrace.operators.joins import rows_for_keys
 from millrace.plans import accounts
 from millrace.sources.files import read_csv_typed, write_csv
+from millrace.sources.keyed import KeyedTable
+from millrace.sources.ledger import catch_up
 from millrace.sources.tables import IncrementalTable
+from millrace.sources.workspace import materialize
 
 
 class AccountStore:
-    """Both tables depend only on the set of versions seen, not on their order or on repeats.
+    """All tables depend only on the set of versions seen, not on their order or on repeats.
 
     So the feed may be applied in any number of runs, and running one again repairs a stop.
     """
@@ -27,11 +32,58 @@ class AccountStore:
         self.latest = IncrementalTable(
             spark, f"{path}/users", accounts.VERSION_SCHEMA, accounts.latest_versions
         )
+        self.heads = IncrementalTable(
+            spark, f"{path}/heads", accounts.TRAIL_SCHEMA, accounts.trail_heads
+        )
+        self.periods = KeyedTable(
+            spark,
+            f"{path}/history",
+            f"{accounts.PERIOD_SCHEMA}, run_no bigint, withdrawn boolean",
+            keys=["user_id", "version_id"],
+            order=["run_no"],
+            deleted="withdrawn",
+        )
 
     def log_changes(self, versions: DataFrame) -> int:
-        """Append versions to the audit log, and return how many were new or needed correcting."""
+        """Append versions to the audit log, and return how many were new or needed correcting.
+
+        A version that comes in order needs only its account's head. The trail itself is read just
+        for the accounts with a late or repeated version.
+        """
         self.trail.create()
-        return self.trail.add(accounts.extend_trail(self.trail.read(), versions))
+        self._update_heads()
+        known = self.heads.read()
+        if self.heads.folders():
+            late = materialize(accounts.late_accounts(known, versions), "late")
+            if not late.isEmpty():
+                known = known.unionByName(rows_for_keys(self.trail.read(), late, ["user_id"]))
+        logged = self.trail.add(accounts.extend_trail(known, versions))
+        self._update_heads()
+        return logged
+
+    def update_history(self, versions: DataFrame) -> int:
+        """Log versions, and store the periods that are new, changed or withdrawn through them."""
+
+        def revise(logged: DataFrame, load_id: str) -> int:
+            touched = materialize(logged.select("user_id").distinct(), "touched")
+            trail = accounts.merge_trail(rows_for_keys(self.trail.read(), touched, ["user_id"]))
+            trail = materialize(trail.select(*accounts.VERSION_COLUMNS), "versions")
+            periods = accounts.validity_periods(trail)
+            new, old = (
+                rows.select("version_id", F.struct(*periods.columns).alias(name))
+                for name, rows in (("new", periods), ("old", self.periods.current(touched)))
+            )
+            changed = new.join(old, "version_id", "full").where("NOT new <=> old")
+            marked = changed.withColumn("period", F.coalesce("new", "old")).select(
+                "period.*",
+                F.lit(self.periods.version()).alias("run_no"),
+                F.isnull("new").alias("withdrawn"),
+            )
+            return self.periods.add(marked, load_id)
+
+        self.periods.create()
+        self.log_changes(versions)
+        return catch_up(self.periods, self.trail, revise)
 
     def apply_changes(self, versions: DataFrame) -> int:
         """Log versions and merge them into the users table. No change is visible before its log."""
@@ -44,15 +96,26 @@ class AccountStore:
         """One row per update and changed field."""
         return accounts.audit_entries(self.trail.merged())
 
+    def history(self) -> DataFrame:
+        """One row per account and period in which its name, email and role stayed the same."""
+        return self.periods.current()
+
     def users(self) -> DataFrame:
         """The users that exist now."""
         return accounts.current_users(self.latest.merged())
 
+    def _update_heads(self) -> None:
+        def add(logged: DataFrame, load_id: str) -> int:
+            return self.heads.add(accounts.trail_heads(logged), load_id)
+
+        catch_up(self.heads, self.trail, add)
+
 
 def export_daily_audit(entries: DataFrame, day: date, folder: str, run_time: datetime) -> Outcome:
     """Write one day of the audit log as CSV, named after the run's minute, and read it back."""
     rows = accounts.entries_of_day(entries, day)
-    path = write_csv(rows, f"{folder}/users_audit_export_{run_time:%Y-%m-%d_%H%M}")
+    name = f"users_audit_export_{run_time:%Y-%m-%d_%H%M}"
+    path = write_csv(rows, f"{folder}/{name}", header_if_empty=True)
     schema = rows.schema.toNullable().toDDL()
     exported = read_csv_typed(rows.sparkSession, path, schema, strict=True, multiline=True)
     return Outcome(exported, {"export": path})

@@ -25,6 +25,10 @@ VERSION_SCHEMA = (
     "changed_by string, changed_at timestamp_ntz"
 )
 TRAIL_SCHEMA = f"{VERSION_SCHEMA}, previous_id bigint, changes {CHANGES_TYPE}"
+PERIOD_SCHEMA = (
+    "version_id bigint, user_id bigint, name string, email string, role string, "
+    "changed_by string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
 EXPORT_COLUMNS = ("user_id", "field_changed", "old_value", "new_value", "changed_by", "changed_at")
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -83,6 +87,38 @@ def merge_trail(trail: DataFrame) -> DataFrame:
     return dedup_by_key(trail, ["version_id", "changed_at"], ["previous_id"], keep="last")
 
 
+def trail_heads(trail: DataFrame) -> DataFrame:
+    """The trail's row for each account's highest version."""
+    return dedup_by_key(trail, ["user_id"], ["version_id", "previous_id"], keep="last")
+
+
+def late_accounts(heads: DataFrame, versions: DataFrame) -> DataFrame:
+    """The accounts for which a version arrives that is not above all their logged ones."""
+    lowest = versions.groupBy("user_id").agg(F.min("version_id").alias("lowest"))
+    logged = heads.select("user_id", "version_id").join(lowest, "user_id")
+    return logged.where("lowest <= version_id").select("user_id").distinct()
+
+
+def validity_periods(versions: DataFrame) -> DataFrame:
+    """One row per stretch in which an account's fields stayed the same, from distinct versions.
+
+    A period opens with a version that differs from the one before it or follows a deletion. It is
+    valid until the next such version or deletion, by version order and whatever the times are.
+    """
+    is_deletion = F.col("op") == "DELETE"
+    states = versions.withColumn("state", F.when(~is_deletion, F.struct(*AUDITED_FIELDS)))
+    paired = with_previous(states, ["user_id"], ["version_id"], {"before": "state"})
+    borders = paired.where(is_deletion | ~F.col("state").eqNullSafe(F.col("before"))).select(
+        *VERSION_COLUMNS, F.bitwise_not("version_id").alias("backwards")
+    )
+    borders = reusable(borders, "borders")
+    ended = with_previous(borders, ["user_id"], ["backwards"], {"valid_to": "changed_at"})
+    return ended.where(~is_deletion).select(
+        *("version_id", "user_id", *AUDITED_FIELDS, "changed_by"),
+        *(F.col("changed_at").alias("valid_from"), "valid_to"),
+    )
+
+
 def audit_entries(trail: DataFrame) -> DataFrame:
     """The audit log of a merged trail: one row per update and changed field."""
     changes = trail.select("version_id", "user_id", "changed_by", "changed_at", F.inline("changes"))

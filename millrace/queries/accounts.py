@@ -55,6 +55,16 @@ def apply_audited_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.users()
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored periods in which each account's name, email and role were valid.
+
+    The command ``update-history`` does this for your own files and locations.
+    """
+    store = _new_store(spark)
+    store.update_history(_versions(spark, data_dir))
+    return store.history()
+
+
 def daily_audit_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day of the audit log, as read back from its CSV export.
 

@@ -26,6 +26,18 @@ SELECT user_id, name, email, role, changed_at AS updated_at FROM account_version
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY version_id DESC) = 1 AND op <> 'DELETE'
 """
 
+ACCOUNT_HISTORY = """
+WITH borders AS (
+    SELECT * FROM (SELECT DISTINCT * FROM account_versions)
+    WINDOW history AS (PARTITION BY user_id ORDER BY version_id)
+    QUALIFY op = 'DELETE' OR lag(op, 1, 'DELETE') OVER history = 'DELETE'
+        OR lag([name, email, role]) OVER history IS DISTINCT FROM [name, email, role]
+)
+SELECT version_id, user_id, name, email, role, changed_by, changed_at AS valid_from,
+    lead(changed_at) OVER (PARTITION BY user_id ORDER BY version_id) AS valid_to
+FROM borders QUALIFY op <> 'DELETE'
+"""
+
 
 def _snapshot(day: str) -> str:
     return f"""(
