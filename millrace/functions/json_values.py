@@ -7,10 +7,10 @@ null unless the value has the JSON type that it asks for.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName
+from millrace.functions import ColumnOrName, let
 
 Reader = Callable[[Column], Column]
 
@@ -21,11 +21,16 @@ _STRICT = {
 }
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count inside variants. Spark offers this per session only."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(body: ColumnOrName, fields: Sequence[str]) -> Column:
     """A struct with one variant per field, or null unless ``body`` is exactly one JSON object.
 
-    Of a repeated key the last value counts. A variant cannot hold repeated keys, though, so one
-    inside a requested field makes the body unreadable.
+    Of a repeated key the last value counts. For that to hold inside the fields too, call
+    ``allow_repeated_keys`` first, as ``decode_documents`` does.
     """
     # The body is parsed inside a list that ends with its own checksum. Text after the object
     # either breaks that list or moves the checksum out of second place.
@@ -40,8 +45,7 @@ def parse_object(body: ColumnOrName, fields: Sequence[str]) -> Column:
         ends_there = F.get(parsed["items"], 1)["_end"] == checksum.cast("string")
         return F.when(ends_there & parsed["damaged"].isNull(), F.get(parsed["items"], 0))
 
-    # Passing the result through a lambda names it, so the body is parsed only once.
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), first_if_whole)[0]
+    return let(F.from_json(wrapped, schema, _STRICT), first_if_whole)
 
 
 def json_text(value: Column) -> Column:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import Reader, parse_object
+from millrace.functions.json_values import Reader, allow_repeated_keys, parse_object
 from millrace.functions.predicates import above
 
 
@@ -45,7 +45,11 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def decode_documents(df: DataFrame, body: str, fields: Mapping[str, Reader]) -> DataFrame:
-    """Add the typed ``fields`` of a JSON column, and ``well_formed``: whether it is one object."""
+    """Add the typed ``fields`` of a JSON column, and ``well_formed``: whether it is one object.
+
+    That verdict does not depend on the fields. Of a repeated key the last counts, at any depth.
+    """
+    allow_repeated_keys(df.sparkSession)
     parsed = compute_once(df, _document=parse_object(body, list(fields)))
     document = F.col("_document")
     values = {name: read(document[name]) for name, read in fields.items()}

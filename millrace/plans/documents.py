@@ -1,5 +1,7 @@
 """A collection of drink documents with sparse and nested fields."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from millrace.functions.json_values import (
     json_number,
     json_struct,
     json_text,
-    parse_object,
 )
 from millrace.operators.changes import delete_where, update_first, update_where
 from millrace.operators.rows import decode_documents, project
@@ -44,7 +45,14 @@ def collection(docs: DataFrame, *fields: str) -> DataFrame:
 
 def unreadable(docs: DataFrame) -> DataFrame:
     """The bodies that are not one JSON object."""
-    return docs.where(parse_object("body", []).isNull()).select("doc_id", "body")
+    decoded = decode_documents(docs.select("doc_id", "body"), "body", {})
+    return decoded.where("NOT well_formed").drop("well_formed")
+
+
+def restored(exported: DataFrame) -> DataFrame:
+    """The collection from the ``body`` rows of its JSON export, under the ids that they carry."""
+    readers = {"doc_id": partial(json_integer, data_type="bigint"), **FIELDS}
+    return decode_documents(exported.select("body"), "body", readers).select(*readers)
 
 
 def top_rated(drinks: DataFrame, kind: str = "wine", above: float = 4.5) -> DataFrame:

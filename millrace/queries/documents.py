@@ -7,7 +7,6 @@ from millrace.operators.profiling import distinct_values
 from millrace.operators.rows import project
 from millrace.plans import characters, documents
 from millrace.queries.inputs import json_feed
-from millrace.sources.landing import read_documents
 from millrace.sources.workspace import scratch_folder
 
 
@@ -41,7 +40,7 @@ def document_export_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents as restored from the collection's JSON export, which checks the backup."""
     store = DocumentStore(spark, scratch_folder(spark, "documents"))
     store.load(json_feed(spark, data_dir, "drinks"))
-    return documents.collection(read_documents(spark, store.export())).drop("doc_id")
+    return documents.restored(spark.read.text(store.export()).toDF("body"))
 
 
 def document_price_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ SELECT doc_id, name, type,
 FROM drinks WHERE available IS DISTINCT FROM false
 """
 
-DOCUMENT_EXPORT_RESTORE = f"SELECT * EXCLUDE (doc_id) FROM ({DOCUMENT_COLLECTION_LOAD})"
+DOCUMENT_EXPORT_RESTORE = DOCUMENT_COLLECTION_LOAD
 
 DOCUMENT_PRICE_LIST = f"SELECT name, price FROM ({DOCUMENT_COLLECTION_LOAD})"
 

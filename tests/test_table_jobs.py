@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.jobs import listings
 from millrace.jobs.accounts import AccountStore, export_daily_audit
@@ -13,10 +14,13 @@ from millrace.jobs.products import ProductStore, write_quality_report, write_sum
 from millrace.jobs.retail import load_sales
 from millrace.jobs.user_feed import refresh_users
 from millrace.operators.constraints import ConstraintError
+from millrace.plans.accounts import VERSION_SCHEMA
 from millrace.plans.products import PRODUCT_SCHEMA, loaded_products
+from millrace.plans.user_feed import records_of_lines
 from millrace.queries import accounts_sql, feeds_sql, listings_sql, retail_sql
 from millrace.queries.inputs import RUN_TIME, json_feed, table, text_feed
 from millrace.queries.retail import retail_repair_fixpoint
+from millrace.sources.keyed import open_table
 from millrace.sources.tables import Table
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -39,6 +43,35 @@ def test_users_table_and_log_agree_after_a_stop(spark, awkward_dir, folder, stop
     assert_matches_sql(store.audit_log(), accounts_sql.USER_CHANGE_AUDIT, awkward_dir)
 
 
+def test_versions_in_order_need_no_old_trail(spark, awkward_dir, folder, monkeypatch):
+    store, versions = AccountStore(spark, folder), table(spark, awkward_dir, "account_versions")
+    store.log_changes(versions.where("version_id <= 6"))
+    old, read, asked = set(store.trail.folders()), store.trail.read, []
+
+    def watched_read(folders=tuple(old)):
+        asked.extend(folders)
+        return read(folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store.trail, "read", watched_read)
+        store.log_changes(versions.where("version_id > 6"))
+    assert old.isdisjoint(asked)
+    assert_matches_sql(store.audit_log(), accounts_sql.USER_CHANGE_AUDIT, awkward_dir)
+
+
+def test_late_versions_shorten_and_withdraw_periods(spark, frame, folder):
+    def versions(*numbered):
+        rows = [(n, 1, op, name, None, "", "app", datetime(2024, 1, n)) for n, op, name in numbered]
+        return frame(VERSION_SCHEMA, *rows)
+
+    store = AccountStore(spark, folder)
+    store.update_history(versions((1, "INSERT", "a"), (4, "UPDATE", "b"), (6, "DELETE", None)))
+    late = versions((2, "UPDATE", "a"), (3, "UPDATE", "b"), (7, "UPDATE", None))
+    assert [store.update_history(late), store.update_history(late)] == [4, 0]
+    periods = store.history().select("version_id", "name", F.day("valid_from"), F.day("valid_to"))
+    assert_rows(periods, [(1, "a", 1, 3), (3, "b", 3, 6), (7, None, 7, None)])
+
+
 def test_audit_export_has_a_header_and_the_minute_in_its_name(spark, awkward_dir, folder):
     store = AccountStore(spark, folder)
     store.log_changes(table(spark, awkward_dir, "account_versions"))
@@ -91,13 +124,13 @@ def test_product_reports_on_nothing(frame, folder):
 
 
 def test_user_files_upsert_onto_earlier_ones(spark, awkward_dir, folder, stop_before_commit):
-    lines = text_feed(spark, awkward_dir, "users_csv")
+    lines = records_of_lines(text_feed(spark, awkward_dir, "users_csv"))
     first = refresh_users(lines.where("landed_on < '2024-07-09'"), folder)
     assert first.facts == {"rows_loaded": 1, "rows_skipped": 0, "files_refused": 1}
-    users = Table.open(spark, f"{folder}/users")
+    users = open_table(spark, f"{folder}/users")
     with stop_before_commit(users):
         refresh_users(lines, folder)
-    assert_rows(users.read(), first.rows)
+    assert_rows(users.current(), first.rows)
     second = refresh_users(lines.where("landed_on = '2024-07-09'"), folder)
     assert second.facts == {"rows_loaded": 3, "rows_skipped": 3, "files_refused": 0}
     assert_rows(
@@ -121,6 +154,19 @@ def test_documents_are_replaced_maintained_and_exported_sparsely(spark, awkward_
     assert {"sommelier": 4.5} in [document.get("rating") for document in exported]
 
 
+def test_every_body_is_in_the_collection_or_in_quarantine(spark, frame, folder):
+    bodies = {
+        '{"rating": {"sommelier": 4.9, "x": 1, "x": 2}}': 4.9,
+        '{"rating": {"sommelier": 1, "sommelier": 2}, "name": {"a": 1, "a": 2}}': 2.0,
+        '{"rating": {"sommelier": 1}, "rating": {"sommelier": 3}, "tags": [{"a": 1, "a": 1}]}': 3.0,
+    }
+    broken = ['{"rating": {"x": 1, "x": }}', "[]", None]
+    docs = frame("doc_id long, body string", *enumerate([*bodies, *broken]))
+    loaded = DocumentStore(spark, folder).load(docs)
+    assert_rows(loaded.rows.select("doc_id", "rating.sommelier"), enumerate(bodies.values()))
+    assert_rows(loaded.reports["unreadable"], enumerate(broken, len(bodies)))
+
+
 def test_incomplete_sales_are_quarantined_as_written_or_fail_the_load(spark, awkward_dir, folder):
     raw = table(spark, awkward_dir, "retail_transactions")
     loaded = load_sales(raw, folder)
@@ -155,8 +201,11 @@ def test_checked_upsert_keeps_the_first_upload_time_or_aborts(spark, awkward_dir
     first = listings.checked_upsert(raw.where("row_id = 1"), folder, RUN_TIME, strict=True)
     with pytest.raises(ConstraintError):
         listings.checked_upsert(raw, folder, later, strict=True)
-    assert_rows(Table.open(spark, f"{folder}/products").read(), first.rows)
+    assert_rows(open_table(spark, f"{folder}/products").current(), first.rows)
     outcome = listings.checked_upsert(raw, folder, later)
     assert outcome.facts == {"products": 4, "rows_quarantined": 12}
     shown = rows_of(outcome.reports["first_rows"].select("sku", "price", "upload_at"))
     assert shown[:2] == [(1, 1300, RUN_TIME), (4, 129050, later)]
+    listings.checked_upsert(raw.where("row_id = 1"), folder, later)
+    stored = open_table(spark, f"{folder}/products")
+    assert stored.read(stored.folders_since(stored.version() - 1)).count() == 1
