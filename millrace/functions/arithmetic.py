@@ -9,10 +9,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName, as_column
+from millrace.functions import ColumnOrName, as_column, let
 
-# Holds the digits of an everyday measurement, and leaves room to sum 10^10 times as much.
-MEASUREMENT = "decimal(28,18)"
+# Holds 18 places of any double that has a fraction.
+MEASUREMENT = "decimal(36,18)"
 
 
 def _whole_quotient(numerator: Column, denominator: Column) -> Column:
@@ -51,26 +51,46 @@ def unrounded_mean(amount: ColumnOrName) -> Column:
     return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
 
 
-def as_written(value: ColumnOrName, data_type: str = MEASUREMENT) -> Column:
-    """The decimal that a double was written as, or null if ``data_type`` cannot hold it."""
-    value = as_column(value)
-    digits = value.try_cast(data_type)
-    return F.when(digits.cast("double") == value, digits)
+def as_written(value: Column, data_type: str, shift: Column) -> Column:
+    """The decimal that a double was written as, times ``10 ** shift``; null if it does not fit."""
+
+    def if_it_fits(shifted: Column) -> Column:
+        digits = shifted.try_cast(data_type)
+        return F.when(digits.cast("double") == shifted.try_cast("double"), digits)
+
+    text = value.cast("string")
+    exponent = F.zeroifnull(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")) + shift
+    return let(F.concat(F.substring_index(text, "E", 1), F.lit("E"), exponent), if_it_fits)
 
 
 def mean_as_written(value: ColumnOrName, scale: int) -> Column:
     """Aggregate: the rounded mean of doubles, taking each as the decimal it was written as.
 
-    A group with a value too large for ``MEASUREMENT`` falls back to floating point.
+    Whole parts and fractions are summed apart, so neither overflows in up to 10^10 rows. Values
+    from 10^18 on have no digits after the point to lose, and add their share as doubles.
     """
-    digits = as_column(value).try_cast(MEASUREMENT)
-    exact = rounded_mean(digits, scale).cast("double")
-    return F.when(F.count(digits) == F.count(value), exact).otherwise(F.round(F.avg(value), scale))
+    value = as_column(value)
+    digits, count = value.try_cast(MEASUREMENT), F.nullifzero(F.count(value))
+    wholes = F.zeroifnull(F.sum(digits.cast("bigint").cast("decimal(18,0)")))
+    fractions = F.zeroifnull(F.sum((digits % 1).cast("decimal(19,18)")))
+    huge = F.zeroifnull(F.sum(F.when(digits.isNull(), value)))
+    # All but two of the mean's whole units are set aside. What remains has the mean's sign, so it
+    # rounds as the mean would.
+    quotient = _whole_quotient(wholes, count)
+    units = quotient - F.greatest(F.least(quotient, F.lit(2)), F.lit(-2))
+    rest = (wholes - units.cast("decimal(19,0)") * count).cast("decimal(15,0)") + fractions
+    exact = units + rounded_ratio(rest, count, scale)
+    return exact.cast("double") + huge / count
 
 
 def body_mass_index(weight: ColumnOrName, height: ColumnOrName) -> Column:
-    """Weight over height squared, to 2 places; null if either is null or the height is zero."""
-    estimate = F.try_divide(weight, as_column(height) * as_column(height))
-    metres = as_written(height, "decimal(16,12)")
-    exact = rounded_ratio(as_written(weight), metres * metres, 2).cast("double")
-    return F.coalesce(F.when(F.abs(estimate) < 1e15, exact), F.round(estimate, 2))
+    """Weight over height squared, to 2 places; null if either is null or the height is zero.
+
+    Both are first moved by powers of ten, so their units do not matter. Only a height of over 13
+    digits or an index above 10^8 leaves a decimal too little room, and is rounded as a double.
+    """
+    weight, height = as_column(weight), as_column(height)
+    shift = -F.floor(F.log10(F.abs(height))).try_cast("smallint").cast("int")
+    square = let(as_written(height, "decimal(13,12)", shift), lambda length: length * length)
+    exact = rounded_ratio(as_written(weight, "decimal(28,18)", 2 * shift), square, 2)
+    return F.coalesce(exact.cast("double"), F.round(F.try_divide(weight, height * height), 2))

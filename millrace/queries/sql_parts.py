@@ -50,9 +50,9 @@ def exact_mean(value: str, scale: int) -> str:
 
 
 def mean_of_doubles(value: str, scale: int) -> str:
-    """An aggregate: ``exact_mean`` as a double, or a plain mean if a value is too large for it."""
+    """An aggregate: ``exact_mean`` as a double, or a plain mean of values that have no places."""
     exact, plain = f"CAST({exact_mean(value, scale)} AS DOUBLE)", f"round(avg({value}), {scale})"
-    return f"if(max(abs({value})) < 1e10, {exact}, {plain})"
+    return f"if(max(abs({value})) < 1e18, {exact}, {plain})"
 
 
 def half_even(numerator: str, denominator: str) -> str:

@@ -141,15 +141,29 @@ def test_halves_go_to_even(frame):
 
 
 def test_means_use_the_digits_as_written(frame):
-    values = frame("key int, x double", (1, 1.0), (1, 1.01), (2, 1e30), (2, 3e30), (3, None))
-    means = values.groupBy("key").agg(arithmetic.mean_as_written("x", 2))
-    assert_rows(means, [(1, 1.01), (2, 2e30), (3, None)])
+    draw = random.Random(2)
+    groups = [[1.0, 1.01], [1e10, 3.015, -1e10], [-1e17, -3.015, 1e17], [1e40, 3.015, -1e40]]
+    groups += [[20.0, -0.01], [-20.0, 0.01], [123456789012.005], [9e17] * 30, [1e30, 3e30]]
+    groups += [[draw.randint(-9999, 9999) / 1000 for _ in range(n % 4 + 1)] for n in range(300)]
+    rows = [(key, value) for key, group in enumerate(groups) for value in [*group, None]]
+    means = frame("key int, x double", *rows, (-1, None)).groupBy("key")
+    exact = [sum(Fraction(repr(value)) for value in group) / len(group) for group in groups]
+    expected = {key: float(half_away_from_zero(mean, 2)) for key, mean in enumerate(exact)}
+    assert dict(rows_of(means.agg(arithmetic.mean_as_written("x", 2)))) == expected | {-1: None}
 
 
 def test_body_mass_index_at_extremes(frame):
-    people = frame("w double, h double", (4.02, 2.0), (1.0, 1e-10), (1e20, 1e5), (1.0, 0.0))
-    indexes = people.select(arithmetic.body_mass_index("w", "h"))
-    assert_rows(indexes, [[1.01], [1e20], [1e10], [None]])
+    cases = {
+        (4.02, 2.0): 1.01,
+        (9.045e30, 3e15): 1.01,
+        (4.9245e-29, -7e-15): 1.01,
+        (1.0, 1e-10): 1e20,
+        (1e20, 1e5): 1e10,
+        (1.0, 0.0): None,
+        (None, 1.0): None,
+    }
+    indexes = frame("w double, h double", *cases).select("*", arithmetic.body_mass_index("w", "h"))
+    assert_rows(indexes, [(*case, index) for case, index in cases.items()])
 
 
 def test_id_sets_hold_any_64_bit_id(frame):
