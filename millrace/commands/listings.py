@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs import Outcome, crawl, listings
+from millrace.plans.crawl import refetch_list
 from millrace.plans.listings import CSV_COLUMNS
 from millrace.sources import paths
 from millrace.sources.files import read_parquet
@@ -14,7 +15,7 @@ from millrace.sources.landing import read_csv_rows
 
 
 def _scraped(spark: SparkSession, source: str) -> DataFrame:
-    return read_csv_rows(spark, source, multiline=True).select("row_id", "file_name", *CSV_COLUMNS)
+    return read_csv_rows(spark, source).select("row_id", "file_name", *CSV_COLUMNS)
 
 
 def export_categories(
@@ -24,6 +25,11 @@ def export_categories(
     return crawl.export_categories(read_parquet(spark, pages), shop_url, folder, run_date)
 
 
+def list_refetches(spark: SparkSession, pages: str) -> Outcome:
+    """List the listing and product pages that a Parquet crawl lacks, with their tries so far."""
+    return Outcome(refetch_list(read_parquet(spark, pages)))
+
+
 def pages_to_products(spark: SparkSession, pages: str, store: str, run_time: datetime) -> Outcome:
     """Extract the product pages of a Parquet crawl into the raw and the clean table."""
     return crawl.pages_to_products(read_parquet(spark, pages), store, run_time)

@@ -1,18 +1,20 @@
 """Find elements in stored HTML by tag and class.
 
-This is the only Python that runs on executors, because no Spark expression can pair a tag with its
+This runs as Python on the executors, because no Spark expression can pair a tag with its
 end. It merely lists matching elements, in Arrow batches. Choosing, counting and typing them is left
 to Spark.
 """
 
 import re
 import sys
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Set
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
-from itertools import islice, takewhile
+from itertools import accumulate, islice
+from typing import Literal
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,8 +30,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Elements that end where the next of their kind starts, unless a container was opened in between.
-SIBLING_TAGS = frozenset("a p li option tr td th".split())
-INLINE_TAGS = frozenset("b i u em strong span font small".split())
+SIBLING_TAGS = frozenset("a p li dt dd option tr td th".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Elements that end an open paragraph, and that the end of an inline element leaves open.
+BLOCK_TAGS = HEADING_TAGS | frozenset(
+    """address article aside blockquote body dd details div dl dt fieldset figcaption figure footer
+    form head header hr html li main menu nav ol p pre section table tbody td tfoot th thead tr
+    ul""".split()
+)
 
 # Everything that is not text. Each kind may also end with the page, if that was cut off.
 _MARKUP = re.compile(
@@ -54,13 +63,19 @@ _URL = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:|)(//[^/?#]*|)([^?#]*)([^#]*)(.*)",
 class Selector:
     """Elements written like ``h1.title.large``: a tag, then classes that must all be present.
 
-    With ``inside``, only the first such container is searched, and a page without one gives null
-    rather than no elements. ``first`` stops at one match.
+    With ``inside``, only the first such container is searched, or all with ``every_container``; a
+    page without one gives null rather than no elements. ``first`` stops at one match.
+
+    ``text`` tells how an element is read. "pieces" strips each piece of text and joins them, which
+    suits a price. "prose" keeps the words apart with single spaces, and leaves out the matches that
+    are nested in the element, so that no text is returned twice. None builds no text.
     """
 
     element: str
     inside: str | None = None
     first: bool = False
+    every_container: bool = False
+    text: Literal["pieces", "prose"] | None = "pieces"
 
 
 def _decode_in_text(entity: re.Match) -> str:
@@ -72,42 +87,59 @@ def _decode_in_attribute(entity: re.Match) -> str:
     return entity[0] if entity[1] and entity[0][1:] not in html5 else unescape(entity[0])
 
 
+def _kind(tag: str) -> str:
+    """Any heading's end tag ends the open heading."""
+    return "h1" if tag in HEADING_TAGS else tag
+
+
 class _Page:
-    """A page as numbered tags, each with the text that follows it and the tag that ends it."""
+    """A page as numbered tags, each with the text that follows it and the tag that ends it.
+
+    Open blocks and open inline elements are kept apart, so that misnesting cannot end a block.
+    """
 
     def __init__(self, markup: str):
         # After the leading text, every match adds its three groups and the text behind it.
         parts = _MARKUP.split(markup)
+        self.tags = [(written or "/").lower() for written in parts[2::4]]
         self.attributes, self.texts = parts[3::4], parts[4::4]
         self.starts: dict[str, list[int]] = defaultdict(list)
         self.ends = [len(self.texts)] * len(self.texts)
-        unclosed: list[tuple[str, int]] = []
-        depth: dict[str, int] = defaultdict(int)
-
-        def close(tag: str, at: int) -> None:
-            """End the innermost open ``tag``, and whatever was left open inside it."""
-            closed = None
-            while closed != tag:
-                closed, start = unclosed.pop()
-                self.ends[start] = at
-                depth[closed] -= 1
-
-        for at, written in enumerate(parts[2::4]):
-            tag = (written or "/").lower()
-            if tag[0] == "/":
-                if depth[tag[1:]]:
-                    close(tag[1:], at)
-                continue
-            if tag in SIBLING_TAGS and depth[tag]:
-                between = takewhile(tag.__ne__, (name for name, _ in reversed(unclosed)))
-                if all(name in INLINE_TAGS or name in SIBLING_TAGS for name in between):
-                    close(tag, at)
-            self.starts[tag].append(at)
-            if tag in VOID_TAGS or self.attributes[at][-2:] in ("/", " /", '"/', "'/"):
-                self.ends[at] = at
+        self._blocks, self._inlines, self._containers = [], [], []
+        self._open: dict[str, list[int]] = defaultdict(list)
+        for at, tag in enumerate(self.tags):
+            if tag[0] != "/":
+                self._start(tag, at)
+            elif opened := self._open[_kind(tag[1:])]:
+                self._close(opened[-1], at)
             else:
-                unclosed.append((tag, at))
-                depth[tag] += 1
+                self.tags[at] = "/"
+
+    def _start(self, tag: str, at: int) -> None:
+        is_block = tag in BLOCK_TAGS
+        ended = ["p"] * is_block + [tag] * (tag in SIBLING_TAGS)
+        for kind in ended + ["h1"] * (tag == "p" or tag in HEADING_TAGS):
+            if (opened := self._open[kind]) and opened[-1:] >= self._containers[-1:]:
+                self._close(opened[-1], at)
+        self.starts[tag].append(at)
+        if tag in VOID_TAGS or self.attributes[at][-2:] in ("/", " /", '"/', "'/"):
+            self.ends[at] = at
+            return
+        (self._blocks if is_block else self._inlines).append(at)
+        self._open[_kind(tag)].append(at)
+        if is_block and tag not in SIBLING_TAGS:
+            self._containers.append(at)
+
+    def _close(self, start: int, at: int) -> None:
+        """End an open element, with the inline ones inside it and, if it is a block, the blocks."""
+        is_block = self.tags[start] in BLOCK_TAGS
+        for unclosed in (self._inlines, self._blocks) if is_block else (self._inlines,):
+            while unclosed and unclosed[-1] >= start:
+                inner = unclosed.pop()
+                self.ends[inner] = at
+                self._open[_kind(self.tags[inner])].pop()
+        if is_block:
+            del self._containers[bisect_left(self._containers, start) :]
 
     def attribute(self, at: int, wanted: str) -> str | None:
         for name, *spellings in _ATTRIBUTE.findall(self.attributes[at]):
@@ -115,7 +147,20 @@ class _Page:
                 return _ENTITY.sub(_decode_in_attribute, "".join(spellings))
         return None
 
-    def text(self, at: int) -> str:
+    def prose(self, at: int, matches: Set[int]) -> str:
+        pieces, place = [], at
+        while place < self.ends[at]:
+            if place != at and place in matches and self.ends[place] > place:
+                pieces.append(" ")
+                place = self.ends[place]
+                continue
+            tag = self.tags[place].lstrip("/")
+            pieces.append(" " * (tag in BLOCK_TAGS or tag == "br"))
+            pieces.append(_ENTITY.sub(_decode_in_text, self.texts[place]))
+            place += 1
+        return " ".join("".join(pieces).split())
+
+    def pieces(self, at: int) -> str:
         pieces = filter(None, self.texts[at : self.ends[at]])
         return "".join(_ENTITY.sub(_decode_in_text, piece).strip(WHITE_SPACE) for piece in pieces)
 
@@ -125,14 +170,16 @@ class _Page:
             if not classes or set(classes).issubset((self.attribute(at, "class") or "").split()):
                 yield at
 
-    def find(self, selector: Selector) -> Iterator[int] | None:
+    def find(self, selector: Selector) -> list[int] | None:
         found = self.matching(selector.element)
         if selector.inside:
-            container = next(self.matching(selector.inside), None)
-            if container is None:
+            wanted = None if selector.every_container else 1
+            containers = list(islice(self.matching(selector.inside), wanted))
+            if not containers:
                 return None
-            found = (at for at in found if container < at < self.ends[container])
-        return islice(found, 1) if selector.first else found
+            reach = [0, *accumulate((self.ends[at] for at in containers), max)]
+            found = (at for at in found if at < reach[bisect_left(containers, at)])
+        return list(islice(found, 1 if selector.first else None))
 
 
 def resolve_link(page_url: str, href: str) -> str:
@@ -159,22 +206,25 @@ def resolve_link(page_url: str, href: str) -> str:
 def select_elements(markup: Column, page_url: Column, selectors: Mapping[str, Selector]) -> Column:
     """A struct with one ``array<struct<text, href, url>>`` per selector, in page order.
 
-    ``text`` joins the element's text pieces, each decoded and stripped; ``url`` is ``href``
-    resolved against the page's address. An element that is never closed ends with its parent.
+    ``text`` is decoded and read as the selector says; ``url`` is ``href`` resolved against the
+    page's address. An element that is never closed ends with its parent.
     """
     selectors = dict(selectors)
     match = pa.struct([(name, pa.string()) for name in ("text", "href", "url")])
     arrow_type = pa.struct([(name, pa.list_(match)) for name in selectors])
     matches = "array<struct<text: string, href: string, url: string>>"
 
-    def describe(page: _Page, at: int, url: str | None) -> tuple:
-        href = page.attribute(at, "href")
-        return page.text(at), href, resolve_link(url, href) if url and href is not None else href
+    def describe(page: _Page, found: list[int], reading: str | None, url: str | None) -> Iterator:
+        matches = set(found)
+        for at in found:
+            text = page.prose(at, matches) if reading == "prose" else reading and page.pieces(at)
+            href = page.attribute(at, "href")
+            yield text, href, resolve_link(url, href) if url and href is not None else href
 
     def select(body: str | None, url: str | None) -> dict:
         page = _Page(body or "")
         return {
-            name: [describe(page, at, url) for at in found]
+            name: list(describe(page, found, selector.text, url))
             for name, selector in selectors.items()
             if (found := page.find(selector)) is not None
         }

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.jobs import Outcome
@@ -15,6 +15,17 @@ from millrace.sources.workspace import materialize
 # A category with a longer listing is written by several tasks, as several files.
 PAGES_PER_FILE = 100
 
+# File systems allow 255 bytes for a name, and a character can take four.
+MAX_NAME_LENGTH = 56
+HASH_LENGTH = 16
+
+
+def _folder_name(category: Column) -> Column:
+    """The category or, if it is too long, its start and a hash of the whole."""
+    start = F.substring(category, 1, MAX_NAME_LENGTH - HASH_LENGTH)
+    shortened = F.concat_ws("-", start, F.substring(F.sha2(category, 256), 1, HASH_LENGTH))
+    return F.when(F.length(category) <= MAX_NAME_LENGTH, category).otherwise(shortened)
+
 
 def export_categories(pages: DataFrame, shop_url: str, folder: str, run_date: date) -> Outcome:
     """Write each category's products, in listing order, under ``export=<category>_<run date>``.
@@ -23,7 +34,7 @@ def export_categories(pages: DataFrame, shop_url: str, folder: str, run_date: da
     """
     listed = materialize(crawl.scrape_categories(pages, shop_url), "scraped")
     products = listed.where("scraped").drop("scraped")
-    name = F.concat("list_category", F.lit(f"_{run_date:%Y%m%d}"))
+    name = F.concat(_folder_name(F.col("list_category")), F.lit(f"_{run_date:%Y%m%d}"))
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     exports = (
         products.withColumn("export", name)

@@ -17,7 +17,7 @@ from millrace.sources.workspace import materialize
 PRODUCT_PATH = "/catalog/products/"
 
 # Where the shop's markup holds each value.
-PRODUCT_LINK = Selector("a.product-card__name-link")
+PRODUCT_LINK = Selector("a.product-card__name-link", text=None)
 PRODUCT_FIELDS = {
     "name": Selector("h1.ui-h1.text-title-2-medium", first=True),
     "price": Selector("strong.product-price__simple-current", first=True),
@@ -25,7 +25,7 @@ PRODUCT_FIELDS = {
     "discount": Selector("span.product-price__simple-discount", first=True),
     "reviews": Selector("div.text-caption-1-medium.text-text-brand", first=True),
     "crumbs": Selector("a", inside="ul.breadcrumbs"),
-    "stars": Selector("div.icon-svg-box.active", inside="div.active-stars"),
+    "stars": Selector("div.icon-svg-box.active", inside="div.active-stars", text=None),
 }
 
 PAGE_KEY = ("list_category", "list_page")
@@ -125,12 +125,11 @@ def extract_listing_articles(pages: DataFrame, shop_url: str) -> DataFrame:
     return _list_articles(_listing_pages(pages), shop_url)
 
 
-def walk_listings(pages: DataFrame, shop_url: str) -> DataFrame:
-    """The articles met when each category's listing is followed from page 1.
+def _walk(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listing pages that have articles, and for each of their categories the ``end_page``.
 
-    The latest fetch of a page counts. The walk ends at a page that is missing or empty, and after
-    one that names no next page. Nothing steps through pages: every page tells its successor whether
-    the walk may go on, and the end is the lowest page that is absent or not led to.
+    Nothing steps through pages: every page tells its successor whether the walk may go on, and the
+    end is the lowest page that is absent or not led to. It ``is_gap`` if it was led to.
     """
     listings = _listing_pages(pages.where(F.isnotnull("list_category") & (F.col("list_page") >= 1)))
     latest = dedup_by_key(listings, PAGE_KEY, ["fetch_id"], keep="last")
@@ -148,19 +147,76 @@ def walk_listings(pages: DataFrame, shop_url: str) -> DataFrame:
     ends = (
         filled.select("list_category", F.inline(claims))
         .groupBy("list_category", "page")
-        .agg((F.bool_or("present") & F.bool_or("led_to")).alias("passable"))
-        .where(~F.col("passable"))
+        .agg(F.bool_or("present").alias("present"), F.bool_or("led_to").alias("led_to"))
+        .where("NOT (present AND led_to)")
         .groupBy("list_category")
-        .agg(F.min("page").alias("end_page"))
+        .agg(F.min("page").alias("end_page"), F.min_by("led_to", "page").alias("is_gap"))
     )
+    return filled, ends
+
+
+def _articles_before(filled: DataFrame, ends: DataFrame, shop_url: str) -> DataFrame:
     with_end = lookup_join(filled, ends, ["list_category"], "inner")
-    return _list_articles(with_end.where(page < F.col("end_page")), shop_url)
+    return _list_articles(with_end.where("list_page < end_page"), shop_url)
+
+
+def walk_listings(pages: DataFrame, shop_url: str) -> DataFrame:
+    """The articles met when each category's listing is followed from page 1.
+
+    The latest fetch of a page counts. The walk ends at a page that is missing or empty, and after
+    one that names no next page.
+    """
+    return _articles_before(*_walk(pages), shop_url)
 
 
 def discover_products(pages: DataFrame, shop_url: str) -> DataFrame:
     """Each category's products by its listing or, if that gives none, by its catalogue page."""
+    return _with_catalogue_links(pages, walk_listings(pages, shop_url))
+
+
+def refetch_list(pages: DataFrame) -> DataFrame:
+    """The gaps of a crawl, each with its number of tries and the outcome of the last one.
+
+    A gap is a listing page at which a walk stops because it is missing or empty, or a discovered
+    article without a usable product page.
+    """
+    filled, ends = _walk(pages)
+    categories = pages.select("list_category").dropna().distinct()
+    listings = (
+        categories.join(ends, "list_category", "left")
+        .where("is_gap IS NOT FALSE")
+        .select(F.col("list_category").alias("target"), F.nvl("end_page", F.lit(1)).alias("page"))
+    )
+    sku = url_key("url", PRODUCT_PATH)
+    scraped = _fetched(pages, "product").where("body != ''").select(sku.alias("target")).distinct()
+    discovered = _with_catalogue_links(pages, _articles_before(filled, ends, ""))
+    articles = discovered.select(F.col("article").alias("target"), F.lit(0).alias("page"))
+    missing = articles.distinct().join(scraped, "target", "left_anti")
+    gaps = union_labelled({"api": listings, "product": missing}, "page_kind")
+
+    is_listing = F.col("page_kind") == "api"
+    tries = pages.groupBy(
+        "page_kind",
+        F.when(is_listing, F.col("list_category")).otherwise(sku).alias("target"),
+        F.when(is_listing, F.col("list_page")).otherwise(0).cast("bigint").alias("page"),
+    ).agg(
+        F.count("*").alias("attempts"),
+        F.max_by("http_status", "fetch_id").alias("last_status"),
+        F.max_by("fetched_at", "fetch_id").alias("last_fetched_at"),
+    )
+    return gaps.join(tries, ["page_kind", "target", "page"], "left").select(
+        "page_kind",
+        "target",
+        F.when(is_listing, F.col("page").cast("int")).alias("list_page"),
+        F.zeroifnull("attempts").alias("attempts"),
+        "last_status",
+        "last_fetched_at",
+    )
+
+
+def _with_catalogue_links(pages: DataFrame, walked: DataFrame) -> DataFrame:
     columns = ("list_category", "article", "product_url")
-    listed = reusable(walk_listings(pages, shop_url).select(*columns), "listed")
+    listed = reusable(walked.select(*columns), "listed")
     catalogues = _fetched(pages, "catalog").where(F.isnotnull("list_category"))
     latest = catalogues.groupBy("list_category").agg(F.max("fetch_id").alias("fetch_id"))
     needed = rows_without_keys(latest, listed.select("list_category").distinct(), ["list_category"])

@@ -14,11 +14,13 @@ from millrace.sources.workspace import scratch_folder
 SHOP_URL = "https://shop.example"
 
 ARTICLE_FIELDS = {
-    "title": Selector("title", first=True),
-    "heading": Selector("h1", first=True),
-    "paragraph": Selector("p", inside="article"),
-    "advert": Selector("div.ad"),
-    "link": Selector("a"),
+    "title": Selector("title", first=True, text="prose"),
+    "heading": Selector("h1", text="prose"),
+    "subheading": Selector("h2", text="prose"),
+    "paragraph": Selector("p", inside="article", every_container=True, text="prose"),
+    "advert": Selector("div.ad", text="prose"),
+    "price": Selector("span.price", text="prose"),
+    "link": Selector("a", text="prose"),
 }
 
 
@@ -46,6 +48,14 @@ def product_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.discover_products(_pages(spark, data_dir), SHOP_URL)
 
 
+def crawl_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing and product pages that the crawl lacks, with their tries so far.
+
+    The command ``list-refetches`` does this for your own files and locations.
+    """
+    return crawl.refetch_list(_pages(spark, data_dir))
+
+
 def category_scrape_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each category's products as CSV, and return them with their place in the listing.
 
@@ -59,7 +69,7 @@ def exports_to_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked product table, loaded from the CSV exports of all categories."""
     folder = scratch_folder(spark, "exports")
     exports = export_categories(_pages(spark, data_dir), SHOP_URL, folder, TODAY).facts["exports"]
-    scraped = read_csv_rows(spark, exports, CSV_COLUMNS, multiline=True)
+    scraped = read_csv_rows(spark, exports, CSV_COLUMNS)
     return checked_upsert(scraped, f"{folder}/store", RUN_TIME).rows
 
 
@@ -72,5 +82,11 @@ def pages_to_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broken_page_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title, heading, paragraphs, adverts and links of web pages with unclosed markup."""
+    """The title, headings, paragraphs, adverts, prices and links of pages with unclosed markup."""
     return crawl.extract_fields(table(spark, data_dir, "pages"), "page_id", "html", ARTICLE_FIELDS)
+
+
+def misnested_page_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fields from pages of many sites, with misnested tags and several articles each."""
+    pages = table(spark, data_dir, "broken_pages")
+    return crawl.extract_fields(pages, "page_id", "html", ARTICLE_FIELDS)

@@ -48,6 +48,7 @@ SCHEMAS = {
         "fetched_at timestamp_ntz, http_status int, body string"
     ),
     "pages": "page_id bigint, url string, html string",
+    "broken_pages": "page_id bigint, url string, html string",
     "text_lines": "line_id bigint, feed string, file_name string, landed_on date, line string",
     "json_docs": "doc_id bigint, feed string, body string",
 }

@@ -472,6 +472,7 @@ TABLES = {
     "raw_listings": RAW_LISTINGS,
     "shop_pages": SHOP_PAGES,
     "pages": PAGES,
+    "broken_pages": PAGES,
     "text_lines": TEXT_LINES,
     "json_docs": JSON_DOCS,
 }

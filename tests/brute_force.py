@@ -37,6 +37,15 @@ class Node:
         return "" if self.tag in ("script", "style") else "".join(pieces)
 
 
+def prose(node) -> str:
+    def written(part) -> str:
+        if isinstance(part, str):
+            return part
+        return "" if part.tag in ("script", "style") else "".join(map(written, part.children))
+
+    return " ".join(written(node).split())
+
+
 class Tree(HTMLParser):
     def __init__(self, markup):
         super().__init__()
@@ -107,22 +116,26 @@ def links_of(page) -> list[tuple]:
     return [(urljoin(page["url"], href), key_of(href)) for href in hrefs if MARKER in href]
 
 
-def walk(pages, category):
-    """Yield (page, position, article) while following one category's listing."""
+def walk(pages, category, gaps=None):
+    """Yield (page, position, article) along one category's listing, and note a gap that ends it."""
+    gaps = [] if gaps is None else gaps
     stored = {p["list_page"]: p for p in fetched(pages, "api") if p["list_category"] == category}
     number = 1
     while number in stored:
         try:
             response = json.loads(stored[number]["body"] or "")
         except ValueError:
-            return
+            break
         found = [r.get("article") for r in response.get("results", []) if isinstance(r, dict)]
         articles = [article for article in found if article and isinstance(article, str)]
         yield from ((number, position, article) for position, article in enumerate(articles, 1))
         paging = response.get("pagination")
-        if not articles or not isinstance(paging, dict) or not paging.get("next_page_params"):
+        if not articles:
+            break
+        if not isinstance(paging, dict) or not paging.get("next_page_params"):
             return
         number += 1
+    gaps.append((category, number))
 
 
 def integer(text, bits=32):

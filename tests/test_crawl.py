@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.html import Selector, resolve_link, select_elements
 from millrace.jobs.crawl import export_categories, pages_to_products
+from millrace.plans.crawl import extract_fields
 from millrace.queries import crawl
 from millrace.queries.inputs import RUN_TIME, TODAY, table
 from tests import brute_force
@@ -60,6 +61,28 @@ def test_discovery_falls_back_to_the_latest_catalogue_page(spark, data_dir, page
     assert_rows(crawl.product_discovery(spark, data_dir), expected)
 
 
+def test_refetch_list(spark, data_dir, pages):
+    def with_tries(kind, target, number, matches):
+        tries = sorted(filter(matches, pages), key=lambda page: page["fetch_id"])
+        tries = [page for page in tries if page["page_kind"] == kind]
+        last = (tries[-1]["http_status"], tries[-1]["fetched_at"]) if tries else (None, None)
+        return kind, target, number, len(tries), *last
+
+    gaps = []
+    for category in categories_of(pages):
+        list(brute_force.walk(pages, category, gaps))
+    listed = {row.article for row in crawl.product_discovery(spark, data_dir).collect()}
+    missing = listed - {product["sku"] for product in brute_force.products(pages)}
+    expected = [
+        with_tries("api", *gap, lambda page: (page["list_category"], page["list_page"]) == gap)
+        for gap in gaps
+    ] + [
+        with_tries("product", sku, None, lambda page: brute_force.key_of(page["url"]) == sku)
+        for sku in missing
+    ]
+    assert_rows(crawl.crawl_refetch_list(spark, data_dir), expected)
+
+
 def test_category_scrape(spark, data_dir, pages):
     expected = [(*place, *list(product.values())[1:]) for *place, product in scraped(pages)]
     assert_rows(crawl.category_scrape_export(spark, data_dir), expected)
@@ -90,10 +113,35 @@ def test_fields_of_broken_pages(spark, data_dir):
             for number, node in enumerate(nodes[:1] if selector.first else nodes, 1):
                 href = node.attributes.get("href")
                 link = href and brute_force.urljoin(page["url"] or "", href)
-                expected.append((page["page_id"], field, number, node.text(), link))
+                expected.append((page["page_id"], field, number, brute_force.prose(node), link))
     assert_rows(crawl.broken_page_field_extract(spark, data_dir), expected)
 
 
+def test_misnested_pages_by_hand(frame):
+    # Deliberately broken markup, made up for the test, with its paragraphs and its adverts.
+    cases = {
+        "<article><p>one</article><p>no<article><p>two<article><p>3": (["one", "two", "3"], []),
+        "<article><p>text<div class=ad>BUY</div><h2>Next</h2>": (["text"], ["BUY"]),
+        "<article><b><p>one</b> two</p>": (["one two"], []),
+        "<article><h1>Open<p>a<br>b<span> c</i><p>d</h2>e": (["a b c", "de"], []),
+        "<div class=ad>a<div class='x ad'>b</div>c<div>d": ([], ["a c d", "b"]),
+        "<div class=ad>x" * 4_000: ([], ["x"] * 4_000),
+    }
+    pages = frame("page_id int, html string", *enumerate(cases)).withColumn("url", F.lit(""))
+    found = sorted(rows_of(extract_fields(pages, "page_id", "html", crawl.ARTICLE_FIELDS)))
+    for page, expected in enumerate(cases.values()):
+        for field, texts in zip(("paragraph", "advert"), expected):
+            assert [row[3] for row in found if row[:2] == (page, field)] == texts
+
+
+def test_no_text_of_a_misnested_page_is_returned_twice(spark, small_dir):
+    found = crawl.misnested_page_field_extract(spark, small_dir)
+    sizes = found.groupBy("page_id", "field").agg(F.sum(F.length("text")).alias("size"))
+    checked = sizes.join(table(spark, small_dir, "broken_pages"), "page_id")
+    fits = checked.groupBy("field").agg(F.bool_and(F.col("size") <= F.length("html")))
+    assert dict(rows_of(fits)) == dict.fromkeys(crawl.ARTICLE_FIELDS, True)
+
+
 def test_a_product_page_by_hand(spark, awkward_dir):
     product = crawl.product_page_extract(spark, awkward_dir).where("sku = '3'")
     assert rows_of(product.drop("fetch_id", "parsed_date", "product_url")) == [
@@ -121,6 +169,13 @@ def test_one_export_per_category_with_products(spark, awkward_dir, folder):
     assert_rows(skipped, [("full", 1, 3, "absent"), ("full", 2, 2, "02")])
 
 
+def test_long_categories_get_short_and_distinct_exports(spark, awkward_dir, folder):
+    pages = table(spark, awkward_dir, "shop_pages")
+    renamed = pages.withColumn("list_category", F.concat(F.lit("😀/" * 150), "list_category"))
+    exports = export_categories(renamed, crawl.SHOP_URL, folder, TODAY).facts["exports"]
+    assert len(list(Path(exports).glob("export=*_20240801"))) == 6
+
+
 def test_a_second_run_over_the_pages_changes_nothing(spark, awkward_dir, folder):
     pages = table(spark, awkward_dir, "shop_pages")
     first, second = (pages_to_products(pages, folder, RUN_TIME) for _ in range(2))
