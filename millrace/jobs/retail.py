@@ -35,14 +35,15 @@ def load_sales(raw: DataFrame, store: str, strict: bool = False) -> Outcome:
 
 
 def repair(sales: DataFrame, store: str) -> Outcome:
-    """Store the repair of typed sales, and report its effect and the items with several prices."""
+    """Store the repair of stored, typed sales, its effect, and the items with several prices."""
     catalogue, entries = write_table(retail.build_catalogue(sales), f"{store}/catalogue")
     repaired, kept = write_table(retail.repair_sales(sales, catalogue), f"{store}/repaired")
     reports = {
         "ambiguous_items": retail.items_with_several_prices(catalogue),
         "cleaning_impact": retail.cleaning_impact(sales, catalogue),
     }
-    return Outcome(repaired, {"catalogue_entries": entries, "rows_after_repair": kept}, reports)
+    facts = {"catalogue_entries": entries, "rows_after_repair": kept}
+    return Outcome(repaired, facts, store_reports(reports, store))
 
 
 def run_sales_study(raw: DataFrame, store: str, strict: bool = False) -> Outcome:
@@ -50,5 +51,5 @@ def run_sales_study(raw: DataFrame, store: str, strict: bool = False) -> Outcome
     loaded = load_sales(raw, store, strict)
     repaired = repair(loaded.rows, store)
     reports = {name: report(repaired.rows) for name, report in sales_reports.REPORTS.items()}
-    stored = store_reports({**repaired.reports, **reports}, store)
+    stored = {**repaired.reports, **store_reports(reports, store)}
     return Outcome(repaired.rows, {**loaded.facts, **repaired.facts}, {**loaded.reports, **stored})

@@ -11,8 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import rows_for_keys, rows_without_keys
-from millrace.operators.skew import is_small, lookup_join, reusable
+from millrace.operators.skew import HotKeys, find_hot_keys, is_small, lookup_join, reusable
 from millrace.sources.workspace import materialize
 
 
@@ -27,46 +26,50 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = materialize(links.distinct(), "links")
     finished = []
     while not (tangled := reusable(_tangled_nodes(links), "tangled")).isEmpty():
+        hot = find_hot_keys(_ends(links), ["node"])
         if is_small(links):
-            moved = _large_star(links)
+            moved = _large_star(links, hot)
         else:
             # Most components are tiny and finish at once. Only the others take further passes.
-            centres = materialize(_unfinished_centres(links, tangled), "centres")
-            finished.append(rows_without_keys(links, centres, ["low"]))
-            active = materialize(rows_for_keys(links, centres, ["low"]), "links")
-            moved = materialize(_large_star(active), "links")
-        links = materialize(_small_star(moved), "links")
+            centres = materialize(_unfinished_centres(links, tangled, hot), "centres")
+            finished.append(lookup_join(links, centres, ["low"], "left_anti", hot))
+            active = materialize(lookup_join(links, centres, ["low"], "left_semi", hot), "links")
+            moved = materialize(_large_star(active, hot), "links")
+        links = materialize(_small_star(moved, hot), "links")
     stars = reduce(DataFrame.unionByName, finished, links)
     return stars.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
+
+
 def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Move the low end of every link down to that end's own smallest neighbour."""
-    moved = lookup_join(links, _smallest_neighbours(links, "low"), ["low"])
+    moved = lookup_join(links, _smallest_neighbours(links, "low"), ["low"], "left", hot)
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Tie every node, and all its smaller neighbours, to the smallest of them."""
-    paired = lookup_join(links, _smallest_neighbours(links, "high"), ["high"], "inner")
+    paired = lookup_join(links, _smallest_neighbours(links, "high"), ["high"], "inner", hot)
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return paired.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
 def _tangled_nodes(links: DataFrame) -> DataFrame:
     """The nodes that point to a smaller one and have another link too. A star has none."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(
+    nodes = _ends(links).groupBy("node").agg(
         F.max("points_down").alias("points_down"), F.count("*").alias("links")
     )
     return nodes.where((F.col("points_down") == 1) & (F.col("links") > 1)).select("node")
 
 
-def _unfinished_centres(links: DataFrame, tangled: DataFrame) -> DataFrame:
+def _unfinished_centres(links: DataFrame, tangled: DataFrame, hot: HotKeys) -> DataFrame:
     """The low ends that are tangled, or that a tangled node points to."""
-    pointed_to = rows_for_keys(links, tangled.toDF("high"), ["high"]).select("low")
-    return pointed_to.unionByName(tangled.toDF("low")).distinct()
+    pointed_to = lookup_join(links, tangled.toDF("high"), ["high"], "left_semi", hot)
+    return pointed_to.select("low").unionByName(tangled.toDF("low")).distinct()

@@ -89,16 +89,23 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row per key: inner, left, semi or anti.
 
     Spark broadcasts a lookup that is small enough. Otherwise the rows of hot keys are salted, and
     only those keys' lookup rows are copied. Adaptive execution cannot be left to do this: it does
     not split a join whose other side is an aggregate on the same key.
+
+    If the ``hot`` keys of the facts are known already, passing them saves a scan.
     """
     on = list(on)
-    hot = None if is_small(lookup) else find_hot_keys(facts, on)
+    if hot is None and not is_small(lookup):
+        hot = find_hot_keys(facts, on)
     if not hot:
         return facts.join(lookup, on, how)
     # The salt depends on the row and its input partition, never on the order of rows. A retried

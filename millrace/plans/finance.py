@@ -9,6 +9,7 @@ from millrace.functions.text import empty_to_null, normalized_name, split_list
 from millrace.operators.cleaning import cast_columns
 from millrace.operators.sequences import period_change, with_rank
 from millrace.operators.skew import find_hot_keys, lookup_join, reusable
+from millrace.sources.workspace import materialize
 
 AMOUNTS = (
     "domestic_sales",
@@ -71,9 +72,10 @@ def parse_statements(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def profit_ranking(statements: DataFrame) -> DataFrame:
     """Per company, each year's change in net profit from the row before, and that change's rank."""
     profits = statements.select("line_id", "file_name", "fiscal_year", "net_profit")
+    profits = materialize(profits, "profits")
     hot = find_hot_keys(profits, ["file_name"])
     changes = period_change(
-        reusable(profits, "profits") if hot else profits,
+        profits,
         order=["fiscal_year", "line_id"],
         value="net_profit",
         previous="previous_profit",

@@ -6,7 +6,7 @@ from millrace.jobs.retail import load_sales, repair
 from millrace.operators.profiling import column_profile, key_profile
 from millrace.plans import retail, sales_reports, segments
 from millrace.queries.inputs import TODAY, table
-from millrace.sources.workspace import scratch_folder
+from millrace.sources.workspace import materialize, scratch_folder
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def retail_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The command ``study-sales`` does this for your own files and locations.
     """
-    return repair(_sales(spark, data_dir), scratch_folder(spark, "retail")).rows
+    typed = materialize(_sales(spark, data_dir), "sales")
+    return repair(typed, scratch_folder(spark, "retail")).rows
 
 
 def retail_repair_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
