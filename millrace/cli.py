@@ -4,7 +4,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
@@ -15,9 +15,9 @@ from millrace.queries.catalog import public_functions
 from millrace.session import get_session
 from millrace.sources.files import write_parquet
 
-COMMANDS: dict[str, Callable[..., Outcome]] = public_functions(
-    [events, logins, accounts, feeds, listings, studies, tables]
-)
+Commands = Mapping[str, Callable[..., Outcome]]
+
+COMMANDS: Commands = public_functions([events, logins, accounts, feeds, listings, studies, tables])
 
 # Parameters that mean "now" unless they are given.
 CLOCK_PARAMETERS = ("run_time", "run_date", "as_of")
@@ -49,11 +49,11 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     return settings | {"default": parameter.default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Commands = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per entry point."""
     parser = argparse.ArgumentParser(prog="millrace")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
+    for name, function in offered.items():
         text = inspect.getdoc(function)
         command = commands.add_parser(
             name.replace("_", "-"), help=text.splitlines()[0], description=text
@@ -66,11 +66,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Commands = COMMANDS,
+) -> None:
     """Run one command, then print its facts and the first rows of its result and reports."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     name, output, rows_to_show = (options.pop(key) for key in ("command", "output", "show"))
-    outcome = COMMANDS[name.replace("-", "_")](spark or get_session(f"millrace {name}"), **options)
+    outcome = offered[name.replace("-", "_")](spark or get_session(f"millrace {name}"), **options)
     written = {"output": write_parquet(outcome.rows, output)} if output else {}
     for fact, value in {**outcome.facts, **written}.items():
         print(f"{fact}: {value}")

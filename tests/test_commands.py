@@ -6,6 +6,7 @@ import os
 import re
 import subprocess
 import sys
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 
@@ -32,8 +33,9 @@ from millrace.queries.inputs import table
 from millrace.queries.listings import raw_listing_landing
 from millrace.sources.files import write_avro
 from millrace.sources.jdbc import scratch_database, write_jdbc
+from millrace.sources.keyed import open_table
 from tests.brute_force import read_table
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 NOW = "2024-08-01"
 
@@ -153,6 +155,14 @@ def test_following_a_parquet_folder(run, check, awkward_dir, inbox, store, comma
     check(run(command, source=inbox, store=store, progress=f"{store}/progress"), sql)
 
 
+def test_a_streamed_store_has_retention_and_expires(run, check, awkward_dir, inbox, store):
+    os.link(f"{awkward_dir}/user_events.parquet", inbox / "first.parquet")
+    stream = {"source": inbox, "store": store, "progress": f"{store}/progress"}
+    run("follow-events", **stream)
+    check(run("retention", source=store), events_sql.COHORT_RETENTION_7D)
+    check(run("maintain-events", **stream, as_of=NOW), events_sql.STREAM_EVENT_STORE)
+
+
 def test_login_commands(run, check, awkward_dir, store):
     outbox = {"outbox": f"{store}/outbox"}
     topic = {"topic": f"{store}/topic"}
@@ -169,6 +179,8 @@ def test_account_commands(run, check, awkward_dir, store):
     feed = {"source": f"{awkward_dir}/account_versions.parquet", "store": store}
     check(run("audit-changes", **feed), accounts_sql.USER_CHANGE_AUDIT)
     check(run("apply-changes", **feed), accounts_sql.APPLY_AUDITED_UPDATES)
+    run("update-history", **feed)
+    check(run("compact-table", table=f"{store}/history"), accounts_sql.ACCOUNT_HISTORY)
     exported = run("export-audit", store=store, day="2024-07-15", folder=f"{store}/exports")
     check(exported, accounts_sql.DAILY_AUDIT_EXPORT)
 
@@ -192,10 +204,44 @@ def test_user_command(run, check, text_files, store):
     check(run("load-users", source=text_files("users_csv"), store=store), feeds_sql.USER_FEED_LOAD)
 
 
+def test_daily_files_with_line_breaks_load_alike_in_any_order(spark, run, inbox, store):
+    files = {
+        "2024-07-09_b.csv": ('1,"Lamp,\n""tall""",5000,', '1,"Ann\nLee",30,Rome'),
+        "2024-07-09_a.csv": ("1,Same day,1,Old\n2,Pen,1,Office", "1,Same day,1,X\n2,Bo,,"),
+        "2024-07-02_z.csv": ("1,Earlier,1,Old", "1,Earlier,40,Old"),
+    }
+
+    def daily_run(names, folder, tables):
+        for feed, (place, header) in {"p": (0, "price,category"), "u": (1, "age,city")}.items():
+            (inbox / folder / feed).mkdir(parents=True)
+            for name in names:
+                (inbox / folder / feed / name).write_text(f"id,name,{header}\n{files[name][place]}")
+        feeds = {"products": inbox / folder / "p", "users": inbox / folder / "u"}
+        return run("run-daily-feeds", **feeds, store=tables, folder=tables, run_date=NOW)
+
+    second, ninth = datetime(2024, 7, 2), datetime(2024, 7, 9)
+    expected = [
+        ("products", 1, 'Lamp,\n"tall"', 5000, "Unknown", "Medium", None, None, second),
+        ("products", 2, "Pen", 1, "Office", "Budget", None, None, ninth),
+        ("users", 1, "Ann\nLee", None, None, None, 30, "Rome", second),
+        ("users", 2, "Bo", None, None, None, None, None, ninth),
+    ]
+    assert_rows(daily_run(files, "all", f"{store}-once"), expected)
+    *newer, oldest = files
+    for number, name in enumerate(newer):
+        daily_run([name], f"run{number}", store)
+    tables = [open_table(spark, f"{store}/{name}") for name in ("users", "tiered", "products")]
+    versions = [stored.version() for stored in tables]
+    assert_rows(daily_run([oldest], "late", store), expected)
+    for stored, before in zip(tables, versions):
+        assert stored.read(stored.folders_since(before)).count() == 1
+
+
 def test_document_commands(run, check, awkward_dir, inbox, store):
     source = json_lines(awkward_dir, "drinks", inbox / "drinks.json")
     loaded = run("load-documents", source=source, store=store)
-    check(loaded.drop("doc_id"), documents_sql.DOCUMENT_EXPORT_RESTORE)
+    fields = f"SELECT * EXCLUDE (doc_id) FROM ({documents_sql.DOCUMENT_COLLECTION_LOAD})"
+    check(loaded.drop("doc_id"), fields)
     source.write_text(json.dumps([{"name": "A", "price": 1}, {"available": False}], indent=2))
     run("load-documents", source=source, store=store, arrays=True)
     maintained = run("maintain-documents", store=store, name="A", price=2.5)
@@ -222,6 +268,7 @@ def test_crawl_commands(run, awkward_dir, store):
     pages = f"{awkward_dir}/shop_pages.parquet"
     exported = run("export-categories", pages=pages, shop_url="https://s.example/", folder=store)
     assert ("https://s.example/catalog/products/3",) in rows_of(exported.select("product_url"))
+    assert ("absent",) in rows_of(run("list-refetches", pages=pages).select("target"))
     assert run("pages-to-products", pages=pages, store=store).count() == 3
 
 
@@ -250,6 +297,14 @@ def test_title_study(run, check, awkward_dir, inbox, store):
     check(run("study-titles", source=inbox, store=store), titles_sql.TITLE_CATALOG_CLEAN)
 
 
+def test_a_title_with_a_line_break_is_loaded_or_reported(run, inbox, store):
+    (inbox / "titles.csv").write_text('a,b,c,d,e,f,g,h\n"Two\nlines",tv,Drama,2001,t1,5,9,US\n')
+    assert run("study-titles", source=inbox, store=store).isEmpty()
+    assert run("show-table", table=f"{store}/reports/broken_records").count() == 2
+    whole = run("study-titles", source=inbox, store=store, multiline=True)
+    assert rows_of(whole.select("title")) == [("Two\nlines",)]
+
+
 def test_character_study(run, check, awkward_dir, inbox, store):
     source, species, organizations = (
         json_lines(awkward_dir, feed, inbox / f"{feed}.json")
