@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from millrace.llm.frames import text_key, unpack
 from millrace.llm.sketches import band_keys, linked_groups, shingle_set
 from millrace.operators.components import connected_components
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import HotKeys, find_hot_keys, lookup_join
 from millrace.sources.workspace import materialize
 
 
@@ -80,9 +80,9 @@ def near_duplicate_groups(
     null key is kept only if no row of its component has a key. An empty table gives an empty one.
     Other columns are ignored.
     """
-    rows, texts = _group_texts(docs, similarity, key, text)
+    rows, texts, hot = _group_texts(docs, similarity, key, text)
     component = F.coalesce("component_id", "id")
-    return lookup_join(rows, texts, ["text_key"]).select(
+    return _partitioned_join(rows, texts, "text_key", hot, "left").select(
         F.col("id").alias(key),
         "n_shingles",
         component.alias("component_id"),
@@ -98,24 +98,36 @@ def drop_near_duplicates(
     The row with the smallest key stays; of several with that key, the first by text fingerprint and
     then by content. Texts without words belong to no group and all stay.
     """
-    _, texts = _group_texts(docs, similarity, key, text)
+    sketched, texts, hot = _group_texts(docs, similarity, key, text)
+    repeated = sketched.groupBy("text_key", "id").count().where("count > 1")
+    tied = repeated.join(texts.where("leads"), "text_key").where("id <=> component_id")
+    tied = materialize(tied.select("text_key", "component_id"), "tied")
+    decided = texts.join(tied.select("text_key", F.lit(True).alias("tied")), "text_key", "left")
+
     rows = docs.select(F.struct("*").alias("row"), text_key(text).alias("text_key"))
-    alone = lookup_join(rows, texts.select("text_key"), ["text_key"], "left_anti")
-    leading = materialize(texts.where("leads").select("text_key", "component_id"), "leading")
-    finalists = lookup_join(rows, leading, ["text_key"], "inner").where(
-        F.col("row")[key].eqNullSafe(F.col("component_id"))
-    )
-    content = F.xxhash64(F.col("row").cast("string"))
-    chosen = finalists.groupBy("text_key").agg(F.min_by("row", content).alias("row"))
-    return unpack(alone.unionByName(chosen))
+    is_first = F.col("row")[key].eqNullSafe(F.col("component_id"))
+    stays = F.isnull("leads") | (F.col("leads") & is_first & F.isnull("tied"))
+    kept = _partitioned_join(rows, decided, "text_key", hot, "left").where(stays).select("row")
+    if not tied.isEmpty():
+        finalists = lookup_join(rows, tied, ["text_key"], "inner", hot).where(is_first)
+        first = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        kept = kept.unionByName(finalists.groupBy("text_key").agg(first).select("row"))
+    return unpack(kept)
+
+
+def _partitioned_join(
+    rows: DataFrame, lookup: DataFrame, on: str, hot: HotKeys, how: str = "inner"
+) -> DataFrame:
+    """Join a lookup that grows with the corpus: it is never broadcast, and no text is sorted."""
+    return lookup_join(rows, lookup.hint("shuffle_hash"), [on], how, hot)
 
 
 def _group_texts(
     docs: DataFrame, similarity: Similarity, key: str, text: str
-) -> tuple[DataFrame, DataFrame]:
-    """The sketched rows, and the texts that are in a group of two or more rows.
+) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The sketched rows, the texts that are in a group of two or more rows, and the hot texts.
 
-    Each such text has its ``component_id``, and exactly one text of a group ``leads`` it.
+    Each grouped text has its ``component_id``, and exactly one text of a group ``leads`` it.
     """
     rows = docs.select(
         F.col(key).alias("id"),
@@ -130,7 +142,9 @@ def _group_texts(
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     bodies = docs.select(text_key(text).alias("text_key"), F.col(text).cast("binary").alias("text"))
-    links = _verified_links(_neighbourhoods(nodes), bodies, similarity)
+    hot = find_hot_keys(rows, ["text_key"])
+    suspects = _partitioned_join(bodies, _neighbourhoods(nodes), "text_key", hot).drop("text_key")
+    links = _verified_links(materialize(suspects.dropDuplicates(["node"]), "texts"), similarity)
 
     stars = connected_components(links, "node", "linked_to")
     roots = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
@@ -147,7 +161,7 @@ def _group_texts(
         F.col("leader.id").alias("component_id"),
         (F.col("text_key") == F.col("leader.text_key")).alias("leads"),
     )
-    return rows.drop("bands"), materialize(texts, "texts")
+    return rows.drop("bands"), materialize(texts, "texts"), hot
 
 
 def _sketch(text: Column, similarity: Similarity) -> Column:
@@ -175,18 +189,17 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = materialize(placed.groupBy("bucket").count().where("count > 1"), "buckets")
     reach = F.sum("count").over(Window.partitionBy("node"))
-    members = lookup_join(placed, shared, ["bucket"], "inner")
+    hot = find_hot_keys(placed, ["bucket"])
+    members = _partitioned_join(placed, shared, "bucket", hot)
     members = materialize(members.select("bucket", "node", reach.alias("reach")), "members")
     pivots = members.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
-    homes = lookup_join(members, materialize(pivots, "pivots"), ["bucket"], "inner")
+    homes = _partitioned_join(members, pivots, "bucket", find_hot_keys(members, ["bucket"]))
     homes = homes.groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
     return materialize(homes.join(nodes.select("node", "text_key", "n_shingles"), "node"), "homes")
 
 
-def _verified_links(homes: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from ``node`` to ``linked_to`` that connect all that is similar in a neighbourhood."""
-    wanted = lookup_join(bodies, homes, ["text_key"], "inner").drop("text_key")
-    texts = materialize(wanted.dropDuplicates(["node"]), "texts")
     members = texts.select("node", "n_shingles", "text", F.explode("pivots").alias("pivot"))
     sizes = members.groupBy("pivot").agg(similarity.blocks_needed(F.lit(True)).alias("blocks"))
     crowded = materialize(sizes.where("blocks > 1"), "crowded")
