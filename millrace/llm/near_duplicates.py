@@ -43,7 +43,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 32
     miss_rate: float = 1e-5
-    block_texts: int = 500
+    block_texts: int = 200
     block_shingles: int = 500_000
 
     def __post_init__(self):
