@@ -1,7 +1,6 @@
 """DataFrame helpers that the corpus operators share. All are built-in expressions."""
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +16,6 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex[:12]}"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once per row.
-
-    The optimizer may copy a named column into the lambda of an array function, where it would be
-    computed again for every element. It cannot do that to a lambda's own argument.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, replacing columns of the same names.
 
@@ -64,9 +54,10 @@ def replicate(df: DataFrame, count: str, most: float) -> DataFrame:
     ``most`` bounds the counts. Where it is large, the rows are dealt out in portions before they
     are copied, so that no task makes more than ``COPIES_PER_TASK`` copies from one portion.
     """
-    portions = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(COPIES_PER_TASK))
-    dealt = df.where(F.col(count) > 0).withColumn("copy", F.explode(portions))
+    dealt = df.where(F.col(count) > 0).withColumn("copy", F.lit(0).cast("long"))
     if most > COPIES_PER_TASK:
-        dealt = dealt.repartition(shuffle_partitions(df), "copy", F.spark_partition_id())
+        portions = F.explode(F.sequence("copy", F.col(count) - 1, F.lit(COPIES_PER_TASK)))
+        dealt = dealt.withColumn("copy", portions).withColumn("origin", F.spark_partition_id())
+        dealt = dealt.repartition(shuffle_partitions(df), "copy", "origin").drop("origin")
     last = F.least(F.col("copy") + COPIES_PER_TASK, F.col(count)) - 1
     return dealt.withColumn("copy", F.explode(F.sequence("copy", last)))

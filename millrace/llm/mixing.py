@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import let, replicate, shuffle_partitions, unpack
+from millrace.functions import let
+from millrace.llm.frames import replicate, shuffle_partitions, unpack
 from millrace.operators.skew import lookup_join
 from millrace.sources.files import from_rows
 from millrace.sources.workspace import materialize

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions import let
 from millrace.functions.collections import names_where
-from millrace.llm.frames import let, with_fields
+from millrace.llm.frames import with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
@@ -19,7 +20,7 @@ REPEAT_WINDOW = 5
 
 # The most common function words of each language.
 STOP_WORDS = {
-    "de": "als auch auf das dem den der des die ein eine es für im in ist mit nicht sich und von zu",
+    "de": "als auf das dem den der des die ein eine es für im in ist mit nicht sich und von zu",
     "en": "a and are as at be by for from have in is it not of on or that the this to was with",
     "es": "a al con de del el en es la las lo los no para por que se su un una y",
     "fr": "à au avec dans de des du en est et il la le les par pas pour que qui sur un une",
