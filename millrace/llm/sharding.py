@@ -64,7 +64,8 @@ def shard_rows(
         F.struct("*").alias("row"),
         _hash(*key).alias("hash"),
         F.greatest(size.cast("long"), F.lit(0)).alias("bytes"),
-        F.monotonically_increasing_id().alias("place"),
+        # As a struct, this order cannot become part of a salt, which must survive a retry.
+        F.struct(F.monotonically_increasing_id()).alias("place"),
     )
     keys = _totals_by_hash(rows)
     overflows = (F.col("bytes") > max_bytes) & (F.col("rows") > 1)

@@ -43,7 +43,9 @@ from millrace.sources import paths
 from millrace.sources.workspace import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 INDEX_SUFFIX = ".index.jsonl"
 BATCH_BYTES = 8 * 2**20
@@ -116,8 +118,10 @@ def write_archives(
                     file.write(chunk)
             yield pa.record_batch({"path": [path]})
 
-    written = lookup_join(rows, originals, ["digest"]).mapInArrow(write, "path string")
-    return materialize(written, "archives")
+    judged = lookup_join(rows, originals, ["digest"])
+    # In a fixed order, every attempt of a task writes the same bytes under the same names.
+    ordered = judged.sortWithinPartitions("page_id", "digest", "url")
+    return materialize(ordered.mapInArrow(write, "path string"), "archives")
 
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
@@ -139,8 +143,8 @@ def normalise_archives(files: DataFrame, folder: str, level: int = 4) -> Normali
             yield pa.RecordBatch.from_pylist([_normalise(file["path"], folder, level)], MANIFEST)
 
     # A row stands for a whole file, so the number of tasks must not follow the size of the rows.
-    sources = files.select("path").dropna().repartition(shuffle_partitions(files), "path").distinct()
-    manifest = sources.mapInArrow(normalise, from_arrow_schema(MANIFEST))
+    sources = files.select("path").dropna().repartition(shuffle_partitions(files), "path")
+    manifest = sources.distinct().mapInArrow(normalise, from_arrow_schema(MANIFEST))
     return Normalised(folder, materialize(manifest, "manifest"))
 
 
@@ -192,9 +196,6 @@ def resolve_pages(records: DataFrame) -> DataFrame:
         fields["warc-type"].alias("record_type"),
         F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("response_id"),
         fields["warc-payload-digest"].alias("declared"),
-        "archive",
-        "offset",
-        "length",
     )
     pages = materialize(pages.where(F.col("record_type").isin("response", "revisit")), "pages")
     revisits = pages.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
@@ -204,10 +205,9 @@ def resolve_pages(records: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id"])
     resolved = lookup_join(revisits, originals, ["response_id"])
     intact = F.concat(F.lit("sha1:"), "payload_digest").eqNullSafe(F.col("declared"))
-    return responses.unionByName(resolved, allowMissingColumns=True).select(
-        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
-        *(intact.alias("intact"), "archive", "offset", "length"),
-    )
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    both = responses.unionByName(resolved, allowMissingColumns=True)
+    return both.select(*columns, intact.alias("intact"))
 
 
 def _new_folder(spark: SparkSession, folder: str) -> str:

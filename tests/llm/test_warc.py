@@ -30,7 +30,8 @@ def members(folder: str, archive: str) -> list[bytes]:
 
 
 def test_pages_read_back_as_responses_and_revisits(spark, corpus):
-    pages = [(page["page_id"], (page["html"] or "").encode()) for page in read_table(corpus, "pages")]
+    rows = read_table(corpus, "pages")
+    pages = [(page["page_id"], (page["html"] or "").encode()) for page in rows]
     expected = []
     for page_id, payload in pages:
         equal = [other for other, content in pages if content == payload and other is not None]
@@ -38,7 +39,7 @@ def test_pages_read_back_as_responses_and_revisits(spark, corpus):
         kind = ("response", None) if page_id == response else ("revisit", response)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page_id, len(payload), digest, *kind, True))
-    assert_rows(queries.archived_pages(spark, corpus).drop("archive", "offset", "length"), expected)
+    assert_rows(queries.archived_pages(spark, corpus), expected)
 
 
 def test_payloads_survive_and_small_ones_are_never_revisits(spark, odd_corpus, folder):
@@ -47,7 +48,8 @@ def test_payloads_survive_and_small_ones_are_never_revisits(spark, odd_corpus, f
     assert files.count() > 2
     indexed = warc.normalise_archives(files, f"{folder}/with space").folder
     records = warc.read_records(warc.read_index(spark, indexed), indexed, split_bytes=500)
-    found = records.select(F.col("fields")["warc-page-id"].cast("long"), F.col("payload").cast("string"))
+    page_id = F.col("fields")["warc-page-id"].cast("long")
+    found = records.select(page_id, F.col("payload").cast("string"))
     assert_rows(found, pages.select("page_id", F.coalesce("html", F.lit(""))))
 
 
