@@ -74,11 +74,9 @@ def infer_wrappers(
     parsed = with_fields(hosted.where("host != ''"), pattern_of(F.col("html").cast("binary")))
     nodes = parsed.select("host", "shape", F.posexplode("pattern").alias("place", "node"))
     combine = {"least": F.min, "most": F.max}
-    summed = (
-        nodes.select("host", "shape", "place", "node.*")
-        .groupBy("host", "shape", "place", *SHAPE_FIELDS)
-        .agg(*[combine.get(name.split("_")[0], F.sum)(name).alias(name) for name in Evidence._fields])
-    )
+    evidence = [combine.get(n.split("_")[0], F.sum)(n).alias(n) for n in Evidence._fields]
+    places = nodes.select("host", "shape", "place", "node.*")
+    summed = places.groupBy("host", "shape", "place", *SHAPE_FIELDS).agg(*evidence)
     node = F.struct("place", F.struct(*SHAPE_FIELDS, *Evidence._fields).alias("node"))
     shapes = summed.groupBy("host", "shape").agg(
         F.sort_array(F.collect_list(node))["node"].alias("pattern")

@@ -6,6 +6,7 @@ markup announces narrow the choice, but none is needed.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from millrace.llm.page_tokens import ARTICLE, CHROME, HEADINGS, MAIN
 from millrace.llm.wrappers import PROSE_TAGS, SLOT, Node
@@ -34,8 +35,7 @@ def article_blocks(page: Node) -> list[int]:
     region = _region(core)
     slots = [slot for node in region for slot in _content(node, core, TEXT_CONTAINERS)]
     blocks = [number for slot in slots for number in slot.blocks]
-    has_title = any(node.element.tag == "h1" for part in region for _, node in part.walk())
-    if blocks and not has_title:
+    if blocks and not any(map(_has_title, region)):
         blocks += [number for number in _title_blocks(page) if number < min(blocks)][-1:]
     return sorted(blocks)
 
@@ -74,16 +74,29 @@ def _candidates(path: Path, weight: float, doubt: float) -> Iterator[tuple[float
     if node.element.tag not in PROSE_TAGS:
         yield weight * doubt * _own_chars(node) / node.evidence.occurrences, path
     for child in node.children:
-        if child.children and child.element.role != CHROME:
+        if child.children and (child.element.role != CHROME or _wraps_the_article(child)):
             yield from _candidates((*path, child), weight, doubt)
 
 
+def _wraps_the_article(chrome: Node) -> bool:
+    """True if a name like "sidebar-left" is that of a layout around the main part."""
+    return any(
+        node.element.role == MAIN or node.element.role == ARTICLE and _has_title(node)
+        for _, node in chrome.walk()
+    )
+
+
+def _has_title(node: Node) -> bool:
+    return any(part.element.tag == "h1" for _, part in node.walk())
+
+
 def _region(core: Path) -> Sequence[Node]:
-    """The announced article around the core; else the core with the sections of its kind."""
-    for node in reversed(core):
+    """The announced article around the core, or else the core, with the siblings of its kind."""
+    upwards = list(pairwise(core))[::-1]
+    for parent, node in upwards:
         if node.element.role == ARTICLE:
-            return [node]
-    for parent, node in reversed(list(zip(core, core[1:]))[-2:]):
+            return [other for other in parent.children if other.element == node.element]
+    for parent, node in upwards[:2]:
         named = node.element.name or node.element.tag == "section"
         kin = [
             other
@@ -119,11 +132,14 @@ def _is_record_list(node: Node) -> bool:
     return node.element.tag == ARTICLE or node.repeated and len(node.children) > 1
 
 
-def _title_blocks(node: Node) -> Iterator[int]:
+def _title_blocks(node: Node, in_header: bool = False) -> Iterator[int]:
+    """The main headings that can be a title. In a header it must be known to vary."""
     for child in node.children:
         if child.element.role == CHROME:
             continue
         if node.element.tag != "h1":
-            yield from _title_blocks(child)
-        elif child.element == SLOT and not child.evidence.is_constant and not _is_menu(child):
-            yield from child.blocks
+            yield from _title_blocks(child, in_header or child.element.tag == "header")
+        elif child.element == SLOT and not _is_menu(child):
+            seen = child.evidence
+            if seen.least_text != seen.most_text or not (in_header or seen.is_constant):
+                yield from child.blocks

@@ -247,7 +247,8 @@ def _fold_repeats(parent: Node) -> None:
         if at is not None and not (node.element.name or node.element.tag in PROSE_TAGS):
             earlier = folded[at]
             surplus = node.optional or node.repeated or earlier.optional or earlier.repeated
-            long_list = shapes[number - 1 : number - 1 + MIN_LIST_LENGTH] == [shape] * MIN_LIST_LENGTH
+            run = shapes[number - 1 : number - 1 + MIN_LIST_LENGTH]
+            long_list = run.count(shape) == MIN_LIST_LENGTH
             if at != len(folded) - 1 or not (long_list or surplus and _both_data(earlier, node)):
                 at = None
         if at is None:

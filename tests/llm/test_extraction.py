@@ -143,8 +143,10 @@ def test_copies_of_a_page_do_not_make_its_article_a_template():
         ("<article><h2 id=comments>A</h2><ul><li>b<li>c</ul><table><td>d<td>e", "A\nb\nc\nd\ne"),
         ("<div>" * 5_000 + "deep<nav>menu</nav>er" + "</p>" * 5_000, "deep\ner"),
         ("<p>x&#" + "1" * 5_000 + ";" + "<a " * 20_000, "x�"),
+        ("<header><h1>Site</h1></header><div class=sidebar-left><main><p>Text", "Text"),
+        ("<article><p>one</article><div>x</div><article><p>and two</article>", "one\nand two"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_odd_markup(page, text):
     assert extract(page) == text
