@@ -70,7 +70,7 @@ class ItemAutomaton(NamedTuple):
         return added
 
     def _state_after(self, state: int, word: bytes) -> int:
-        """The state whose longest string is that of ``state`` plus ``word``, split off if needed."""
+        """Find or split off the state whose longest string is that of ``state`` plus ``word``."""
         target = self.moves[state][word]
         if self.length[target] == self.length[state] + 1:
             return target

@@ -38,6 +38,7 @@ DOTTED = re.compile(r"(?<![\w-])e[wy][\w-]{10,}+(?:\.[\w-]*+){2,4}", re.ASCII)
 NEXT_LINE = re.compile(r"(?:\s|\\[rn])++([A-Za-z0-9+/]++={0,2}|={1,2})")
 ARMOUR_START = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----(?:\s|\\[rn])*+\Z")
 ARMOUR_END = re.compile(r"(?:\s|\\[rn])*+-----END [A-Z0-9 ]{1,40}-----")
+MAX_ARMOUR_LENGTH = 120
 BASIC_LOGIN = re.compile("Basic ([A-Za-z0-9+/]{8,}={0,2})")
 USER_AND_PASSWORD = re.compile(rb"[\w.@-]+:[!-~]+")
 
@@ -100,8 +101,9 @@ def redact_secrets(docs: DataFrame, kinds: Sequence[str] = KINDS, text: str = "t
 def find_secrets(text: str) -> list[Span]:
     """The secrets of one text."""
     runs = [run.span() for run in LONG_RUN.finditer(text)]
+    assignments = (found for found in ASSIGNMENT.finditer(text) if len(found[2]) >= MIN_ASSIGNED)
     spans = [
-        *(Span("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_ASSIGNED),
+        *(Span("assign", *found.span()) for found in assignments),
         *(Span("access", *found.span()) for found in ACCESS_KEY.finditer(text)),
         *(Span("hex", *found.span()) for run in runs for found in HEX_RUN.finditer(text, *run)),
         *_confirmed(text, runs, MAX_LAYERS),
@@ -167,5 +169,6 @@ def _decoded_secret(encoded: str, layers: int) -> tuple[str, str] | None:
 
 def _with_armour(text: str, start: int, end: int) -> tuple[int, int]:
     """Widen a span over the BEGIN and END lines around it, where it has them."""
-    before, after = ARMOUR_START.search(text, max(start - 120, 0), start), ARMOUR_END.match(text, end)
+    before = ARMOUR_START.search(text, max(start - MAX_ARMOUR_LENGTH, 0), start)
+    after = ARMOUR_END.match(text, end)
     return before.start() if before else start, after.end() if after else end

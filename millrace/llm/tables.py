@@ -1,16 +1,14 @@
-"""The tables that the corpus queries read."""
+"""The tables that the corpus queries read.
+
+``documents`` has doc_id, text, lang, source and n_chars; ``benchmark`` has item_id and text; and
+``pages`` has page_id, url and html. Any of them may have further columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources.files import read_parquet
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table, under its declared schema."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    """One table of a folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")

@@ -81,7 +81,7 @@ def lexical_features() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and for each kind of suffix the table of its labelled ``urls`` and ``blocked`` ones."""
+    """Trees, and per kind of suffix a table that counts labelled ``urls`` and ``blocked`` ones."""
 
     trees: BoostedTrees
     suffixes: Mapping[str, DataFrame]
@@ -161,7 +161,10 @@ def filter_urls(
 def _parsed(df: DataFrame, url: str, carried: Column) -> DataFrame:
     address = F.coalesce(F.col(url), F.lit(""))
     rows = df.select(
-        carried, address.alias("url"), host_of(address).alias("host"), path_of(address).alias("path")
+        carried,
+        address.alias("url"),
+        host_of(address).alias("host"),
+        path_of(address).alias("path"),
     )
     name = F.regexp_replace("host", ":[0-9]*$", "")
     return rows.withColumns(

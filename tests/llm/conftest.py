@@ -4,12 +4,11 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.tables import SCHEMAS
 from tests.llm import odd_rows
 
 
 def _write_tables(folder, tables) -> str:
-    for name, schema in SCHEMAS.items():
+    for name, schema in odd_rows.SCHEMAS.items():
         struct = StructType.fromDDL(schema)
         records = [dict(zip(struct.names, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(

@@ -2,6 +2,12 @@
 
 import random
 
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
+}
+
 STOP_WORDS = "the of and to in is that for with was".split()
 
 
@@ -60,7 +66,7 @@ TEXTS = [
 ]
 
 DOCUMENTS = [
-    *[(n, text, "en", f"src{n % 3}", text and len(text)) for n, text in enumerate(TEXTS)],
+    *[(n, text, "en", f"src{n % 3}", len(text or "")) for n, text in enumerate(TEXTS)],
     *[(100, prose(8), "en", "src0", len(prose(8)))] * 3,
     (100, prose(9), None, None, None),
     (None, prose(10), "xx", "", -1),

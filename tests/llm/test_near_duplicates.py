@@ -84,7 +84,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(frame):
         (8, "", "f"),
     ]
     going = [(1, prose(1), "a"), (2, edited(prose(1), 0), "x"), (None, prose(2), "y"), staying[3]]
-    kept = drop_near_duplicates(frame("doc_id long, text string, text_key string", *going, *staying))
+    docs = frame("doc_id long, text string, text_key string", *going, *staying)
+    kept = drop_near_duplicates(docs)
     assert kept.columns == ["doc_id", "text", "text_key"]
     assert_rows(kept, staying)
 

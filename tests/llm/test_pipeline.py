@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from millrace.llm.tables import SCHEMAS
 from millrace.sources.workspace import materialize
 from tests.compare import assert_rows, rows_of
-from tests.llm.odd_rows import edited, prose
+from tests.llm.odd_rows import SCHEMAS, edited, prose
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, frame, odd_corpus):

@@ -18,6 +18,8 @@ from millrace.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from tests.brute_force import read_table
 from tests.compare import assert_rows, plan_of, rows_of
 
+PLAIN_KINDS = ("assign", "access", "hex")
+
 noise = random.Random(3).randbytes
 
 
@@ -36,8 +38,8 @@ def b64(data: bytes) -> str:
 
 
 def pem(data: bytes, line_end: str = "\n") -> str:
-    lines = ["-----BEGIN PRIVATE KEY-----", *textwrap.wrap(b64(data), 64), "-----END PRIVATE KEY-----"]
-    return line_end.join(lines)
+    lines = textwrap.wrap(b64(data), 64)
+    return line_end.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
 
 
 def dotted(header: object, *parts: bytes) -> str:
@@ -56,7 +58,9 @@ KEYS = {
     "sec1": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA1, noise(68))),
     "pkcs12": der(0x30, der(2, b"\3"), algorithm("2a864886f70d010701"), der(0x30, noise(90))),
     "encrypted_pkcs8": der(0x30, algorithm("2a864886f70d01050d"), der(4, noise(80))),
-    "openssh": b"openssh-key-v1\0" + ssh(b"none", b"none", b"") + b"\0\0\0\1" + ssh(b"a", noise(99)),
+    "openssh": b"".join(
+        [b"openssh-key-v1\0", ssh(b"none", b"none", b""), b"\0\0\0\1", ssh(b"public", noise(99))]
+    ),
 }
 SIGNED = dotted({"alg": "HS256"}, b'{"sub": "nobody"}', noise(32))
 
@@ -67,7 +71,8 @@ def confirmed(text: str) -> list[tuple[str, str, str]]:
 
 
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
-    names = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in "password|passwd|secret|token|api_?key")
+    names = "password|passwd|secret|token|api_?key"
+    names = "".join(f"[{char}{char.upper()}]" if char.isalpha() else char for char in names)
     patterns = [
         (rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
         ("AKIA[A-Z0-9]+", 0, 20),
@@ -85,9 +90,10 @@ def test_findings_match_the_plain_patterns(spark, corpus):
     expected = []
     for doc in read_table(corpus, "documents"):
         spans = plain_spans(doc["text"] or "")
-        listed = ",".join(f"{['assign', 'access', 'hex'][k]}:{a}:{b}" for a, k, b in spans)
+        listed = ",".join(f"{PLAIN_KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
         counts = [sum(span[1] == kind for span in spans) for kind in range(3)]
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc["doc_id"], *counts, digest, listed))
     findings = queries.secret_findings(spark, corpus)
     assert_rows(findings, expected)
     assert "Exchange" not in plan_of(findings)
@@ -98,15 +104,15 @@ def test_plain_patterns_on_random_splices():
     pieces = ["token", "API_key", "=", ": ", '"', "AKIA", "ABCD1234", "0123abcdef01", " ", "é", "."]
     for _ in range(3_000):
         text = "".join(draw.choices(pieces, k=25))
-        found = [(s.start, ("assign", "access", "hex").index(s.kind), s.end) for s in find_secrets(text)]
+        found = [(at, PLAIN_KINDS.index(kind), end) for kind, at, end, _ in find_secrets(text)]
         assert found == plain_spans(text)
 
 
 @pytest.mark.parametrize("structure", KEYS)
 def test_keys_are_confirmed_in_every_encoding_but_not_when_a_length_is_wrong(structure):
     key = KEYS[structure]
-    spellings = [b64(key), key.hex(), key.hex().upper(), pem(key), pem(key, "\\n"), pem(key, "\r\n  ")]
-    for written in [*spellings, "\n".join(textwrap.wrap(b64(key), 64))]:
+    bare = [b64(key), "\n".join(textwrap.wrap(b64(key), 64)), key.hex(), key.hex().upper()]
+    for written in [*bare, pem(key), pem(key, "\\n"), pem(key, "\r\n  ")]:
         assert confirmed(f"é see {written} and more") == [("private_key", structure, written)]
     wrapped = b64(pem(key).encode())
     assert confirmed(f"data: {wrapped}") == [("encoded", structure, wrapped)]
@@ -142,5 +148,6 @@ def test_redaction_leaves_no_secret_and_keeps_the_rest(frame):
     text = f"a token={'ab' * 20} b\n{pem(KEYS['sec1'])}\nc {SIGNED}"
     docs = frame("text string, secrets int", (text, 1), (None, 2), ("", 3))
     redacted = redact_secrets(docs)
-    assert_rows(redacted, [("a [assign] b\n[private_key]\nc [signed_token]", 1), (None, 2), ("", 3)])
+    without = "a [assign] b\n[private_key]\nc [signed_token]"
+    assert_rows(redacted, [(without, 1), (None, 2), ("", 3)])
     assert rows_of(scan_secrets(redacted).select("secrets")) == [((),)] * 3

@@ -28,7 +28,7 @@ def unigram_model(scores: dict[str, float]) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text: str, score: float, kind: int) -> bytes:
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
     pieces = [piece("<unk>", 0, UNKNOWN), *[piece(f"<0x{n:02X}>", 0, BYTE) for n in range(256)]]
     pieces += [piece(text, score, NORMAL) for text, score in scores.items()]

@@ -54,7 +54,7 @@ def test_the_model_is_accurate_on_held_out_urls(frame):
 
 
 def test_trees_learn_an_interaction_whatever_the_partitioning(spark):
-    grid = spark.range(400).selectExpr("id % 20 AS x", "id DIV 20 AS y", "x > 5 = (y > 12) AS label")
+    grid = spark.range(400).selectExpr("id % 20 x", "id DIV 20 y", "(x > 5) = (y > 12) AS label")
     model = fit_trees(grid, ["x", "y"], "label", trees=2, depth=2)
     assert grid.where((model.probability() > 0.5) != F.col("label")).isEmpty()
     assert fit_trees(grid.repartition(7), ["x", "y"], "label", trees=2, depth=2) == model
