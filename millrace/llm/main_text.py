@@ -15,7 +15,7 @@ from millrace.llm.wrappers import PROSE_TAGS, SLOT, Node
 TEXT_CONTAINERS = PROSE_TAGS | set("caption details section summary table td th tr".split())
 
 # How much the text of a container counts, by what it or an ancestor announces.
-ROLE_WEIGHTS = {ARTICLE: 25.0, MAIN: 5.0, "": 1.0}
+ROLE_WEIGHTS = {ARTICLE: 25.0, MAIN: 5.0}
 DOUBTFUL_TAGS = {"form": 0.05, "header": 0.05}
 
 # A slot that is linked to more than this share of its text is a menu.
@@ -69,7 +69,7 @@ def _own_chars(node: Node) -> float:
 def _candidates(path: Path, weight: float, doubt: float) -> Iterator[tuple[float, Path]]:
     """Every container outside chrome, scored by its usual amount of text."""
     node = path[-1]
-    weight = max(weight, ROLE_WEIGHTS[node.element.role])
+    weight = max(weight, ROLE_WEIGHTS.get(node.element.role, 1.0))
     doubt = 1.0 if node.element.role else min(doubt, DOUBTFUL_TAGS.get(node.element.tag, 1.0))
     if node.element.tag not in PROSE_TAGS:
         yield weight * doubt * _own_chars(node) / node.evidence.occurrences, path
