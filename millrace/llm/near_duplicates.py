@@ -5,12 +5,13 @@
    member as *pivot*, and the buckets of one pivot together form a *neighbourhood*.
 3. A neighbourhood is verified on full shingle sets in blocks of bounded size, each with a copy of
    the pivot. A block returns one link per member at most, never its pairs.
-4. In a neighbourhood of several blocks, members that did not reach the pivot are compared with all
-   the others, unless they have too many shingles of their own to be similar to anything.
-5. The links are joined into connected components.
+4. The links are joined into connected components.
+5. A neighbourhood of several blocks may still hide links between components. A text is ruled out
+   if too many of its shingles occur in no other component; the rest are compared block by block.
 
-So every two texts that share a band end up compared or already connected, whatever the size of the
-bucket, while a mass of near copies or a passage common to many texts costs linear work.
+So every two texts that share a band end up compared, connected or proven dissimilar, whatever the
+size of the bucket. Masses of near copies and passages common to many texts cost linear work. Only a
+crowd of texts that all fall just short of the threshold costs more, and that is spread over tasks.
 """
 
 import math
@@ -144,9 +145,8 @@ def _group_texts(
     bodies = docs.select(text_key(text).alias("text_key"), F.col(text).cast("binary").alias("text"))
     hot = find_hot_keys(rows, ["text_key"])
     suspects = _partitioned_join(bodies, _neighbourhoods(nodes), "text_key", hot).drop("text_key")
-    links = _verified_links(materialize(suspects.dropDuplicates(["node"]), "texts"), similarity)
+    stars = _components(materialize(suspects.dropDuplicates(["node"]), "texts"), similarity)
 
-    stars = connected_components(links, "node", "linked_to")
     roots = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
     grouped = (
         nodes.join(roots, "node", "left")
@@ -198,8 +198,8 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return materialize(homes.join(nodes.select("node", "text_key", "n_shingles"), "node"), "homes")
 
 
-def _verified_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from ``node`` to ``linked_to`` that connect all that is similar in a neighbourhood."""
+def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify all neighbourhoods, and pair each ``node`` that is no ``root`` with its root."""
     members = texts.select("node", "n_shingles", "text", F.explode("pivots").alias("pivot"))
     sizes = members.groupBy("pivot").agg(similarity.blocks_needed(F.lit(True)).alias("blocks"))
     crowded = materialize(sizes.where("blocks > 1"), "crowded")
@@ -208,45 +208,49 @@ def _verified_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     own_block = F.array(F.pmod(F.xxhash64("node"), blocks))
     tiles = F.when(F.col("node") == F.col("pivot"), _below(blocks)).otherwise(own_block)
     placed = lookup_join(members, crowded, ["pivot"]).withColumn("tile", F.explode(tiles))
-    links = materialize(_links_within_tiles(placed, similarity), "links")
+    stars = connected_components(_links_within_tiles(placed, similarity), "node", "root")
     if crowded.isEmpty():
-        return links
-    crowd = lookup_join(members, crowded, ["pivot"], "left_semi")
-    return links.unionByName(_links_across_blocks(crowd, links, similarity))
+        return stars
+    crowd = lookup_join(members, crowded, ["pivot"], "left_semi").join(stars, "node", "left")
+    crowd = materialize(crowd.withColumn("root", F.coalesce("root", "node")), "crowd")
+    bridges = materialize(_links_across_blocks(crowd, similarity), "links")
+    if bridges.isEmpty():
+        return stars
+    return connected_components(stars.unionByName(bridges), "node", "root")
 
 
-def _links_across_blocks(crowd: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the members that did not reach their pivot with every other member.
+def _links_across_blocks(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between components, as pairs of their roots, that the first blocks kept apart.
 
-    They are dealt into the first blocks, and those that did into the rest. A tile pairs one of the
-    first blocks with itself or a later one, so members that are known to be connected are not
-    brought together again.
+    Members outside the pivot's component are dealt into the first blocks, and those inside it into
+    the rest. A tile pairs one of the first blocks with itself or a later one, so the pivot's
+    component is not compared with itself again.
     """
-    settled = links.where(F.col("linked_to") == F.col("pivot")).select("pivot", "node", "linked_to")
-    crowd = (
-        crowd.join(_loners(crowd.dropDuplicates(["node"]), similarity), "node", "left_anti")
-        .join(settled, ["pivot", "node"], "left")
-        .withColumn("open", F.col("linked_to").isNull() & (F.col("node") != F.col("pivot")))
+    mixed = crowd.groupBy("pivot").agg(
+        F.max(F.when(F.col("node") == F.col("pivot"), F.col("root"))).alias("main"),
+        (F.min("root") < F.max("root")).alias("is_mixed"),
     )
-    crowd = materialize(crowd, "crowd")
+    crowd = lookup_join(crowd, materialize(mixed.where("is_mixed"), "mixed"), ["pivot"], "inner")
+    crowd = crowd.join(_reaching_out(crowd.dropDuplicates(["node"]), similarity), "node")
+    crowd = materialize(crowd.withColumn("outside", F.col("root") != F.col("main")), "crowd")
     sizes = crowd.groupBy("pivot").agg(
-        similarity.blocks_needed(F.col("open")).alias("open_blocks"),
-        similarity.blocks_needed(~F.col("open")).alias("settled_blocks"),
+        similarity.blocks_needed(F.col("outside")).alias("outer_blocks"),
+        similarity.blocks_needed(~F.col("outside")).alias("inner_blocks"),
     )
-    unfinished = materialize(sizes.where("open_blocks > 0"), "crowded")
-    first, rest, hashed = F.col("open_blocks"), F.col("settled_blocks"), F.xxhash64("node")
-    own = F.when(F.col("open"), F.pmod(hashed, first)).otherwise(first + F.pmod(hashed, rest))
-    partners = _below(F.when(F.col("open"), first + rest).otherwise(first))
+    unfinished = materialize(sizes.where("outer_blocks > 0"), "crowded")
+    first, rest, hashed = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node")
+    own = F.when(F.col("outside"), F.pmod(hashed, first)).otherwise(first + F.pmod(hashed, rest))
+    partners = _below(F.when(F.col("outside"), first + rest).otherwise(first))
     placed = (
         lookup_join(crowd, unfinished, ["pivot"], "inner")
         .withColumn("partner", F.explode(partners))
         .withColumn("tile", F.least(own, "partner") * (first + rest) + F.greatest(own, "partner"))
     )
-    return _links_within_tiles(placed, similarity)
+    return _links_within_tiles(placed.withColumn("node", F.col("root")), similarity)
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share too few shingles with all of ``texts`` to be linked with one of them."""
+def _reaching_out(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share enough shingles with other components to be linked with one of them."""
     width, threshold = similarity.shingle_words, similarity.exact_threshold
 
     @F.arrow_udf("array<long>")
@@ -254,30 +258,28 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sets = [shingle_set(body.as_py(), width).view(np.int64) for body in bodies]
         return pa.array(sets, pa.list_(pa.int64()))
 
-    holders = texts.select("node", F.explode(shingles("text")).alias("shingle")).groupBy("shingle")
-    unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-    counts = unshared.groupBy("node").count().join(texts.select("node", "n_shingles"), "node")
-    shared = F.col("n_shingles") - F.col("count")
-    too_few = shared * threshold.denominator < F.col("n_shingles") * threshold.numerator
-    return materialize(counts.where(too_few).select("node"), "loners")
+    sets = texts.select("node", "root", "n_shingles", shingles("text").alias("hash"))
+    held = materialize(sets, "sets").withColumn("hash", F.explode("hash"))
+    common = held.groupBy("hash").agg((F.min("root") < F.max("root")).alias("is_common"))
+    common = materialize(common.where("is_common").select("hash"), "common")
+    counts = lookup_join(held, common, ["hash"], "left_semi").groupBy("node", "n_shingles").count()
+    needed = F.col("n_shingles") * threshold.numerator
+    return counts.where(F.col("count") * threshold.denominator >= needed).select("node")
 
 
 def _links_within_tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link each member of a tile to the pivot if it reaches it, or else to its group's first."""
+    """Link each ``node`` of a tile to the smallest one that it reaches there, as its ``root``."""
     width, threshold = similarity.shingle_words, similarity.exact_threshold
 
     def verify(tile: pa.Table) -> pa.Table:
-        nodes, pivots = tile["node"].to_numpy(), tile["pivot"].to_numpy()
-        order = np.lexsort((nodes, nodes != pivots))
-        nodes, bodies = nodes[order], tile["text"].to_pylist()
-        firsts = nodes[linked_groups([shingle_set(bodies[at], width) for at in order], threshold)]
-        linked = firsts != nodes
-        return pa.table(
-            {"pivot": pivots[linked], "node": nodes[linked], "linked_to": firsts[linked]}
-        )
+        tile = tile.sort_by("node")
+        nodes = tile["node"].to_numpy()
+        sets = [shingle_set(body, width) for body in tile["text"].to_pylist()]
+        roots = nodes[linked_groups(sets, threshold)]
+        return pa.table({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
     tiles = placed.select("pivot", "tile", "node", "text").groupBy("pivot", "tile")
-    return tiles.applyInArrow(verify, "pivot long, node long, linked_to long")
+    return tiles.applyInArrow(verify, "node long, root long")
 
 
 def _below(count: Column) -> Column:

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from millrace.llm import queries, queries_sql, sketches
+from millrace.llm import near_duplicates, queries, queries_sql, sketches
 from millrace.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.odd_rows import edited, prose
@@ -73,6 +73,38 @@ def test_crowded_buckets_lose_no_link(frame, no_broadcast):
     assert_rows(groups.select("doc_id", "component_id"), enumerate(expected))
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of texts that each round of verification is given."""
+    verify, counts = near_duplicates._links_within_tiles, []
+
+    def counting(placed, similarity):
+        counts.append(placed.count())
+        return verify(placed, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_links_within_tiles", counting)
+    return counts
+
+
+def test_links_that_the_first_blocks_keep_apart_are_found(frame, compared):
+    # One band of one value puts nearly all texts with this passage into the same bucket.
+    originals = [f"{prose(1, 170)} {prose(100 + n, 30)}" for n in range(30)]
+    texts = [*originals, *(edited(text, 199) for text in originals)]
+    similarity = Similarity(bands=1, miss_rate=0.21, block_texts=4)
+    groups = near_duplicate_groups(frame("doc_id long, text string", *enumerate(texts)), similarity)
+    assert_rows(groups.select("doc_id", "component_id"), [(n, n % 30) for n in range(60)])
+    assert compared[1] > 0
+
+
+def test_pairs_that_only_quote_one_passage_are_not_compared_with_each_other(frame, compared):
+    originals = [f"{prose(1, 140)} {prose(100 + n, 60)}" for n in range(100)]
+    texts = [*originals, *(edited(text, 170) for text in originals)]
+    docs = frame("doc_id long, text string", *enumerate(texts))
+    groups = near_duplicate_groups(docs, Similarity(block_texts=8))
+    assert_rows(groups.select("doc_id", "component_id"), [(n, n % 100) for n in range(200)])
+    assert compared[1] <= 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(frame):
     staying = [
         (1, prose(1), "a"),
