@@ -15,6 +15,11 @@ PKCS7_DATA = bytes.fromhex("2a864886f70d010701")
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP packet tags of secret keys and subkeys, and the versions they come in (RFC 9580).
+SECRET_KEY_PACKETS = (5, 7)
+KEY_VERSIONS = (3, 4, 5, 6)
+USER_ID_PACKET, SIGNATURE_PACKET = 13, 2
+
 # The bytes that a signature may have under each token algorithm (RFC 7518 and RFC 8037).
 SIGNATURE_BYTES = {
     "HS256": [32],
@@ -43,7 +48,7 @@ def private_key_format(data: bytes) -> str | None:
     try:
         if data.startswith(OPENSSH_MAGIC):
             return _openssh_format(data[len(OPENSSH_MAGIC) :])
-        return _der_format(data)
+        return _openpgp_format(data) if data[0] & 0x80 else _der_format(data)
     except (ValueError, IndexError):
         return None
 
@@ -122,3 +127,27 @@ def _openssh_format(data: bytes) -> str | None:
         at = after_string(at)
     # Authenticated ciphers put a 16-byte tag behind the private section.
     return "openssh" if keys and len(data) - at in (0, 16) else None
+
+
+def _openpgp_format(data: bytes) -> str | None:
+    """Packets that exactly fill ``data``: a secret key, and later its user id or signature."""
+    packets, at = [], 0
+    while at < len(data):
+        head, first = data[at], data[at + 1]
+        if head < 0x80:
+            return None
+        if head < 0xC0:
+            tag, digits = head >> 2 & 15, 1 << (head & 3)
+            length = int.from_bytes(data[at + 1 : at + 1 + digits])
+        elif first < 192:
+            tag, digits, length = head & 63, 1, first
+        elif first < 224:
+            tag, digits, length = head & 63, 2, (first - 192 << 8) + data[at + 2] + 192
+        else:
+            tag, digits, length = head & 63, 5, int.from_bytes(data[at + 2 : at + 6])
+        packets.append((tag, data[at + 1 + digits]))
+        at += 1 + digits + length
+    (tag, version), *others = packets
+    is_bound = any(other in (USER_ID_PACKET, SIGNATURE_PACKET) for other, _ in others)
+    is_secret = tag in SECRET_KEY_PACKETS and version in KEY_VERSIONS
+    return "openpgp" if at == len(data) and is_secret and is_bound else None

@@ -35,9 +35,9 @@ ENCODED = re.compile("[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX_BYTES = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2})++)")
 DOTTED = re.compile(r"(?<![\w-])e[wy][\w-]{10,}+(?:\.[\w-]*+){2,4}", re.ASCII)
 # Lines of base64, broken by white space or by the escaped line ends of a JSON string.
-NEXT_LINE = re.compile(r"(?:\s|\\[rn])++([A-Za-z0-9+/]++={0,2}|={1,2})")
+NEXT_LINE = re.compile(r"(?:\s|\\[rn])++([A-Za-z0-9+/]++={0,2}|={1,2}+(?![A-Za-z0-9+/]))")
 ARMOUR_START = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----(?:\s|\\[rn])*+\Z")
-ARMOUR_END = re.compile(r"(?:\s|\\[rn])*+-----END [A-Z0-9 ]{1,40}-----")
+ARMOUR_END = re.compile(r"(?:\s|\\[rn]|=[A-Za-z0-9+/]{4})*+-----END [A-Z0-9 ]{1,40}-----")
 MAX_ARMOUR_LENGTH = 120
 BASIC_LOGIN = re.compile("Basic ([A-Za-z0-9+/]{8,}={0,2})")
 USER_AND_PASSWORD = re.compile(rb"[\w.@-]+:[!-~]+")

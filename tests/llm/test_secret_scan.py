@@ -61,6 +61,7 @@ KEYS = {
     "openssh": b"".join(
         [b"openssh-key-v1\0", ssh(b"none", b"none", b""), b"\0\0\0\1", ssh(b"public", noise(99))]
     ),
+    "openpgp": b"".join([b"\xc5\xc0\x09\4", noise(200), b"\xb4\6nobody", b"\xc2\x40", noise(64)]),
 }
 SIGNED = dotted({"alg": "HS256"}, b'{"sub": "nobody"}', noise(32))
 
