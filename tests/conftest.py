@@ -25,6 +25,8 @@ def spark():
         "spark.driver.memory": "4g",
         # Tests run much generated code once, on which the optimizing compiler only wastes time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        # They also write many tiny files, each of which would get a checksum file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = get_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

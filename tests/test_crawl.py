@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.html import Selector, resolve_link, select_elements
 from millrace.jobs.crawl import export_categories, pages_to_products
-from millrace.plans.crawl import extract_fields
+from millrace.plans.crawl import extract_fields, extract_listing_articles
 from millrace.queries import crawl
-from millrace.queries.inputs import RUN_TIME, TODAY, table
+from millrace.queries.inputs import RUN_TIME, SCHEMAS, TODAY, table
 from tests import brute_force
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -83,6 +83,12 @@ def test_refetch_list(spark, data_dir, pages):
     assert_rows(crawl.crawl_refetch_list(spark, data_dir), expected)
 
 
+def test_a_repeated_key_in_one_result_does_not_empty_its_page(frame):
+    body = '{"results": [{"article": "old", "article": "1"}, {"article": "2", "x": 1, "x": 2}]}'
+    pages = frame(SCHEMAS["shop_pages"], (1, "api", "", "rings", 1, RUN_TIME, 200, body))
+    assert rows_of(extract_listing_articles(pages, "").select("article")) == [("1",), ("2",)]
+
+
 def test_category_scrape(spark, data_dir, pages):
     expected = [(*place, *list(product.values())[1:]) for *place, product in scraped(pages)]
     assert_rows(crawl.category_scrape_export(spark, data_dir), expected)
