@@ -1,15 +1,15 @@
 """From raw documents to training shards.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns they were given, so any stage can be run alone. Empty
-input gives empty output; the operators' docstrings say what happens to nulls and repeated rows.
+tables. All but the last return the columns they were given, whatever their names, so any stage can
+be run alone. Texts of any length are processed whole, and empty input gives empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.decontamination import compile_benchmark, remove_overlap
-from millrace.llm.frames import unpack
+from millrace.llm.frames import private_name, unpack
 from millrace.llm.mixing import mix_sources, source_rates
 from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.quality import judge_quality
@@ -24,28 +24,51 @@ def _packed(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality rule. Null and empty texts go."""
+    """Keep the documents that pass every quality rule.
+
+    Null and empty texts go. A null language skips the stop-word rule, a value on a threshold
+    passes, and repeated rows share their fate.
+    """
     return unpack(judge_quality(_packed(docs, "text", "lang"), lang="lang").where("kept"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by five-word shingles at a similarity of 0.8."""
+    """Keep one document of each group linked by five-word shingles at a similarity of 0.8 or more.
+
+    The smallest id stays, and only once if its row is repeated; a null id counts as the largest.
+    Null and wordless texts are in no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out, and drop the documents that are mostly such passages."""
+    """Cut benchmark passages out, and drop the documents that are more than half such passages.
+
+    A document that was cut gets its new ``n_chars``. All others stay exactly as they are, null and
+    empty ones included, and repeated rows share their fate.
+    """
     benchmark = compile_benchmark(table(spark, sf_dir, "benchmark"))
-    return remove_overlap(docs, benchmark).withColumn("n_chars", F.length("text").cast("long"))
+    length, before = F.length("text"), private_name()
+    cut = remove_overlap(docs.withColumn(before, length), benchmark)
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).drop(before)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until each source's share follows the square root of its size."""
+    """Repeat and thin documents until each source's share follows the square root of its size.
+
+    Copies keep their id. Null is a source like any other, a null text weighs as an empty one, and
+    repeated rows are each copied equally often.
+    """
     return mix_sources(docs, source_rates(docs), annotate=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's shard. Within a shard, documents keep the order of the mix."""
+    """Add each document's shard. Within a shard, documents keep the order of the mix.
+
+    Rows with one id, null included, share a shard if they fit in one. A null text takes no room,
+    and a text above the limit gets a shard of its own.
+    """
     return shard_rows(docs).rows
 
 

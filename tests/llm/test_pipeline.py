@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from millrace.sources.workspace import materialize
 from tests.compare import assert_rows, rows_of
-from tests.llm.odd_rows import SCHEMAS, edited, prose
+from tests.llm.odd_rows import DOCUMENTS, SCHEMAS, edited, prose
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, frame, odd_corpus):
@@ -40,10 +40,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, frame, odd_corpus):
     assert_rows(after["sharding"].select(*given.columns), after["mixing"])
 
 
+def test_later_stages_take_the_rows_that_the_first_would_drop(spark, frame, odd_corpus):
+    blank = [(None, None, None, None, None)] * 20 + [(1, "", "en", "a", 7)] * 20
+    docs, stages = frame(SCHEMAS["documents"], *blank), dict(corpus_pipeline.STAGES)
+    for name in ("near_duplicates", "decontamination", "sharding"):
+        assert_rows(stages[name](spark, docs, odd_corpus).select(*docs.columns), blank)
+    mixed = rows_of(stages["mixing"](spark, docs, odd_corpus))
+    assert mixed and all(row in blank and mixed.count(row) % 20 == 0 for row in mixed)
+
+
 @pytest.mark.parametrize("tables", ["odd_corpus", "empty_corpus"])
 def test_the_whole_run_on_odd_and_absent_rows(spark, request, tables):
     sharded = corpus_pipeline.run(spark, request.getfixturevalue(tables))
     assert sharded.columns[:6] == ["doc_id", "text", "lang", "source", "n_chars", "shard_id"]
     rows = sharded.collect()
     assert bool(rows) == (tables == "odd_corpus")
-    assert all(row.n_chars == len(row.text) and row.shard_id == 1 for row in rows)
+    assert all(row[:5] in DOCUMENTS or row.n_chars == len(row.text) for row in rows)
+    assert {row.shard_id for row in rows} <= {1}
