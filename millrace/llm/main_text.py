@@ -18,6 +18,9 @@ TEXT_CONTAINERS = PROSE_TAGS | set("caption details section summary table td th
 ROLE_WEIGHTS = {ARTICLE: 25.0, MAIN: 5.0}
 DOUBTFUL_TAGS = {"form": 0.05, "header": 0.05}
 
+# The further factor for each container on the way down that also holds the page's main heading.
+TITLE_WEIGHT = 2.0
+
 # A slot that is linked to more than this share of its text is a menu.
 MAX_LINK_SHARE = 0.8
 
@@ -29,7 +32,7 @@ Path = tuple[Node, ...]
 
 def article_blocks(page: Node) -> list[int]:
     """The numbers of the text blocks that make up a page's article, in page order."""
-    score, core = max(_candidates((page,), 1.0, 1.0), key=lambda found: found[0])
+    score, core = max(_candidates((page,)), key=lambda found: found[0])
     if not score:
         return []
     region = _region(core)
@@ -66,16 +69,25 @@ def _own_chars(node: Node) -> float:
     )
 
 
-def _candidates(path: Path, weight: float, doubt: float) -> Iterator[tuple[float, Path]]:
-    """Every container outside chrome, scored by its usual amount of text."""
+def _candidates(
+    path: Path, weight: float = 1.0, doubt: float = 1.0, nearness: float = 1.0
+) -> Iterator[tuple[float, Path]]:
+    """Every container outside chrome, scored by its usual amount of text.
+
+    Repeated containers of bare text are paragraphs and count together. Other repeats are records,
+    such as comments, and count one by one.
+    """
     node = path[-1]
     weight = max(weight, ROLE_WEIGHTS.get(node.element.role, 1.0))
     doubt = 1.0 if node.element.role else min(doubt, DOUBTFUL_TAGS.get(node.element.tag, 1.0))
     if node.element.tag not in PROSE_TAGS:
-        yield weight * doubt * _own_chars(node) / node.evidence.occurrences, path
+        nearness *= TITLE_WEIGHT if _has_title(node) else 1
+        are_paragraphs = node.repeated and node.outline() == {SLOT[:2]}
+        instances = path[-2 if are_paragraphs else -1].evidence.occurrences
+        yield weight * doubt * nearness * _own_chars(node) / instances, path
     for child in node.children:
         if child.children and (child.element.role != CHROME or _wraps_the_article(child)):
-            yield from _candidates((*path, child), weight, doubt)
+            yield from _candidates((*path, child), weight, doubt, nearness)
 
 
 def _wraps_the_article(chrome: Node) -> bool:
@@ -105,6 +117,9 @@ def _region(core: Path) -> Sequence[Node]:
         ]
         if node.repeated or len(kin) > 1 or node.element.tag == "section":
             return [n for n in parent.children if n in kin or n.element.tag in PROSE_TAGS]
+        # A parent with other containers is a row of a grid, and not a mere wrapping of the core.
+        if any(n is not node and n.element.tag not in PROSE_TAGS for n in parent.children):
+            break
     return [core[-1]]
 
 

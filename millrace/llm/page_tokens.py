@@ -34,9 +34,11 @@ CHROME_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
     disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply search share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    pagination popup promo recommended related replies reply responses search share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# These also count at the start of a compound, as in "commentlist".
+CHROME_STEM = re.compile("advert|comment(?!ar)|cookie|footer|navbar|newsletter|sidebar")
 # A class that starts like this describes its element's surroundings, as in "has-sidebar".
 MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 ARTICLE_NAMES = frozenset("article entry hentry post story".split())
@@ -113,7 +115,7 @@ def describe(tag: str, attributes: str) -> Tag:
         for word in NAME_WORD.findall(letters)
     )
     hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", ""))
-    if hidden or not CHROME_WORDS.isdisjoint(telling):
+    if hidden or any(word in CHROME_WORDS or CHROME_STEM.match(word) for word in telling):
         role = CHROME
     elif not role:
         role = ARTICLE if not ARTICLE_NAMES.isdisjoint(names) else MAIN if MAIN in names else ""

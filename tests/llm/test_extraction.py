@@ -36,6 +36,10 @@ SITES = {
         <div class=c>{legal}</div>""",
     "breaks": "<div id=l>{menu}</div><div id=r><h1>{title}</h1>{lines}</div><p>{legal}",
     "sections": """<div>{menu}</div><div><h1>{title}</h1>{sections}</div><div>{legal}</div>""",
+    "grid": """<div class=row>{menu}</div><div class=row><div class=col-8><h1>{title}</h1>
+        {paragraphs}</div><div class=col-4><p>{short}</div></div><div class=row><p>{legal}</div>""",
+    "replies": """<article><h1>{title}</h1><div class=text>{sections}</div></article>
+        <ol class=commentlist><li><article><p>{other}</article></ol>""",
 }
 
 
