@@ -1,24 +1,24 @@
 """Count unigram tokens, sharing the work between words that start alike.
 
-A unigram tokenizer (Kudo, 2018) cuts a word into the pieces whose scores have the largest sum. The
-best score of a prefix depends on nothing after it, so it can live in a trie: a new word walks down
-the prefixes that are known, scores only the rest, and leaves its token count at its last node. Each
-task keeps such a trie, of bounded size, over the texts it reads. Nothing is shuffled.
+Each task cuts its texts into pre-tokens, inserts the distinct ones of a batch into a trie, and sums
+their terminal counts per text. Nothing is shuffled, so a frequent word cannot make a task hot.
 """
 
+import itertools
 import math
 import os
 import re
-from array import array
-from collections import deque
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from millrace.llm.frames import with_fields
+from millrace.llm.unigram import PreTokenTrie, Vocabulary
 from millrace.sources import paths
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -28,12 +28,6 @@ MAX_MODEL_BYTES = 64 * 2**20
 PRE_TOKEN = re.compile("▁*[^▁]+|▁+")
 CROSSES_WORDS = re.compile("[^▁]▁")
 
-# SentencePiece scores a character that is no piece this far below the worst piece.
-UNKNOWN_PENALTY = 10.0
-
-# Longer prefixes are hardly ever shared. They are scored all the same, but not stored.
-MAX_STORED_DEPTH = 64
-
 
 def read_model(spark: SparkSession, path: str | None = None) -> bytes:
     """A SentencePiece model file, by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``."""
@@ -66,78 +60,15 @@ def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
     return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)}
 
 
-class PreTokenTrie(dict):
-    """The token count of any pre-token, worked out the first time that it is looked up.
-
-    Each node of the trie holds the score and the token count of its prefix's best segmentation. Of
-    equally good ones, that with the longer last piece wins. The dictionary itself holds the counts
-    of terminal nodes. Beyond ``max_nodes`` the trie starts afresh, which changes no count.
-    """
-
-    def __init__(self, scores: dict[str, float], byte_fallback: bool, max_nodes: int):
-        super().__init__()
-        # Ends of pieces are listed too, so that a search to the left knows when to stop.
-        tails = (piece[start:] for piece in scores for start in range(1, len(piece)))
-        self._pieces = dict.fromkeys(tails, -math.inf) | scores
-        self._unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._longest = max(map(len, scores), default=1)
-        self._byte_fallback, self._max_nodes = byte_fallback, max_nodes
-        self._start_afresh()
-
-    def _start_afresh(self) -> None:
-        self.clear()
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-    @property
-    def nodes(self) -> int:
-        """The number of prefixes that are stored, the empty one included."""
-        return len(self._scores)
-
-    def __missing__(self, word: str) -> int:
-        if self.nodes > self._max_nodes:
-            self._start_afresh()
-        children, scores, counts = self._children, self._scores, self._counts
-        node, behind = 0, deque([(0.0, 0)], self._longest)
-        for end, character in enumerate(word[:MAX_STORED_DEPTH], 1):
-            edge = node << 21 | ord(character)
-            if (node := children.get(edge)) is None:
-                node = children[edge] = len(scores)
-                score, count = self._forward(word, end, behind)
-                scores.append(score)
-                counts.append(count)
-            behind.appendleft((scores[node], counts[node]))
-        if len(word) <= MAX_STORED_DEPTH:
-            self[word] = counts[node]
-        for end in range(MAX_STORED_DEPTH + 1, len(word) + 1):
-            behind.appendleft(self._forward(word, end, behind))
-        return behind[0][1]
-
-    def _forward(self, word: str, end: int, behind: deque[tuple[float, int]]) -> tuple[float, int]:
-        """The best score and count of ``word[:end]``, given those of ever shorter prefixes."""
-        pieces, start, best, tokens = self._pieces, end, -math.inf, 0
-        for score, count in behind:
-            start -= 1
-            if (gain := pieces.get(word[start:end])) is None:
-                break
-            if score + gain >= best:
-                best, tokens = score + gain, count + 1
-        if pieces.get(word[end - 1], -math.inf) == -math.inf:
-            score, count = behind[0]
-            if score + self._unknown > best:
-                spelled = len(word[end - 1].encode()) if self._byte_fallback else 1
-                return score + self._unknown, count + spelled
-        return best, tokens
-
-
 def count_tokens(
-    docs: DataFrame, model: bytes, text: str = "text", max_nodes: int = 1_000_000
+    docs: DataFrame, model: bytes, text: str = "text", trie_words: int = 400_000
 ) -> DataFrame:
     """Add ``n_pre_tokens`` and ``n_tokens`` of each whole text, under a model from ``read_model``.
 
     The text is normalised as the model prescribes, and no start or end token is counted. A
     character outside the vocabulary counts once per UTF-8 byte if the model has byte pieces, and
-    once otherwise. A trie takes about 150 bytes per node.
+    once otherwise. A trie is built whenever ``trie_words`` distinct pre-tokens have gathered, which
+    bounds memory and changes no count.
 
     A null or empty text has no tokens. A count depends on its text alone, so repeated rows agree
     and an empty table gives an empty one. Input columns named like the added ones are replaced.
@@ -149,12 +80,10 @@ def count_tokens(
     @F.arrow_udf("n_pre_tokens long, n_tokens long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         normalize = SentencePieceProcessor(model_proto=shared.value[0]).normalize
-        tokens_of = PreTokenTrie(shared.value[1], has_bytes, max_nodes).__getitem__
+        pieces = Vocabulary(shared.value[1], has_bytes)
         for texts in batches:
-            counts = []
-            for body in texts:
-                words = PRE_TOKEN.findall(normalize((body.as_py() or b"").decode(errors="replace")))
-                counts.append((len(words), sum(map(tokens_of, words))))
+            bodies = (normalize((body.as_py() or b"").decode(errors="replace")) for body in texts)
+            counts = list(_counts(map(PRE_TOKEN.findall, bodies), pieces, trie_words))
             yield pa.array(counts, pa.struct({"n_pre_tokens": pa.int64(), "n_tokens": pa.int64()}))
 
     return with_fields(docs, count(F.col(text).cast("binary")))
@@ -167,3 +96,17 @@ def token_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum("n_tokens").alias("n_tokens"),
         F.try_divide(F.sum("n_tokens"), F.sum("n_pre_tokens")).alias("fertility"),
     )
+
+
+def _counts(
+    texts: Iterator[list[str]], vocabulary: Vocabulary, trie_words: int
+) -> Iterator[tuple[int, int]]:
+    """The numbers of pre-tokens and of tokens in each text."""
+    for first in texts:
+        numbers, numbered = defaultdict(itertools.count().__next__), []
+        for words in itertools.chain([first], texts):
+            numbered.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            if len(numbers) >= trie_words:
+                break
+        tokens = PreTokenTrie(list(numbers), vocabulary).terminal_counts
+        yield from ((len(words), int(tokens[words].sum())) for words in numbered)

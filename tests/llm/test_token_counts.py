@@ -7,13 +7,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from millrace.llm import queries
-from millrace.llm.token_counts import (
-    PreTokenTrie,
-    count_tokens,
-    piece_scores,
-    read_model,
-    token_totals,
-)
+from millrace.llm.token_counts import count_tokens, piece_scores, read_model, token_totals
+from millrace.llm.unigram import PreTokenTrie, Vocabulary
 from tests.brute_force import read_table
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -52,18 +47,26 @@ def vocabulary(spark):
     return SentencePieceProcessor(model_proto=read_model(spark))
 
 
-@pytest.mark.parametrize("max_nodes", [5, 10**6])
-def test_the_trie_finds_the_best_of_all_segmentations(max_nodes):
+def test_the_trie_finds_the_best_of_all_segmentations():
     draw = random.Random(2)
     words = ["".join(draw.choices("abc", k=draw.randint(1, 9))) for _ in range(500)]
     scores = {piece: -draw.uniform(1, 9) for piece in [*"abc", *(word[:4] for word in words[:30])]}
-    trie = PreTokenTrie(scores, False, max_nodes)
-    assert [trie[word] for word in words] == [max(segmentations(word, scores))[1] for word in words]
+    vocabulary, best = Vocabulary(scores, False), [max(segmentations(w, scores))[1] for w in words]
+    assert list(PreTokenTrie(words, vocabulary).terminal_counts) == best
+    assert list(map(vocabulary.count, words)) == best
 
 
-def test_shared_prefixes_are_stored_once():
-    trie = PreTokenTrie({"a": -1.5, "b": -1.5, "ab": -2.5}, True, 100)
-    assert [trie[word] for word in ("abab", "aba", "abb", "abé", "abab")] == [2, 2, 2, 3, 2]
+def test_ties_and_unknown_characters_count_alike_in_and_beyond_the_trie():
+    draw = random.Random(3)
+    vocabulary = Vocabulary({"a": -1, "b": -1, "ab": -2, "bab": -3, "aé": -20, "😀b": -2}, True)
+    words = ["".join(draw.choices("aabbé😀€", k=draw.randint(0, 80))) for _ in range(500)]
+    assert list(PreTokenTrie(words, vocabulary).terminal_counts) == [*map(vocabulary.count, words)]
+
+
+def test_shared_prefixes_are_scored_once():
+    vocabulary = Vocabulary({"a": -1.5, "b": -1.5, "ab": -2.5}, True)
+    trie = PreTokenTrie(["abab", "aba", "abb", "abé"], vocabulary)
+    assert list(trie.terminal_counts) == [2, 2, 2, 3]
     assert trie.nodes == len({"", "a", "ab", "aba", "abab", "abb", "abé"})
 
 
@@ -84,7 +87,7 @@ def test_counts_under_merge_ranks_are_close_to_the_vocabulary_s_own(spark, small
 def test_a_unigram_model_keeps_its_scores_and_clashing_columns_are_replaced(frame):
     model = unigram_model({"▁": -1.5, "a": -1.5, "aa": -3.25, "▁a": -2.5})
     docs = frame("body string, n_tokens string", ("aaa  a", "old"), (None, "old"))
-    counted = count_tokens(docs, model, text="body")
+    counted = count_tokens(docs.coalesce(1), model, text="body", trie_words=1)
     assert_rows(counted, [("aaa  a", 2, 5), (None, 0, 0)])
     with pytest.raises(ValueError, match="several words"):
         count_tokens(docs, unigram_model({"a▁a": -1.5}), text="body")
