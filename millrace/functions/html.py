@@ -40,6 +40,13 @@ BLOCK_TAGS = HEADING_TAGS | frozenset(
     ul""".split()
 )
 
+# The open elements that a start tag ends. "h1" stands for any heading.
+_ENDED_BY = (
+    {tag: ["p"] for tag in BLOCK_TAGS}
+    | {tag: ["p", tag] if tag in BLOCK_TAGS else [tag] for tag in SIBLING_TAGS}
+    | {tag: ["p", "h1"] for tag in ("p", *HEADING_TAGS)}
+)
+
 # Everything that is not text. Each kind may also end with the page, if that was cut off.
 _MARKUP = re.compile(
     r"""<(?:
@@ -117,8 +124,7 @@ class _Page:
 
     def _start(self, tag: str, at: int) -> None:
         is_block = tag in BLOCK_TAGS
-        ended = ["p"] * is_block + [tag] * (tag in SIBLING_TAGS)
-        for kind in ended + ["h1"] * (tag == "p" or tag in HEADING_TAGS):
+        for kind in _ENDED_BY.get(tag, ()):
             if (opened := self._open[kind]) and opened[-1:] >= self._containers[-1:]:
                 self._close(opened[-1], at)
         self.starts[tag].append(at)
