@@ -22,13 +22,16 @@ def inactive_users(
     Events may disagree about the registration. The earliest event decides, and among tied events
     the smallest known date. A user whose registration is unknown is never inactive.
     """
-    registration = F.col("user_info.registration_date")
-    # Both times are packed into one number, since ordering by a struct would sort all the events.
-    tie_break = F.coalesce(epoch_micros(registration), F.lit(2**63 - 1))
-    order = epoch_micros("event_time").cast("decimal(19,0)") * F.lit(Decimal(2**64)) + tie_break
-    users = events.groupBy("user_id").agg(
-        F.min_by(registration, order).alias("registration_date"),
-        F.max("event_time").alias("last_activity"),
+    claims = events.groupBy("user_id", "user_info.registration_date").agg(
+        F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
+    )
+    # Both times are packed into one number, since ordering by a struct would need a sort. That
+    # arithmetic is slow, so it runs once per user and claimed date, and not once per event.
+    tie_break = F.coalesce(epoch_micros("registration_date"), F.lit(2**63 - 1))
+    order = epoch_micros("first_seen").cast("decimal(19,0)") * F.lit(Decimal(2**64)) + tie_break
+    users = claims.groupBy("user_id").agg(
+        F.min_by("registration_date", order).alias("registration_date"),
+        F.max("last_seen").alias("last_activity"),
     )
     today = midnight(as_of)
     return users.where(
