@@ -8,7 +8,7 @@ markup announces narrow the choice, but none is needed.
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
-from millrace.llm.page_tokens import ARTICLE, CHROME, HEADINGS, MAIN
+from millrace.llm.page_tokens import ARTICLE, CHROME, HEADINGS, LEAD, MAIN
 from millrace.llm.wrappers import PROSE_TAGS, SLOT, Node
 
 # Containers whose bare text is part of an article that they stand in.
@@ -79,7 +79,8 @@ def _candidates(
     """
     node = path[-1]
     weight = max(weight, ROLE_WEIGHTS.get(node.element.role, 1.0))
-    doubt = 1.0 if node.element.role else min(doubt, DOUBTFUL_TAGS.get(node.element.tag, 1.0))
+    is_announced = node.element.role in ROLE_WEIGHTS
+    doubt = 1.0 if is_announced else min(doubt, DOUBTFUL_TAGS.get(node.element.tag, 1.0))
     if node.element.tag not in PROSE_TAGS:
         nearness *= TITLE_WEIGHT if _has_title(node) else 1
         are_paragraphs = node.repeated and node.outline() == {SLOT[:2]}
@@ -134,6 +135,8 @@ def _content(node: Node, core: Path, holders: frozenset[str], parent: str = "p")
         return
     if any(node.element == ancestor.element for ancestor in core):
         tag = "p" if node.element == core[-1].element or node.element.role == ARTICLE else tag
+    elif node.element.role == LEAD and tag in ("p", "div"):
+        tag, holders = "p", TEXT_CONTAINERS
     elif tag == "header":
         holders = HEADINGS
     elif tag == "form" or tag not in TEXT_CONTAINERS and _is_record_list(node):
@@ -144,7 +147,15 @@ def _content(node: Node, core: Path, holders: frozenset[str], parent: str = "p")
 
 def _is_record_list(node: Node) -> bool:
     """True for comments and teasers: nested articles, or repeated containers of several fields."""
-    return node.element.tag == ARTICLE or node.repeated and len(node.children) > 1
+    has_fields = node.repeated and len(node.children) > 1 and not _is_section(node)
+    return node.element.tag == ARTICLE or has_fields
+
+
+def _is_section(node: Node) -> bool:
+    """True for running text under a second-level heading that is no link."""
+    heading = node.children[0]
+    is_own = heading.element.tag == "h2" and not any(map(_is_menu, heading.children))
+    return is_own and all(child.element.tag in PROSE_TAGS for child in node.children)
 
 
 def _title_blocks(node: Node, in_header: bool = False) -> Iterator[int]:

@@ -6,17 +6,23 @@ from html import unescape
 from typing import NamedTuple
 
 # The role that an element's tag or attributes announce, if any.
-CHROME, ARTICLE, MAIN = "chrome", "article", "main"
+CHROME, ARTICLE, MAIN, LEAD = "chrome", "article", "main", "lead"
 
 BLOCK_TAGS = frozenset(
-    """address article aside blockquote button caption center dd details dialog dir div dl dt
-    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav
-    ol p pre section summary table td th tr ul""".split()
+    """address article aside blockquote caption center dd details dialog dir div dl dt fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
+    section summary table td th tr ul""".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LINE_BREAKS = frozenset(["br", "hr"])
-# Inline elements that count as blocks if they announce themselves as chrome.
-INLINE_CONTAINERS = frozenset("a ins label small span".split())
+VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
+SELF_CLOSING = ("/", " /", '"/', "'/")
+# Controls and players, which break the text of a paragraph without ending the paragraph.
+WIDGET_TAGS = frozenset("audio button canvas datalist object video".split())
+# Inline elements whose text is left out: always, if their names mark chrome, and if hidden.
+MUTE_TAGS = frozenset(["label", "svg"])
+INLINE_CONTAINERS = frozenset("a ins small span".split())
+INLINE_STYLES = frozenset("abbr b cite em font i mark s strong sub sup time u".split())
 
 # The open elements that a start tag ends, unless one of the second set was opened since.
 ENDS_SIBLING = {
@@ -28,7 +34,7 @@ ENDS_SIBLING = {
     "tr": ({"tr"}, {"table"}),
 }
 
-CHROME_TAGS = frozenset("aside button dialog footer menu nav".split())
+CHROME_TAGS = WIDGET_TAGS | frozenset("aside dialog footer menu nav".split())
 # Words of a class, id or role that mark menus, notices, adverts, sidebars and reader comments.
 CHROME_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
@@ -39,15 +45,17 @@ CHROME_WORDS = frozenset(
 )
 # These also count at the start of a compound, as in "commentlist".
 CHROME_STEM = re.compile("advert|comment(?!ar)|cookie|footer|navbar|newsletter|sidebar")
-# A class that starts like this describes its element's surroundings, as in "has-sidebar".
-MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+# Classes that describe an element's surroundings or state, as "has-sidebar" and "comments-open" do.
+MODIFIER = re.compile("^(?:category|has|no|tag|with)-|-(?:closed|disabled|enabled|open)$")
 ARTICLE_NAMES = frozenset("article entry hentry post story".split())
+# Names of the opening paragraph, which often stands apart from the others.
+LEAD_NAME = re.compile("(?:^|[-_])(?:abstract|dek|intro|lead|lede|standfirst|subtitle)$")
 
 # Comments, declarations, and elements without readable text match whole, even if they never end.
 MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)
+    r"""<(?:!--(?:-?>|.*?(?:-->|\Z))
          |[!?][^>]*+>?
-         |(script|style|title|textarea|select|noscript|template|svg|iframe)(?=[\s/>])
+         |(script|style|title|textarea|select|noscript|template|iframe)(?=[\s/>])
              [^>]*+(?:(?<=/)>|.*?(?:</\1\s*>|\Z))
          |(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -55,6 +63,7 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+FRAGMENT_LINK = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and no character has more than seven.
 OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
@@ -98,30 +107,44 @@ def page_tokens(html: str) -> list[Tag | Text | None]:
 
 
 def describe(tag: str, attributes: str) -> Tag:
-    """An element's name and role, from the text of its attributes."""
+    """An element's name and role, from the text of its attributes and from a custom tag."""
     role = CHROME if tag in CHROME_TAGS else tag if tag in (ARTICLE, MAIN) else ""
-    if not attributes:
+    custom = tag if "-" in tag else ""
+    if not (attributes or custom):
         return Tag(tag, "", role)
-    values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
+    values = _attribute_values(attributes)
     classes, own_id = values.get("class", "").split(), values.get("id", "")
-    names = [*classes, own_id, values.get("role", "")]
+    names = [*classes, *filter(None, [own_id, values.get("role"), custom])]
     # Generated names like "x3ad7" say nothing, and neither does the anchor of a heading.
     telling = (
         word.lower()
         for name in (classes if tag in HEADINGS else names)
-        if not name.startswith(MODIFIERS)
+        if not MODIFIER.search(name)
         for part in re.split("[-_]", name)
         if len(letters := part.rstrip("0123456789")) >= len(part) - 1 and letters.isalpha()
         for word in NAME_WORD.findall(letters)
     )
-    hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", ""))
-    if hidden or any(word in CHROME_WORDS or CHROME_STEM.match(word) for word in telling):
+    if _is_hidden(values) or any(word in CHROME_WORDS or CHROME_STEM.match(word) for word in telling):
         role = CHROME
     elif not role:
-        role = ARTICLE if not ARTICLE_NAMES.isdisjoint(names) else MAIN if MAIN in names else ""
+        role = _content_role(names)
     return Tag(tag, " ".join(sorted(classes)) or re.sub("[0-9]", "", own_id), role)
 
 
+def _content_role(names: list[str]) -> str:
+    if not ARTICLE_NAMES.isdisjoint(names):
+        return ARTICLE
+    return MAIN if MAIN in names else LEAD if any(map(LEAD_NAME.search, names)) else ""
+
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or HIDING_STYLE.search(values.get("style", "")) is not None
+
+
 class _Page:
     """The tokens so far, the open elements, and the text block that is being gathered."""
 
@@ -131,7 +154,7 @@ class _Page:
         self._open_counts: Counter[str] = Counter()
         self._depth = 0
         self._pieces: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._in_link, self._in_code = 0, False, False
         # The tag of the inline chrome that is open, and how often it is nested in itself.
         self._muted, self._muted_depth = "", 0
 
@@ -149,16 +172,22 @@ class _Page:
             self._open_element(describe(tag, attributes))
         elif tag in LINE_BREAKS:
             self._end_block()
+        elif tag in VOID_TAGS or attributes[-2:] in SELF_CLOSING:
+            return
         elif self._muted_depth:
             self._muted_depth += tag == self._muted
-        elif tag in INLINE_CONTAINERS:
-            plain_link = tag == "a" and "class" not in attributes
-            if not plain_link and describe(tag, attributes).role == CHROME:
-                self._muted, self._muted_depth = tag, 1
-            self._in_link |= tag == "a" and "href" in attributes.lower()
+        elif tag in WIDGET_TAGS or "-" in tag:
+            if (element := describe(tag, attributes)).role == CHROME:
+                self._open_element(element)
+        elif self._mutes(tag, attributes):
+            self._muted, self._muted_depth = tag, 1
+        else:
+            self._in_code |= tag == "code"
+            self._in_link |= tag == "a" and self._leads_away(attributes)
 
     def end(self, tag: str) -> None:
         self._in_link &= tag != "a"
+        self._in_code &= tag != "code"
         if self._muted_depth and tag == self._muted:
             self._muted_depth -= 1
         elif self._open_counts[tag]:
@@ -171,7 +200,7 @@ class _Page:
     def close_to(self, depth: int) -> None:
         """End the current block and all open elements but the outermost ``depth``."""
         self._end_block()
-        self._in_link, self._muted_depth = False, 0
+        self._in_link, self._in_code, self._muted_depth = False, False, 0
         while len(self._open) > depth:
             tag, has_token = self._open.pop()
             self._open_counts[tag] -= 1
@@ -179,6 +208,23 @@ class _Page:
                 self._depth -= 1
                 self.tokens.append(None)
 
+    def _mutes(self, tag: str, attributes: str) -> bool:
+        """Whether an inline element is left out. In source code, "comment" only names a colour."""
+        in_code = self._in_code or self._open_counts["pre"]
+        if tag == "a" and "class" not in attributes:
+            return False
+        if tag in INLINE_CONTAINERS and not in_code:
+            return describe(tag, attributes).role == CHROME
+        if tag in INLINE_CONTAINERS or tag in INLINE_STYLES:
+            return bool(attributes) and _is_hidden(_attribute_values(attributes))
+        return tag in MUTE_TAGS
+
+    def _leads_away(self, attributes: str) -> bool:
+        """Whether an ``a`` is a link, and not a heading's pointer to itself."""
+        in_heading = self._open and self._open[-1][0] in HEADINGS
+        is_anchor = in_heading and FRAGMENT_LINK.search(attributes)
+        return "href" in attributes.lower() and not is_anchor
+
     def _innermost(self, tags: set[str], reach: int) -> int | None:
         places = range(len(self._open) - 1, max(len(self._open) - reach, 0) - 1, -1)
         return next((at for at in places if self._open[at][0] in tags), None)

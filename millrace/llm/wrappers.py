@@ -7,6 +7,7 @@ patterns align in the same way, so a host's wrapper can be built in parts.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple, Self
 from zlib import crc32
 
@@ -118,8 +119,12 @@ def generalise(pattern: Node, sample: Node, same_pages: bool = False, grow: bool
     if pattern.element != sample.element:
         shared = set(pattern.element.name.split()) & set(sample.element.name.split())
         pattern.element = pattern.element._replace(name=" ".join(sorted(shared)))
-    merged, mismatched = [], False
-    for ours, theirs in align(pattern.children, sample.children):
+    if not (pattern.children or sample.children):
+        return
+    pairs, merged, mismatched = align(pattern.children, sample.children), [], False
+    for node in _inside_groups(pairs):
+        node.repeated = True
+    for ours, theirs in pairs:
         if ours and theirs:
             generalise(ours, theirs, same_pages, grow)
         else:
@@ -130,6 +135,8 @@ def generalise(pattern: Node, sample: Node, same_pages: bool = False, grow: bool
     pattern.children = merged
     if mismatched:
         _fold_repeats(pattern)
+    else:
+        _loosen_groups(merged)
 
 
 def adopt_evidence(page: Node, wrapper: Node) -> None:
@@ -242,6 +249,8 @@ def _fold_repeats(parent: Node) -> None:
     ]
     folded: list[Node] = []
     places: dict[tuple, int] = {}
+    # The places that have not joined a group yet, ascending, so that each joins only once.
+    single: list[int] = []
     for number, (node, shape) in enumerate(zip(parent.children, shapes)):
         at = places.get(shape)
         if at is not None and not (node.element.name or node.element.tag in PROSE_TAGS):
@@ -253,17 +262,36 @@ def _fold_repeats(parent: Node) -> None:
                 at = None
         if at is None:
             places[shape] = len(folded)
+            single.append(len(folded))
             folded.append(node)
             continue
         optional = folded[at].optional and node.optional
         generalise(folded[at], node, same_pages=True)
         folded[at].optional = optional
-        for member in folded[at:]:
-            member.repeated = True
-            member.optional |= len(folded) - at > 1
+        while single and single[-1] >= at:
+            folded[single.pop()].repeated = True
+    _loosen_groups(folded)
     parent.children = folded
 
 
+def _loosen_groups(siblings: Sequence[Node]) -> None:
+    """Make the members of a group of several optional, as a round of it may skip any of them."""
+    for left, right in pairwise(siblings):
+        if left.repeated and right.repeated:
+            left.optional = right.optional = True
+
+
+def _inside_groups(pairs: Sequence[tuple[Node | None, Node | None]]) -> list[Node]:
+    """The unpaired nodes of an alignment that fall between members of a group of the other side."""
+    inside = []
+    for side in (0, 1) if len(pairs) > 2 else ():
+        places = [at for at, pair in enumerate(pairs) if pair[side]]
+        for left, right in pairwise(places):
+            if pairs[left][side].repeated and pairs[right][side].repeated:
+                inside += [pair[1 - side] for pair in pairs[left + 1 : right]]
+    return inside
+
+
 def _both_data(earlier: Node, later: Node) -> bool:
     """Whether two unnamed neighbours can be items of one list, not a notice and an article."""
     if earlier.repeated or later.repeated:

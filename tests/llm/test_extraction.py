@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 
 import pytest
 
@@ -123,6 +124,15 @@ def test_a_wrapper_matches_all_its_pages_and_finds_their_articles(site, count):
         assert extract(page, wrapper) == article
 
 
+def test_a_wrapper_matches_its_pages_in_any_order_of_their_parts():
+    draw = random.Random(5)
+    parts = ["<p>a</p>", "<h2>b</h2>", "<pre>c</pre>", "<div class=d>e</div>", "<ul><li>f</ul>"]
+    for _ in range(1_000):
+        pages = ["".join(draw.choices(parts, k=draw.randint(1, 7))) for _ in range(3)]
+        expression = wrappers.as_regex(wrapper_of(pages))
+        assert all(re.fullmatch(expression, token_string(page)) for page in pages), pages
+
+
 def test_one_page_alone_cannot_tell_template_from_article():
     page, article = render("obfuscated", 0)
     assert extract(page) != article
@@ -156,6 +166,57 @@ def test_odd_markup(page, text):
     assert extract(page) == text
 
 
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        ("<h2><a href='#setup'>Setup</a></h2>", ["Setup"]),
+        ("<header><p class=standfirst>In brief<p>By nobody</header>", ["In brief"]),
+        ("<div class=story__lead>In brief</div>", ["In brief"]),
+        ("<pre>x = 1 <span class=hljs-comment># one</span></pre>", ["x = 1 # one"]),
+        ("<p>Type <code><span class=comment>#</span></code><span class=ad>no</span>", ["Type #"]),
+        ("<div class=s><h2>A</h2><p>b</div><div class=s><h2>C</h2><p>d</div>", list("AbCd")),
+        ("<!--><p>one<!---><p>two<!-- no -->", ["one", "two"]),
+        ("<p>an <svg/>icon<img hidden> and <svg><path d=x><p>more", ["an icon and", "more"]),
+        ("<video src='x'/><amp-ad /><p>a <price-tag>fair</price-tag> deal", ["a fair deal"]),
+    ],
+)
+def test_every_kind_of_article_text_stays(part, blocks):
+    page = f"<article><h1>Title</h1><p>{prose(1)}</p>{part}<p>End</article>"
+    assert extract(page).split("\n") == ["Title", prose(1), *blocks, "End"]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<video src=x><p>No video<p>here</video><canvas>none</canvas><object>none</object>",
+        "<svg><svg><text>inner</text></svg><text>outer</text></svg>",
+        "<p><b hidden>no</b><sup style='display: none'>no</sup>",
+        "<amp-ad>Buy</amp-ad><cookie-banner><p>Accept<p>all</cookie-banner>",
+        "<label>Email</label><input name=email>",
+        "<ul><li><a href=#a>First part</a><li><a href=#b>Second part</a></ul>",
+        "<div class=t><h2><a href=/a>Read on</a></h2><p>A teaser</div>" * 2,
+    ],
+)
+def test_other_text_inside_an_article_goes(part):
+    page = f"<article><h1>Title</h1><p>{prose(1)}</p>{part}<p>End</article>"
+    assert extract(page).split("\n") == ["Title", prose(1), "End"]
+
+
+def test_a_class_that_names_a_state_does_not_hide_the_article():
+    assert extract("<div class='post comments-open'><h1>Title</h1><p>Text") == "Title\nText"
+
+
+def test_long_repeated_groups_are_folded_in_linear_time():
+    def seconds(kinds: int) -> float:
+        tokens = page_tokens("".join(f"<div class=c{n % kinds}>x</div>" for n in range(12_000)))
+        start = time.process_time()
+        pattern, _ = wrappers.page_pattern(tokens)
+        assert [node.repeated and node.optional for node in pattern.children] == [True] * kinds
+        return time.process_time() - start
+
+    assert seconds(6_000) < 5 * seconds(2)
+
+
 def test_pages_of_many_hosts_with_one_hot_host(frame, no_broadcast):
     sizes = dict.fromkeys(SITES, 12) | {"obfuscated": 150}
     rendered = [(site, *render(site, n)) for site, size in sizes.items() for n in range(size)]
