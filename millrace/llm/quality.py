@@ -63,6 +63,7 @@ RULES = (
     Threshold("few_letters", "n_letterless_words", per="n_words", most=0.4, min_words=20),
     Threshold("capitals", "n_capital_words", per="n_words", most=0.5),
     Threshold("few_stop_words", "n_stop_words", per="n_words", least=0.02, min_words=50),
+    Threshold("stutter", "n_stutter_words", per="n_words", most=0.3),
     Threshold("repeated_lines", "n_dup_lines", per="n_lines", most=0.5),
     Threshold("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9, min_words=20),
     Threshold("ellipsis_lines", "n_ellipsis_lines", per="n_lines", most=0.5, min_words=20),
@@ -108,8 +109,9 @@ def judge_quality(
 def measure_text(text: Column, stop_words: Sequence[str], has_stop_words: Column) -> Column:
     """A struct of counts over one text. Words are split at ASCII white space, lines at ``\\n``.
 
-    Only lines with a word count. ``n_dup_lines`` are those equal to an earlier line, and
-    ``n_repeat_words`` the words inside a run of five that occurs twice or more.
+    Only lines with a word count. ``n_dup_lines`` are those equal to an earlier line,
+    ``n_repeat_words`` the words inside a run of five that occurs twice or more, and
+    ``n_stutter_words`` the words equal to the one before.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -118,12 +120,14 @@ def measure_text(text: Column, stop_words: Sequence[str], has_stop_words: Column
 
     def counts(words: Column, lines: Column) -> Column:
         stops = F.size(F.filter(words, lambda word: word.isin(*stop_words)))
+        stutter = F.filter(words, lambda word, at: word == F.get(words, at - 1))
         measures = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": let(_windows(words), _words_in_repeated),
+            "n_stutter_words": F.size(stutter),
             "n_stop_words": F.when(has_stop_words, stops),
             "n_letterless_words": F.regexp_count(text, F.lit(r"(?:^|\s)[^\s\p{L}]++(?!\S)")),
             "n_capital_words": F.regexp_count(text, F.lit(r"(?:^|\s)\p{Lu}{2,}+(?!\p{L})")),

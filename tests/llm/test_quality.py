@@ -29,6 +29,8 @@ def test_each_rule_names_the_text_that_breaks_it(frame):
         " ".join(f"{word} {place}" for place, word in enumerate(words)): ["few_letters"],
         prose(1).upper(): ["capitals"],
         content: ["few_stop_words"],
+        " ".join(f"{word} {word}" for word in words[:8]): ["stutter"],
+        f"{' '.join(words[:6])} very very very very": [],
         f"{prose(1)}\nMore\nMore\nMore\nMore": ["repeated_lines"],
         "\n".join(f" • {line}" for line in lines): ["bullet_lines"],
         "\n".join(f"{line}... \r" for line in lines): ["ellipsis_lines"],
