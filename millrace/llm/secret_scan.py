@@ -2,7 +2,8 @@
 
 Three plain patterns are always reported. Beyond them, any long run of base64 or hex is only a
 candidate: it is decoded, and reported if the bytes parse as a private key, a signed token or a
-login. So checksums, images and certificates are left alone. Texts are scanned where they lie.
+login, or are text that holds a credential. So checksums, images and certificates are left alone.
+Texts are scanned where they lie.
 """
 
 import re
@@ -98,15 +99,15 @@ def redact_secrets(docs: DataFrame, kinds: Sequence[str] = KINDS, text: str = "t
     return docs.withColumn(text, redacted(F.col(text).cast("binary")))
 
 
-def find_secrets(text: str) -> list[Span]:
-    """The secrets of one text."""
+def find_secrets(text: str, layers: int = MAX_LAYERS) -> list[Span]:
+    """The secrets of one text, under at most so many ``layers`` of encoding."""
     runs = [run.span() for run in LONG_RUN.finditer(text)]
     assignments = (found for found in ASSIGNMENT.finditer(text) if len(found[2]) >= MIN_ASSIGNED)
     spans = [
         *(Span("assign", *found.span()) for found in assignments),
         *(Span("access", *found.span()) for found in ACCESS_KEY.finditer(text)),
         *(Span("hex", *found.span()) for run in runs for found in HEX_RUN.finditer(text, *run)),
-        *_confirmed(text, runs, MAX_LAYERS),
+        *_confirmed(text, runs, layers),
     ]
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
@@ -160,10 +161,10 @@ def _decoded_secret(encoded: str, layers: int) -> tuple[str, str] | None:
     if structure := private_key_format(data):
         return "private_key", structure
     if layers > 1 and data.isascii():
-        inner = data.decode()
-        runs = [run.span() for run in LONG_RUN.finditer(inner)]
-        if span := next(_confirmed(inner, runs, layers - 1), None):
-            return "encoded", span.structure
+        # A run of hex digits alone confirms nothing: checksums are often encoded twice.
+        for span in find_secrets(data.decode(), layers - 1):
+            if span.kind != "hex":
+                return "encoded", span.structure or span.kind
     return None
 
 

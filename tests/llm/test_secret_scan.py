@@ -130,6 +130,14 @@ def test_tokens_and_logins_are_confirmed():
     ]
 
 
+@pytest.mark.parametrize("spell", [b64, bytes.hex])
+def test_plain_credentials_are_found_inside_encoded_settings(spell):
+    settings = {"assign": "user: nobody\npassword: invented", "access": f"key_id = AKIA{'Z9' * 8}"}
+    for kind, text in settings.items():
+        encoded = spell(f"[default]\n{text}".encode())
+        assert confirmed(f"config: {encoded}.") == [("encoded", kind, encoded)]
+
+
 def test_look_alikes_are_not_confirmed():
     public_key = der(0x30, algorithm("2b6570"), der(3, noise(33)))
     look_alikes = [
@@ -139,6 +147,8 @@ def test_look_alikes_are_not_confirmed():
         dotted({"alg": "none"}, b"{}", b""),
         dotted({"type": "other data"}, b"{}", noise(32)),
         "Basic understanding",
+        b64(noise(32).hex().encode()),
+        b64(b"A sentence about a password, a token and a secret."),
         "\n".join(["A" * 64] * 20_000),
         *[spell(b"\x30" + noise(size)) for size in range(30, 2_000) for spell in (b64, bytes.hex)],
     ]
