@@ -5,6 +5,8 @@ Random bytes almost never pass: every nested length has to add up to exactly its
 
 import base64
 import json
+import math
+import re
 
 # Universal DER tags (X.690).
 INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -15,6 +17,15 @@ PKCS7_DATA = bytes.fromhex("2a864886f70d010701")
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# What stands right before key material that may be enciphered: the headers of traditional PEM
+# encryption, which end in an initial vector of one block (RFC 1421), and PuTTY's count of lines.
+CIPHER_HEADERS = re.compile(
+    r"PRIVATE KEY-----(?:\s|\\[rn])++Proc-Type: 4,ENCRYPTED(?:\s|\\[rn])++"
+    r"DEK-Info: [A-Z0-9-]+,((?:[0-9A-Fa-f]{16}){1,2})(?:\s|\\[rn])++\Z"
+)
+PUTTY_HEADER = re.compile(r"Private-Lines: ([0-9]{1,3})(?:\s|\\[rn])++\Z")
+PUTTY_LINE_BYTES = 48
+
 # OpenPGP packet tags of secret keys and subkeys, and the versions they come in (RFC 9580).
 SECRET_KEY_PACKETS = (5, 7)
 KEY_VERSIONS = (3, 4, 5, 6)
@@ -53,6 +64,15 @@ def private_key_format(data: bytes) -> str | None:
         return None
 
 
+def announced_key_format(before: str, data: bytes) -> str | None:
+    """The key file whose headers end the text ``before``, if ``data`` has the length they imply."""
+    if (headers := CIPHER_HEADERS.search(before)) and data:
+        return None if len(data) % len(bytes.fromhex(headers[1])) else "encrypted_pem"
+    if (header := PUTTY_HEADER.search(before)) and data:
+        return "putty" if math.ceil(len(data) / PUTTY_LINE_BYTES) == int(header[1]) else None
+    return None
+
+
 def token_format(token: str) -> str | None:
     """``jws`` or ``jwe`` if a dotted token has a header that its other parts agree with."""
     head, *parts = map(decode_base64, token.split("."))

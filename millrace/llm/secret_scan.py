@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from millrace.llm.frames import with_fields
-from millrace.llm.key_formats import decode_base64, private_key_format, token_format
+from millrace.llm.key_formats import (
+    announced_key_format,
+    decode_base64,
+    private_key_format,
+    token_format,
+)
 
 # Spans that start at the same place are listed in this order.
 BASE_KINDS = ("assign", "access", "hex")
@@ -36,10 +41,12 @@ ENCODED = re.compile("[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX_BYTES = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2})++)")
 DOTTED = re.compile(r"(?<![\w-])e[wy][\w-]{10,}+(?:\.[\w-]*+){2,4}", re.ASCII)
 # Lines of base64, broken by white space or by the escaped line ends of a JSON string.
-NEXT_LINE = re.compile(r"(?:\s|\\[rn])++([A-Za-z0-9+/]++={0,2}|={1,2}+(?![A-Za-z0-9+/]))")
-ARMOUR_START = re.compile(r"-----BEGIN [A-Z0-9 ]{1,40}-----(?:\s|\\[rn])*+\Z")
+NEXT_LINE = re.compile(r"(?:\s|\\[rn])++([A-Za-z0-9+/]++(?!-\w)={0,2}|={1,2}+(?![A-Za-z0-9+/]))")
+ARMOUR_START = re.compile(
+    r"-----BEGIN [A-Z0-9 ]{1,40}-----(?:\s|\\[rn]|[A-Za-z-]++: [^\r\n\\]*+)*+\Z"
+)
 ARMOUR_END = re.compile(r"(?:\s|\\[rn]|=[A-Za-z0-9+/]{4})*+-----END [A-Z0-9 ]{1,40}-----")
-MAX_ARMOUR_LENGTH = 120
+MAX_ARMOUR_LENGTH = 300
 BASIC_LOGIN = re.compile("Basic ([A-Za-z0-9+/]{8,}={0,2})")
 USER_AND_PASSWORD = re.compile(rb"[\w.@-]+:[!-~]+")
 
@@ -136,11 +143,14 @@ def _confirmed(text: str, runs: Sequence[tuple[int, int]], layers: int) -> Itera
         if start >= wrapped_until:
             readings = [*_wrapped_readings(text, start, end), *readings]
             wrapped_until = readings[0][1]
+        before = text[max(start - MAX_ARMOUR_LENGTH, 0) : start]
         for encoded, end in readings:
-            if verdict := _decoded_secret(encoded, layers):
+            if verdict := _decoded_secret(encoded, before, layers):
                 yield Span(verdict[0], *_with_armour(text, start, end), verdict[1])
                 reported = end
                 break
+            # Headers describe the longest reading. Its full lines alone always fill cipher blocks.
+            before = ""
 
 
 def _wrapped_readings(text: str, start: int, end: int) -> list[tuple[str, int]]:
@@ -154,11 +164,11 @@ def _wrapped_readings(text: str, start: int, end: int) -> list[tuple[str, int]]:
     return with_last + [(full, end)] * (len(lines) > 1)
 
 
-def _decoded_secret(encoded: str, layers: int) -> tuple[str, str] | None:
+def _decoded_secret(encoded: str, before: str, layers: int) -> tuple[str, str] | None:
     """The kind and structure of what some hex or base64 decodes to, if that is a secret."""
     digits = HEX_BYTES.fullmatch(encoded)
     data = bytes.fromhex(digits[1]) if digits else decode_base64(encoded)
-    if structure := private_key_format(data):
+    if structure := private_key_format(data) or announced_key_format(before, data):
         return "private_key", structure
     if layers > 1 and data.isascii():
         # A run of hex digits alone confirms nothing: checksums are often encoded twice.
@@ -169,7 +179,7 @@ def _decoded_secret(encoded: str, layers: int) -> tuple[str, str] | None:
 
 
 def _with_armour(text: str, start: int, end: int) -> tuple[int, int]:
-    """Widen a span over the BEGIN and END lines around it, where it has them."""
+    """Widen a span over the BEGIN line, headers and END line around it, where it has them."""
     before = ARMOUR_START.search(text, max(start - MAX_ARMOUR_LENGTH, 0), start)
     after = ARMOUR_END.match(text, end)
     return before.start() if before else start, after.end() if after else end

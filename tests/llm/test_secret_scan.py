@@ -120,6 +120,27 @@ def test_keys_are_confirmed_in_every_encoding_but_not_when_a_length_is_wrong(str
     assert private_key_format(key[:-1]) is None and private_key_format(key + b"\0") is None
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n"])
+def test_enciphered_pem_keys_must_fill_whole_cipher_blocks(line_end):
+    def enciphered(size: int) -> str:
+        headers = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{noise(16).hex().upper()}", ""]
+        begin, *rest = pem(noise(size)).split("\n")
+        return line_end.join([begin, *headers, *rest])
+
+    key = enciphered(608)
+    assert confirmed(f"key: {key} and more") == [("private_key", "encrypted_pem", key)]
+    assert confirmed(enciphered(600)) == []
+
+
+@pytest.mark.parametrize("size", [36, 96, 656])
+def test_putty_keys_must_have_their_declared_lines(size):
+    lines = textwrap.wrap(b64(noise(size)), 64)
+    private = "\n".join(lines)
+    file = f"Public-Lines: 1\n{b64(noise(48))}\nPrivate-Lines: %d\n{private}\nPrivate-MAC: 00"
+    assert confirmed(file % len(lines)) == [("private_key", "putty", private)]
+    assert confirmed(file % (len(lines) + 1)) == []
+
+
 def test_tokens_and_logins_are_confirmed():
     sealed = dotted({"alg": "dir", "enc": "A256GCM"}, b"", noise(12), noise(40), noise(16))
     login = b64(b"nobody:invented")
