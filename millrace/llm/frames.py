@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share. All are built-in expressions."""
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(df: DataFrame, n_bytes: float) -> int:
+    """The partitions for a shuffle of known size, so that a task gets no more than from a scan.
+
+    That is ``spark.sql.files.maxPartitionBytes``. Less data keeps the session's own number.
+    """
+    task_bytes = df.sparkSession._jconf.filesMaxPartitionBytes()
+    return max(shuffle_partitions(df), math.ceil(n_bytes / task_bytes))
+
+
 def replicate(df: DataFrame, count: str, most: float) -> DataFrame:
     """Repeat each row ``count`` times, numbering the repeats from 0 in ``copy``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import let
-from millrace.llm.frames import replicate, shuffle_partitions, unpack
+from millrace.llm.frames import partitions_for, replicate, unpack
 from millrace.operators.skew import lookup_join
 from millrace.sources.files import from_rows
 from millrace.sources.workspace import materialize
@@ -80,30 +80,34 @@ def mix_sources(
 
     ``annotate`` adds ``copy``, which numbers a document's repeats from 0, and ``shuffle_key`` in
     [0, 1), by which the whole result is ordered. The text is shuffled once, by that key, so the
-    size of a source has no bearing on the size of a task.
+    size of a source has no bearing on the size of a task. The number of tasks follows the expected
+    ``size`` of the mix, read as bytes.
 
     The draw hashes the ``identity`` columns, nulls included; rows that agree on them get the same
     number of copies. A source without a rate gets none. An empty table gives an empty one, and
     input columns named like the added ones are replaced.
     """
     tables = rates.select(
-        F.array("source").alias("source"), poisson_table(F.col("rate")).alias("table")
+        F.array("source").alias("source"),
+        poisson_table(F.col("rate")).alias("table"),
+        (F.col("rate") * F.col("size")).alias("mixed_size"),
     )
     tables = materialize(tables, "poisson")
-    most = tables.agg(F.max(F.col("table.first") + F.size("table.cumulative"))).first()[0] or 0
+    largest_count = F.max(F.col("table.first") + F.size("table.cumulative"))
+    most, mixed_size = tables.agg(largest_count, F.sum("mixed_size")).first()
     rows = docs.select(
         F.struct("*").alias("row"),
         F.array(F.col(source).cast("string")).alias("source"),
         F.xxhash64(F.lit(seed), *identity).alias("hash"),
     )
-    drawn = lookup_join(rows, tables, ["source"], "inner").select(
+    drawn = lookup_join(rows, tables.drop("mixed_size"), ["source"], "inner").select(
         "row", "hash", poisson_count(F.col("table"), _uniform(F.col("hash"))).alias("copies")
     )
-    copies = replicate(drawn, "copies", most).select(
+    copies = replicate(drawn, "copies", most or 0).select(
         "row", "copy", _uniform(F.xxhash64("hash", "copy")).alias("shuffle_key")
     )
     # The key is uniform, so equal ranges of it are equal shares, and no sampling pass is needed.
-    partitions = shuffle_partitions(docs)
+    partitions = partitions_for(docs, mixed_size or 0)
     place = F.floor(F.col("shuffle_key") * partitions).cast("int")
     ordered = copies.repartitionById(partitions, place).sortWithinPartitions("shuffle_key")
     return unpack(ordered, **{name: F.col(name) for name in ("copy", "shuffle_key") if annotate})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import queries
 from millrace.llm.frames import COPIES_PER_TASK, replicate
-from millrace.llm.mixing import mix_sources, poisson_count, poisson_table, source_rates
+from millrace.llm.mixing import mix_sources, poisson_count, poisson_table, source_rates, text_size
 from tests.brute_force import read_table
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -88,3 +88,10 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(frame, setting):
 def test_unusable_weights_are_refused(docs, weight):
     with pytest.raises(ValueError, match="weights"):
         source_rates(docs, {"hot": weight})
+
+
+def test_a_larger_mix_gets_more_tasks_of_the_same_size(docs, setting):
+    setting("spark.sql.files.maxPartitionBytes", "20000")
+    mixed = mix_sources(docs, source_rates(docs, epochs=4))
+    sizes = dict(rows_of(mixed.groupBy(F.spark_partition_id()).agg(F.sum(text_size()))))
+    assert len(sizes) >= 20 and max(sizes.values()) < 22_000
