@@ -49,6 +49,8 @@ HTTP_HEAD = (
 URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 INDEX_SUFFIX = ".index.jsonl"
 BATCH_BYTES = 8 * 2**20
+# Beyond this many files, a task normalises several in turn.
+MAX_TASKS = 50_000
 
 INDEX_SCHEMA = (
     "archive string, offset long, length long, record_id string, record_type string, url string, "
@@ -143,8 +145,10 @@ def normalise_archives(files: DataFrame, folder: str, level: int = 4) -> Normali
             yield pa.RecordBatch.from_pylist([_normalise(file["path"], folder, level)], MANIFEST)
 
     # A row stands for a whole file, so the number of tasks must not follow the size of the rows.
-    sources = files.select("path").dropna().repartition(shuffle_partitions(files), "path")
-    manifest = sources.distinct().mapInArrow(normalise, from_arrow_schema(MANIFEST))
+    sources = materialize(files.select("path").dropna().distinct(), "sources")
+    tasks = min(max(sources.count(), 1), MAX_TASKS)
+    dealt = sources.repartitionByRange(tasks, "path")
+    manifest = dealt.mapInArrow(normalise, from_arrow_schema(MANIFEST))
     return Normalised(folder, materialize(manifest, "manifest"))
 
 

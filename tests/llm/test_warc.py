@@ -71,7 +71,7 @@ def test_foreign_archives_keep_their_bytes_and_damage_is_reported(spark, folder)
     files = warc.list_archives(spark, f"{folder}/*.gz")
     done = warc.normalise_archives(files.union(files), f"{folder}/indexed")
     manifest = rows_of(done.manifest)
-    assert len(manifest) == len(sources)
+    assert len(manifest) == len(done.manifest.inputFiles()) == len(sources)
     for source, archive, count, damage in manifest:
         assert (count, damage is not None) == sources[Path(source).name.split(".")[0]][1:]
         assert members(done.folder, archive) == records[:count]
