@@ -21,12 +21,14 @@ class ItemAutomaton(NamedTuple):
     windows: dict[int, dict[int, set[str | None]]]
     marked: list[int]
     shortest_window: int
+    longest_window: int
 
     @classmethod
     def of(cls, items: Iterable[Item]) -> Self:
         """The automaton of some items."""
         items = list(items)
-        automaton = cls([{}], [-1], [0], {}, [], min((item[2] for item in items), default=1))
+        sizes = [window for _, _, window in items] or [1]
+        automaton = cls([{}], [-1], [0], {}, [], min(sizes), max(sizes))
         for _, words, _ in items:
             state = 0
             for word in words:
@@ -38,7 +40,7 @@ class ItemAutomaton(NamedTuple):
 
     def find(self, words: Sequence[bytes]) -> Iterator[tuple[int, int, set[str | None]]]:
         """Each occurrence of a window as its first word, its end, and the ids of its items."""
-        moves, suffix, length, windows, marked, shortest_window = self
+        moves, suffix, length, windows, marked, shortest_window, _ = self
         known, state, matched = moves[0], 0, 0
         for end, word in enumerate(words, 1):
             if word not in known:
@@ -57,6 +59,28 @@ class ItemAutomaton(NamedTuple):
                             yield end - window, end, ids
                     mark = marked[suffix[mark]]
 
+    def remainder(self, words: Sequence[bytes], cuts: Sequence[tuple[int, int]]) -> list[int]:
+        """The places of the words that stay when some ordered, disjoint runs are cut out.
+
+        A cut can bring the halves of a window together, which then goes too, and so on. Only the
+        words beside a cut are matched again, so the work is linear however deeply windows nest.
+        """
+        pieces = zip([0, *(end for _, end in cuts)], [*(start for start, _ in cuts), len(words)])
+        ahead = [place for start, end in pieces for place in range(start, end)]
+        kept, at = [], 0
+        while at < len(ahead):
+            if kept and kept[-1] + 1 < ahead[at]:
+                left, right = kept[-self.longest_window :], ahead[at : at + self.longest_window]
+                found = self.find([words[place] for place in left + right])
+                if across := [(start, end) for start, end, _ in found if start < len(left) < end]:
+                    starts, ends = zip(*across)
+                    del kept[min(starts) - len(left) :]
+                    at += max(ends) - len(left)
+                    continue
+            kept.append(ahead[at])
+            at += 1
+        return kept
+
     def _extend(self, last: int, word: bytes) -> int:
         """Append a word to the item whose words so far lead to ``last``; return the new state."""
         if word in self.moves[last]:

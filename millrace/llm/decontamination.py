@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -32,6 +33,7 @@ OVERLAP = pa.struct(
         "n_hit": pa.int64(),
         "item_ids": pa.list_(pa.string()),
         "hit_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "n_cut": pa.int64(),
         "cut_text": pa.string(),
     }
 )
@@ -100,8 +102,9 @@ def find_overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text") -> D
     """Add what each document has in common with a benchmark.
 
     ``n_words`` counts the document's words and ``n_hit`` those inside a match. ``hit_spans`` has
-    the runs of such words (from 0, end exclusive), ``item_ids`` the matched items as sorted text,
-    and ``cut_text`` the text without those runs, or null if there are none.
+    the runs of such words (from 0, end exclusive), and ``item_ids`` the matched items as sorted
+    text. ``cut_text`` is the text without those runs and without the matches that cutting them
+    brings together, ``n_cut`` words in all; it is null if nothing matches.
 
     A null or empty text has no words. Each row is matched alone and in full, so repeated rows get
     the same answer. Either table may be empty. Input columns named like added ones are replaced.
@@ -129,20 +132,29 @@ def remove_overlap(
 ) -> DataFrame:
     """The documents with all their columns, and with a line break in place of each matched run.
 
-    A document of which more than ``max_coverage`` of the words are matched goes altogether. One
-    without a match, null and empty ones included, stays as it is. A cut can bring the halves of
-    another match together, so the documents that were cut are matched again until none is left.
+    No match is left, not even one whose halves a cut has brought together. A document that would
+    lose more than ``max_coverage`` of its words goes altogether. One without a match, null and
+    empty ones included, stays as it is.
+
+    Against one block this is a single scan that stores nothing. With several, a cut may complete a
+    match of another block, so the documents that were cut are matched again until none is.
     """
-    pending = docs.select(F.struct("*").alias("row"))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        scanned = find_overlap(rows.withColumn("text", F.col("row")[text]), benchmark)
+        row = F.col("row").withField(f"`{text}`", F.coalesce("cut_text", F.col("row")[text]))
+        spare = F.coalesce("spare_words", max_coverage * F.col("n_words")) - F.col("n_cut")
+        judged = scanned.select(row.alias("row"), spare.alias("spare_words"), "n_cut")
+        return judged.where("spare_words >= 0")
+
+    pending = docs.select(F.struct("*").alias("row"), F.lit(None).alias("spare_words"))
+    if len(benchmark.blocks) == 1:
+        return unpack(cut(pending))
     clean = []
     while True:
-        scanned = find_overlap(pending.withColumn("text", F.col("row")[text]), benchmark)
-        scanned = scanned.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-        remainder = F.coalesce("cut_text", F.col("row")[text])
-        row = F.col("row").withField(f"`{text}`", remainder)
-        scanned = materialize(scanned.select(row.alias("row"), "n_hit"), "cut")
-        clean.append(scanned.where("n_hit = 0"))
-        pending = scanned.where("n_hit > 0").select("row")
+        scanned = materialize(cut(pending), "cut")
+        clean.append(scanned.where("n_cut = 0"))
+        pending = scanned.where("n_cut > 0")
         if pending.isEmpty():
             return unpack(reduce(DataFrame.unionByName, clean))
 
@@ -151,18 +163,20 @@ def _overlap(block: Broadcast, known: Column) -> Column:
     """Match the column ``text`` against one block, and merge in the ``known`` matches of others."""
 
     def describe(body: bytes | None, others: list[dict] | None) -> tuple:
-        words = normal_words(body)
+        automaton, words = ItemAutomaton(*block.value), normal_words(body)
         spans, id_sets = [], {}
-        for start, end, ids in ItemAutomaton(*block.value).find(words):
+        for start, end, ids in automaton.find(words):
             spans.append((start, end))
             id_sets[id(ids)] = ids
         item_ids = set().union(*id_sets.values())
         for other in others or ():
             spans += [(span["start"], span["end"]) for span in other["hit_spans"]]
             item_ids.update(other["item_ids"])
-        spans = _merged(spans)
-        hit = sum(end - start for start, end in spans)
-        return len(words), hit, sorted(item_ids - {None}), spans, _cut(body, spans) if hit else None
+        if not (spans := _merged(spans)):
+            return len(words), 0, [], [], 0, None
+        hit, kept = sum(end - start for start, end in spans), automaton.remainder(words, spans)
+        listed = sorted(item_ids - {None})
+        return len(words), hit, listed, spans, len(words) - len(kept), _cut(body, kept)
 
     @F.arrow_udf(from_arrow_type(OVERLAP))
     def overlap(texts: pa.Array, others: pa.Array) -> pa.Array:
@@ -182,9 +196,11 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def _cut(body: bytes, spans: Sequence[tuple[int, int]]) -> str:
-    """The text with a line break in place of each run of words and the white space around it."""
+def _cut(body: bytes, kept: Sequence[int]) -> str:
+    """The text with a line break in place of each run of other words and the space around it."""
     places = [word.span() for word in WORD.finditer(body)]
+    neighbours = pairwise([-1, *kept, len(places)])
+    spans = [(left + 1, right) for left, right in neighbours if left + 1 < right]
     starts = [0, *(places[end - 1][1] for _, end in spans)]
     ends = [*(places[start][0] for start, _ in spans), len(body)]
     pieces = (body[start:end].strip() for start, end in zip(starts, ends))

@@ -57,9 +57,33 @@ def test_a_lower_item_coverage_matches_parts_of_short_items(frame):
     assert rows_of(found) == [(1, 3, ((1, 4),), "x\nx a b")]
 
 
-def test_removal_cuts_passages_until_none_is_left(frame):
+def test_no_window_is_left_after_cutting():
+    draw = random.Random(0)
+    for _ in range(2_000):
+        items = [draw.choices([b"a", b"b", b"c"], k=draw.randint(2, 5)) for _ in range(2)]
+        automaton = ItemAutomaton.of((None, item, min(len(item), 4)) for item in items)
+        text = draw.choices([b"a", b"b", b"c"], k=40)
+        hit = {place for start, end, _ in automaton.find(text) for place in range(start, end)}
+        kept = automaton.remainder(text, [(place, place + 1) for place in sorted(hit)])
+        assert not list(automaton.find([text[place] for place in kept]))
+        untouched = sorted(set(range(len(text))) - hit)
+        if not list(automaton.find([text[place] for place in untouched])):
+            assert kept == untouched
+
+
+def test_deeply_nested_passages_go_in_one_scan_and_count_towards_coverage(frame):
+    nested, clean = "open " * 2_000 + "shut " * 2_000, prose(1, 4_000)
+    docs = frame("text string", [nested + clean], [nested + prose(1, 3_999)])
+    removed = remove_overlap(docs, compile_benchmark(frame(ITEMS, (1, "open shut"))))
+    assert plan_of(removed, "simple").count("ArrowEvalPython") == 1 and not removed.inputFiles()
+    assert rows_of(removed) == [(clean,)]
+
+
+@pytest.mark.parametrize("block_bytes", [10, 2**20])
+def test_removal_cuts_passages_until_none_is_left(frame, block_bytes):
     before, after, item = prose(1), prose(2), prose(3, 12)
-    benchmark = compile_benchmark(frame(ITEMS, (1, item), (2, "Split in two?")))
+    items = frame(ITEMS, (1, item), (2, "Split in two?"))
+    benchmark = compile_benchmark(items, block_bytes=block_bytes)
     docs = frame(
         "n_hit int, text string",
         (1, f"{before}: {item.upper()} {after}"),
