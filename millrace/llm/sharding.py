@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import replicate, unpack
+from millrace.llm.frames import partitions_for, replicate, unpack
 from millrace.operators.skew import lookup_join
 from millrace.sources import paths
 from millrace.sources.workspace import materialize
@@ -21,6 +21,8 @@ from millrace.sources.workspace import materialize
 MAX_SHARD_BYTES = 16 * 2**20
 HASH_BITS = 60
 BITS_PER_PASS = 12
+# A slot's number must fit a 32-bit partition id.
+MAX_SLOT_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -75,12 +77,16 @@ def shard_rows(
     directory = materialize(_split_buckets(keys, max_bytes), "directory")
 
     # No shard is shallower than the slots, so one shuffle by slot serves the join and the grouping.
-    slot_depth = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
-    slots = directory.withColumn("in_slot", _drop_bits("prefix", F.col("depth") - slot_depth))
+    # Slots are dealt to the tasks in turn: hashing them would give some tasks several times more.
+    shallowest, total_bytes = directory.agg(F.min("depth"), F.sum("shard_bytes")).first()
+    slot_depth = min(shallowest or 0, MAX_SLOT_BITS)
+    tasks = min(partitions_for(docs, total_bytes or 0), 2**slot_depth)
+    in_slot = _drop_bits("prefix", F.col("depth") - slot_depth).cast("int")
+    slots = directory.withColumn("in_slot", in_slot).repartitionById(tasks, "in_slot")
     in_shard = (F.col("slot") == F.col("in_slot")) & (_prefix(F.col("depth")) == F.col("prefix"))
     placed = (
-        rows.withColumn("slot", _prefix(slot_depth))
-        .repartition("slot")
+        rows.withColumn("slot", _prefix(F.lit(slot_depth)).cast("int"))
+        .repartitionById(tasks, "slot")
         .join(slots.hint("shuffle_hash"), in_shard)
         .sortWithinPartitions("shard_id", "place")
     )

@@ -68,3 +68,12 @@ def test_shards_are_written_one_file_each_with_their_own_columns(spark, folder):
     files = Counter(file.parent.name for file in Path(path, "shards").rglob("*.parquet"))
     assert files == {f"shard_id={row.shard_id}": 1 for row in directory.collect()}
     assert_rows(spark.read.parquet(f"{path}/shards").drop(*LABELS), docs.drop("shard_id"))
+
+
+def test_shards_are_dealt_evenly_to_enough_tasks_by_one_shuffle(spark, setting):
+    setting("spark.sql.files.maxPartitionBytes", "20000")
+    docs = spark.range(32_000).selectExpr("id AS doc_id", "'ten bytes.' AS text")
+    sharded = shard_rows(docs, 7_500).rows
+    shards = sharded.select(F.spark_partition_id(), "shard_id").distinct()
+    assert Counter(task for task, _ in rows_of(shards)) == dict.fromkeys(range(16), 4)
+    assert "hashpartitioning" not in plan_of(sharded)
