@@ -8,16 +8,19 @@ markup announces narrow the choice, but none is needed.
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
-from millrace.llm.page_tokens import ARTICLE, CHROME, HEADINGS, LEAD, MAIN
+from millrace.llm.page_tokens import ARTICLE, CHROME, HEADINGS, LEAD, MAIN, Tag
 from millrace.llm.wrappers import PROSE_TAGS, SLOT, Node
 
 # Containers whose bare text is part of an article that they stand in.
-TEXT_CONTAINERS = PROSE_TAGS | set("caption details section summary table td th tr".split())
+TEXT_CONTAINERS = PROSE_TAGS | set("caption center details section summary table td th tr".split())
 
 # How much the text of a container counts, by what it or an ancestor announces.
 ROLE_WEIGHTS = {ARTICLE: 25.0, MAIN: 5.0}
 DOUBTFUL_TAGS = {"form": 0.05, "header": 0.05}
 
+# Less text than this in a form or header is no article, unless something else says so.
+MIN_DOUBTFUL_CHARS = 200
+
 # The further factor for each container on the way down that also holds the page's main heading.
 TITLE_WEIGHT = 2.0
 
@@ -85,7 +88,9 @@ def _candidates(
         nearness *= TITLE_WEIGHT if _has_title(node) else 1
         are_paragraphs = node.repeated and node.outline() == {SLOT[:2]}
         instances = path[-2 if are_paragraphs else -1].evidence.occurrences
-        yield weight * doubt * nearness * _own_chars(node) / instances, path
+        chars = _own_chars(node) / instances
+        is_stray = doubt < 1 == weight and chars < MIN_DOUBTFUL_CHARS and not _is_titled(path)
+        yield 0 if is_stray else weight * doubt * nearness * chars, path
     for child in node.children:
         if child.children and (child.element.role != CHROME or _wraps_the_article(child)):
             yield from _candidates((*path, child), weight, doubt, nearness)
@@ -93,6 +98,8 @@ def _candidates(
 
 def _wraps_the_article(chrome: Node) -> bool:
     """True if a name like "sidebar-left" is that of a layout around the main part."""
+    if "sidebar" in chrome.element.name and _has_title(chrome):
+        return True
     return any(
         node.element.role == MAIN or node.element.role == ARTICLE and _has_title(node)
         for _, node in chrome.walk()
@@ -103,18 +110,38 @@ def _has_title(node: Node) -> bool:
     return any(part.element.tag == "h1" for _, part in node.walk())
 
 
+def _is_titled(path: Path) -> bool:
+    """True for a container with a main heading that is not the site's name in its header."""
+    return _has_title(path[-1]) and all(node.element.tag != "header" for node in path)
+
+
+def _is_teaser(node: Node) -> bool:
+    """True for a container that opens with a heading which leads to another page."""
+    heading = node.children[0]
+    return heading.element.tag in HEADINGS and any(map(_is_menu, heading.children))
+
+
+def _holds_paragraphs(node: Node) -> bool:
+    tags = {child.element.tag for child in node.children}
+    return "p" in tags and tags <= PROSE_TAGS and not _is_teaser(node)
+
+
 def _region(core: Path) -> Sequence[Node]:
     """The announced article around the core, or else the core, with the siblings of its kind."""
     upwards = list(pairwise(core))[::-1]
     for parent, node in upwards:
         if node.element.role == ARTICLE:
-            return [other for other in parent.children if other.element == node.element]
+            kin = [other for other in parent.children if other.element == node.element]
+            return [other for other in kin if other is node or not _is_teaser(other)]
     for parent, node in upwards[:2]:
+        titled = parent.element.role == MAIN and any(n.element.tag == "h1" for n in parent.children)
         named = node.element.name or node.element.tag == "section"
         kin = [
             other
             for other in parent.children
-            if other is node or other.element == node.element and (named or other.repeated)
+            if other is node
+            or (other.element == node.element and (named or other.repeated))
+            or (titled and _holds_paragraphs(other))
         ]
         if node.repeated or len(kin) > 1 or node.element.tag == "section":
             return [n for n in parent.children if n in kin or n.element.tag in PROSE_TAGS]
@@ -133,10 +160,15 @@ def _content(node: Node, core: Path, holders: frozenset[str], parent: str = "p")
         return
     if node.element.role == CHROME:
         return
+    if tag in HEADINGS and node in core[-1].children:
+        # A heading amid the running text belongs to it even if it is a link.
+        yield from (slot for slot in node.children if tag != "h1" and _is_linked_text(slot, core))
     if any(node.element == ancestor.element for ancestor in core):
         tag = "p" if node.element == core[-1].element or node.element.role == ARTICLE else tag
     elif node.element.role == LEAD and tag in ("p", "div"):
         tag, holders = "p", TEXT_CONTAINERS
+    elif node.element == Tag("div") and _is_bare_paragraph(node, core[-1]):
+        tag = "p"
     elif tag == "header":
         holders = HEADINGS
     elif tag == "form" or tag not in TEXT_CONTAINERS and _is_record_list(node):
@@ -145,6 +177,16 @@ def _content(node: Node, core: Path, holders: frozenset[str], parent: str = "p")
         yield from _content(child, core, holders, tag)
 
 
+def _is_linked_text(slot: Node, core: Path) -> bool:
+    return _is_menu(slot) and not _is_template(slot, core)
+
+
+def _is_bare_paragraph(node: Node, article: Node) -> bool:
+    """True for a container of nothing but text among the paragraphs of an announced article."""
+    is_bare = all(child.element == SLOT for child in node.children)
+    return is_bare and article.element.role == ARTICLE and node in article.children
+
+
 def _is_record_list(node: Node) -> bool:
     """True for comments and teasers: nested articles, or repeated containers of several fields."""
     has_fields = node.repeated and len(node.children) > 1 and not _is_section(node)
@@ -153,8 +195,7 @@ def _is_record_list(node: Node) -> bool:
 
 def _is_section(node: Node) -> bool:
     """True for running text under a second-level heading that is no link."""
-    heading = node.children[0]
-    is_own = heading.element.tag == "h2" and not any(map(_is_menu, heading.children))
+    is_own = node.children[0].element.tag == "h2" and not _is_teaser(node)
     return is_own and all(child.element.tag in PROSE_TAGS for child in node.children)
 
 

@@ -47,6 +47,13 @@ CHROME_WORDS = frozenset(
 CHROME_STEM = re.compile("advert|comment(?!ar)|cookie|footer|navbar|newsletter|sidebar")
 # Classes that describe an element's surroundings or state, as "has-sidebar" and "comments-open" do.
 MODIFIER = re.compile("^(?:category|has|no|tag|with)-|-(?:closed|disabled|enabled|open)$")
+# Whole headings and spoken labels by which a part of a page says that it is not the article.
+CHROME_LABEL = re.compile(
+    r"([0-9]+ |reader )?comments( \([0-9]+\))?|1 comment|leave a (comment|reply)|advertisement"
+    r"|related (articles|posts|stories)|share this( article| post)?|sponsored( content| links)?",
+    re.IGNORECASE,
+)
+MAIN_NAMES = frozenset([MAIN, "articleBody"])
 ARTICLE_NAMES = frozenset("article entry hentry post story".split())
 # Names of the opening paragraph, which often stands apart from the others.
 LEAD_NAME = re.compile("(?:^|[-_])(?:abstract|dek|intro|lead|lede|standfirst|subtitle)$")
@@ -114,7 +121,7 @@ def describe(tag: str, attributes: str) -> Tag:
         return Tag(tag, "", role)
     values = _attribute_values(attributes)
     classes, own_id = values.get("class", "").split(), values.get("id", "")
-    names = [*classes, *filter(None, [own_id, values.get("role"), custom])]
+    names = [*classes, *filter(None, [own_id, values.get("role"), values.get("itemprop"), custom])]
     # Generated names like "x3ad7" say nothing, and neither does the anchor of a heading.
     telling = (
         word.lower()
@@ -124,7 +131,9 @@ def describe(tag: str, attributes: str) -> Tag:
         if len(letters := part.rstrip("0123456789")) >= len(part) - 1 and letters.isalpha()
         for word in NAME_WORD.findall(letters)
     )
-    if _is_hidden(values) or any(word in CHROME_WORDS or CHROME_STEM.match(word) for word in telling):
+    is_named = any(word in CHROME_WORDS or CHROME_STEM.match(word) for word in telling)
+    is_labelled = "data-ad-slot" in values or CHROME_LABEL.fullmatch(values.get("aria-label", ""))
+    if is_named or is_labelled or _is_hidden(values):
         role = CHROME
     elif not role:
         role = _content_role(names)
@@ -134,7 +143,9 @@ def describe(tag: str, attributes: str) -> Tag:
 def _content_role(names: list[str]) -> str:
     if not ARTICLE_NAMES.isdisjoint(names):
         return ARTICLE
-    return MAIN if MAIN in names else LEAD if any(map(LEAD_NAME.search, names)) else ""
+    if not MAIN_NAMES.isdisjoint(names):
+        return MAIN
+    return LEAD if any(map(LEAD_NAME.search, names)) else ""
 
 
 def _attribute_values(attributes: str) -> dict[str, str]:

@@ -11,7 +11,7 @@ from itertools import pairwise
 from typing import NamedTuple, Self
 from zlib import crc32
 
-from millrace.llm.page_tokens import HEADINGS, Tag, Text
+from millrace.llm.page_tokens import CHROME, CHROME_LABEL, HEADINGS, Tag, Text
 
 SLOT = Tag("#text")
 
@@ -94,6 +94,8 @@ def page_pattern(tokens: Sequence[Tag | Text | None]) -> tuple[Node, list[str]]:
     for token in tokens:
         if token is None:
             if (ended := path.pop()).children:
+                if _is_headed_as_chrome(ended, blocks):
+                    ended.element = ended.element._replace(role=CHROME)
                 _fold_repeats(ended)
                 path[-1].children.append(ended)
         elif isinstance(token, Text):
@@ -207,6 +209,15 @@ def as_regex(pattern: Node) -> str:
     return "".join(parts)
 
 
+def _is_headed_as_chrome(node: Node, blocks: Sequence[str]) -> bool:
+    """True for a container whose only heading opens it and says something like "3 comments"."""
+    heading = node.children[0]
+    if node.element.role or heading.element.tag not in HEADINGS or heading.element.tag == "h1":
+        return False
+    is_label = any(CHROME_LABEL.fullmatch(blocks[number]) for number in heading.children[0].blocks)
+    return is_label and not any(child.element.tag in HEADINGS for child in node.children[1:])
+
+
 def _likeness(ours: Node, theirs: Node) -> float:
     """How well two nodes correspond; 0 if they cannot."""
     (tag, name, role), other = ours.element, theirs.element

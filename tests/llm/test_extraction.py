@@ -170,6 +170,9 @@ def test_odd_markup(page, text):
     ("part", "blocks"),
     [
         ("<h2><a href='#setup'>Setup</a></h2>", ["Setup"]),
+        ("<h2><a href=/maker>The maker</a></h2>", ["The maker"]),
+        ("<div>Bare</div><center>Centred</center>", ["Bare", "Centred"]),
+        ("<section><h2>Comments in code</h2><p>help</section>", ["Comments in code", "help"]),
         ("<header><p class=standfirst>In brief<p>By nobody</header>", ["In brief"]),
         ("<div class=story__lead>In brief</div>", ["In brief"]),
         ("<pre>x = 1 <span class=hljs-comment># one</span></pre>", ["x = 1 # one"]),
@@ -193,6 +196,10 @@ def test_every_kind_of_article_text_stays(part, blocks):
         "<p><b hidden>no</b><sup style='display: none'>no</sup>",
         "<amp-ad>Buy</amp-ad><cookie-banner><p>Accept<p>all</cookie-banner>",
         "<label>Email</label><input name=email>",
+        "<section><h2>2 Comments</h2><p>Nice one<p>Thanks</section>",
+        "<div><h3>Related articles</h3><ul><li><a href=/a>Another</a></ul></div>",
+        "<section aria-label=Advertisement><p>Buy</section><div data-ad-slot=3><p>Buy</div>",
+        "<div itemprop=comment><p>Nice one</div>",
         "<ul><li><a href=#a>First part</a><li><a href=#b>Second part</a></ul>",
         "<div class=t><h2><a href=/a>Read on</a></h2><p>A teaser</div>" * 2,
     ],
@@ -202,6 +209,35 @@ def test_other_text_inside_an_article_goes(part):
     assert extract(page).split("\n") == ["Title", prose(1), "End"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='page sidebar-right'><div><h1>T</h1><p>A<p>B</div><aside>Side</aside></div>",
+        "<main><h1>T</h1><div class=one><p>A</div><div class=ad>Buy</div><div class=two><p>B</div>",
+        "<article><h1>T</h1><p>A<p>B</article><article><h3><a href=/c>C</a></h3><p>D</article>",
+        "<form><div>Hi</div><div><h1>T</h1><p>A<p>B</div></form>",
+    ],
+)
+def test_the_whole_article_and_no_more_in_less_plain_layouts(page):
+    assert extract(page) == "T\nA\nB"
+
+
+def test_a_header_or_form_does_not_stand_in_for_a_missing_article():
+    assert extract("<header><h1>Site</h1><p>Motto</header><form><p>Sign in<input></form>") == ""
+
+
+def test_any_soup_of_tags_gives_some_of_its_blocks_once_and_in_order():
+    draw = random.Random(7)
+    tags = "article main div p h1 h2 section header form li a nav".split()
+    marks = [*[f"<{t}>" for t in tags], *[f"</{t}>" for t in tags], "<a href=/>", *["{} "] * 9]
+    for _ in range(1_000):
+        pages = ["".join(draw.choices(marks, k=40)).format(*range(40)) for _ in range(3)]
+        wrapper = wrapper_of(pages)
+        for page in pages:
+            numbers = [int(word) for word in extract(page, wrapper).split()]
+            assert numbers == sorted(set(numbers))
+
+
 def test_a_class_that_names_a_state_does_not_hide_the_article():
     assert extract("<div class='post comments-open'><h1>Title</h1><p>Text") == "Title\nText"
 
