@@ -6,12 +6,13 @@ levels, and the wrapper is joined back to the pages. Every page takes part in th
 """
 
 import json
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh3_64_intdigest
@@ -27,6 +28,7 @@ from millrace.llm.wrappers import (
     as_regex,
     from_rows,
     generalise,
+    leave_out_unshared,
     page_pattern,
     to_rows,
 )
@@ -36,6 +38,10 @@ from millrace.sources.workspace import materialize
 # A host's patterns are aligned in this many parts, and then the parts with one another.
 PARTS_PER_HOST = 1024
 
+# A wrapper with more nodes is not repeated beside every page, but sent ahead of a run of pages.
+MAX_JOINED_NODES = 1000
+MIN_RUN_PAGES = 1000
+
 SHAPE_FIELDS = {
     "depth": pa.int32(),
     "tag": pa.string(),
@@ -56,9 +62,10 @@ def infer_wrappers(
 ) -> DataFrame:
     """One row per ``host``, with its wrapper as a ``pattern`` and as a regular ``expression``.
 
-    A wrapper that has reached ``max_nodes`` takes on no further optional parts; pages that have
-    such parts are still extracted whole. Pages without a host make no wrapper. Patterns are
-    aligned in an order of their own, so the result does not depend on the order of the rows.
+    Every part of every page is aligned. A ``pattern`` of more than ``max_nodes`` is then stored
+    without the parts that only one page has, since that page brings the same evidence itself. What
+    pages share is kept at any size. Pages without a host make no wrapper. Patterns are aligned in
+    an order of their own, so the result does not depend on the order of the rows.
     """
 
     @F.arrow_udf(from_arrow_type(SHAPED_PATTERN))
@@ -81,7 +88,7 @@ def infer_wrappers(
     shapes = summed.groupBy("host", "shape").agg(
         F.sort_array(F.collect_list(node))["node"].alias("pattern")
     )
-    parts = _aligned(shapes.withColumn("part", F.col("shape") % PARTS_PER_HOST), max_nodes)
+    parts = _aligned(shapes.withColumn("part", F.col("shape") % PARTS_PER_HOST))
     whole = parts.select("host", F.col("part").alias("shape"), "pattern", F.lit(0).alias("part"))
     return materialize(_aligned(whole, max_nodes).drop("part"), "wrappers")
 
@@ -100,31 +107,77 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        @lru_cache(maxsize=256)
-        def wrapper_of(stored: str) -> Node:
-            return from_rows(node.values() for node in json.loads(stored))
+        wrapper_of = lru_cache(maxsize=256)(_from_json)
 
         def main_text(body: pa.BinaryScalar, stored: pa.StringScalar) -> str:
-            page, blocks = _parse(body)
-            if stored.is_valid:
-                adopt_evidence(page, wrapper_of(stored.as_py()))
-            return "\n".join(blocks[number] for number in article_blocks(page))
+            return _main_text(body, wrapper_of(stored.as_py()) if stored.is_valid else None)
 
         for bodies, stored in batches:
             yield pa.array(map(main_text, bodies, stored), pa.string(), size=len(bodies))
 
     rows = pages.select(F.struct("*").alias("row"), host_of(F.col(url)).alias("host"))
-    stored = wrappers.select("host", F.to_json("pattern").alias("wrapper"))
-    text = extract(F.col("row")[html].cast("binary"), "wrapper")
-    return unpack(lookup_join(rows, stored, ["host"]), text=text)
+    body = F.col("row")[html].cast("binary")
+    is_large = F.size("pattern") > MAX_JOINED_NODES
+    stored = wrappers.select(
+        "host", F.when(~is_large, F.to_json("pattern")).alias("wrapper"), is_large.alias("large")
+    )
+    joined = lookup_join(rows, stored, ["host"]).where("large IS NOT TRUE")
+    texts = unpack(joined, text=extract(body, "wrapper"))
+    large = wrappers.where(is_large)
+    return texts if large.isEmpty() else texts.union(_extract_in_runs(rows, large, body))
+
+
+def _extract_in_runs(rows: DataFrame, wrappers: DataFrame, body: Column) -> DataFrame:
+    """Extract the pages of these wrappers' hosts in runs, each led by one copy of its wrapper."""
+
+    @F.arrow_udf("string")
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        wrapper = None
+        for bodies, leaders in batches:
+            texts = []
+            for page, stored in zip(bodies, leaders):
+                if stored.is_valid:
+                    wrapper = _from_json(stored.as_py())
+                texts.append(None if stored.is_valid else _main_text(page, wrapper))
+            yield pa.array(texts, pa.string())
+
+    tasks = shuffle_partitions(rows)
+    runs = F.least(F.ceil(F.col("pattern")[0]["pages"] / MIN_RUN_PAGES), F.lit(tasks))
+    dealt = lookup_join(rows, wrappers.select("host", runs.alias("runs")), ["host"], "inner")
+    run = F.pmod(F.xxhash64(F.spark_partition_id(), body), F.col("runs"))
+    stored = wrappers.select("host", F.to_json("pattern").alias("wrapper"), runs.alias("runs"))
+    leaders = stored.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)))
+    ordered = (
+        dealt.withColumn("run", run)
+        .unionByName(leaders, allowMissingColumns=True)
+        .repartition(tasks, "host", "run")
+        .sortWithinPartitions("host", "run", F.col("wrapper").isNull())
+    )
+    # A text depends on the rows before it, so no later filter may be moved ahead of the function.
+    texts = ordered.select("row", extract.asNondeterministic()(body, "wrapper").alias("text"))
+    return unpack(texts.where("text IS NOT NULL"), text=F.col("text"))
+
+
+def _from_json(stored: str) -> Node:
+    return from_rows(node.values() for node in json.loads(stored))
+
+
+def _main_text(body: pa.BinaryScalar, wrapper: Node | None) -> str:
+    page, blocks = _parse(body)
+    if wrapper:
+        adopt_evidence(page, wrapper)
+    return "\n".join(blocks[number] for number in article_blocks(page))
 
 
 def _parse(body: pa.BinaryScalar) -> tuple[Node, list[str]]:
     return page_pattern(page_tokens((body.as_py() or b"").decode("utf-8-sig", errors="replace")))
 
 
-def _aligned(patterns: DataFrame, max_nodes: int) -> DataFrame:
-    """Align the patterns of each host and part in order of ``shape``, holding two at a time."""
+def _aligned(patterns: DataFrame, shrink_above: float = math.inf) -> DataFrame:
+    """Align the patterns of each host and part in order of ``shape``, holding two at a time.
+
+    Only a whole host's result may be shrunk: what one part has seen once, another may also have.
+    """
 
     def align_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
@@ -132,8 +185,11 @@ def _aligned(patterns: DataFrame, max_nodes: int) -> DataFrame:
             samples = (from_rows(node.values() for node in row[2].as_py()) for row in run)
             wrapper = next(samples)
             for sample in samples:
-                generalise(wrapper, sample, grow=sum(1 for _ in wrapper.walk()) < max_nodes)
-            columns = [[host], [part], [to_rows(wrapper)[:max_nodes]], [as_regex(wrapper)]]
+                generalise(wrapper, sample)
+            expression = as_regex(wrapper)
+            if sum(1 for _ in wrapper.walk()) > shrink_above:
+                leave_out_unshared(wrapper)
+            columns = [[host], [part], [to_rows(wrapper)], [expression]]
             yield pa.record_batch(columns, schema=WRAPPERS)
 
     return (

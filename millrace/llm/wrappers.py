@@ -6,6 +6,8 @@ surplus element like its neighbour makes a repeated group, and any other becomes
 patterns align in the same way, so a host's wrapper can be built in parts.
 """
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -14,6 +16,8 @@ from zlib import crc32
 from millrace.llm.page_tokens import CHROME, CHROME_LABEL, HEADINGS, Tag, Text
 
 SLOT = Tag("#text")
+# Stands for the parts of single pages that a wrapper leaves out, and keeps their amount of text.
+UNSHARED = Tag("#unshared")
 
 # Elements of running text. Two of a kind among siblings are always one repeated group.
 PROSE_TAGS = HEADINGS | {SLOT.tag, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()}
@@ -21,7 +25,7 @@ PROSE_TAGS = HEADINGS | {SLOT.tag, *"blockquote dd dl dt figcaption figure li ol
 # Unnamed containers of one shape are distinct parts of a layout, unless there are this many.
 MIN_LIST_LENGTH = 5
 
-# Longer runs of mismatched siblings are aligned greedily, since the exact way is quadratic.
+# More siblings with possible partners are aligned greedily, since the exact way is quadratic.
 MAX_ALIGNMENT_CELLS = 40_000
 
 
@@ -65,12 +69,13 @@ class Node:
     In the pattern of a single page, ``blocks`` has the numbers of the text blocks in a slot.
     """
 
-    __slots__ = ("blocks", "children", "element", "evidence", "optional", "repeated")
+    __slots__ = ("_index", "blocks", "children", "element", "evidence", "optional", "repeated")
 
     def __init__(self, element: Tag, evidence: Evidence, blocks: Sequence[int] = ()):
         self.element, self.evidence, self.blocks = element, evidence, list(blocks)
         self.children: list[Node] = []
         self.optional = self.repeated = False
+        self._index = None
 
     def walk(self) -> Iterator[tuple[int, Self]]:
         """This node and all below it in page order, each with its depth."""
@@ -84,6 +89,15 @@ class Node:
         """The kinds of children that this node has."""
         return frozenset(child.element[:2] for child in self.children)
 
+    def places(self) -> dict[tuple, list[int]]:
+        """The children's numbers by mark, and those of the repeated ones also by element."""
+        if not self._index or self._index[0] is not self.children:
+            self._index = self.children, {}
+            for at, child in enumerate(self.children):
+                for mark in _marks(child) + [child.element] * child.repeated:
+                    self._index[1].setdefault(mark, []).append(at)
+        return self._index[1]
+
 
 def page_pattern(tokens: Sequence[Tag | Text | None]) -> tuple[Node, list[str]]:
     """The pattern of one page, without its empty elements, and the page's text blocks."""
@@ -109,11 +123,8 @@ def page_pattern(tokens: Sequence[Tag | Text | None]) -> tuple[Node, list[str]]:
     return path[0], blocks
 
 
-def generalise(pattern: Node, sample: Node, same_pages: bool = False, grow: bool = True) -> None:
-    """Change ``pattern`` so that it also matches ``sample``, which is used up.
-
-    Unless it may ``grow``, the pattern only gathers evidence for the parts that it has.
-    """
+def generalise(pattern: Node, sample: Node, same_pages: bool = False) -> None:
+    """Change ``pattern`` so that it also matches ``sample``, which is used up."""
     pattern.evidence = pattern.evidence.plus(sample.evidence, same_pages)
     pattern.optional |= sample.optional
     pattern.repeated |= sample.repeated
@@ -123,17 +134,16 @@ def generalise(pattern: Node, sample: Node, same_pages: bool = False, grow: bool
         pattern.element = pattern.element._replace(name=" ".join(sorted(shared)))
     if not (pattern.children or sample.children):
         return
-    pairs, merged, mismatched = align(pattern.children, sample.children), [], False
+    pairs, merged, mismatched = align(pattern, sample), [], False
     for node in _inside_groups(pairs):
         node.repeated = True
     for ours, theirs in pairs:
         if ours and theirs:
-            generalise(ours, theirs, same_pages, grow)
+            generalise(ours, theirs, same_pages)
         else:
             mismatched |= not (ours and ours.optional)
             (ours or theirs).optional = True
-        if ours or grow:
-            merged.append(ours or theirs)
+        merged.append(ours or theirs)
     pattern.children = merged
     if mismatched:
         _fold_repeats(pattern)
@@ -148,31 +158,43 @@ def adopt_evidence(page: Node, wrapper: Node) -> None:
     """
     page.evidence = wrapper.evidence
     page.repeated |= wrapper.repeated
-    groups = {node.element: node for node in wrapper.children if node.repeated}
-    for known, own in align(wrapper.children, page.children):
-        if own and (known := known or groups.get(own.element)):
-            adopt_evidence(own, known)
+    partners = {own: known for known, own in _matches(wrapper, page)}
+    for number, own in enumerate(page.children):
+        if (at := partners.get(number)) is None:
+            at = wrapper.places().get(own.element, [None])[-1]
+        if at is not None:
+            adopt_evidence(own, wrapper.children[at])
 
 
-def align(ours: Sequence[Node], theirs: Sequence[Node]) -> list[tuple[Node | None, Node | None]]:
-    """Pair up two lists of siblings in order, for the largest total likeness."""
-    if len(ours) == len(theirs) and all(a.element == b.element for a, b in zip(ours, theirs)):
-        return list(zip(ours, theirs))
-    if len(ours) * len(theirs) > MAX_ALIGNMENT_CELLS:
-        return _align_greedily(ours, theirs)
-    # best[i][j] is the largest likeness of ours[i:] and theirs[j:].
-    best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i in reversed(range(len(ours))):
-        row, below = best[i], best[i + 1]
-        for j in reversed(range(len(theirs))):
-            row[j] = max(below[j], row[j + 1], below[j + 1] + _likeness(ours[i], theirs[j]))
+def leave_out_unshared(wrapper: Node) -> None:
+    """Shrink a finished wrapper by the parts of which it knows no more than their one page does.
+
+    A part stays if it is in a group or if a sibling could be taken for it. The parts of a node also
+    stay where they help to match a page: among siblings that only their order tells apart, and if
+    they are all from one page, which may be recognised by the node's outline.
+    """
+    recurring = (n for n in wrapper.children if n.repeated or n.evidence.occurrences > 1)
+    shared = {mark for node in recurring for mark in _marks(node)}
+    unshared = {node for node in wrapper.children if shared.isdisjoint(_marks(node))}
+    kept = [node for node in wrapper.children if node not in unshared]
+    for node in kept:
+        leave_out_unshared(node)
+    marks = [mark for node in kept for mark in _marks(node)]
+    marks += {mark for node in unshared for mark in _marks(node)}
+    if len(marks) == len(set(marks)) and len({node.evidence.least_page for node in unshared}) > 1:
+        chars = sum(part.evidence.chars for node in unshared for _, part in node.walk())
+        wrapper.children = [*kept, Node(UNSHARED, wrapper.evidence._replace(chars=chars))]
+
+
+def align(pattern: Node, sample: Node) -> list[tuple[Node | None, Node | None]]:
+    """Pair up the children of two nodes in order, for the largest total likeness."""
+    ours, theirs = pattern.children, sample.children
     pairs, i, j = [], 0, 0
-    while i < len(ours) or j < len(theirs):
-        skip_ours = i < len(ours) and best[i][j] == best[i + 1][j]
-        skip_theirs = not skip_ours and j < len(theirs) and best[i][j] == best[i][j + 1]
-        pairs.append((None if skip_theirs else ours[i], None if skip_ours else theirs[j]))
-        i, j = i + (not skip_theirs), j + (not skip_ours)
-    return pairs
+    for at, to in _matches(pattern, sample):
+        pairs += [(node, None) for node in ours[i:at]] + [(None, node) for node in theirs[j:to]]
+        pairs.append((ours[at], theirs[to]))
+        i, j = at + 1, to + 1
+    return pairs + [(node, None) for node in ours[i:]] + [(None, node) for node in theirs[j:]]
 
 
 def to_rows(pattern: Node) -> list[tuple]:
@@ -218,6 +240,44 @@ def _is_headed_as_chrome(node: Node, blocks: Sequence[str]) -> bool:
     return is_label and not any(child.element.tag in HEADINGS for child in node.children[1:])
 
 
+def _marks(node: Node) -> list[tuple]:
+    """Two nodes can correspond only if they have one of these in common."""
+    tag, name, role = node.element
+    return [((tag, role), word) for word in name.split() or [""]]
+
+
+def _matches(pattern: Node, sample: Node) -> list[tuple[int, int]]:
+    """The numbers of the children that pair up. Only those with a possible partner are compared."""
+    ours, theirs = pattern.children, sample.children
+    if len(ours) == len(theirs) and all(a.element == b.element for a, b in zip(ours, theirs)):
+        return [(at, at) for at in range(len(ours))]
+    places = pattern.places()
+    shared = {mark for node in theirs for mark in _marks(node) if mark in places}
+    left = sorted({at for mark in shared for at in places[mark]})
+    right = [at for at, node in enumerate(theirs) if not shared.isdisjoint(_marks(node))]
+    match = _match_greedily if len(left) * len(right) > MAX_ALIGNMENT_CELLS else _match_exactly
+    found = match([ours[at] for at in left], [theirs[at] for at in right])
+    return [(left[i], right[j]) for i, j in found]
+
+
+def _match_exactly(ours: Sequence[Node], theirs: Sequence[Node]) -> Iterator[tuple[int, int]]:
+    # best[i][j] is the largest likeness of ours[i:] and theirs[j:].
+    best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
+    for i in reversed(range(len(ours))):
+        row, below = best[i], best[i + 1]
+        for j in reversed(range(len(theirs))):
+            row[j] = max(below[j], row[j + 1], below[j + 1] + _likeness(ours[i], theirs[j]))
+    i = j = 0
+    while i < len(ours) and j < len(theirs):
+        if best[i][j] == best[i + 1][j]:
+            i += 1
+        elif best[i][j] == best[i][j + 1]:
+            j += 1
+        else:
+            yield i, j
+            i, j = i + 1, j + 1
+
+
 def _likeness(ours: Node, theirs: Node) -> float:
     """How well two nodes correspond; 0 if they cannot."""
     (tag, name, role), other = ours.element, theirs.element
@@ -236,26 +296,29 @@ def _chars_per_page(node: Node) -> float:
     return sum(part.evidence.chars for _, part in node.walk()) / node.evidence.pages
 
 
-def _align_greedily(
-    ours: Sequence[Node], theirs: Sequence[Node]
-) -> list[tuple[Node | None, Node | None]]:
-    places = {node.element: at for at, node in reversed(list(enumerate(ours)))}
-    pairs, done = [], 0
-    for node in theirs:
-        if (at := places.get(node.element, -1)) < done:
-            pairs.append((None, node))
-        else:
-            pairs += [*((skipped, None) for skipped in ours[done:at]), (ours[at], node)]
-            done = at + 1
-    return pairs + [(skipped, None) for skipped in ours[done:]]
+def _match_greedily(ours: Sequence[Node], theirs: Sequence[Node]) -> Iterator[tuple[int, int]]:
+    places: dict[Tag, list[int]] = {}
+    for at, node in enumerate(ours):
+        places.setdefault(node.element, []).append(at)
+    done = 0
+    for number, node in enumerate(theirs):
+        equal = places.get(node.element, [])
+        if (first := bisect_left(equal, done)) < len(equal):
+            yield equal[first], number
+            done = equal[first] + 1
 
 
 def _fold_repeats(parent: Node) -> None:
     """Merge each child into an earlier one that it repeats; all in between join that group."""
     if len(parent.children) < 2:
         return
+    counts = Counter(node.element for node in parent.children)
+    if len(counts) == len(parent.children):
+        _loosen_groups(parent.children)
+        return
+    alike = {tag for tag, count in counts.items() if count > 1 and tag.tag not in PROSE_TAGS}
     shapes = [
-        node.element if node.element.tag in PROSE_TAGS else (node.element, node.outline())
+        (node.element, node.outline()) if node.element in alike else node.element
         for node in parent.children
     ]
     folded: list[Node] = []

@@ -271,6 +271,64 @@ def test_pages_are_whole_when_their_wrapper_is_full(frame):
     assert_rows(extracted.select("html", "text"), rendered.items())
 
 
+def varied_pages(count: int, pages_per_class: int) -> dict[str, str]:
+    """Pages without telling tags, whose article has a class that few share, and their texts."""
+    rendered = (render("divisions", number) for number in range(count))
+    return {
+        page.replace("class=b>", f"class=b{number // pages_per_class}>"): article
+        for number, (page, article) in enumerate(rendered)
+    }
+
+
+@pytest.mark.parametrize("count", [40, 5_000])
+def test_a_class_per_page_gives_the_same_articles_on_a_host_of_any_size(frame, count):
+    rendered = varied_pages(count, 1)
+    pages = frame("url string, html string", *[("http://a/", page) for page in rendered])
+    inferred = infer_wrappers(pages)
+    extracted = rows_of(extract_main_text(pages, inferred).select("html", "text"))
+    assert len(extracted) == count and all(rendered[page] == text for page, text in extracted)
+    assert len(inferred.first()["pattern"]) < 250
+
+
+def test_a_large_wrapper_keeps_all_that_pages_share(frame, no_broadcast):
+    hosts = {"a": varied_pages(1_200, 2), "b": varied_pages(750, 3), "c": varied_pages(9, 9)}
+    rows = [(f"http://{host}/", *page) for host, pages in hosts.items() for page in pages.items()]
+    rows.append((None, *render("semantic", 0)))
+    pages = frame("url string, html string, text string", *rows)
+    inferred = infer_wrappers(pages)
+    sizes = inferred.selectExpr("host", "size(pattern)")
+    assert_rows(sizes, [("a", 7 + 5 * 600), ("b", 7 + 5 * 250), ("c", 7 + 5)])
+    extracted = extract_main_text(pages, inferred)
+    assert_rows(extracted, rows)
+    assert_rows(extracted.where("url = 'http://b/'"), rows[1_200:1_950])
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_leaving_out_unshared_parts_changes_no_evidence(site):
+    def adopted(page: str, wrapper: wrappers.Node) -> list[tuple]:
+        pattern, _ = wrappers.page_pattern(page_tokens(page))
+        wrappers.adopt_evidence(pattern, wrapper)
+        return wrappers.to_rows(pattern)
+
+    draw, pages = random.Random(9), []
+    for number in range(40):
+        page, _ = render(site, number)
+        at = draw.choice([tag.start() for tag in re.finditer("<", page)])
+        pages.append(f"<div class=u{number}>a</div>{page[:at]}<p class=v{number}>b</p>{page[at:]}")
+    whole, shrunk = wrapper_of(pages), wrapper_of(pages)
+    wrappers.leave_out_unshared(shrunk)
+    assert len(wrappers.to_rows(shrunk)) < len(wrappers.to_rows(whole))
+    assert all(adopted(page, shrunk) == adopted(page, whole) for page in pages)
+
+
+def test_a_very_wide_wrapper_still_knows_an_unnamed_footer():
+    rendered = dict(render("sections", number) for number in range(6))
+    first, *others = rendered
+    wide = "".join(f"<div class=w{number}>x</div>" for number in range(15_000))
+    wrapper = wrapper_of([wide + first, *others])
+    assert all(extract(page, wrapper) == rendered[page] for page in others)
+
+
 def test_sample_pages_give_the_blocks_of_their_article(spark, small_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
