@@ -6,6 +6,7 @@ login, or are text that holds a credential. So checksums, images and certificate
 Texts are scanned where they lie.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -35,13 +36,18 @@ MIN_ASSIGNED = 6
 ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 HEX_RUN = re.compile("[0-9a-f]{24,}")
 
-# Every hex run, encoded key and dotted token lies within such a run, and prose has next to none.
-LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{24,}={0,2}")
-ENCODED = re.compile("[A-Za-z0-9+/_-]{40,}={0,2}")
+# The shortest credential is "token=" and its value: 12 bytes, which are 16 characters of base64.
+MIN_ENCODED = math.ceil((len("token=") + MIN_ASSIGNED) * 4 / 3)
+# Every hex run, encoded key and dotted token lies within such a run, and prose has few.
+LONG_RUN = re.compile(rf"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{{{MIN_ENCODED},}}={{0,2}}")
+ENCODED = re.compile(f"[A-Za-z0-9+/_-]{{{MIN_ENCODED},}}={{0,2}}")
 HEX_BYTES = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2})++)")
 DOTTED = re.compile(r"(?<![\w-])e[wy][\w-]{10,}+(?:\.[\w-]*+){2,4}", re.ASCII)
 # Lines of base64, broken by white space or by the escaped line ends of a JSON string.
 NEXT_LINE = re.compile(r"(?:\s|\\[rn])++([A-Za-z0-9+/]++(?!-\w)={0,2}|={1,2}+(?![A-Za-z0-9+/]))")
+# A narrower run that a word follows on the same line is first read without that word.
+MIN_SPACED_LINE = 40
+NEXT_WORD = re.compile(r"[ \t]++[A-Za-z0-9+/=]")
 ARMOUR_START = re.compile(
     r"-----BEGIN [A-Z0-9 ]{1,40}-----(?:\s|\\[rn]|[A-Za-z-]++: [^\r\n\\]*+)*+\Z"
 )
@@ -140,9 +146,10 @@ def _confirmed(text: str, runs: Sequence[tuple[int, int]], layers: int) -> Itera
             continue
         start += text[start - 1 : start + 1] in ("\\n", "\\r")
         readings = [(text[start:end], end)]
-        if start >= wrapped_until:
-            readings = [*_wrapped_readings(text, start, end), *readings]
-            wrapped_until = readings[0][1]
+        if start >= wrapped_until and (wrapped := _wrapped_readings(text, start, end)):
+            is_word = len(found[0]) < MIN_SPACED_LINE and NEXT_WORD.match(text, end)
+            readings = readings + wrapped if is_word else wrapped + readings
+            wrapped_until = wrapped[0][1]
         before = text[max(start - MAX_ARMOUR_LENGTH, 0) : start]
         for encoded, end in readings:
             if verdict := _decoded_secret(encoded, before, layers):

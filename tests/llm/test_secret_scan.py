@@ -159,6 +159,30 @@ def test_plain_credentials_are_found_inside_encoded_settings(spell):
         assert confirmed(f"config: {encoded}.") == [("encoded", kind, encoded)]
 
 
+@pytest.mark.parametrize("spell", [b64, lambda data: b64(data).rstrip("="), bytes.hex])
+def test_the_shortest_credentials_are_found_when_encoded(spell):
+    # Credentials made up for the test.
+    kinds = {"token=madeup": "assign", "password=invented": "assign", f"AKIA{'Z9' * 8}": "access"}
+    for text, kind in kinds.items():
+        encoded = spell(text.encode())
+        for around in ["{}", "see {} and more", "value={}.", '"a\\n{}"']:
+            assert confirmed(around.format(encoded)) == [("encoded", kind, encoded)]
+    shortest = spell(b"token=madeup")
+    assert confirmed(f"{shortest} {shortest}") == [("encoded", "assign", shortest)] * 2
+
+
+def test_a_credential_in_narrow_lines_is_found_whole():
+    # A credential made up for the test.
+    encoded = "\n".join(textwrap.wrap(b64(b"token=invented-for-this-test"), 16))
+    assert confirmed(f"data: {encoded}") == [("encoded", "assign", encoded)]
+
+
+def test_short_runs_without_a_credential_are_not_confirmed():
+    draw = random.Random(4)
+    runs = [spell(draw.randbytes(12 + n % 18)) for n in range(5_000) for spell in (b64, bytes.hex)]
+    assert confirmed(" ".join(["internationalisation", b64(b"a token=short"), *runs])) == []
+
+
 def test_look_alikes_are_not_confirmed():
     public_key = der(0x30, algorithm("2b6570"), der(3, noise(33)))
     look_alikes = [
