@@ -1,7 +1,7 @@
 """Turn HTML, however broken, into a well-nested stream of block tags and text blocks."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -74,7 +74,7 @@ FRAGMENT_LINK = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and no character has more than seven.
 OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
-# Deeper elements still break text and can still be chrome, but give no tokens of their own.
+# So many outermost levels of a branch, and so many innermost ones, are never flattened.
 MAX_DEPTH = 60
 
 
@@ -110,7 +110,7 @@ def page_tokens(html: str) -> list[Tag | Text | None]:
             page.start(tag.lower(), attributes)
     page.add_text(html[done:])
     page.close_to(0)
-    return page.tokens
+    return _flattened(page.tokens) if page.deepest > 2 * MAX_DEPTH else page.tokens
 
 
 def describe(tag: str, attributes: str) -> Tag:
@@ -140,6 +140,35 @@ def describe(tag: str, attributes: str) -> Tag:
     return Tag(tag, " ".join(sorted(classes)) or re.sub("[0-9]", "", own_id), role)
 
 
+def _flattened(tokens: list[Tag | Text | None]) -> list[Tag | Text | None]:
+    """Keep one element of each role or tag in the middle of very deep branches, and all text.
+
+    Unclosed tags pile up there. The parts that follow them keep their structure at any depth.
+    """
+    # The number of levels from each element down to its deepest text, or 0 if it holds none.
+    heights, starts = [0] * len(tokens), []
+    for at, token in enumerate(tokens):
+        if isinstance(token, Tag):
+            starts.append(at)
+            continue
+        below = 0 if token else heights[starts.pop()]
+        if starts and (token or below):
+            heights[starts[-1]] = max(heights[starts[-1]], below + 1)
+    kept, path = [], [(True, frozenset())]
+    for token, height in zip(tokens, heights):
+        stays = True
+        if token is None:
+            stays, _ = path.pop()
+        elif isinstance(token, Tag):
+            kinds, kind = path[-1][1], token.role or token.tag
+            if min(len(path), height) > MAX_DEPTH:
+                stays, kinds = kind not in kinds, kinds | {kind}
+            path.append((stays, kinds))
+        if stays:
+            kept.append(token)
+    return kept
+
+
 def _content_role(names: list[str]) -> str:
     if not ARTICLE_NAMES.isdisjoint(names):
         return ARTICLE
@@ -161,9 +190,9 @@ class _Page:
 
     def __init__(self):
         self.tokens: list[Tag | Text | None] = []
-        self._open: list[tuple[str, bool]] = []
-        self._open_counts: Counter[str] = Counter()
-        self._depth = 0
+        self.deepest = 0
+        self._open: list[str] = []
+        self._open_at: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars, self._in_link, self._in_code = 0, False, False
         # The tag of the inline chrome that is open, and how often it is nested in itself.
@@ -201,9 +230,9 @@ class _Page:
         self._in_code &= tag != "code"
         if self._muted_depth and tag == self._muted:
             self._muted_depth -= 1
-        elif self._open_counts[tag]:
-            self.close_to(self._innermost({tag}, len(self._open)))
-        elif tag in HEADINGS and self._open and self._open[-1][0] in HEADINGS:
+        elif self._open_at[tag]:
+            self.close_to(self._open_at[tag][-1])
+        elif tag in HEADINGS and self._open and self._open[-1] in HEADINGS:
             self.close_to(len(self._open) - 1)
         elif tag == "p":
             self._end_block()
@@ -213,15 +242,12 @@ class _Page:
         self._end_block()
         self._in_link, self._in_code, self._muted_depth = False, False, 0
         while len(self._open) > depth:
-            tag, has_token = self._open.pop()
-            self._open_counts[tag] -= 1
-            if has_token:
-                self._depth -= 1
-                self.tokens.append(None)
+            self._open_at[self._open.pop()].pop()
+            self.tokens.append(None)
 
     def _mutes(self, tag: str, attributes: str) -> bool:
         """Whether an inline element is left out. In source code, "comment" only names a colour."""
-        in_code = self._in_code or self._open_counts["pre"]
+        in_code = self._in_code or self._open_at["pre"]
         if tag == "a" and "class" not in attributes:
             return False
         if tag in INLINE_CONTAINERS and not in_code:
@@ -232,33 +258,30 @@ class _Page:
 
     def _leads_away(self, attributes: str) -> bool:
         """Whether an ``a`` is a link, and not a heading's pointer to itself."""
-        in_heading = self._open and self._open[-1][0] in HEADINGS
+        in_heading = self._open and self._open[-1] in HEADINGS
         is_anchor = in_heading and FRAGMENT_LINK.search(attributes)
         return "href" in attributes.lower() and not is_anchor
 
-    def _innermost(self, tags: set[str], reach: int) -> int | None:
-        places = range(len(self._open) - 1, max(len(self._open) - reach, 0) - 1, -1)
-        return next((at for at in places if self._open[at][0] in tags), None)
+    def _innermost(self, tags: set[str]) -> int | None:
+        return max((self._open_at[tag][-1] for tag in tags if self._open_at[tag]), default=None)
 
     def _end_implied(self, tag: str) -> None:
         if self._open and tag != "button":
-            innermost = self._open[-1][0]
+            innermost = self._open[-1]
             if innermost == "p" or innermost in HEADINGS and (tag == "p" or tag in HEADINGS):
                 self.close_to(len(self._open) - 1)
         if tag in ENDS_SIBLING:
             siblings, barriers = ENDS_SIBLING[tag]
-            at = self._innermost(siblings | barriers, MAX_DEPTH)
-            if at is not None and self._open[at][0] in siblings:
+            at = self._innermost(siblings | barriers)
+            if at is not None and self._open[at] in siblings:
                 self.close_to(at)
 
     def _open_element(self, element: Tag) -> None:
         self._end_block()
-        has_token = self._depth < MAX_DEPTH + (element.role == CHROME)
-        self._open.append((element.tag, has_token))
-        self._open_counts[element.tag] += 1
-        if has_token:
-            self._depth += 1
-            self.tokens.append(element)
+        self._open_at[element.tag].append(len(self._open))
+        self._open.append(element.tag)
+        self.deepest = max(self.deepest, len(self._open))
+        self.tokens.append(element)
 
     def _end_block(self) -> None:
         if self._pieces:

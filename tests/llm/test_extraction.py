@@ -222,6 +222,34 @@ def test_the_whole_article_and_no_more_in_less_plain_layouts(page):
     assert extract(page) == "T\nA\nB"
 
 
+@pytest.mark.parametrize("depth", [60, 119, 5_000])
+@pytest.mark.parametrize("unclosed", ["<div>", "<section><div>", "<main>", "<table><td>"])
+def test_parts_behind_unclosed_tags_stay_apart(unclosed, depth):
+    # Deliberately broken markup, made up for the test.
+    parts = """<header><p>Motto</header><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>
+        <article><h1>Title</h1><p>Text<form><p>Sign in</form><p>End</article><div>Legal</div>"""
+    assert extract(unclosed * depth + parts) == extract(parts) == "Title\nText\nEnd"
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_every_layout_gives_its_articles_behind_unclosed_tags(site):
+    # Deliberately broken markup, made up for the test.
+    pages = {"<div>" * 200 + page: text for page, text in (render(site, n) for n in range(4))}
+    wrapper = wrapper_of(list(pages))
+    assert {page: extract(page, wrapper) for page in pages} == pages
+
+
+def test_telling_elements_may_nest_without_end():
+    # Deliberately broken markup, made up for the test.
+    page = "<main><ul><li><header><form>" * 2_000 + "<article><p>Text<form>no</form></article>no"
+    assert extract(page, wrapper_of([page] * 2)) == "Text"
+
+
+def test_a_list_item_ends_the_one_before_it_across_unclosed_tags():
+    # Deliberately broken markup, made up for the test.
+    assert token_string("<ul><li>a" + "<div>" * 100 + "<li>b") == "<ul><li>#</li><li>#</li></ul>"
+
+
 def test_a_header_or_form_does_not_stand_in_for_a_missing_article():
     assert extract("<header><h1>Site</h1><p>Motto</header><form><p>Sign in<input></form>") == ""
 
