@@ -5,14 +5,15 @@ row came from, which a plain scan forgets. These readers add the file's name, it
 that counts up through the files in order of date and path.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.parsing import DATE, parse_date
 from millrace.operators.sequences import with_total_before
-from millrace.operators.skew import lookup_join, reusable
+from millrace.operators.skew import key_hash, lookup_join, reusable
 from millrace.sources import paths
 from millrace.sources.files import BATCH_BYTES, CSV_READ_OPTIONS, file_stream
 from millrace.sources.tables import Table
@@ -20,6 +21,25 @@ from millrace.sources.workspace import materialize
 
 ROWS_PER_LOAD = 10**12
 
+# What opening a file counts for when files are packed into tasks. At Spark's default of 4 MiB, a
+# task takes at most 32 files however small they are, and costs far more than reading them does.
+FILE_OPEN_BYTES = 2**16
+
+# The CSV parser allocates a buffer per file, by default of 2 MiB. It does not limit a record.
+CSV_BUFFER_CHARS = 2**16
+
+
+@contextmanager
+def _small_files_packed(spark: SparkSession) -> Iterator[None]:
+    """Let the scans that are planned within the block give each task many small files."""
+    key = "spark.sql.files.openCostInBytes"
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, min(spark._jconf.filesOpenCostInBytes(), FILE_OPEN_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
 
 def _with_origin(scan: DataFrame) -> DataFrame:
     """A file's date is the last ``yyyy-MM-dd`` in its path, or else the day it was modified."""
@@ -36,13 +56,20 @@ def number_rows(rows: DataFrame, id_name: str, first_id: int = 1) -> DataFrame:
 
     Rows are counted per file split, so even one huge file is numbered by many tasks.
     """
-    scanned = materialize(rows.withColumn("_seen", F.monotonically_increasing_id()), "landed")
+    with _small_files_packed(rows.sparkSession):
+        scanned = materialize(rows.withColumn("_seen", F.monotonically_increasing_id()), "landed")
     splits = scanned.groupBy("_origin").agg(
-        F.min("_seen").alias("_first_seen"), F.count("*").alias("_rows")
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+        F.count("*").alias("_rows"),
     )
     splits = with_total_before(reusable(splits, "splits"), [], ["_origin"], "_rows", "_before")
+    # A hash keeps the long paths out of the join. If two splits share one, their ranges decide.
+    split = key_hash(["_origin"]).alias("_split")
+    offsets = materialize(splits.select(split, "_first_seen", "_last_seen", "_before"), "offsets")
+    joined = lookup_join(scanned.select("*", split), offsets, ["_split"], "inner")
     position = F.col("_before") + F.col("_seen") - F.col("_first_seen")
-    return lookup_join(scanned, splits, ["_origin"], "inner").select(
+    return joined.where(F.col("_seen").between(F.col("_first_seen"), F.col("_last_seen"))).select(
         (position + first_id).alias(id_name),
         F.url_decode(F.replace("_origin.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_origin.day").alias("landed_on"),
@@ -94,7 +121,7 @@ def read_csv_rows(
     share a file, and such a record falls into pieces. ``broken`` names one more declared column,
     which holds the text of every record with too few or too many fields, and of such pieces.
     """
-    scan = spark.read.options(**CSV_READ_OPTIONS).csv(
+    scan = spark.read.options(**CSV_READ_OPTIONS, inputBufferSize=CSV_BUFFER_CHARS).csv(
         paths.require(spark, path),
         schema=_text_schema([*columns, *filter(None, [broken])]) if columns else None,
         columnNameOfCorruptRecord=broken,

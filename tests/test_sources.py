@@ -93,6 +93,39 @@ def test_csv_rows_need_the_declared_header(spark, folder, multiline):
         landing.read_csv_rows(spark, folder, ["id", "name"], multiline=multiline)
 
 
+def test_many_small_files_share_few_tasks(spark, setting, folder):
+    setting("spark.sql.files.maxPartitionBytes", "8m")
+    setting("spark.sql.files.openCostInBytes", "4m")
+    cores = spark.sparkContext.defaultParallelism
+    numbers = range(20 * cores)
+    for n in numbers:
+        write(folder, f"{n:05d}.csv", f'id,name\n{n},"two\nlines"\n')
+    rows = landing.read_csv_rows(spark, folder, ["id", "name"])
+    expected = [(n + 1, f"{n:05d}.csv", str(n), "two\nlines") for n in numbers]
+    assert_rows(rows.drop("landed_on"), expected)
+    # Each task that scanned has stored one file.
+    assert len(rows.inputFiles()) <= 3 * cores
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
+def test_splits_with_one_hash_keep_their_own_numbers(spark, monkeypatch, folder):
+    monkeypatch.setattr(landing, "key_hash", lambda keys: F.xxhash64(*keys) % 1)
+    write(folder, "2024-07-01.log", "a\nb\n")
+    write(folder, "2024-07-02.log", "c\nd\ne\n")
+    assert_rows(landing.read_lines(spark, folder).select("line_id", "line"), enumerate("abcde", 1))
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_csv_records_may_cross_and_exceed_the_parser_buffer(spark, folder, ending):
+    long = "x,\n" * landing.CSV_BUFFER_CHARS
+    kinds = [("", None), ('""', ""), (" ё ", " ё "), ('"a,\nb"', "a,\nb"), ('"a""b"', 'a"b')]
+    fields = list(enumerate([*kinds * 10_000, (f'"{long}"', long), *kinds]))
+    lines = ["id,name", *[f"{n},{written}" for n, (written, _) in fields]]
+    write(folder, "a.csv", ending.join(lines))
+    rows = landing.read_csv_rows(spark, folder, ["id", "name"], first_id=0)
+    assert_rows(rows.select("row_id", "name"), [(n, read) for n, (_, read) in fields])
+
+
 def test_documents_come_from_lines_or_arrays(spark, folder):
     lines = write(folder, "lines.json", '{"a": 1}\n\n{"a": \n')
     found = landing.read_documents(spark, lines).select("doc_id", "body")
